@@ -1,0 +1,52 @@
+"""Foreign-key lookups that hold up when one parent owns much of the child table."""
+
+from __future__ import annotations
+
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from reelbasket.functions.conditions import any_holds
+from reelbasket.runtime.staging import Staged, stage
+
+
+def key_set(parent: DataFrame, column: str) -> Staged:
+    """The distinct non-null keys of a parent table."""
+    return stage(parent.select(column).dropna().distinct())
+
+
+def missing_keys(children: DataFrame, parent_keys: DataFrame, column: str) -> DataFrame:
+    """The non-null values of ``column`` that the parent lacks."""
+    return children.select(column).dropna().distinct().join(parent_keys, column, "left_anti")
+
+
+def is_orphan(column: str) -> Column:
+    """The flag that :func:`mark_orphans` sets for ``column``."""
+    return F.col(f"{column}_is_orphan")
+
+
+def mark_orphans(children: DataFrame, parents: Mapping[str, Staged]) -> DataFrame:
+    """Flag the rows whose non-null key is not in its parent's :func:`key_set`, column by column.
+
+    A parent too large to broadcast is compared with the distinct child keys instead. That is free
+    of skew and usually leaves few enough missing keys to broadcast, so the children are not
+    shuffled either way.
+    """
+    marked = children
+    for column, keys in parents.items():
+        if keys.is_small:
+            listed, orphaned = keys.lookup, F.col("_listed").isNull() & F.col(column).isNotNull()
+        else:
+            missing = stage(missing_keys(children, keys.lookup, column))
+            listed, orphaned = missing.lookup, F.col("_listed").isNotNull()
+        marked = marked.join(listed.withColumn("_listed", F.lit(True)), column, "left").select(
+            *marked.columns, orphaned.alias(f"{column}_is_orphan")
+        )
+    return marked
+
+
+def drop_orphans(children: DataFrame, parents: Mapping[str, Staged]) -> DataFrame:
+    """The rows whose parents all exist."""
+    orphaned = any_holds(is_orphan(column) for column in parents)
+    return mark_orphans(children, parents).where(~orphaned).select(*children.columns)
