@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from reelbasket.operators.frames import union_all
 from reelbasket.runtime.parallel import run_together
-from reelbasket.runtime.staging import Staged, stage
+from reelbasket.runtime.staging import Staged, stage, stage_table
 
 # A search merges its finished layers once it holds this many, which keeps its plans small.
 _MAX_OPEN_LAYERS = 32
@@ -62,7 +62,7 @@ def _choose_labels(edges: Staged, seed: int) -> Staged:
         F.when(low_wins, F.col("low")).otherwise(F.col("high")).alias("label"),
     )
     lowest = F.min_by("label", F.xxhash64(F.lit(seed), "label"))
-    return stage(offers.groupBy("vertex").agg(lowest.alias("label")))
+    return stage_table(offers.groupBy("vertex").agg(lowest.alias("label")))
 
 
 def _relabel(rows: DataFrame, column: str, labels: Staged) -> DataFrame:

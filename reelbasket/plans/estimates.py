@@ -22,7 +22,7 @@ def people_per_genre(catalog: Tables) -> DataFrame:
     people = F.hll_sketch_estimate(F.hll_sketch_agg("nconst", _SKETCH_BITS))
     return (
         catalog["credit"]
-        .join(catalog["has_genre"], "tconst")
+        .join(catalog["has_genre"].distinct(), "tconst")
         .groupBy("genre_name", "bridge")
         .agg(F.count("*").alias("n_credits"), people.alias("approx_people"))
     )

@@ -139,7 +139,7 @@ def predict_genres(catalog: Tables) -> DataFrame:
     proportion to how often those have them. Without any vote the commonest train genre is taken.
     """
     genres = catalog["has_genre"].select("tconst", "genre_name")
-    labelled = genres.groupBy("tconst").agg(F.collect_list("genre_name").alias("genres"))
+    labelled = genres.groupBy("tconst").agg(F.collect_set("genre_name").alias("genres"))
     titles = stage(
         catalog["title"]
         .join(labelled, "tconst", "left")

@@ -30,7 +30,7 @@ def collaboration_distance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def director_producer_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """The producers that each director's titles tend to have."""
-    return collaboration.director_producer_rules(open_catalog(spark, data_dir))
+    return collaboration.director_producer_rules(open_catalog(spark, data_dir)["credit"])
 
 
 def director_genre_rules(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -58,7 +58,7 @@ WITH counted AS (
     INTERSECT SELECT tconst FROM cat_credit WHERE bridge = 'produces'
 ), credits AS (
     SELECT *, count(*) OVER (PARTITION BY bridge, nconst) AS n_own
-    FROM cat_credit JOIN counted USING (tconst)
+    FROM (SELECT DISTINCT * FROM cat_credit) JOIN counted USING (tconst)
 )
 SELECT d.nconst AS director_id, p.nconst AS producer_id, count(*) AS freq,
        freq / (SELECT count(*) FROM counted) AS support, freq / d.n_own AS confidence,
@@ -69,7 +69,7 @@ GROUP BY d.nconst, p.nconst, d.n_own, p.n_own HAVING freq >= 5 AND 10 * freq >=
 """
 
 _DIRECTED_GENRES = """
-SELECT nconst, tconst AS basket, genre_name AS item
+SELECT DISTINCT nconst, tconst AS basket, genre_name AS item
 FROM cat_credit JOIN cat_has_genre USING (tconst) WHERE bridge = 'directs'
 """
 

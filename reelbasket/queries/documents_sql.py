@@ -7,14 +7,14 @@ from reelbasket.queries.catalog_sql import VALID_PERSON, VALID_RATING, VALID_TIT
 
 _PEOPLE_LISTS = ",".join(
     f"""
-    coalesce((SELECT list(nconst ORDER BY nconst) FROM cat_credit AS c
+    coalesce((SELECT list_sort(list(DISTINCT nconst)) FROM cat_credit AS c
               WHERE c.tconst = t.tconst AND bridge = '{bridge}'), []) AS {name}"""
     for bridge, name in CREDIT_LISTS.items()
 )
 
 TITLE_DOCUMENTS = f"""
 SELECT t.*,
-    coalesce((SELECT list(genre_name ORDER BY genre_name) FROM cat_has_genre AS g
+    coalesce((SELECT list_sort(list(DISTINCT genre_name)) FROM cat_has_genre AS g
               WHERE g.tconst = t.tconst), []) AS genres, {_PEOPLE_LISTS}
 FROM cat_title AS t WHERE {VALID_TITLE}
 """

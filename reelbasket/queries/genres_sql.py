@@ -6,7 +6,7 @@ from reelbasket.model.catalog import GENRES
 from reelbasket.queries.mining_sql import counted_rules, itemsets, rules
 
 _CATALOG_GENRES = """
-SELECT tconst AS basket, genre_name AS item, title_type, start_year
+SELECT DISTINCT tconst AS basket, genre_name AS item, title_type, start_year
 FROM cat_has_genre JOIN cat_title USING (tconst)
 """
 

@@ -29,7 +29,7 @@ WHERE in_principals AND title_known AND person_known
 """
 
 CODIRECTOR_PAIRS = """
-SELECT a.nconst AS first_id, b.nconst AS second_id, count(*) AS n_titles
+SELECT a.nconst AS first_id, b.nconst AS second_id, count(DISTINCT tconst) AS n_titles
 FROM cat_credit AS a JOIN cat_credit AS b USING (tconst, bridge)
-WHERE bridge = 'directs' AND a.nconst < b.nconst GROUP BY ALL HAVING count(*) >= 2
+WHERE bridge = 'directs' AND a.nconst < b.nconst GROUP BY ALL HAVING n_titles >= 2
 """

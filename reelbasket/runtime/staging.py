@@ -7,7 +7,7 @@ pass. Every broadcast in the library is decided by such a measurement.
 from __future__ import annotations
 
 import re
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from typing import Any
 
@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StringType, StructType
 
-from reelbasket.runtime.workspace import shared_folder
+from reelbasket.runtime.workspace import scratch_folder, shared_folder
 
 _WORD_BYTES = 8
 _SIZE_UNITS = "bkmgtp"
@@ -47,28 +47,56 @@ class Staged:
 
 def stage(frame: DataFrame, **metrics: Column) -> Staged:
     """Checkpoint ``frame`` to the shared folder, evaluating the aggregates in ``metrics`` too."""
-    spark = frame.sparkSession
-    shared_folder(spark)
+    return _stage(frame, _checkpoint, metrics)
+
+
+def stage_table(frame: DataFrame, **metrics: Column) -> Staged:
+    """Like :func:`stage`, but as a Parquet table.
+
+    That takes a little longer to set up and is much cheaper per row to read, so it suits large
+    frames. Spark also sees a table's true size, whereas a checkpoint inherits an estimate, and in
+    a loop of joins those estimates multiply until planning stalls.
+    """
+    return _stage(frame, _write_table, metrics)
+
+
+def _stage(
+    frame: DataFrame, store: Callable[[DataFrame], DataFrame], metrics: Mapping[str, Column]
+) -> Staged:
     row_bytes = sum(
         (_value_bytes(F.col(field.name), field.dataType) for field in frame.schema),
         F.lit(_WORD_BYTES).cast("long"),
     )
     observation = Observation()
-    stored = frame.observe(
-        observation,
-        F.count("*").alias("_rows"),
-        F.sum(row_bytes).alias("_bytes"),
-        *(metric.alias(name) for name, metric in metrics.items()),
-    ).checkpoint()
+    stored = store(
+        frame.observe(
+            observation,
+            F.count("*").alias("_rows"),
+            F.sum(row_bytes).alias("_bytes"),
+            *(metric.alias(name) for name, metric in metrics.items()),
+        )
+    )
     measured = observation.get
     return Staged(
         frame=stored,
         rows=measured["_rows"],
-        is_small=(measured["_bytes"] or 0) <= _broadcast_threshold(spark),
+        is_small=(measured["_bytes"] or 0) <= _broadcast_threshold(frame.sparkSession),
         metrics={name: measured[name] for name in metrics},
     )
 
 
+def _checkpoint(frame: DataFrame) -> DataFrame:
+    shared_folder(frame.sparkSession)
+    return frame.checkpoint()
+
+
+def _write_table(frame: DataFrame) -> DataFrame:
+    spark = frame.sparkSession
+    path = scratch_folder(spark, "staged")
+    frame.write.parquet(path)
+    return spark.read.schema(frame.schema).parquet(path)
+
+
 def _value_bytes(value: Column, data_type: DataType) -> Column | int:
     """About how much memory a value takes in a row."""
     if isinstance(data_type, StructType):

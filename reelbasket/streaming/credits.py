@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from reelbasket.model.catalog import CREDIT
+from reelbasket.model.dump import TITLE_PRINCIPALS
 from reelbasket.operators.references import drop_orphans
 from reelbasket.plans.cleaning import credit_parents, principal_credits
 from reelbasket.runtime.staging import Staged
@@ -20,6 +22,10 @@ class CreditCleaning(StreamJob):
     time, so every credit seen stays in Spark's state and can never be added twice.
     """
 
+    input_schema = StructType(
+        [TITLE_PRINCIPALS.schema[name] for name in ("tconst", "nconst", "category")]
+    )
+
     def __init__(self, spark: SparkSession, folder: str, dump: Tables) -> None:
         super().__init__(spark, folder)
         self._parents = credit_parents(dump)

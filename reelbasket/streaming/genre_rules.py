@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from reelbasket.model.documents import TITLES
 from reelbasket.operators.baskets import weigh_baskets
 from reelbasket.operators.frames import empty_frame
 from reelbasket.operators.itemsets import frequent_itemsets
@@ -24,6 +25,7 @@ class GenreRules(StreamJob):
     with the variety of the genres rather than with the number of documents.
     """
 
+    input_schema = StructType([TITLES.schema["tconst"], TITLES.schema["genres"]])
     output_mode = "complete"
 
     def __init__(

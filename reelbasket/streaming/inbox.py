@@ -23,7 +23,7 @@ def replay(table: DataFrame, job: StreamJob, n_deliveries: int = 3) -> DataFrame
     its checkpoint for the next, as a scheduled job does.
     """
     inbox = f"{job.folder}/inbox"
-    for delivery in table.randomSplit([1.0] * n_deliveries, seed=0):
+    for delivery in table.select(*job.input_schema.names).randomSplit([1.0] * n_deliveries, seed=0):
         delivery.write.mode("append").parquet(inbox)
-        job.start(read_inbox(job.spark, inbox, table.schema)).awaitTermination()
+        job.start(read_inbox(job.spark, inbox, job.input_schema)).awaitTermination()
     return job.current()

@@ -28,6 +28,8 @@ class DocumentIntake(StreamJob):
     the original it comes.
     """
 
+    input_schema = FEED.schema
+
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
         routed = FEED.schema.add("faults", ArrayType(StringType())).add("destination", StringType())

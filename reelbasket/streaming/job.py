@@ -6,6 +6,7 @@ from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from reelbasket.runtime.staging import Staged, stage
 
@@ -17,6 +18,7 @@ class StreamJob(ABC):
     under its old id, so :meth:`store` must be safe to repeat.
     """
 
+    input_schema: StructType
     output_mode = "append"
 
     def __init__(self, spark: SparkSession, folder: str) -> None:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from reelbasket.model.catalog import CREDIT
 from reelbasket.operators.frames import stack
 from reelbasket.operators.overlap import CROWD_SIZE, ordinary_pairs, pairs_with_crowds
 from reelbasket.plans.collaboration import as_memberships
@@ -24,6 +25,8 @@ class Partnerships(StreamJob):
     same for as long as ``folder`` is in use.
     """
 
+    input_schema = CREDIT.schema
+
     def __init__(
         self,
         spark: SparkSession,

@@ -29,6 +29,8 @@ class RatingUpserts(StreamJob):
     folded into a new snapshot once ``fold_after`` sets have gathered.
     """
 
+    input_schema = FEED.schema
+
     def __init__(
         self, spark: SparkSession, folder: str, initial: DataFrame, fold_after: int = 16
     ) -> None:
