@@ -83,7 +83,8 @@ def frequent_itemsets(
         measured = _stage_branches(_split_branches(entries, extensions, segment))
         branches = measured.frame
     found.append(_count_subsets(branches, segment).where(is_frequent))
-    return FrequentItemsets(stage(union_all(found)), baskets, tuple(by))
+    sets = stage(union_all(found), n_subsets=F.sum(F.pow(F.lit(2), F.size("itemset"))))
+    return FrequentItemsets(sets, baskets, tuple(by))
 
 
 def _stage_branches(branches: DataFrame) -> Staged:

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +12,7 @@ from reelbasket.runtime.reporting import report
 from reelbasket.runtime.workspace import scratch_folder
 from reelbasket.sources.catalog import open_catalog
 from reelbasket.sources.dump import open_dump
-from reelbasket.sources.jdbc import Database
+from reelbasket.sources.jdbc import Database, in_memory_database
 from reelbasket.sources.tsv import load_typed_tsv, screen_for_tsv, write_tsv
 
 JDBC_URL_SETTING = "spark.reelbasket.jdbc.url"
@@ -94,14 +92,7 @@ def load_external_database(spark: SparkSession, data_dir: str) -> DataFrame:
     The target is the session's ``spark.reelbasket.jdbc.url``. Without one, a single-process session
     does a trial load into an in-memory Derby database, which only that process can see.
     """
-    url = spark.conf.get(JDBC_URL_SETTING, None) or _trial_database_url(spark)
+    url = spark.conf.get(JDBC_URL_SETTING, None)
+    database = Database(spark, url) if url else in_memory_database(spark)
     quarantine = scratch_folder(spark, "quarantine-database")
-    return external.load_database(open_catalog(spark, data_dir), Database(spark, url), quarantine)
-
-
-def _trial_database_url(spark: SparkSession) -> str:
-    if spark.sparkContext.master.partition("[")[0] != "local":
-        raise RuntimeError(f"Set {JDBC_URL_SETTING} to a database that every executor can reach.")
-    # Derby would otherwise leave a log file in the working directory.
-    spark._jvm.System.setProperty("derby.stream.error.method", "java.io.Writer.nullWriter")
-    return f"jdbc:derby:memory:catalog_{uuid.uuid4().hex};create=true"
+    return external.load_database(open_catalog(spark, data_dir), database, quarantine)

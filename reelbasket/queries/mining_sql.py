@@ -33,15 +33,16 @@ SELECT segment, itemset, count(*) AS freq, n FROM occurrences GROUP BY ALL
 def counted_rules(frequent: str, percent: int) -> str:
     """The rules of an :func:`itemsets` query, with their ``segment`` and their counts."""
     return f"""
-WITH frequent AS MATERIALIZED ({frequent})
-SELECT u.segment, a.itemset AS antecedents, c.itemset AS consequents, u.freq / u.n AS support,
-       u.freq / a.freq AS confidence, u.freq / a.freq * u.n / c.freq AS lift,
-       u.freq, a.freq AS antecedent_freq, c.freq AS consequent_freq, u.n
-FROM frequent AS u
-JOIN frequent AS a ON a.segment = u.segment AND list_has_all(u.itemset, a.itemset)
-JOIN frequent AS c ON c.segment = u.segment
-    AND c.itemset = [item FOR item IN u.itemset IF NOT list_contains(a.itemset, item)]
-WHERE 100 * u.freq >= {percent} * a.freq
+WITH frequent AS MATERIALIZED ({frequent}), splits AS MATERIALIZED (
+    SELECT u.segment, u.freq, u.n, a.itemset AS antecedents, a.freq AS antecedent_freq,
+           [item FOR item IN u.itemset IF NOT list_contains(a.itemset, item)] AS consequents
+    FROM frequent AS u
+    JOIN frequent AS a ON a.segment = u.segment AND list_has_all(u.itemset, a.itemset)
+    WHERE 100 * u.freq >= {percent} * a.freq
+)
+SELECT s.*, s.freq / s.n AS support, s.freq / antecedent_freq AS confidence,
+       s.freq / antecedent_freq * s.n / c.freq AS lift
+FROM splits AS s JOIN frequent AS c ON c.segment = s.segment AND c.itemset = s.consequents
 """
 
 

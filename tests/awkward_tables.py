@@ -25,6 +25,8 @@ CATEGORIES = ["actor", "actress", "director", "writer", "producer", "self", "Act
 
 N_TITLES = 1_200
 N_PEOPLE = 400
+# Five or more crowds would make their common cast frequent, and that has millions of rules.
+CROWDED_TITLES = (7, 307, 607, 907)
 # The first people are on most titles. Two are namesakes, and the names sort differently by code
 # point than by UTF-16 unit.
 REGULARS = ["\U0001f3ac", "～", "", "Twin", "Twin", None]
@@ -51,7 +53,7 @@ def _name(draw: Random, person: int) -> str | None:
 
 def _crew(draw: Random, title: int) -> list[int]:
     """Regulars and a small circle; now and then a solo, nobody, or a crowd with unknown people."""
-    if title % 200 == 7:
+    if title in CROWDED_TITLES:
         return draw.sample(range(N_PEOPLE + 20), 130)
     if title % 12 == 0:
         return [draw.randrange(3)] * draw.randrange(2)

@@ -8,6 +8,7 @@ from pyspark.sql import SparkSession
 
 from reelbasket.runtime.session import build_session
 from tests.awkward_tables import awkward_tables
+from tests.small_dump import write_small_dump
 from tests.tables import write_tables
 
 
@@ -50,6 +51,11 @@ def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"), {})
 
 
+@pytest.fixture(scope="session")
+def small_dump_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
+    return write_small_dump(tmp_path_factory.mktemp("small-dump"))
+
+
 @pytest.fixture
 def reports(caplog: pytest.LogCaptureFixture) -> Callable[[str], list[dict]]:
     """What a job has reported during the test, oldest first."""

@@ -49,6 +49,11 @@ def file_sizes(folder: str) -> list[int]:
     return [pq.read_metadata(path).num_rows for path in Path(folder).rglob("*.parquet")]
 
 
+def file_stamps(folder: Path | str) -> dict[Path, int]:
+    """When each file under ``folder`` was last written, to show that nothing touched it."""
+    return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()}
+
+
 def _arrow(rows: Rows, schema: StructType) -> pa.Table:
     named = [dict(zip(schema.names, row, strict=True)) for row in rows]
     return pa.Table.from_pylist(named, to_arrow_schema(schema))
