@@ -10,15 +10,19 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import cached_property
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from reelbasket.functions.arrays import collect_sorted
-from reelbasket.runtime.staging import Staged, stage
+from reelbasket.functions.ratios import Share, smallest_part
+from reelbasket.runtime.staging import Staged, stage, stage_table
 
 # A rule needs an item on either side.
 MIN_RULE_SIZE = 2
 
+# With no more frequent items than this, any basket of them is short enough to gather.
+_FEW_ITEMS = 1_000
+
 
 def collect_baskets(memberships: DataFrame) -> DataFrame:
     """Gather memberships whose items come from a bounded vocabulary."""
@@ -35,7 +39,8 @@ def weigh_baskets(baskets: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 def distinct_memberships(entries: DataFrame, by: Sequence[str] = ()) -> Staged:
     """Stage the distinct memberships. The metric ``n_entries`` counts them with their repeats."""
-    return stage(entries.groupBy(*by, "basket", "item").count(), n_entries=F.zeroifnull(F.sum("count")))
+    counted = entries.groupBy(*by, "basket", "item").count()
+    return stage_table(counted, n_entries=F.zeroifnull(F.sum("count")))
 
 
 def item_counts(memberships: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -57,10 +62,12 @@ def item_counts(memberships: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 class Pruning:
     """One pass that drops items in fewer than ``min_count`` baskets, then baskets left too small.
 
-    With ``count_solo`` off, baskets of one item are discarded before the items are counted.
+    It starts from :func:`distinct_memberships`. With ``count_solo`` off, baskets of one item are
+    discarded before the items are counted.
     """
 
-    def __init__(self, memberships: DataFrame, min_count: int, count_solo: bool = True) -> None:
+    def __init__(self, distinct: Staged, min_count: int, count_solo: bool = True) -> None:
+        memberships = distinct.frame
         if count_solo:
             counts = memberships.groupBy("item").agg(F.count("*").alias("item_count"))
         else:
@@ -71,6 +78,7 @@ class Pruning:
         frequent = counted.derived_lookup(counted.frame.where(is_frequent))
         self._marked = memberships.join(frequent, "item", "left")
         self._smallest_counted = 1 if count_solo else MIN_RULE_SIZE
+        self.n_entries: int = distinct.metrics["n_entries"]
         self.n_items: int = counted.rows
         self.n_frequent_items: int = counted.metrics["n_frequent"]
 
@@ -88,14 +96,22 @@ class Pruning:
         """The baskets that remain."""
         return self._basket_counts.remaining
 
-    def baskets(self, list_from_count: int = 0) -> DataFrame:
-        """The remaining baskets.
+    def baskets(self) -> DataFrame:
+        """The remaining baskets."""
+        return self._gather(F.col("item"))
+
+    def baskets_to_mine(self, min_support: Share) -> DataFrame:
+        """The remaining baskets, less any items too rare to be in a set of ``min_support``.
 
-        Items found in fewer than ``list_from_count`` baskets count towards the size of a basket
-        but are not listed in it. Passing the frequency that mining demands changes no itemset, and
-        it bounds the length of the arrays whatever the size of the data.
+        Leaving those out changes no itemset. It bounds the length of the arrays by the entries per
+        remaining basket over ``min_support``, whatever the size of the data.
         """
-        listed = F.when(F.col("item_count") >= list_from_count, F.col("item"))
+        if self.n_frequent_items <= _FEW_ITEMS:
+            return self.baskets()
+        needed = smallest_part(self.n_pruned_baskets, min_support)
+        return self._gather(F.when(F.col("item_count") >= needed, F.col("item")))
+
+    def _gather(self, listed: Column) -> DataFrame:
         return (
             self.frequent_memberships.groupBy("basket")
             .agg(F.count("*").alias("size"), collect_sorted(listed).alias("items"))
@@ -114,7 +130,7 @@ class Pruning:
         ).first()
 
 
-def prune_until_stable(memberships: DataFrame, min_count: int) -> DataFrame:
+def prune_until_stable(memberships: Staged, min_count: int) -> DataFrame:
     """Repeat :class:`Pruning` until it removes nothing, and return the surviving baskets.
 
     Equal baskets share their fate, so all passes but the first run on the distinct baskets only.

@@ -1,4 +1,4 @@
-"""Small helpers for putting frames together."""
+"""Small helpers for building, combining and laying out frames."""
 
 from __future__ import annotations
 
@@ -11,6 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+_GENERATED_ROWS_PER_TASK = 250_000
+_MAX_TASKS = 20_000
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, matched by column name."""
@@ -22,6 +25,15 @@ def stack(frames: Mapping[Any, DataFrame], label: str) -> DataFrame:
     return union_all(frame.select(F.lit(key).alias(label), "*") for key, frame in frames.items())
 
 
+def spread(rows: DataFrame, n_generated: float | None, *key: str) -> DataFrame:
+    """Partition ``rows`` by ``key`` for a step that will turn them into ``n_generated`` rows.
+
+    Spark sizes tasks by their input, so it would leave a small input with a large output to one.
+    """
+    n_tasks = min(int(n_generated or 0) // _GENERATED_ROWS_PER_TASK, _MAX_TASKS)
+    return rows.repartition(n_tasks, *key) if n_tasks > 1 else rows
+
+
 def literal_frame(spark: SparkSession, rows: Iterable[Mapping[str, Any]], schema: str) -> DataFrame:
     """A few constant rows, such as a dimension, built without starting a Python worker."""
     parsed = F.from_json(F.lit(json.dumps(list(rows))), f"array<struct<{schema}>>")

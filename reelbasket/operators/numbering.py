@@ -1,4 +1,4 @@
-"""Consecutive numbering of ordered rows without sorting a whole group in one task."""
+"""Numbering and ranking ordered rows without sorting a whole group in one task."""
 
 from __future__ import annotations
 
@@ -7,34 +7,35 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelbasket.runtime.staging import stage
+from reelbasket.runtime.staging import stage, stage_table
 
 
-def number_rows(rows: DataFrame, order: str, number: str, within: Sequence[str] = ()) -> DataFrame:
+def number_rows(
+    rows: DataFrame, order: str, number: str, within: Sequence[str] = (), needed_from: int = 0
+) -> DataFrame:
     """Add ``number``, counting from 0 along ``order`` in each group of non-null ``within`` values.
 
-    The rows are cut into ranges of even size, which spreads a large group over many tasks. Each
-    range is numbered by itself and shifted by the rows that its group has in earlier ranges. Only
-    the first group of a range can have any, so there is at most one shift per range.
+    The rows are sorted into ranges of even size, which spreads a large group over many tasks. Ids
+    are consecutive within a range, so one offset per group and range turns them into the numbers.
+    Numbers below ``needed_from`` may be left null, which spares small groups their offsets.
     """
     piece = [*within, "_range"]
-    # Range bounds come from a sample; the checkpoint makes both passes see the same ones.
-    ranged = stage(
-        rows.repartitionByRange(*within, order).withColumn("_range", F.spark_partition_id())
+    # Range bounds come from a sample; staging makes both passes see the same ones.
+    ranged = stage_table(
+        rows.repartitionByRange(*within, order)
+        .sortWithinPartitions(*within, order)
+        .withColumns({"_range": F.spark_partition_id(), "_id": F.monotonically_increasing_id()})
     ).frame
-    earlier = Window.partitionBy(*within).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    shifts = stage(
+    through_piece = F.sum("_size").over(Window.partitionBy(*within).orderBy("_range"))
+    offsets = stage(
         ranged.groupBy(*piece)
-        .count()
-        .select(*piece, F.sum("count").over(earlier).alias("_shift"))
-        .where(F.col("_shift").isNotNull())
-    )
-    place = F.row_number().over(Window.partitionBy(*piece).orderBy(order))
-    return (
-        ranged.withColumn("_place", place)
-        .join(shifts.lookup, piece, "left")
-        .select(*rows.columns, (F.zeroifnull("_shift") + F.col("_place") - 1).alias(number))
+        .agg(F.count("*").alias("_size"), F.max("_id").alias("_last_id"))
+        .withColumn("_last_number", through_piece - 1)
+        .where(F.col("_last_number") >= needed_from)
+        .select(*piece, (F.col("_last_number") - F.col("_last_id")).alias("_offset"))
     )
+    numbered = ranged.join(offsets.lookup, piece, "left")
+    return numbered.select(*rows.columns, (F.col("_id") + F.col("_offset")).alias(number))
 
 
 def paginate(
@@ -43,9 +44,9 @@ def paginate(
     """Cut each group's ascending values into lists ``entries``, with a ``page_number`` from 1."""
     if page_size < 1:
         raise ValueError(f"A page must hold at least one entry, got {page_size}.")
-    numbered = number_rows(rows.select(*within, value), value, "_position", within)
-    page = (F.call_function("div", F.col("_position"), F.lit(page_size)) + 1).cast("int")
-    return numbered.groupBy(*within, page.alias("page_number")).agg(
+    numbered = number_rows(rows.select(*within, value), value, "_position", within, page_size)
+    pages_before = F.call_function("div", F.zeroifnull("_position"), F.lit(page_size))
+    return numbered.groupBy(*within, (pages_before + 1).cast("int").alias("page_number")).agg(
         F.sort_array(F.collect_list(value)).alias(entries)
     )
 

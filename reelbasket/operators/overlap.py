@@ -1,24 +1,17 @@
 """Exact counts of the groups that two members share, without pairing up the large groups.
 
-The input is *memberships*: distinct rows of ``group`` and ``member``. Results are rows of ``first``,
+The input is *memberships*: distinct rows of ``group`` and ``member``. Pairs are rows of ``first``,
 ``second`` and ``shared``.
 
 An *ordinary* group has at most ``crowd_size`` members, so joining it with itself costs a bounded
-amount per row. A *crowd* is any larger group. Crowds are handled by prefix filtering (Chaudhuri,
-Ganti and Kaushik, ICDE 2006): a member who needs n shared groups may skip their n - 1 largest
-crowds when looking for partners, because a qualifying pair also meets in a smaller group. The
-crowds of each pair found are then counted by lookup. So one enormous group yields no pairs at all,
-and still counts for every pair that qualifies.
+amount per row. Larger groups are left to :mod:`reelbasket.operators.crowds`.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelbasket.functions.arrays import collect_sorted
 from reelbasket.functions.ratios import (
     Share,
     exact_share,
@@ -26,31 +19,24 @@ from reelbasket.functions.ratios import (
     smallest_part,
     smallest_part_of,
 )
-from reelbasket.operators.frames import union_all
+from reelbasket.operators.crowds import (
+    CROWD_SIZE,
+    Crowded,
+    add_shared_crowds,
+    can_qualify,
+    crowd_candidates,
+    find_crowds,
+    pair_columns,
+)
 from reelbasket.operators.numbering import top_places_per_key
 from reelbasket.runtime.parallel import run_together
 from reelbasket.runtime.staging import Staged, stage
 
-CROWD_SIZE = 64
-
-# What remains of a crowd after prefix filtering is joined in blocks of this many members.
-_BLOCK_SIZE = 1024
-# The longest list of crowds that is gathered to recognise interchangeable members.
-_LONGEST_SIGNATURE = 256
-
-
-@dataclass(frozen=True)
-class _Side:
-    """The memberships of one side of a pair; ``needed`` is the overlap each member requires."""
-
-    ordinary: DataFrame
-    crowded: Staged
-
 
 def ordinary_pairs(memberships: DataFrame, crowd_size: int = CROWD_SIZE) -> DataFrame:
     """Count the ordinary groups that each pair shares, with ``first`` < ``second``."""
-    ordinary = memberships.join(_crowds(memberships, crowd_size).lookup, "group", "left_anti")
-    return _count_in_groups(ordinary, ordinary, _ascending())
+    crowds = find_crowds(memberships, crowd_size)
+    return _count_ordinary(memberships, memberships, crowds, _ascending())
 
 
 def pairs_with_crowds(
@@ -61,26 +47,29 @@ def pairs_with_crowds(
     A pair's count may be spread over several rows of ``counted``.
     """
     entries = memberships.withColumn("needed", F.lit(min_shared))
-    crowded = _split(entries, _crowds(entries, crowd_size)).crowded
-    searched = _searched_crowds(crowded)
-    candidates = _meet_in_crowds(searched.frame, searched, _ascending())
-    return _add_shared_crowds(counted, candidates, crowded, crowded, min_shared)
+    crowded = Crowded(entries, find_crowds(entries, crowd_size))
+    candidates = crowd_candidates(crowded.searched.frame, crowded.searched, _ascending())
+    return add_shared_crowds(counted, candidates, crowded, crowded, min_shared)
 
 
 def top_partners(
     memberships: DataFrame, k: int, min_shared: int, crowd_size: int = CROWD_SIZE
 ) -> DataFrame:
-    """Each ``member``'s ``k`` best ``partner`` rows by ``shared``, smaller partners first on ties."""
+    """``member``, ``partner``, ``shared`` and ``place`` for each member's ``k`` closest partners.
+
+    Ties go to the smaller partner.
+    """
     entries = memberships.withColumn("needed", F.lit(min_shared))
-    side = _split(entries, _crowds(entries, crowd_size))
-    searched = _searched_crowds(side.crowded)
-    leaders = side.crowded.derived_lookup(_leading_members(side.crowded, k + 1))
-    met = _meet_in_crowds(searched.frame.join(leaders, "member", "left_semi"), searched, _different())
+    crowds = find_crowds(entries, crowd_size)
+    crowded = Crowded(entries, crowds)
+    # Members of exactly the same crowds tie as partners, so only the first few of them can win a
+    # place through crowds alone. This keeps crowds with a common cast from being paired up.
+    met = crowd_candidates(crowded.searched_by_leaders(k + 1), crowded.searched, _different())
     candidates = met.select(
         F.least("first", "second").alias("first"), F.greatest("first", "second").alias("second")
     )
-    counted = _count_in_groups(side.ordinary, side.ordinary, _ascending())
-    pairs = _add_shared_crowds(counted, candidates, side.crowded, side.crowded, min_shared)
+    counted = _count_ordinary(entries, entries, crowds, _ascending())
+    pairs = add_shared_crowds(counted, candidates, crowded, crowded, min_shared)
     both_ways = F.stack(F.lit(2), "first", "second", "second", "first").alias("member", "partner")
     order = [F.desc("shared"), F.asc("partner")]
     return top_places_per_key(pairs.select(both_ways, "shared"), ["member"], order, k)
@@ -102,9 +91,15 @@ def similar_pairs(
     )
     members = _members(memberships, min_groups, needed)
     entries = memberships.join(members.lookup, "member")
-    side = _split(entries, _crowds(entries, crowd_size))
-    keep = _ascending() & _can_qualify("degree")
-    pairs = _count_shared(side, side, keep, smallest_part(2 * min_groups, of_both))
+    crowds = find_crowds(entries, crowd_size)
+    crowded = Crowded(entries, crowds)
+    pairs = add_shared_crowds(
+        _count_ordinary(entries, entries, crowds, _ascending() & can_qualify("degree")),
+        crowd_candidates(crowded.searched.frame, crowded.searched, _ascending()),
+        crowded,
+        crowded,
+        smallest_part(2 * min_groups, of_both),
+    )
     either = F.col("first_degree") + F.col("second_degree") - F.col("shared")
     return (
         _with_degrees(pairs, members, members)
@@ -130,14 +125,19 @@ def implied_partners(
         spark,
         lambda: _members(left, min_shared, needed),
         lambda: _members(right, min_shared, F.lit(min_shared)),
-        lambda: _crowds(left.unionByName(right), crowd_size),
+        lambda: find_crowds(left.unionByName(right), crowd_size),
     )
-    sides = run_together(
-        spark,
-        lambda: _split(left.join(firsts.lookup, "member"), crowds),
-        lambda: _split(right.join(seconds.lookup, "member"), crowds),
+    lefts, rights = left.join(firsts.lookup, "member"), right.join(seconds.lookup, "member")
+    crowded_left, crowded_right = run_together(
+        spark, lambda: Crowded(lefts, crowds), lambda: Crowded(rights, crowds)
+    )
+    pairs = add_shared_crowds(
+        _count_ordinary(lefts, rights, crowds, _different() & can_qualify("degree")),
+        crowd_candidates(crowded_left.searched.frame, crowded_right.searched, _different()),
+        crowded_left,
+        crowded_right,
+        min_shared,
     )
-    pairs = _count_shared(*sides, _different() & _can_qualify("degree"), min_shared)
     return _with_degrees(pairs, firsts, seconds).where(
         reaches_share(F.col("shared"), F.col("first_degree"), min_confidence)
     )
@@ -151,15 +151,6 @@ def _different() -> Column:
     return F.col("a.member") != F.col("b.member")
 
 
-def _can_qualify(bound: str) -> Column:
-    """Whether an upper bound on each member's overlap leaves room for what both need."""
-    return F.least(f"a.{bound}", f"b.{bound}") >= F.greatest("a.needed", "b.needed")
-
-
-def _pair() -> list[Column]:
-    return [F.col("a.member").alias("first"), F.col("b.member").alias("second")]
-
-
 def _members(memberships: DataFrame, min_degree: int, needed: Column) -> Staged:
     degrees = memberships.groupBy("member").agg(F.count("*").alias("degree"))
     return stage(degrees.where(F.col("degree") >= min_degree).withColumn("needed", needed))
@@ -167,123 +158,13 @@ def _members(memberships: DataFrame, min_degree: int, needed: Column) -> Staged:
 
 def _with_degrees(pairs: DataFrame, firsts: Staged, seconds: Staged) -> DataFrame:
     for side, members in (("first", firsts), ("second", seconds)):
-        degrees = members.lookup.select(
-            F.col("member").alias(side), F.col("degree").alias(f"{side}_degree")
-        )
+        degrees = members.lookup.select("member", "degree").toDF(side, f"{side}_degree")
         pairs = pairs.join(degrees, side)
     return pairs
 
 
-def _crowds(memberships: DataFrame, crowd_size: int) -> Staged:
-    sizes = memberships.groupBy("group").agg(F.count("*").alias("group_size"))
-    return stage(sizes.where(F.col("group_size") > crowd_size))
-
-
-def _split(entries: DataFrame, crowds: Staged) -> _Side:
-    return _Side(
-        ordinary=entries.join(crowds.lookup, "group", "left_anti"),
-        crowded=stage(entries.join(crowds.lookup, "group")),
-    )
-
-
-def _count_shared(left: _Side, right: _Side, keep: Column, min_shared: int) -> DataFrame:
-    searched_right = _searched_crowds(right.crowded)
-    searched_left = searched_right if left is right else _searched_crowds(left.crowded)
-    return _add_shared_crowds(
-        _count_in_groups(left.ordinary, right.ordinary, keep),
-        _meet_in_crowds(searched_left.frame, searched_right, keep),
-        left.crowded,
-        right.crowded,
-        min_shared,
-    )
-
-
-def _count_in_groups(left: DataFrame, right: DataFrame, keep: Column) -> DataFrame:
-    met = left.alias("a").join(right.alias("b").hint("merge"), "group").where(keep)
-    return met.groupBy(*_pair()).agg(F.count("*").alias("shared"))
-
-
-def _searched_crowds(crowded: Staged) -> Staged:
-    """The memberships left once each member has skipped the largest crowds they can afford to.
-
-    ``reach`` counts the member's crowds of this size or larger, which is the most that a pair can
-    share if this is the smallest group it meets in.
-    """
-    from_largest = Window.partitionBy("member").orderBy(F.desc("group_size"))
-    reach = (
-        crowded.frame.groupBy("member", "group_size")
-        .count()
-        .select("member", "group_size", F.sum("count").over(from_largest).alias("reach"))
-    )
-    ranked = crowded.frame.join(crowded.derived_lookup(reach), ["member", "group_size"])
-    return stage(ranked.where(F.col("reach") >= F.col("needed")))
-
-
-def _leading_members(crowded: Staged, n_leaders: int) -> DataFrame:
-    """The members who can win a place through crowds alone.
-
-    Members of exactly the same crowds tie with everyone, and ties go to the smaller id, so only
-    the first few of them count. This keeps crowds with a common cast from being paired up.
-    """
-    counts = crowded.frame.groupBy("member").count()
-    ubiquitous = counts.where(F.col("count") > _LONGEST_SIGNATURE).select("member")
-    signatures = (
-        crowded.frame.join(crowded.derived_lookup(ubiquitous), "member", "left_anti")
-        .groupBy("member")
-        .agg(collect_sorted("group").alias("signature"))
-    )
-    leaders = top_places_per_key(signatures, ["signature"], ["member"], n_leaders)
-    return leaders.select("member").unionByName(ubiquitous)
-
-
-def _meet_in_crowds(left: DataFrame, right: Staged, keep: Column) -> DataFrame:
-    """Candidate pairs from searched crowds. The right side is salted into blocks of bounded size."""
-    n_blocks = F.ceil(F.count("*") / _BLOCK_SIZE).alias("n_blocks")
-    blocks = right.derived_lookup(right.frame.groupBy("group").agg(n_blocks))
-    own_block = F.pmod(F.xxhash64("member"), F.col("n_blocks"))
-    every_block = F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1))
-    return (
-        left.join(blocks, "group")
-        .withColumn("block", every_block)
-        .alias("a")
-        .join(
-            right.frame.join(blocks, "group").withColumn("block", own_block).alias("b").hint("merge"),
-            ["group", "block"],
-        )
-        .where(keep & _can_qualify("reach"))
-        .select(*_pair())
-    )
-
-
-def _add_shared_crowds(
-    counted: DataFrame, candidates: DataFrame, left: Staged, right: Staged, min_shared: int
-) -> DataFrame:
-    """Add the shared crowds to every pair that they could lift to ``min_shared``."""
-    pairs = _total(counted, candidates.withColumn("shared", F.lit(0)))
-    crowds_of = {}
-    for side, crowded in (("first", left), ("second", right)):
-        counts = crowded.frame.groupBy(F.col("member").alias(side)).agg(
-            F.count("*").alias(f"{side}_crowds")
-        )
-        pairs = pairs.join(crowded.derived_lookup(counts), side, "left")
-        crowds_of[side] = crowded.lookup.select(F.col("member").alias(side), "group")
-    at_most = F.least(F.zeroifnull("first_crowds"), F.zeroifnull("second_crowds"))
-    hopeful = stage(pairs.where(F.col("shared") + at_most >= min_shared)).frame
-
-    def common_crowds(among: Column, walked: str, probed: str) -> DataFrame:
-        walk = hopeful.where(among).join(crowds_of[walked], walked)
-        hits = walk.join(crowds_of[probed], [probed, "group"], "left_semi")
-        return hits.withColumn("shared", F.lit(1))
-
-    # Walk the crowds of whichever member has fewer.
-    first_has_fewer = F.col("first_crowds") <= F.col("second_crowds")
-    return _total(
-        hopeful,
-        common_crowds(first_has_fewer, "first", "second"),
-        common_crowds(~first_has_fewer, "second", "first"),
-    ).where(F.col("shared") >= min_shared)
-
-
-def _total(*counts: DataFrame) -> DataFrame:
-    rows = union_all(frame.select("first", "second", "shared") for frame in counts)
-    return rows.groupBy("first", "second").agg(F.sum("shared").alias("shared"))
+def _count_ordinary(left: DataFrame, right: DataFrame, crowds: Staged, keep: Column) -> DataFrame:
+    """Count the ordinary groups of the pairs whose memberships ``a`` and ``b`` satisfy ``keep``."""
+    a, b = (side.join(crowds.lookup, "group", "left_anti") for side in (left, right))
+    met = a.alias("a").join(b.alias("b").hint("merge"), "group").where(keep)
+    return met.groupBy(*pair_columns()).agg(F.count("*").alias("shared"))

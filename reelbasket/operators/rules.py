@@ -7,15 +7,13 @@ from pyspark.sql import functions as F
 
 from reelbasket.functions.arrays import subset_at, subset_masks
 from reelbasket.functions.ratios import Share, reaches_share, share_sort_key
+from reelbasket.operators.frames import spread
 from reelbasket.operators.itemsets import FrequentItemsets, match_itemsets
 from reelbasket.operators.numbering import top_places
 from reelbasket.runtime.staging import stage
 
 RULE_COLUMNS = ("antecedents", "consequents", "support", "confidence", "lift")
 
-_SPLITS_PER_TASK = 250_000
-_MAX_SPLIT_TASKS = 20_000
-
 
 def association_rules(itemsets: FrequentItemsets, min_confidence: Share) -> DataFrame:
     """Every split of a frequent set into two non-empty sides that reaches ``min_confidence``.
@@ -32,11 +30,7 @@ def association_rules(itemsets: FrequentItemsets, min_confidence: Share) -> Data
         counts = itemsets.sets.lookup.select(*by, itemset.alias(side), F.col("freq").alias(name))
         return rules.join(counts, [*by, side])
 
-    sets = itemsets.sets.frame
-    # A set of k items has 2**k splits, so a frame that is small in bytes can still be much work.
-    n_tasks = int(itemsets.sets.metrics["n_subsets"] or 0) // _SPLITS_PER_TASK + 1
-    if n_tasks > 1:
-        sets = sets.repartition(min(n_tasks, _MAX_SPLIT_TASKS), *by, "itemset")
+    sets = spread(itemsets.sets.frame, itemsets.sets.metrics["n_subsets"], *by, "itemset")
     splits = sets.withColumn("mask", F.explode(subset_masks(itemset, proper=True))).select(
         *by,
         subset_at(itemset, mask).alias("antecedents"),

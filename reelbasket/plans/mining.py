@@ -12,7 +12,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelbasket.functions.ratios import Share, smallest_part
+from reelbasket.functions.ratios import Share
 from reelbasket.operators.baskets import Pruning, distinct_memberships, weigh_baskets
 from reelbasket.operators.frames import stack
 from reelbasket.operators.itemsets import FrequentItemsets, frequent_itemsets, most_frequent
@@ -52,11 +52,15 @@ ANY_TEAM_THRESHOLDS = Thresholds(min_support=0.001, min_confidence=0.3, min_freq
 
 @dataclass(frozen=True)
 class Mined:
-    """The frequent sets, their rules, and how much data there was at each stage."""
+    """The frequent sets, their rules, and how much data there was at each stage before mining."""
 
     itemsets: FrequentItemsets
     rules: Staged
-    counts: Mapping[str, int]
+    input_counts: Mapping[str, int]
+
+    @property
+    def result_counts(self) -> dict[str, int]:
+        return {"n_itemsets": self.itemsets.sets.rows, "n_rules": self.rules.rows}
 
     def rule_table(self) -> DataFrame:
         return self.rules.frame.select(*self.itemsets.by, *RULE_COLUMNS)
@@ -69,7 +73,8 @@ class Mined:
             strongest_rules(self.rules.frame, REPORTED_PLACES).collect,
         )
         return {
-            **self.counts,
+            **self.input_counts,
+            **self.result_counts,
             "top_itemsets": [row.asDict() for row in top_itemsets],
             "top_rules": [row.asDict() for row in top_rules],
         }
@@ -85,40 +90,37 @@ def basket_itemsets(
 
 def team_itemsets(pruning: Pruning, thresholds: Thresholds) -> FrequentItemsets:
     """The frequent sets of pruned baskets. Support is a share of the baskets that remain."""
-    by_support = smallest_part(pruning.n_pruned_baskets, thresholds.min_support)
-    return basket_itemsets(pruning.baskets(max(by_support, thresholds.min_freq)), thresholds)
+    return basket_itemsets(pruning.baskets_to_mine(thresholds.min_support), thresholds)
 
 
 def mine_baskets(baskets: DataFrame, thresholds: Thresholds) -> Mined:
     """Mine rules from ready-made baskets."""
     itemsets = basket_itemsets(baskets, thresholds)
+    rules = stage(association_rules(itemsets, thresholds.min_confidence))
     counts = {"n_fetched": itemsets.n_entries, "n_baskets": itemsets.n_baskets}
-    return _with_rules(itemsets, thresholds, counts)
+    return Mined(itemsets, rules, counts)
 
 
 def mine_teams(names: DataFrame, thresholds: Thresholds, count_solo: bool = True) -> Mined:
     """Mine rules among the names that titles share, after pruning rare names and solo titles."""
-    memberships = distinct_memberships(names)
-    mined = mine_pruned(Pruning(memberships.frame, thresholds.min_count, count_solo), thresholds)
-    return replace(mined, counts={"n_fetched": memberships.metrics["n_entries"], **mined.counts})
+    pruning = Pruning(distinct_memberships(names), thresholds.min_count, count_solo)
+    return mine_pruned(pruning, thresholds)
 
 
 def mine_pruned(pruning: Pruning, thresholds: Thresholds) -> Mined:
     """Mine rules from the baskets that a pruning leaves."""
+    baskets = pruning.baskets_to_mine(thresholds.min_support)
+    mined, n_baskets = run_together(
+        baskets.sparkSession, lambda: mine_baskets(baskets, thresholds), lambda: pruning.n_baskets
+    )
     counts = {
-        "n_baskets": pruning.n_baskets,
+        "n_fetched": pruning.n_entries,
+        "n_baskets": n_baskets,
         "n_names": pruning.n_items,
         "n_frequent_names": pruning.n_frequent_items,
         "n_pruned_baskets": pruning.n_pruned_baskets,
     }
-    return _with_rules(team_itemsets(pruning, thresholds), thresholds, counts)
-
-
-def _with_rules(
-    itemsets: FrequentItemsets, thresholds: Thresholds, counts: Mapping[str, int]
-) -> Mined:
-    rules = stage(association_rules(itemsets, thresholds.min_confidence))
-    return Mined(itemsets, rules, {**counts, "n_itemsets": itemsets.sets.rows, "n_rules": rules.rows})
+    return replace(mined, input_counts=counts)
 
 
 @dataclass(frozen=True)

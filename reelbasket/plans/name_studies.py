@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelbasket.operators.baskets import (
@@ -19,13 +19,13 @@ from reelbasket.operators.rules import association_rules
 from reelbasket.plans.mining import PROLIFIC_TEAM_THRESHOLDS, Thresholds, mine_pruned, team_itemsets
 from reelbasket.plans.title_baskets import credited_names
 from reelbasket.runtime.parallel import for_each, run_together
-from reelbasket.runtime.staging import stage
+from reelbasket.runtime.staging import Staged, stage
 from reelbasket.sources.tables import Tables
 
 
-def name_memberships(catalog: Tables, bridge: str) -> DataFrame:
+def name_memberships(catalog: Tables, bridge: str) -> Staged:
     """The distinct names of each title in one credit table."""
-    return distinct_memberships(credited_names(catalog, bridge)).frame
+    return distinct_memberships(credited_names(catalog, bridge))
 
 
 def name_counts(catalog: Tables, min_count: int = PROLIFIC_TEAM_THRESHOLDS.min_count) -> DataFrame:
@@ -71,17 +71,18 @@ def stage_counts(
 ) -> DataFrame:
     """Per credit table, how much data is left at each stage of team mining."""
 
+    def as_columns(counts: Mapping[str, int]) -> list[Column]:
+        return [F.lit(count).cast("long").alias(name) for name, count in counts.items()]
+
     def funnel(bridge: str) -> DataFrame:
-        memberships = distinct_memberships(credited_names(catalog, bridge))
-        pruning = Pruning(memberships.frame, thresholds.min_count)
-        counts = {"n_fetched": memberships.metrics["n_entries"], **mine_pruned(pruning, thresholds).counts}
-        *before_mining, n_itemsets, n_rules = (
-            F.lit(count).cast("long").alias(name) for name, count in counts.items()
-        )
-        # A frequent name is encoded if it shares a basket with another frequent name.
-        n_encoded = F.count_if(F.col("n_shared_baskets") > 0).alias("n_encoded_names")
+        pruning = Pruning(name_memberships(catalog, bridge), thresholds.min_count)
+        mined = mine_pruned(pruning, thresholds)
+        # A frequent name reaches the miner if it shares a basket with another frequent name.
         return item_counts(pruning.frequent_memberships).agg(
-            F.lit(bridge).alias("bridge"), *before_mining, n_encoded, n_itemsets, n_rules
+            F.lit(bridge).alias("bridge"),
+            *as_columns(mined.input_counts),
+            F.count_if(F.col("n_shared_baskets") > 0).alias("n_encoded_names"),
+            *as_columns(mined.result_counts),
         )
 
     return union_all(for_each(spark, funnel, bridges).values())
@@ -103,7 +104,7 @@ def compare_pruning_orders(
         return rules.select(*sides, F.col("confidence").alias(name))
 
     with_solo, without_solo = run_together(
-        memberships.sparkSession,
+        memberships.frame.sparkSession,
         lambda: confidences(True, "confidence_tables"),
         lambda: confidences(False, "confidence_documents"),
     )
@@ -115,15 +116,14 @@ def stable_cores(
 ) -> DataFrame:
     """For each ``min_count``, the baskets that repeated pruning can no longer shrink."""
     memberships = name_memberships(catalog, bridge)
-    cores = for_each(
-        memberships.sparkSession, lambda count: prune_until_stable(memberships, count), min_counts
-    )
+    spark = memberships.frame.sparkSession
+    cores = for_each(spark, lambda count: prune_until_stable(memberships, count), min_counts)
     return stack(cores, "min_count")
 
 
 def encode_names(catalog: Tables, bridge: str, vocabulary_path: str) -> DataFrame:
     """Encode each title's names as positions in the full vocabulary, which is written as Parquet."""
-    memberships = name_memberships(catalog, bridge)
+    memberships = name_memberships(catalog, bridge).frame
     vocabulary = numbered_vocabulary(memberships)
     vocabulary.frame.withColumnRenamed("item", "primary_name").write.parquet(vocabulary_path)
     return encode_sparse(memberships, vocabulary).withColumnRenamed("basket", "tconst")

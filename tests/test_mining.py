@@ -10,9 +10,9 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from reelbasket.functions.ratios import exact_share, share_sort_key
+from reelbasket.operators import frames
 from reelbasket.operators import itemsets as itemset_mining
-from reelbasket.operators import rules as rule_mining
-from reelbasket.operators.baskets import Pruning, prune_until_stable
+from reelbasket.operators.baskets import Pruning, distinct_memberships, prune_until_stable
 from reelbasket.plans.mining import Thresholds, basket_itemsets, mine_baskets, mine_teams
 from reelbasket.queries.teams import director_rules_tables
 from tests.comparison import assert_same_rows, data_dir, rows_of
@@ -103,7 +103,7 @@ def test_a_very_long_basket_counts_without_being_enumerated(shuffling_spark):
 
 
 def test_a_large_team_gives_every_split(spark, monkeypatch):
-    monkeypatch.setattr(rule_mining, "_SPLITS_PER_TASK", 20_000)
+    monkeypatch.setattr(frames, "_GENERATED_ROWS_PER_TASK", 10_000)
     mined = mine_baskets(baskets_of(spark, ["ABCDEFGHIJ"] * 3), Thresholds(1, 1))
     assert (mined.itemsets.sets.rows, mined.rules.rows) == (2**10 - 1, 3**10 - 2**11 + 1)
 
@@ -113,10 +113,10 @@ def test_a_large_team_gives_every_split(spark, monkeypatch):
 )
 def test_pruning_is_a_single_pass(spark, count_solo, remaining, n_rules):
     memberships = memberships_of(spark, "AB AB ABC AC C D AD".split())
-    baskets = rows_of(Pruning(memberships, 3, count_solo).baskets())
+    baskets = rows_of(Pruning(distinct_memberships(memberships), 3, count_solo).baskets())
     assert ["".join(items) for _, items in baskets] == remaining.split()
     mined = mine_teams(memberships, Thresholds(0.001, 0.3, min_count=3), count_solo)
-    assert (mined.counts["n_pruned_baskets"], mined.counts["n_rules"]) == (len(baskets), n_rules)
+    assert (mined.input_counts["n_pruned_baskets"], mined.rules.rows) == (len(baskets), n_rules)
 
 
 def test_a_basket_with_a_third_of_all_entries_is_never_gathered(spark):
@@ -128,7 +128,7 @@ def test_a_basket_with_a_third_of_all_entries_is_never_gathered(spark):
 
 def test_repeated_pruning_unravels_a_chain_and_keeps_a_cycle(spark):
     memberships = memberships_of(spark, "AB BC CAZ CD DE EF FG GH".split())
-    assert rows_of(prune_until_stable(memberships, 2)) == [
+    assert rows_of(prune_until_stable(distinct_memberships(memberships), 2)) == [
         (0, ["A", "B"]),
         (1, ["B", "C"]),
         (2, ["A", "C"]),
