@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql.types import BooleanType, DecimalType, IntegerType, LongType, StringType
 
-from reelbasket.model.specs import Field, Record, Reference, Table
+from reelbasket.model.specs import Field, ForeignKey, Record, Table
 
 # The genres that the catalogue accepts.
 GENRES = tuple(
@@ -21,7 +21,7 @@ BRIDGES = ("acts_in", "directs", "produces", "writes")
 _TITLE_ID = Field("tconst", LongType(), required=True)
 _PERSON_ID = Field("nconst", LongType(), required=True)
 _GENRE_NAME = Field("genre_name", StringType(), required=True, max_length=50)
-_TO_TITLE = Reference("tconst", "title")
+_TO_TITLE = ForeignKey("tconst", "title")
 
 PERSON = Table(
     "person",
@@ -59,14 +59,14 @@ RATING = Table(
         Field("num_votes", IntegerType(), required=True, minimum=0),
     ),
     key=("tconst",),
-    references=(_TO_TITLE,),
+    foreign_keys=(_TO_TITLE,),
 )
 
 HAS_GENRE = Table(
     "has_genre",
     (_TITLE_ID, _GENRE_NAME),
     key=("tconst", "genre_name"),
-    references=(_TO_TITLE, Reference("genre_name", "genre")),
+    foreign_keys=(_TO_TITLE, ForeignKey("genre_name", "genre")),
 )
 
 CREDIT_TABLES = tuple(
@@ -74,7 +74,7 @@ CREDIT_TABLES = tuple(
         bridge,
         (_TITLE_ID, _PERSON_ID),
         key=("tconst", "nconst"),
-        references=(_TO_TITLE, Reference("nconst", "person")),
+        foreign_keys=(_TO_TITLE, ForeignKey("nconst", "person")),
     )
     for bridge in BRIDGES
 )

@@ -5,7 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from typing import Any
 
-from pyspark.sql.types import DataType, StructField, StructType
+from pyspark.sql.types import ArrayType, DataType, StructField, StructType
 
 
 @dataclass(frozen=True)
@@ -27,7 +27,7 @@ class Field:
 
 
 @dataclass(frozen=True)
-class Reference:
+class ForeignKey:
     """A foreign key to the column of the same name in ``parent``. Deletes cascade along it."""
 
     column: str
@@ -55,7 +55,7 @@ class Table(Record):
     """A relational table with its primary and foreign keys."""
 
     key: tuple[str, ...]
-    references: tuple[Reference, ...] = ()
+    foreign_keys: tuple[ForeignKey, ...] = ()
 
 
 @dataclass(frozen=True)
@@ -66,6 +66,10 @@ class Collection(Record):
     def id_column(self) -> str:
         return self.fields[0].name
 
+    @property
+    def list_columns(self) -> list[str]:
+        return [field.name for field in self.fields if isinstance(field.data_type, ArrayType)]
+
     @property
     def stored_names(self) -> dict[str, str]:
         """Column name to document field name, in field order."""

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from itertools import count
 
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.feature import CountVectorizerModel
@@ -17,14 +16,15 @@ from reelbasket.runtime.staging import Staged, stage
 # MLlib broadcasts the centres, which are dense vectors over the whole vocabulary.
 MAX_VOCABULARY = 100_000
 
-_STARTS = 3
+_STARTS = 4
+_MAX_STARTS = 100
 _MAX_ITERATIONS = 1_000
 _SHAPES_PER_TASK = 200_000
 
 
 @dataclass(frozen=True)
 class Clustering:
-    """``assignments``: ``basket``, ``cluster_id`` and the squared ``distance`` to the cluster's mean.
+    """``assignments``: ``basket``, ``cluster_id`` and the squared ``distance`` to its mean.
 
     ``profiles``: ``cluster_id``, its ``size``, and the ``mean`` of each ``item`` that occurs in it.
     """
@@ -44,7 +44,7 @@ def cluster_baskets(baskets: DataFrame, k: int) -> Clustering:
     assigned = stage(_assign(shapes, k).withColumn("shape", F.monotonically_increasing_id()))
 
     sizes = assigned.frame.groupBy("cluster_id").agg(F.sum("weight").alias("size"))
-    entries = assigned.frame.select("shape", "cluster_id", "weight", F.explode("items").alias("item"))
+    entries = assigned.frame.withColumn("item", F.explode("items"))
     profiles = stage(
         entries.groupBy("cluster_id", "item")
         .agg(F.sum("weight").alias("weight"))
@@ -97,10 +97,9 @@ def _best_model(points: DataFrame, k: int) -> KMeansModel:
     def fills_every_cluster(model: KMeansModel) -> bool:
         return sum(size > 0 for size in model.summary.clusterSizes) == k
 
-    seeds = count()
-    complete: list[KMeansModel] = []
-    while not complete:
-        runs = for_each(points.sparkSession, fit, [next(seeds) for _ in range(_STARTS)])
-        complete = [model for model in runs.values() if fills_every_cluster(model)]
-    # Rounding keeps the order of a distributed sum from choosing between equally good runs.
-    return min(complete, key=lambda model: float(f"{model.summary.trainingCost:.9g}"))
+    for first_seed in range(0, _MAX_STARTS, _STARTS):
+        runs = for_each(points.sparkSession, fit, range(first_seed, first_seed + _STARTS))
+        if complete := [model for model in runs.values() if fills_every_cluster(model)]:
+            # Nine digits keep the order of a distributed sum from choosing between equal runs.
+            return min(complete, key=lambda model: float(f"{model.summary.trainingCost:.9g}"))
+    raise RuntimeError(f"None of {_MAX_STARTS} starts filled all {k} clusters.")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from reelbasket.functions.conditions import any_holds
 from reelbasket.model.specs import Field, Table
-from reelbasket.operators.references import is_orphan, mark_orphans
+from reelbasket.operators.foreign_keys import is_orphan, mark_orphans
 from reelbasket.operators.screening import Screened
 from reelbasket.runtime.staging import Staged
 
@@ -44,7 +44,7 @@ def column_faults(fields: Iterable[Field]) -> dict[str, Column]:
 
 
 def repeated_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The keys that cannot be primary keys, being repeated or partly null, with their ``n_rows``."""
+    """The keys that are repeated or partly null, with their ``n_rows``."""
     incomplete = any_holds(F.col(column).isNull() for column in key)
     counts = rows.groupBy(*key).agg(F.count("*").alias("n_rows"))
     return counts.where((F.col("n_rows") > 1) | incomplete)
@@ -68,7 +68,7 @@ def check_table(offered: Staged, table: Table, parent_keys: Mapping[str, Staged]
     ``parent_keys`` holds the key set of each table it refers to. Rows that disagree under one key
     are all rejected, since no order of rows could say which of them is right.
     """
-    parents = {reference.column: parent_keys[reference.parent] for reference in table.references}
+    parents = {link.column: parent_keys[link.parent] for link in table.foreign_keys}
     marked = mark_orphans(offered.frame, parents)
     faults = column_faults(table.fields)
     faults.update({f"foreign_key:{column}": is_orphan(column) for column in parents})

@@ -46,7 +46,7 @@ class Crowded:
         )
 
     def searched_by_leaders(self, n_leaders: int) -> DataFrame:
-        """The searched memberships of the smallest ``n_leaders`` among members with equal crowds."""
+        """The searched memberships of the first ``n_leaders`` members of each list of crowds."""
         members, is_listed = self.members.frame, F.col("crowds").isNotNull()
         listed = top_places_per_key(members.where(is_listed), ["crowds"], ["member"], n_leaders)
         leaders = listed.select("member").unionByName(members.where(~is_listed).select("member"))

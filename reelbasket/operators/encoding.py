@@ -25,7 +25,7 @@ def numbered_vocabulary(memberships: DataFrame) -> Staged:
 
 
 def encode_sparse(memberships: DataFrame, vocabulary: Staged) -> DataFrame:
-    """One row per basket with the ascending ``indices`` of its items and the ``vocabulary_size``."""
+    """Per basket, the ascending ``indices`` of its items and the ``vocabulary_size``."""
     return (
         memberships.join(vocabulary.lookup, "item")
         .groupBy("basket")

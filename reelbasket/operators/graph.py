@@ -48,10 +48,8 @@ def connected_members(memberships: DataFrame) -> DataFrame:
 
 
 def _simple_edges(links: DataFrame, one: str, other: str) -> Staged:
-    ends = links.where(F.col(one) != F.col(other))
-    return stage(
-        ends.select(F.least(one, other).alias("low"), F.greatest(one, other).alias("high")).distinct()
-    )
+    edges = links.select(F.least(one, other).alias("low"), F.greatest(one, other).alias("high"))
+    return stage(edges.where(F.col("low") != F.col("high")).distinct())
 
 
 def _choose_labels(edges: Staged, seed: int) -> Staged:
@@ -62,6 +60,7 @@ def _choose_labels(edges: Staged, seed: int) -> Staged:
         F.when(low_wins, F.col("low")).otherwise(F.col("high")).alias("label"),
     )
     lowest = F.min_by("label", F.xxhash64(F.lit(seed), "label"))
+    # As a table, the labels keep Spark's size estimates from compounding over the passes.
     return stage_table(offers.groupBy("vertex").agg(lowest.alias("label")))
 
 

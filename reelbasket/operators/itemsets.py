@@ -14,7 +14,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelbasket.functions.arrays import (
@@ -38,7 +38,7 @@ _SUBSETS_PER_ITEM = 8
 
 @dataclass(frozen=True)
 class FrequentItemsets:
-    """The frequent sets (``by`` columns, ``itemset``, ``freq``, ``n_baskets``) and their baskets."""
+    """The frequent sets (``by``, ``itemset``, ``freq``, ``n_baskets``) and their baskets."""
 
     sets: Staged
     baskets: Staged
@@ -222,7 +222,7 @@ def _next_level_candidates(frequent: Staged) -> DataFrame:
     """Join sets that differ in their last item; keep the unions whose subsets are all frequent."""
 
     def by_stem(sets: DataFrame, last: str) -> DataFrame:
-        stem: Column = F.slice("itemset", 1, F.size("itemset") - 1)
+        stem = F.slice("itemset", 1, F.size("itemset") - 1)
         return sets.select(stem.alias("stem"), F.element_at("itemset", -1).alias(last))
 
     unions = (

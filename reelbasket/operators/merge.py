@@ -1,4 +1,4 @@
-"""Upserts into immutable tables."""
+"""Upserts into immutable tables, and comparisons between them."""
 
 from __future__ import annotations
 
@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelbasket.functions.conditions import all_holding
 from reelbasket.operators.numbering import top_places_per_key
 from reelbasket.runtime.staging import Staged
 
@@ -43,3 +44,20 @@ def merge_rows(stored: DataFrame, incoming: DataFrame, key: str) -> DataFrame:
     )
     merged = both.select(key, F.coalesce(new, old).alias("row"), action.alias("merge_action"))
     return merged.select(key, "row.*", "merge_action")
+
+
+def differences(expected: DataFrame, actual: DataFrame, key: str) -> DataFrame:
+    """The keys that are ``missing`` from ``actual``, ``unexpected`` in it, or ``changed``.
+
+    ``fields`` names the columns that differ in a changed row. Both sides must hold each key once.
+    """
+    columns = [column for column in expected.columns if column != key]
+    wanted, found = F.col("wanted"), F.col("found")
+    both = expected.select(key, F.struct(*columns).alias("wanted")).join(
+        actual.select(key, F.struct(*columns).alias("found")), key, "full"
+    )
+    finding = F.when(found.isNull(), "missing").when(wanted.isNull(), "unexpected")
+    unequal = {name: finding.isNull() & ~wanted[name].eqNullSafe(found[name]) for name in columns}
+    return both.where(~wanted.eqNullSafe(found)).select(
+        key, finding.otherwise("changed").alias("finding"), all_holding(unequal).alias("fields")
+    )

@@ -10,7 +10,7 @@ from reelbasket.functions.ratios import Share, reaches_share, share_sort_key
 from reelbasket.operators.frames import spread
 from reelbasket.operators.itemsets import FrequentItemsets, match_itemsets
 from reelbasket.operators.numbering import top_places
-from reelbasket.runtime.staging import stage
+from reelbasket.runtime.staging import Staged, stage
 
 RULE_COLUMNS = ("antecedents", "consequents", "support", "confidence", "lift")
 
@@ -67,8 +67,46 @@ def strongest_rules(rules: DataFrame, k: int) -> DataFrame:
     return top_places(rules, order, k).select("place", *RULE_COLUMNS)
 
 
+def interest_measures(rules: DataFrame) -> DataFrame:
+    """The rules with the support of each side, their ``leverage`` and their ``conviction``.
+
+    Leverage is the support beyond what independent sides would have. Conviction is how much more
+    often the rule would fail if they were independent, and null for a rule that never fails.
+    """
+    antecedent, consequent = (
+        F.col(f"{side}_freq") / F.col("n_baskets") for side in ("antecedent", "consequent")
+    )
+    return rules.select(
+        *RULE_COLUMNS,
+        antecedent.alias("antecedent_support"),
+        consequent.alias("consequent_support"),
+        (F.col("support") - antecedent * consequent).alias("leverage"),
+        F.try_divide(1 - consequent, 1 - F.col("confidence")).alias("conviction"),
+    )
+
+
+def productive_rules(rules: Staged) -> DataFrame:
+    """The rules that are more confident than every simpler rule with the same consequents.
+
+    A simpler rule that is at least as confident has passed the thresholds too, so it is found
+    among ``rules`` (Bayardo, Agrawal and Gunopulos, ICDE 1999).
+    """
+    antecedents = F.col("antecedents")
+    strength = share_sort_key(F.col("freq"), F.col("antecedent_freq"))
+    rivals = rules.lookup.select(antecedents.alias("fewer"), "consequents", strength.alias("rival"))
+    return (
+        rules.frame.withColumn("mask", F.explode_outer(subset_masks(antecedents, proper=True)))
+        .withColumn("fewer", subset_at(antecedents, F.col("mask")))
+        .join(rivals, ["fewer", "consequents"], "left")
+        .groupBy(*RULE_COLUMNS)
+        .agg(F.count_if(F.col("rival") >= strength).alias("n_as_good"))
+        .where(F.col("n_as_good") == 0)
+        .select(*RULE_COLUMNS)
+    )
+
+
 def suggest_items(baskets: DataFrame, rules: DataFrame) -> DataFrame:
-    """For each ``basket``, every ``item`` it lacks that a rule leads to, at its best ``confidence``.
+    """Per ``basket``, each ``item`` it lacks that a rule leads to, at the best ``confidence``.
 
     Rules are applied once per distinct basket.
     """

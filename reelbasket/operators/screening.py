@@ -44,6 +44,15 @@ class Screened:
     def rejected(self) -> DataFrame:
         return self._rejected_among(self.rows)
 
+    def fault_counts(self) -> DataFrame:
+        """Per ``check_name``, the rows checked and those that fail it, even if none does."""
+        counts = (
+            F.struct(F.lit(name), F.count("*"), F.count_if(fault))
+            for name, fault in self.faults.items()
+        )
+        listed = self.rows.agg(F.array(*counts).alias("counts"))
+        return listed.select(F.inline("counts")).toDF("check_name", "n_checked", "n_failed")
+
     def quarantine(self, path: str) -> Tally:
         """Write the rejected rows as Parquet, counting both sides in the same pass."""
         counts = Observation()

@@ -44,10 +44,8 @@ def validate_messages(messages: DataFrame, collections: Mapping[str, Collection]
 def parse_documents(messages: DataFrame, collection: Collection, *carried: str) -> DataFrame:
     """The typed columns of valid messages for ``collection``, followed by the ``carried`` ones."""
     document = F.from_json("body", collection.stored_schema).alias("_document")
-    return messages.select(document, *carried).select(
-        *(F.col("_document")[stored].alias(name) for name, stored in collection.stored_names.items()),
-        *carried,
-    )
+    fields = messages.select(document, *carried).select("_document.*", *carried)
+    return fields.toDF(*collection.columns, *carried)
 
 
 def _document_faults(fields: Column, collection: Collection) -> Column:

@@ -22,8 +22,8 @@ from reelbasket.model.dump import (
     TITLE_ID,
     DumpFile,
 )
-from reelbasket.operators.frames import label_frame, stack, union_all
-from reelbasket.operators.references import is_orphan, key_set, mark_orphans
+from reelbasket.operators.foreign_keys import is_orphan, key_set, mark_orphans
+from reelbasket.operators.frames import label_frame, stack
 from reelbasket.operators.screening import Screened, Tally
 from reelbasket.runtime.parallel import for_each, run_together
 from reelbasket.runtime.staging import Staged, stage
@@ -54,7 +54,9 @@ def repair_shifted_rows(title_basics: DataFrame) -> DataFrame:
         **{home: F.col(found_in) for found_in, home in zip(displaced, displaced[1:])},
     }
     state = F.when(shifted, "repaired").when(suspect, "unrepairable").otherwise("intact")
-    repairs = {name: F.when(shifted, cell).otherwise(F.col(name)) for name, cell in realigned.items()}
+    repairs = {
+        name: F.when(shifted, cell).otherwise(F.col(name)) for name, cell in realigned.items()
+    }
     return title_basics.withColumns({**repairs, "repair_state": state})
 
 
@@ -65,7 +67,7 @@ def aligned_rows(dump: Tables, file: DumpFile) -> DataFrame:
 
 
 def clean_entities(dump: Tables, table: str) -> Screened:
-    """Type the raw rows of ``person``, ``title`` or ``rating``. Repeats stay for the load to judge."""
+    """Type the raw rows of ``person``, ``title`` or ``rating``. Repeats stay."""
     file = ENTITY_FILES[table]
     faults, typed = {}, []
     for field in TABLES[table].fields:
@@ -79,15 +81,13 @@ def clean_entities(dump: Tables, table: str) -> Screened:
 
 def genre_entries(dump: Tables) -> DataFrame:
     """The distinct pairs of a readable title id and an entry of that title's genre list."""
-    return (
+    entries = (
         aligned_rows(dump, TITLE_BASICS)
-        .select(
-            TITLE_ID.parse(F.col("tconst")).alias("tconst"),
-            F.explode(split_list(F.col("genres"))).alias("genre_name"),
-        )
-        .where(F.col("tconst").isNotNull() & ~is_missing(F.col("genre_name")))
-        .distinct()
+        .withColumn("tconst", TITLE_ID.parse(F.col("tconst")))
+        .select("tconst", F.explode(split_list(F.col("genres"))).alias("genre_name"))
+        .where(~is_missing(F.col("genre_name")))
     )
+    return stage(entries.distinct()).frame.dropna()
 
 
 def clean_genres(dump: Tables) -> Screened:
@@ -97,7 +97,7 @@ def clean_genres(dump: Tables) -> Screened:
 
 
 def readable_ids(dump: Tables, table: str) -> DataFrame:
-    """The id of each raw row of ``table`` as a number, null if unreadable, whatever else it holds."""
+    """The id of each raw row of ``table``, null if unreadable, whatever else the row holds."""
     file = ENTITY_FILES[table]
     column = file.id_column
     return dump[file.name].select(file.formats[column].parse(F.col(column)).alias(column))
@@ -158,19 +158,19 @@ def marked_credits(dump: Tables, bridges: Sequence[str] = BRIDGES) -> DataFrame:
     return mark_orphans(credits, parents)
 
 
-def clean_tables(dump: Tables, names: Sequence[str] = CLEANED_TABLES) -> dict[str, Screened]:
-    """Clean the given tables. All credit tables share one pass over the raw credits."""
-    bridges = [name for name in names if name in BRIDGES]
-    credits = marked_credits(dump, bridges) if bridges else None
+def clean_credits(marked: DataFrame, bridge: str) -> Screened:
+    """One credit table out of :func:`marked_credits`, without its orphans."""
     orphaned = {"unknown_title": is_orphan("tconst"), "unknown_person": is_orphan("nconst")}
+    columns = TABLES[bridge].columns
+    credits = marked.where(F.col("bridge") == bridge)
+    return Screened(credits, orphaned, accepted_as=columns, rejected_as=columns)
 
-    def clean(name: str) -> Screened:
-        if name in bridges:
-            columns = TABLES[name].columns
-            return Screened(credits.where(F.col("bridge") == name), orphaned, columns, columns)
-        return clean_genres(dump) if name == "has_genre" else clean_entities(dump, name)
 
-    return {name: clean(name) for name in names}
+def clean_table(dump: Tables, table: str) -> Screened:
+    """Clean any one of the eight tables."""
+    if table in BRIDGES:
+        return clean_credits(marked_credits(dump, [table]), table)
+    return clean_genres(dump) if table == "has_genre" else clean_entities(dump, table)
 
 
 def cleaning_counts(table: str, tally: Tally) -> dict[str, int]:
@@ -186,33 +186,52 @@ def clean_dump(spark: SparkSession, dump: Tables, output_dir: str, source: str =
     The release also holds ``domains``, every adult flag and genre in use with its row count.
     ``source`` is recorded in the report to identify the dump.
     """
-    cleaned = clean_tables(dump)
     with new_release(spark, output_dir, "clean_dump") as release:
 
-        def write(name: str) -> dict[str, int]:
-            write_tsv(cleaned[name].accepted, release.path(name))
-            return cleaning_counts(name, cleaned[name].quarantine(release.quarantine_path(name)))
-
-        counts, domains = run_together(
-            spark,
-            lambda: for_each(spark, write, cleaned),
-            lambda: _write_domains(dump, cleaned["has_genre"].accepted, release.path("domains")),
+        def write_row_tables() -> dict[str, dict[str, int]]:
+            names = [name for name in CLEANED_TABLES if name not in BRIDGES]
+            return for_each(
+                spark, lambda name: _write(clean_table(dump, name), name, release), names
+            )
+
+        def write_credit_tables() -> dict[str, dict[str, int]]:
+            # All four share one pass over the raw credits, the largest file by far.
+            marked = marked_credits(dump)
+            return for_each(
+                spark, lambda name: _write(clean_credits(marked, name), name, release), BRIDGES
+            )
+
+        rows, credits, domains = run_together(
+            spark, write_row_tables, write_credit_tables, lambda: _write_domains(dump, release)
         )
-        release.report.update(source=source, tables=counts, domains=domains)
+        release.report.update(source=source, tables=rows | credits, domains=domains)
     return release
 
 
-def _write_domains(dump: Tables, has_genre: DataFrame, path: str) -> dict[str, list[str | None]]:
-    flags = aligned_rows(dump, TITLE_BASICS).select(nullify(F.col("is_adult")).alias("value"))
-    columns = {"is_adult": flags, "genre_name": has_genre.select(F.col("genre_name").alias("value"))}
-    domains = stage(stack(columns, "column_name").groupBy("column_name", "value").count()).frame
-    domains.write.parquet(path)
+def _write(cleaned: Screened, table: str, release: Release) -> dict[str, int]:
+    _, tally = run_together(
+        cleaned.rows.sparkSession,
+        lambda: write_tsv(cleaned.accepted, release.path(table)),
+        lambda: cleaned.quarantine(release.quarantine_path(table)),
+    )
+    return cleaning_counts(table, tally)
+
+
+def _write_domains(dump: Tables, release: Release) -> dict[str, list[str | None]]:
+    lists = aligned_rows(dump, TITLE_BASICS).select(
+        F.array("is_adult").alias("is_adult"), split_list(F.col("genres")).alias("genres")
+    )
+    cells = lists.unpivot([], lists.columns, "column_name", "cells").select(
+        "column_name", F.explode("cells").alias("value")
+    )
+    domains = stage(cells.groupBy("column_name", nullify(F.col("value")).alias("value")).count())
+    domains.frame.write.parquet(release.path("domains"))
 
     def commonest(column: str) -> list[str | None]:
-        values = domains.where(F.col("column_name") == column).orderBy(F.desc("count"), "value")
-        return [row.value for row in values.take(_REPORTED_VALUES)]
+        values = domains.frame.where(F.col("column_name") == column)
+        return [row.value for row in values.sort(F.desc("count"), "value").take(_REPORTED_VALUES)]
 
-    return {column: commonest(column) for column in columns}
+    return {column: commonest(column) for column in lists.columns}
 
 
 def open_cleaned(spark: SparkSession, folder: str) -> Tables:
@@ -237,15 +256,14 @@ def describe_cleaned(cleaned: Tables) -> DataFrame:
 
     def ids_of(name: str) -> DataFrame:
         absent = {c: F.lit(None) for c in id_columns.values() if c not in TABLES[name].columns}
-        rows = cleaned[name].withColumns(absent)
-        return rows.select(F.lit(name).alias("output_name"), *id_columns.values(), F.lit(1).alias("row"))
+        return cleaned[name].withColumns(absent).select(*id_columns.values(), F.lit(1).alias("row"))
 
     def distinct_ids(column: str) -> Column:
         holders = [name for name in cleaned if column in TABLES[name].columns]
         return F.when(F.col("output_name").isin(holders), F.count_distinct(column))
 
     return (
-        union_all(ids_of(name) for name in cleaned)
+        stack({name: ids_of(name) for name in cleaned}, "output_name")
         .unionByName(label_frame(spark, "output_name", cleaned), allowMissingColumns=True)
         .groupBy("output_name")
         .agg(

@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelbasket.model.documents import CREDIT_LISTS
+from reelbasket.operators.foreign_keys import drop_orphans
 from reelbasket.operators.nesting import embed_lists, list_entries
 from reelbasket.operators.numbering import paginate
-from reelbasket.operators.references import drop_orphans
 from reelbasket.runtime.parallel import for_each
 from reelbasket.runtime.staging import stage
 from reelbasket.sources.releases import Release, new_release
@@ -46,7 +46,7 @@ def referenced_people(collections: Tables, list_name: str) -> DataFrame:
         .groupBy("nconst")
         .agg(F.count("*").alias("n_titles"))
     )
-    return collections["persons"].join(counts, "nconst").select("nconst", "primary_name", "n_titles")
+    return collections["persons"].select("nconst", "primary_name").join(counts, "nconst")
 
 
 def credit_names(collections: Tables) -> DataFrame:

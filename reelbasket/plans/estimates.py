@@ -31,7 +31,7 @@ def people_per_genre(catalog: Tables) -> DataFrame:
 def name_count_quantiles(
     catalog: Tables, per_mille: Sequence[int] = (500, 900, 990, 999)
 ) -> DataFrame:
-    """Per credit table, quantiles of the titles per name, which guide the choice of ``min_count``."""
+    """Per credit table, quantiles of the titles per name, to help choose ``min_count``."""
     shares = [part / 1000 for part in per_mille]
     quantiles = F.percentile_approx("n_titles", shares, _QUANTILE_ACCURACY)
     return (

@@ -73,18 +73,22 @@ def insert_documents(
 
 def _decide_inserts(checked: DataFrame, collections: Tables) -> DataFrame:
     key = ["collection_name", "document_id"]
-    stored_ids = stack(
-        {name: collections[name].select(spec.id_column).toDF("document_id") for name, spec in COLLECTIONS.items()},
-        "collection_name",
-    )
+    stored_ids = {
+        name: collections[name].select(F.col(collection.id_column).alias("document_id"))
+        for name, collection in COLLECTIONS.items()
+    }
     valid = checked.where("is_valid").select(*key, "received_at", "feed_id")
     new = (
         first_per_key(valid, key, ["received_at", "feed_id"])
-        .join(stored_ids.withColumn("is_stored", F.lit(True)), key, "left")
-        .select("feed_id", F.col("is_stored").isNull().alias("is_new"))
+        .join(stack(stored_ids, "collection_name"), key, "left_anti")
+        .select("feed_id", F.lit(True).alias("is_new"))
+    )
+    outcome = (
+        F.when(F.col("is_new"), "inserted")
+        .when(F.col("is_valid"), "duplicate")
+        .otherwise("invalid")
     )
-    outcome = F.when(~F.col("is_valid"), "invalid").when(F.col("is_new"), "inserted")
-    return checked.join(new, "feed_id", "left").withColumn("outcome", outcome.otherwise("duplicate"))
+    return checked.join(new, "feed_id", "left").withColumn("outcome", outcome)
 
 
 def upsert_documents(

@@ -10,13 +10,13 @@ from itertools import product
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelbasket.functions.ratios import reaches_share
 from reelbasket.model.catalog import GENRES
 from reelbasket.operators.clustering import cluster_baskets
 from reelbasket.operators.encoding import encode_dense
 from reelbasket.operators.frames import union_all
 from reelbasket.operators.itemsets import frequent_itemsets, match_itemsets
 from reelbasket.operators.rules import RULE_COLUMNS, association_rules, suggest_items
-from reelbasket.functions.ratios import reaches_share
 from reelbasket.plans.mining import GENRE_THRESHOLDS, Thresholds, basket_itemsets
 from reelbasket.plans.title_baskets import genre_baskets, genre_memberships, list_baskets
 from reelbasket.runtime.reporting import report
@@ -33,7 +33,9 @@ def one_hot_genres(catalog: Tables) -> DataFrame:
     return encode_dense(genre_memberships(catalog), columns).withColumnRenamed("basket", "tconst")
 
 
-def rules_by_segment(catalog: Tables, thresholds: Thresholds = SMALL_SAMPLE_THRESHOLDS) -> DataFrame:
+def rules_by_segment(
+    catalog: Tables, thresholds: Thresholds = SMALL_SAMPLE_THRESHOLDS
+) -> DataFrame:
     """The genre rules of every title type and decade, all mined in the same passes."""
     year = F.col("start_year")
     baskets = (
@@ -42,7 +44,8 @@ def rules_by_segment(catalog: Tables, thresholds: Thresholds = SMALL_SAMPLE_THRE
         .withColumn("decade", year - F.pmod(year, F.lit(10)))
     )
     itemsets = basket_itemsets(baskets, thresholds, by=("title_type", "decade"))
-    return association_rules(itemsets, thresholds.min_confidence).select(*itemsets.by, *RULE_COLUMNS)
+    rules = association_rules(itemsets, thresholds.min_confidence)
+    return rules.select(*itemsets.by, *RULE_COLUMNS)
 
 
 def rule_drift(
@@ -59,9 +62,7 @@ def rule_drift(
     baskets = itemsets.baskets.frame
     n_new = baskets.agg(F.sum("new_weight")).first()[0]
     # A frequent set is in some old basket, so each gets a row here, if only with a count of 0.
-    recounted = stage(
-        match_itemsets(baskets, itemsets.sets).groupBy("itemset").agg(F.sum("new_weight").alias("n"))
-    )
+    recounted = stage(match_itemsets(baskets, itemsets.sets).groupBy("itemset").sum("new_weight"))
     return (
         association_rules(itemsets, thresholds.min_confidence)
         .withColumn("itemset", F.sort_array(F.concat("antecedents", "consequents")))
@@ -161,5 +162,6 @@ def genre_profiles(catalog: Tables, k: int = 8) -> DataFrame:
     clustering = cluster_baskets(genre_baskets(catalog), k)
     means = F.map_from_entries(F.sort_array(F.collect_list(F.struct("item", "mean"))))
     clusters = clustering.profiles.groupBy("cluster_id", "size").agg(means.alias("mean"))
-    report("genre_profiles", {"clusters": [row.asDict() for row in clusters.sort("cluster_id").take(k)]})
+    profiles = [row.asDict() for row in clusters.sort("cluster_id").take(k)]
+    report("genre_profiles", {"clusters": profiles})
     return clustering.assignments.withColumnRenamed("basket", "tconst")

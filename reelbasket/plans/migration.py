@@ -6,12 +6,13 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
+from reelbasket.functions.arrays import as_set
 from reelbasket.model.documents import COLLECTIONS, CREDIT_LISTS, TITLES
 from reelbasket.model.specs import Collection
 from reelbasket.operators.constraints import column_faults
 from reelbasket.operators.frames import union_all
+from reelbasket.operators.merge import differences
 from reelbasket.operators.nesting import embed_lists
 from reelbasket.operators.screening import Screened
 from reelbasket.runtime.parallel import for_each, run_together
@@ -99,13 +100,23 @@ def reconcile_collections(spark: SparkSession, release: Release) -> DataFrame:
 
     def summary(name: str, reported: dict[str, int]) -> DataFrame:
         collection = COLLECTIONS[name]
-        lists = [field.name for field in collection.fields if isinstance(field.data_type, ArrayType)]
-        entries = sum((F.size(column) for column in lists), F.lit(0).cast("long"))
+        entries = sum(map(F.size, collection.list_columns), F.lit(0).cast("long"))
         return read_collection(spark, collection, release.path(name)).agg(
             F.lit(name).alias("collection_name"),
-            *(F.lit(reported[count]).cast("long").alias(count) for count in ("n_read", "n_rejected")),
+            F.lit(reported["n_read"]).cast("long").alias("n_read"),
+            F.lit(reported["n_rejected"]).cast("long").alias("n_rejected"),
             F.count("*").alias("n_stored"),
             F.zeroifnull(F.sum(entries)).alias("n_entries"),
         )
 
     return union_all(summary(*entry) for entry in release.report["collections"].items())
+
+
+def stale_titles(catalog: Tables, titles: DataFrame) -> DataFrame:
+    """Where a titles collection differs from what migrating the catalogue would give today.
+
+    Lists are compared as sets, so their order, repeats and nulls are no finding.
+    """
+    expected = embed_title_lists(screen_source_rows(catalog, TITLES).accepted, catalog)
+    tidied = {name: as_set(F.col(name)) for name in TITLES.list_columns}
+    return differences(expected, titles.withColumns(tidied), "tconst")

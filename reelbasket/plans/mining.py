@@ -200,5 +200,6 @@ def publish_rules(
 
 def read_rules(spark: SparkSession, release: Release) -> DataFrame:
     """All rules of a release, each with its ``job_name``."""
-    rules = {job: read_parquet(spark, release.path(job), RULE_SCHEMA) for job in release.report["jobs"]}
+    jobs = release.report["jobs"]
+    rules = {job: read_parquet(spark, release.path(job), RULE_SCHEMA) for job in jobs}
     return stack(rules, "job_name")

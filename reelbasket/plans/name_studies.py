@@ -122,7 +122,7 @@ def stable_cores(
 
 
 def encode_names(catalog: Tables, bridge: str, vocabulary_path: str) -> DataFrame:
-    """Encode each title's names as positions in the full vocabulary, which is written as Parquet."""
+    """Write the numbered vocabulary of all names, and encode each title's names with it."""
     memberships = name_memberships(catalog, bridge).frame
     vocabulary = numbered_vocabulary(memberships)
     vocabulary.frame.withColumnRenamed("item", "primary_name").write.parquet(vocabulary_path)

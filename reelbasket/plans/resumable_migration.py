@@ -1,8 +1,8 @@
 """A title migration that can stop at any point and pick up where it left off.
 
-The titles that are not stored yet are cut into a few *waves* of consecutive ids. A wave is one Spark
-job that writes many batch files and commits them together. The committed documents are themselves
-the record of progress, so a restart neither loses nor doubles one, even if the catalogue has grown.
+The titles that are not stored yet are cut into a few *waves* of consecutive ids. A wave is one
+Spark job that writes many batch files and commits them together. The committed documents are the
+record of progress, so a restart neither loses nor doubles one, even if the catalogue has grown.
 """
 
 from __future__ import annotations
@@ -69,7 +69,9 @@ def _title_log(spark: SparkSession, output_dir: str) -> BatchLog:
 
 def _id_ranges(quantiles: list[int], first: int, last: int) -> list[tuple[int, int]]:
     """Inclusive ranges that cover ``first`` to ``last`` and end at the quantiles between them."""
+    if first == last:
+        return [(first, last)]
     # Spark computes quantiles in doubles, which can push a very large id past either end.
-    inner = {min(max(bound, first), last - 1) for bound in quantiles[:-1]} if first < last else set()
+    inner = {min(max(bound, first), last - 1) for bound in quantiles[:-1]}
     ends = [*sorted(inner), last]
     return list(zip([first, *(end + 1 for end in ends)], ends))

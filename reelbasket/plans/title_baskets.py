@@ -32,7 +32,7 @@ def genre_baskets(catalog: Tables, *title_columns: str) -> DataFrame:
 
 def list_baskets(titles: DataFrame, list_name: str, min_size: int = 1) -> DataFrame:
     """The distinct entries of a list of each title document that has at least ``min_size``."""
-    baskets = titles.select(F.col("tconst").alias("basket"), as_set(F.col(list_name)).alias("items"))
+    baskets = titles.select("tconst", as_set(F.col(list_name))).toDF("basket", "items")
     return baskets.where(F.size("items") >= min_size)
 
 

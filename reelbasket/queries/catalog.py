@@ -24,7 +24,7 @@ NAMELESS_PEOPLE_AND_ADULT_GENRE = {
 
 
 def load_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean the dump and load its files; per table, the rows offered, rejected, purged and stored."""
+    """Clean and load the dump; per table, the rows offered, rejected, purged and stored."""
     folder = scratch_folder(spark, "load")
     cleaned = cleaning.clean_dump(spark, open_dump(spark, data_dir), f"{folder}/cleaned")
     offered = cleaning.open_cleaned(spark, cleaned.folder)
@@ -32,6 +32,11 @@ def load_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     return deletes.reconcile_tables(spark, release, "n_stored")
 
 
+def check_stored_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many rows of a stored catalogue break each constraint, since Parquet enforces none."""
+    return loading.constraint_report(spark, open_catalog(spark, data_dir))
+
+
 def purge_adult_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delete the adult titles with their dependants; per table, the rows before and after."""
     return _delete(spark, data_dir, deletes.ADULT_TITLES)

@@ -64,7 +64,7 @@ def build_writes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _build(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """Clean one table, quarantine what it cannot take and report the counts."""
-    screened = cleaning.clean_tables(open_dump(spark, data_dir), [table])[table]
+    screened = cleaning.clean_table(open_dump(spark, data_dir), table)
     quarantine = scratch_folder(spark, f"quarantine-{table}")
     counts = cleaning.cleaning_counts(table, screened.quarantine(quarantine))
     report(f"build_{table}", {**counts, "quarantine": quarantine})

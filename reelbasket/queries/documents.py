@@ -66,6 +66,12 @@ def resume_migration(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def stale_title_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The title documents that are missing, unexpected or out of step with the catalogue."""
+    titles = open_collections(spark, data_dir)["titles"]
+    return migration.stale_titles(open_catalog(spark, data_dir), titles)
+
+
 def export_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """The title documents after a trip through JSON Lines."""
     path = scratch_folder(spark, "titles-json")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from reelbasket.model.documents import CREDIT_LISTS
+from reelbasket.model.documents import CREDIT_LISTS, TITLES
 from reelbasket.queries.catalog_sql import VALID_PERSON, VALID_RATING, VALID_TITLE
 
 _PEOPLE_LISTS = ",".join(
@@ -26,6 +26,23 @@ SELECT tconst, CAST(average_rating AS DOUBLE) AS average_rating, num_votes
 FROM cat_rating WHERE {VALID_RATING}
 """
 
+_TIDIED_LISTS = ", ".join(
+    f"list_sort(list_distinct(coalesce({name}, []))) AS {name}" for name in TITLES.list_columns
+)
+_UNEQUAL_FIELDS = " || ".join(
+    f"if(e.{name} IS DISTINCT FROM a.{name}, ['{name}'], [])" for name in sorted(TITLES.columns)
+)
+
+STALE_TITLES = f"""
+SELECT coalesce(e.tconst, a.tconst) AS tconst,
+       CASE WHEN a.tconst IS NULL THEN 'missing' WHEN e.tconst IS NULL THEN 'unexpected'
+            ELSE 'changed' END AS finding,
+       if(finding = 'changed', {_UNEQUAL_FIELDS}, []) AS fields
+FROM ({TITLE_DOCUMENTS}) AS e
+FULL JOIN (SELECT * REPLACE ({_TIDIED_LISTS}) FROM title_docs) AS a ON e.tconst = a.tconst
+WHERE finding <> 'changed' OR len(fields) > 0
+"""
+
 TITLES_THROUGH_JSON = "SELECT * FROM title_docs"
 
 _TITLE_ENTRIES = " + ".join(f"len({name})" for name in ("genres", *CREDIT_LISTS.values()))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelbasket.functions.ratios import Share
 from reelbasket.operators.itemsets import FrequentItemsets, apriori_candidates, most_frequent
-from reelbasket.operators.rules import association_rules, strongest_rules
+from reelbasket.operators.rules import association_rules, interest_measures, strongest_rules
 from reelbasket.plans import estimates, genre_studies
 from reelbasket.plans.mining import (
     GENRE_THRESHOLDS,
@@ -42,8 +42,14 @@ def top_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return strongest_rules(rules, REPORTED_PLACES)
 
 
+def rule_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The catalogue's genre rules with further measures of interest, such as leverage."""
+    rules = association_rules(_catalog_itemsets(spark, data_dir), GENRE_THRESHOLDS.min_confidence)
+    return interest_measures(rules)
+
+
 def apriori_levels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The genre sets that each level of Apriori tries: the frequent ones and those that just fail."""
+    """The genre sets that each level of Apriori tries: frequent ones and near misses."""
     return apriori_candidates(_catalog_itemsets(spark, data_dir))
 
 

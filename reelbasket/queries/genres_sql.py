@@ -38,6 +38,14 @@ WINDOW strongest AS (ORDER BY confidence DESC, lift DESC, support DESC, antecede
 QUALIFY place <= 10
 """
 
+GENRE_RULE_MEASURES = f"""
+SELECT antecedents, consequents, support, confidence, lift,
+       antecedent_freq / n AS antecedent_support, consequent_freq / n AS consequent_support,
+       support - antecedent_support * consequent_support AS leverage,
+       (1 - consequent_support) / nullif(1 - confidence, 0) AS conviction
+FROM ({counted_rules(_CATALOG_ITEMSETS, percent=50)})
+"""
+
 APRIORI_CANDIDATES = f"""
 WITH frequent AS MATERIALIZED ({_CATALOG_ITEMSETS}), baskets AS ({_CATALOG_BASKETS}),
 candidates AS (

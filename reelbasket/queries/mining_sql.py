@@ -40,8 +40,8 @@ WITH frequent AS MATERIALIZED ({frequent}), splits AS MATERIALIZED (
     JOIN frequent AS a ON a.segment = u.segment AND list_has_all(u.itemset, a.itemset)
     WHERE 100 * u.freq >= {percent} * a.freq
 )
-SELECT s.*, s.freq / s.n AS support, s.freq / antecedent_freq AS confidence,
-       s.freq / antecedent_freq * s.n / c.freq AS lift
+SELECT s.*, c.freq AS consequent_freq, s.freq / s.n AS support,
+       s.freq / antecedent_freq AS confidence, s.freq / antecedent_freq * s.n / c.freq AS lift
 FROM splits AS s JOIN frequent AS c ON c.segment = s.segment AND c.itemset = s.consequents
 """
 

@@ -7,10 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from reelbasket.functions.ratios import Share
 from reelbasket.operators.baskets import MIN_RULE_SIZE, Pruning
 from reelbasket.operators.itemsets import closed_itemsets
+from reelbasket.operators.rules import productive_rules
 from reelbasket.plans import estimates, name_studies
 from reelbasket.plans.mining import (
     ANY_TEAM_THRESHOLDS,
     PROLIFIC_TEAM_THRESHOLDS,
+    RULE_JOBS,
     mine_and_report,
     mine_baskets,
     mine_teams,
@@ -44,6 +46,12 @@ def producer_rules_documents(spark: SparkSession, data_dir: str, **thresholds: S
     return mine_and_report("producer_rules_documents", collections, **thresholds)
 
 
+def productive_director_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The co-director rules in which every name on the left adds confidence."""
+    mined = RULE_JOBS["director_rules_tables"].run(open_catalog(spark, data_dir))
+    return productive_rules(mined.rules)
+
+
 def director_rules_unpruned(spark: SparkSession, data_dir: str) -> DataFrame:
     """All co-director rules that rest on five titles or more, however few the directors have."""
     names = credited_names(open_catalog(spark, data_dir), "directs")

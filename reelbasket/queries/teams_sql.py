@@ -66,6 +66,14 @@ UNPRUNED_DIRECTOR_RULES = _unpruned_rules(_credited("directs"))
 ACTOR_RULES = _unpruned_rules(_credited("acts_in"))
 WRITER_ID_RULES = _unpruned_rules(_WRITER_IDS)
 
+PRODUCTIVE_DIRECTOR_RULES = f"""
+WITH found AS MATERIALIZED ({CATALOG_DIRECTOR_RULES})
+SELECT * FROM found AS rule ANTI JOIN found AS simpler
+    ON simpler.consequents = rule.consequents AND simpler.confidence >= rule.confidence
+    AND simpler.antecedents <> rule.antecedents
+    AND list_has_all(rule.antecedents, simpler.antecedents)
+"""
+
 PRUNED_DIRECTOR_BASKETS = _as_baskets(_pruned(_credited("directs")))
 
 DIRECTOR_TEAMS = f"""

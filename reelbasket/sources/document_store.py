@@ -52,7 +52,11 @@ class DocumentStore:
         return from_documents(reader.options(**self._address(collection)).load(), collection)
 
     def _address(self, collection: Collection) -> dict[str, str]:
-        return {"connection.uri": self.uri, "database": self.database, "collection": collection.name}
+        return {
+            "connection.uri": self.uri,
+            "database": self.database,
+            "collection": collection.name,
+        }
 
 
 def create_command(collection: Collection) -> dict[str, Any]:

@@ -7,7 +7,7 @@ from pyspark.sql.types import StructType
 
 from reelbasket.model.catalog import CREDIT
 from reelbasket.model.dump import TITLE_PRINCIPALS
-from reelbasket.operators.references import drop_orphans
+from reelbasket.operators.foreign_keys import drop_orphans
 from reelbasket.plans.cleaning import credit_parents, principal_credits
 from reelbasket.runtime.staging import Staged
 from reelbasket.sources.batch_log import BatchLog

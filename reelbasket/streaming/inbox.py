@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from reelbasket.streaming.job import StreamJob
@@ -19,11 +20,12 @@ def read_inbox(
 def replay(table: DataFrame, job: StreamJob, n_deliveries: int = 3) -> DataFrame:
     """Send all of a stored table through a new job, and return the job's result.
 
-    The rows are dealt out at random into deliveries. The job stops after each one and resumes from
-    its checkpoint for the next, as a scheduled job does.
+    The rows are dealt out into deliveries by their hash. The job stops after each delivery and
+    resumes from its checkpoint for the next, as a scheduled job does.
     """
-    inbox = f"{job.folder}/inbox"
-    for delivery in table.select(*job.input_schema.names).randomSplit([1.0] * n_deliveries, seed=0):
-        delivery.write.mode("append").parquet(inbox)
+    inbox, columns = f"{job.folder}/inbox", job.input_schema.names
+    dealt_to = F.pmod(F.xxhash64(*columns), F.lit(n_deliveries))
+    for delivery in range(n_deliveries):
+        table.select(*columns).where(dealt_to == delivery).write.mode("append").parquet(inbox)
         job.start(read_inbox(job.spark, inbox, job.input_schema)).awaitTermination()
     return job.current()

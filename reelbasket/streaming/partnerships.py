@@ -21,8 +21,8 @@ class Partnerships(StreamJob):
 
     A batch recounts only the titles it touches and logs the difference per pair. A title that
     grows into a crowd takes its pairs back out; crowds are added when the result is read, without
-    being paired up (see :mod:`reelbasket.operators.overlap`). ``crowd_size`` must therefore stay the
-    same for as long as ``folder`` is in use.
+    being paired up (see :mod:`reelbasket.operators.crowds`). ``crowd_size`` must therefore stay
+    the same for as long as ``folder`` is in use.
     """
 
     input_schema = CREDIT.schema

@@ -38,7 +38,8 @@ class RatingUpserts(StreamJob):
         self._initial = initial
         self._fold_after = fold_after
         self._snapshots = f"{folder}/collection"
-        self._changes = BatchLog(spark, f"{folder}/changes", StructType([*RATINGS.schema, *_VERSION]))
+        versioned = StructType([*RATINGS.schema, *_VERSION])
+        self._changes = BatchLog(spark, f"{folder}/changes", versioned)
         with_faults = FEED.schema.add("faults", ArrayType(StringType()))
         self.quarantine = BatchLog(spark, f"{folder}/quarantine", with_faults)
 
@@ -48,15 +49,17 @@ class RatingUpserts(StreamJob):
 
     def store(self, batch: Staged, batch_id: int) -> None:
         winners = first_per_key(batch.frame.where("is_valid"), ["document_id"], newest_first())
+        changes = parse_documents(winners, RATINGS, *_VERSION.names)
         run_together(
             self.spark,
             lambda: self.quarantine.append(batch_id, batch.frame.where(~F.col("is_valid"))),
-            lambda: self._changes.append(batch_id, parse_documents(winners, RATINGS, *_VERSION.names)),
+            lambda: self._changes.append(batch_id, changes),
         )
         snapshot, unfolded = self._state()
         if len(unfolded) >= self._fold_after:
+            merged = self._merge(snapshot, unfolded)
             with new_release(self.spark, self._snapshots, "fold_ratings") as release:
-                write_collection(self._merge(snapshot, unfolded), RATINGS, release.path(RATINGS.name))
+                write_collection(merged, RATINGS, release.path(RATINGS.name))
                 release.report["through_batch"] = unfolded[-1]
 
     def current(self) -> DataFrame:

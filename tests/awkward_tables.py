@@ -14,14 +14,14 @@ from reelbasket.model.catalog import BRIDGES
 
 TEXTS = [
     *("", " ", " padded ", "NA", "null", "\\N", "\\", '"open', '""', "#hash", "a,b", "\x00nul\x00"),
-    *("tab\tbed", "two\ttab\ts", "line\n", "re\rturn", "﻿mark", "next\x85 line"),
-    *("\U0001f3ac", "～", "é", "é", "\U0001f3ac" * 50, "x" * 51),
+    *("tab\tbed", "two\ttab\ts", "line\n", "re\rturn", "\ufeffmark", "next\x85\u2028line"),
+    *("\U0001f3ac", "\uff5e", "\u00e9", "e\u0301", "\U0001f3ac" * 50, "x" * 51),
     *("\U0001f3ac" * 255, "y" * 256, "\U0001f3ac" * 500, "z" * 501),
 ]
-NUMBERS = [None, "", "\\N", "-5", "-0", "007", "+7", " 7", "7\n", "1e3", "1.0", "٣", "9" * 10]
+NUMBERS = [None, "", "\\N", "-5", "-0", "007", "+7", " 7", "7\n", "1e3", "1.0", "\u0663", "9" * 10]
 RATINGS = [None, "", "\\N", "10.04", "10.05", "-0.04", "-0.05", "99.94", "99.95", "7.", ".5", "NaN"]
-GENRES = ["Drama", "Comedy", "Sci-Fi", "Adult", "drama", "Opera", "", " War", "\U0001f3ac", "～"]
-CATEGORIES = ["actor", "actress", "director", "writer", "producer", "self", "Actor", "writer ", None]
+GENRES = [*"Drama Comedy Sci-Fi Adult drama Opera".split(), "", " War", "\U0001f3ac", "\uff5e"]
+CATEGORIES = [*"actor actress director writer producer self Actor".split(), "writer ", None]
 
 N_TITLES = 1_200
 N_PEOPLE = 400
@@ -29,12 +29,12 @@ N_PEOPLE = 400
 CROWDED_TITLES = (7, 307, 607, 907)
 # The first people are on most titles. Two are namesakes, and the names sort differently by code
 # point than by UTF-16 unit.
-REGULARS = ["\U0001f3ac", "～", "", "Twin", "Twin", None]
+REGULARS = ["\U0001f3ac", "\uff5e", "", "Twin", "Twin", None]
 
 
 def awkward_tables(seed: int = 0) -> dict[str, list[tuple]]:
     draw = Random(seed)
-    return {**_dump(draw), **_catalog(draw), "title_docs": _documents(draw), "doc_feed": _feed(draw)}
+    return _dump(draw) | _catalog(draw) | {"title_docs": _documents(draw), "doc_feed": _feed(draw)}
 
 
 def _rarely(draw: Random, odd: list, usual: object) -> object:
@@ -78,7 +78,8 @@ def _dump(draw: Random) -> dict[str, list[tuple]]:
         texts = [_rarely(draw, [*TEXTS, None], usual) for usual in ("movie", f"T{title}", "Other")]
         numbers = [_rarely(draw, NUMBERS, usual) for usual in ("1999", "\\N", "90")]
         flag = _rarely(draw, ["1", "1", "2", "true", None, "\\N"], "0")
-        genres = _rarely(draw, [None, "\\N", "Drama,,\\N,Drama", "A\tB,War"], ",".join(_genres(draw)))
+        odd_lists = [None, "\\N", "Drama,,\\N,Drama", "A\tB,War"]
+        genres = _rarely(draw, odd_lists, ",".join(_genres(draw)))
         row = (raw_id("tt", title), *texts, flag, *numbers, genres)
         return _rarely(draw, [(*row[:2], f"{row[2]}\t{row[3]}", *row[4:], None)], row)
 
@@ -147,10 +148,11 @@ def _documents(draw: Random) -> list[tuple]:
     def untidy(entries: list) -> list | None:
         return _rarely(draw, [None, [], [None], [None, *entries, *entries]], entries[::-1])
 
-    return [
-        (*_title(draw, title), untidy(_genres(draw)), *(untidy(_crew(draw, title)) for _ in BRIDGES))
-        for title in range(N_TITLES)
-    ]
+    def document(title: int) -> tuple:
+        people = (untidy(_crew(draw, title)) for _ in BRIDGES)
+        return (*_title(draw, title), untidy(_genres(draw)), *people)
+
+    return [document(title) for title in range(N_TITLES)]
 
 
 def _feed(draw: Random) -> list[tuple]:

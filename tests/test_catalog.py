@@ -7,16 +7,17 @@ from pyspark.sql import functions as F
 
 from reelbasket.model.catalog import RATING, TABLES, TITLE
 from reelbasket.operators.constraints import conform
+from reelbasket.plans.ad_hoc import run_sql
 from reelbasket.plans.cleaning import CLEANED_TABLES
 from reelbasket.plans.deletes import ADULT_TITLES, delete_rows
-from reelbasket.plans.ad_hoc import run_sql
 from reelbasket.plans.loading import RejectedRowsError, load_catalog
 from reelbasket.plans.refresh import merge_ratings, merge_titles, read_merged
+from reelbasket.queries.catalog import check_stored_catalog
 from reelbasket.sources.catalog import open_catalog
 from reelbasket.sources.dump import open_dump
 from reelbasket.sources.releases import Published
 from tests.comparison import rows_of
-from tests.tables import file_stamps, frame, title_row
+from tests.tables import file_stamps, frame, title_row, write_tables
 
 OFFERED = {
     "person": [(1, "One", None, None), (1, "Uno", None, None), (2, "é" * 255, None, None)] * 2
@@ -30,7 +31,9 @@ OFFERED = {
 
 @pytest.fixture
 def offered(spark):
-    return {name: frame(spark, OFFERED.get(name, []), TABLES[name].schema) for name in CLEANED_TABLES}
+    return {
+        name: frame(spark, OFFERED.get(name, []), TABLES[name].schema) for name in CLEANED_TABLES
+    }
 
 
 def test_each_rejected_row_names_the_constraints_it_breaks(spark, offered, tmp_path):
@@ -40,7 +43,11 @@ def test_each_rejected_row_names_the_constraints_it_breaks(spark, offered, tmp_p
         rejected = spark.read.parquet(release.quarantine_path(name))
         return rows_of(rejected.select(*TABLES[name].key, "reasons"))
 
-    assert reasons("person") == [(1, ["primary_key:nconst"])] * 2 + [(3, ["max_length:primary_name"])]
+    assert reasons("person") == [
+        (1, ["primary_key:nconst"]),
+        (1, ["primary_key:nconst"]),
+        (3, ["max_length:primary_name"]),
+    ]
     assert reasons("title") == [(3, ["not_null:is_adult", "not_null:primary_title"])]
     assert reasons("rating") == [
         (2, ["range:average_rating", "range:num_votes"]),
@@ -55,6 +62,22 @@ def test_each_rejected_row_names_the_constraints_it_breaks(spark, offered, tmp_p
     assert rows_of(open_catalog(spark, str(tmp_path))["directs"]) == [(1, 2), (2, 2)]
 
 
+def test_the_constraint_report_lists_kept_and_broken_constraints(spark, tmp_path):
+    tables = {f"cat_{name}": rows for name, rows in OFFERED.items()}
+    tables["cat_credit"] = [(*credit, "directs") for credit in OFFERED["directs"]]
+    report = check_stored_catalog(spark, write_tables(tmp_path, tables))
+    assert rows_of(report.where("table_name IN ('directs', 'person')")) == [
+        ("directs", "foreign_key:nconst", 5, 2),
+        ("directs", "foreign_key:tconst", 5, 1),
+        ("directs", "not_null:nconst", 5, 0),
+        ("directs", "not_null:tconst", 5, 1),
+        ("person", "max_length:primary_name", 4, 1),
+        ("person", "not_null:nconst", 4, 0),
+        ("person", "primary_key:nconst", 4, 2),
+    ]
+    assert {row.table_name for row in report.collect()} == set(TABLES)
+
+
 def test_a_strict_load_stores_nothing_if_any_row_is_rejected(spark, offered, tmp_path):
     with pytest.raises(RejectedRowsError) as refusal:
         load_catalog(spark, offered, str(tmp_path), strict=True)

@@ -7,7 +7,7 @@ import pytest
 
 from reelbasket.model.documents import BATCH_SIZE, TITLES
 from reelbasket.plans.feeds import insert_documents, read_upserted, upsert_documents
-from reelbasket.plans.migration import JSON_EXPORT, migrate_collections
+from reelbasket.plans.migration import JSON_EXPORT, migrate_collections, stale_titles
 from reelbasket.plans.resumable_migration import RUN_COLUMN, migrate_pending_titles, migrated_titles
 from reelbasket.queries.documents import resume_migration
 from reelbasket.queries.documents_sql import TITLE_DOCUMENTS
@@ -15,7 +15,7 @@ from reelbasket.sources import files
 from reelbasket.sources.catalog import open_catalog
 from reelbasket.sources.collections import open_collections, open_feed
 from tests.comparison import assert_matches_sql, data_dir, rows_of
-from tests.tables import file_sizes, file_stamps, title_row, write_tables
+from tests.tables import file_sizes, file_stamps, frame, title_row, write_tables
 
 
 def catalog_with_titles(spark, folder, ids):
@@ -47,6 +47,20 @@ def test_collections_are_stored_in_bounded_batches_and_exported_with_nulls(spark
     assert (document["endYear"], document["actors"]) == (None, [])
 
 
+def test_stale_documents_name_the_fields_that_differ(spark, tmp_path):
+    catalog = catalog_with_titles(spark, tmp_path, [1, 2, 3])
+    stored = [
+        (*title_row(1), None, [None], [], [], []),
+        (*title_row(2, end_year=2001), ["War"], [], [], [], []),
+        (*title_row(4), [], [], [], [], []),
+    ]
+    assert rows_of(stale_titles(catalog, frame(spark, stored, TITLES.schema))) == [
+        (2, "changed", ["end_year", "genres"]),
+        (3, "missing", []),
+        (4, "unexpected", []),
+    ]
+
+
 def test_a_resumed_migration_stores_every_document_once(spark):
     stored = resume_migration(spark, data_dir("sf0.01"))
     assert rows_of(stored.select(RUN_COLUMN).distinct()) == [(1,), (2,)]
@@ -84,9 +98,10 @@ def test_a_wave_that_fails_to_commit_is_never_seen(spark, awkward_dir, tmp_path)
     assert sum(file_sizes(f"{output}/titles")) > n_stored == migrated_titles(spark, output).count()
 
     migrate_pending_titles(spark, catalog, output, n_waves=2)
-    assert_matches_sql(migrated_titles(spark, output).drop(RUN_COLUMN), TITLE_DOCUMENTS, awkward_dir)
+    stored = migrated_titles(spark, output)
+    assert_matches_sql(stored.drop(RUN_COLUMN), TITLE_DOCUMENTS, awkward_dir)
     complete = file_stamps(tmp_path)
-    assert all(complete[path] == first_wave[path] for path in first_wave if path.suffix == ".parquet")
+    assert all(complete[path] == first_wave[path] for path in first_wave if "part-" in path.name)
     assert migrate_pending_titles(spark, catalog, output) == 0
     assert file_stamps(tmp_path) == complete
 
@@ -98,7 +113,8 @@ def test_inserting_a_feed_twice_adds_nothing(spark, awkward_dir, tmp_path):
     second = insert_documents(spark, open_collections(spark, output), feed, output)
     after = {name: rows_of(rows) for name, rows in open_collections(spark, output).items()}
 
-    assert sum(len(after[name]) - len(before[name]) for name in after) == first.report["inserted"] > 0
+    n_added = sum(len(after[name]) - len(before[name]) for name in after)
+    assert n_added == first.report["inserted"] > 0
     assert second.report["inserted"] == 0
     for name, documents in after.items():
         by_id = {document[0]: document for document in documents}

@@ -15,7 +15,8 @@ from tests.comparison import assert_matches_sql, connect, data_dir, rows_of
 
 @pytest.fixture(params=["ordinary", "awkward", "empty"])
 def folder(request, awkward_dir, empty_dir):
-    return {"ordinary": data_dir("sf0.1"), "awkward": awkward_dir, "empty": empty_dir}[request.param]
+    folders = {"ordinary": data_dir("sf0.1"), "awkward": awkward_dir, "empty": empty_dir}
+    return folders[request.param]
 
 
 def exact(folder, sql):
@@ -37,7 +38,8 @@ def test_people_per_genre_are_within_five_percent(spark, folder):
 def test_quantiles_are_close_in_rank(spark, folder):
     titles_per_name = f"""
         SELECT bridge, list(n ORDER BY n)
-        FROM (SELECT bridge, count(DISTINCT basket) AS n FROM ({NAMED_CREDITS}) GROUP BY bridge, item)
+        FROM (SELECT bridge, count(DISTINCT basket) AS n
+              FROM ({NAMED_CREDITS}) GROUP BY bridge, item)
         GROUP BY bridge
     """
     ascending = dict(exact(folder, titles_per_name))

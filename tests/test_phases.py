@@ -31,7 +31,7 @@ def test_cleaning_reports_orphans_and_domains(releases):
     assert report["tables"]["person"] == {"unreadable": 1, "rows": 6}
     assert report["domains"] == {
         "is_adult": ["0", "1"],
-        "genre_name": ["Drama", "Romance", "Adult", "Comedy", "Reality-TV"],
+        "genres": ["Drama", "Romance", None, "Adult", "Comedy", "Reality-TV"],
     }
 
 
@@ -95,7 +95,7 @@ def test_a_finished_run_is_not_repeated(spark, small_dump_dir, output_dir, relea
     assert file_stamps(output_dir) == before
 
 
-def test_a_restart_goes_on_after_the_last_finished_phase(spark, small_dump_dir, empty_dir, tmp_path):
+def test_a_restart_skips_the_finished_phases(spark, small_dump_dir, empty_dir, tmp_path):
     def fail(*args, **kwargs):
         raise OSError("the storage went away")
 

@@ -30,7 +30,14 @@ def test_raw_fields_are_read_as_written(spark, tmp_path):
     path.write_bytes(b'a\tb\n"Open\t"Open\n\\N\tNA\n#x\t y \textra\nalone\n\tlast\r\na\tb\n')
     assert_same_rows(
         read_text_tsv(spark, str(path), ["a", "b"]).collect(),
-        [('"Open', '"Open'), ("\\N", "NA"), ("#x", " y "), ("alone", None), (None, "last"), ("a", "b")],
+        [
+            ('"Open', '"Open'),
+            ("\\N", "NA"),
+            ("#x", " y "),
+            ("alone", None),
+            (None, "last"),
+            ("a", "b"),
+        ],
     )
 
 

@@ -17,7 +17,8 @@ VERDICTS = [
     ("titles", title('"genres":"Drama","producers":[1.0]'), ["genres", "producers"]),
     ("titles", title('"startYear":2e3,"endYear":2147483648'), ["endYear", "startYear"]),
     ("titles", title('"startYear":-2147483648,"actors":[9223372036854775807]'), []),
-    ("titles", '{"_id":1,"PrimaryTitle":"T","titleType":5,"isAdult":0}', ["isAdult", "primaryTitle", "titleType"]),
+    ("titles", '{"_id":1,"PrimaryTitle":"T","titleType":"","isAdult":true}', ["primaryTitle"]),
+    ("titles", '{"_id":1,"primaryTitle":"T","titleType":5,"isAdult":0}', ["isAdult", "titleType"]),
     ("persons", ' {\n"_id" : -0 }\n', []),
     ("persons", '{"_id":1,"primaryName":"' + "\\ud83c\\udfac" * 255 + '"}', []),
     ("persons", '{"_id":1,"primaryName":"' + "x" * 256 + '"}', ["primaryName"]),
