@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,7 +28,7 @@ def validate_messages(messages: DataFrame, collections: Mapping[str, Collection]
     faults = F.array(F.lit(UNKNOWN_COLLECTION))
     for name, collection in collections.items():
         addressed = F.col("collection_name") == name
-        faults = F.when(addressed, _document_faults(fields, collection)).otherwise(faults)
+        faults = F.when(addressed, _document_faults(collection)).otherwise(faults)
     is_valid = F.size("faults") == 0
     return (
         messages.withColumn("_fields", object_fields(F.col("body")))
@@ -48,8 +49,10 @@ def parse_documents(messages: DataFrame, collection: Collection, *carried: str)
     return fields.toDF(*collection.columns, *carried)
 
 
-def _document_faults(fields: Column, collection: Collection) -> Column:
-    names = collection.stored_names
+@cache
+def _document_faults(collection: Collection) -> Column:
+    """The faults of the document in ``_fields``. Building this takes thousands of JVM calls."""
+    fields, names = F.col("_fields"), collection.stored_names
     offences = {
         names[field.name]: _offends(fields[names[field.name]], field) for field in collection.fields
     }

@@ -26,7 +26,7 @@ def data_dir(scale: str) -> str:
 
 def connect(folder: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view for each Parquet table in ``folder``."""
-    connection = duckdb.connect()
+    connection = duckdb.connect(config={"threads": 2})
     for path in Path(folder).glob("*.parquet"):
         source = path / "*.parquet" if path.is_dir() else path
         connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{source}')")

@@ -20,10 +20,12 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         "spark.sql.shuffle.partitions": "4",
         "spark.ui.showConsoleProgress": "false",
         "spark.log.level": "ERROR",
+        "spark.buffer.pageSize": "1m",
         "spark.driver.memory": "4g",
         # Tiny inputs never repay the optimising compiler.
         "spark.driver.extraJavaOptions": (
-            "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -Xmn512m"
+            "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:MetaspaceSize=1g "
+            "-XX:+UseParallelGC -Xmn768m"
         ),
     }
     session = build_session("reelbasket-tests", "local[*]", settings)
