@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelbasket.functions.arrays import collect_sorted
-from reelbasket.operators.frames import spread, union_all
+from reelbasket.operators.frames import spread, stack, union_all
 from reelbasket.operators.numbering import top_places_per_key
 from reelbasket.runtime.parallel import run_together
 from reelbasket.runtime.staging import Staged, stage
@@ -50,9 +50,9 @@ class Crowded:
         members, is_listed = self.members.frame, F.col("crowds").isNotNull()
         listed = top_places_per_key(members.where(is_listed), ["crowds"], ["member"], n_leaders)
         leaders = listed.select("member").unionByName(members.where(~is_listed).select("member"))
-        return self.searched.frame.join(self.members.derived_lookup(leaders), "member", "left_semi")
+        return self.searched.join(self.members.derived_lookup(leaders), "member", "left_semi")
 
-    def _stage_searched(self) -> Staged:
+    def _stage_searched(self) -> DataFrame:
         """The memberships left once each member has skipped the largest crowds they can afford to.
 
         ``reach`` counts the member's crowds of this size or larger, which is the most that a pair
@@ -67,7 +67,7 @@ class Crowded:
             .select("member", "group_size", F.sum("count").over(from_largest).alias("reach"))
         )
         ranked = rows.frame.join(rows.derived_lookup(reach), ["member", "group_size"])
-        return stage(ranked.where(F.col("reach") >= F.col("needed")))
+        return stage(ranked.where(F.col("reach") >= F.col("needed"))).frame
 
     def _stage_members(self) -> Staged:
         """Each ``member`` with ``n_crowds`` and the list ``crowds``, null if it would be long."""
@@ -94,18 +94,29 @@ def pair_columns() -> list[Column]:
     return [F.col("a.member").alias("first"), F.col("b.member").alias("second")]
 
 
-def crowd_candidates(left: DataFrame, right: Staged, keep: Column) -> DataFrame:
-    """The pairs that meet in searched memberships. Each crowd is salted over many tasks."""
-    n_blocks = F.ceil(F.col("count") / _BLOCK_SIZE)
-    sizes = stage(right.frame.groupBy("group").count(), n_meetings=F.sum(F.pow("count", 2)))
+def crowd_candidates(left: DataFrame, right: DataFrame, keep: Column) -> DataFrame:
+    """The pairs that meet in searched memberships.
 
-    def in_blocks(side: DataFrame, block: Column) -> DataFrame:
-        salted = side.join(sizes.lookup, "group").withColumn("block", block)
-        return spread(salted, sizes.metrics["n_meetings"], "group", "block")
+    Both sides of a crowd are salted into blocks, and every two blocks meet under their own key.
+    """
+    counts = [F.count_if(F.col("side") == side).alias(f"n_{side}") for side in "ab"]
+    sizes = stage(
+        stack({"a": left, "b": right}, "side").groupBy("group").agg(*counts),
+        n_meetings=F.sum(F.col("n_a").cast("double") * F.col("n_b")),
+    )
+    key = ["group", "block_a", "block_b"]
+
+    def in_blocks(memberships: DataFrame, own: str, other: str) -> DataFrame:
+        n_own, n_other = (F.ceil(F.col(f"n_{side}") / _BLOCK_SIZE) for side in (own, other))
+        salted = (
+            memberships.join(sizes.lookup, "group")
+            .where(n_other > 0)
+            .withColumn(f"block_{own}", F.pmod(F.xxhash64("member"), n_own))
+            .withColumn(f"block_{other}", F.explode(F.sequence(F.lit(0), n_other - 1)))
+        )
+        return spread(salted, sizes.metrics["n_meetings"], *key).alias(own)
 
-    a = in_blocks(left, F.explode(F.sequence(F.lit(0), n_blocks - 1)))
-    b = in_blocks(right.frame, F.pmod(F.xxhash64("member"), n_blocks))
-    met = a.alias("a").join(b.alias("b").hint("merge"), ["group", "block"])
+    met = in_blocks(left, "a", "b").join(in_blocks(right, "b", "a").hint("merge"), key)
     return met.where(keep & can_qualify("reach")).select(*pair_columns())
 
 

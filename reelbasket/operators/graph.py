@@ -15,6 +15,8 @@ from reelbasket.operators.frames import union_all
 from reelbasket.runtime.parallel import run_together
 from reelbasket.runtime.staging import Staged, stage, stage_table
 
+# Under fresh lots a star only halves in each pass; under the same lots it is gone after two.
+_PASSES_PER_DRAW = 3
 # A search merges its finished layers once it holds this many, which keeps its plans small.
 _MAX_OPEN_LAYERS = 32
 
@@ -29,16 +31,17 @@ def connected_members(memberships: DataFrame) -> DataFrame:
     edges = _simple_edges(memberships.join(hubs.lookup, "group"), "hub", "member")
     contractions = []
     while edges.rows:
-        labels = _choose_labels(edges, seed=len(contractions))
+        labels = _choose_labels(edges, seed=len(contractions) // _PASSES_PER_DRAW)
         contractions.append(labels)
-        relabelled = _relabel(_relabel(edges.frame, "low", labels), "high", labels)
+        relabelled = _relabel(_relabel(edges.frame, "low", labels.lookup), "high", labels.lookup)
         edges = _simple_edges(relabelled, "low", "high")
 
     members = memberships.select("member").distinct().withColumn("label", F.col("member"))
     if contractions:
-        final = contractions.pop()
+        # Composing the labels from the last pass backwards keeps all joins but one small.
+        final = contractions.pop().lookup
         for earlier in reversed(contractions):
-            final = stage(_relabel(earlier.frame, "label", final))
+            final = earlier.derived_lookup(_relabel(earlier.frame, "label", final))
         members = _relabel(members, "label", final)
     labelled = stage(members)
     components = labelled.frame.groupBy("label").agg(
@@ -53,21 +56,21 @@ def _simple_edges(links: DataFrame, one: str, other: str) -> Staged:
 
 
 def _choose_labels(edges: Staged, seed: int) -> Staged:
-    """Label each ``vertex`` with whichever of itself and its neighbours draws the lowest lot."""
+    """Draw lots, and ``label`` each ``vertex`` with where three steps to the lowest lot lead."""
     low_wins = F.xxhash64(F.lit(seed), "low") < F.xxhash64(F.lit(seed), "high")
     offers = edges.frame.select(
         F.explode(F.array("low", "high")).alias("vertex"),
         F.when(low_wins, F.col("low")).otherwise(F.col("high")).alias("label"),
     )
     lowest = F.min_by("label", F.xxhash64(F.lit(seed), "label"))
+    step = stage(offers.groupBy("vertex").agg(lowest.alias("label")))
     # As a table, the labels keep Spark's size estimates from compounding over the passes.
-    return stage_table(offers.groupBy("vertex").agg(lowest.alias("label")))
+    return stage_table(_relabel(_relabel(step.frame, "label", step.lookup), "label", step.lookup))
 
 
-def _relabel(rows: DataFrame, column: str, labels: Staged) -> DataFrame:
+def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
     """Replace the vertices in ``column`` by their labels, where they have one."""
-    replacements = labels.lookup.select(F.col("vertex").alias(column), F.col("label").alias("_new"))
-    joined = rows.join(replacements, column, "left")
+    joined = rows.join(labels.select("vertex", "label").toDF(column, "_new"), column, "left")
     return joined.withColumn(column, F.coalesce("_new", column)).drop("_new")
 
 

@@ -48,7 +48,7 @@ def pairs_with_crowds(
     """
     entries = memberships.withColumn("needed", F.lit(min_shared))
     crowded = Crowded(entries, find_crowds(entries, crowd_size))
-    candidates = crowd_candidates(crowded.searched.frame, crowded.searched, _ascending())
+    candidates = crowd_candidates(crowded.searched, crowded.searched, _ascending())
     return add_shared_crowds(counted, candidates, crowded, crowded, min_shared)
 
 
@@ -95,7 +95,7 @@ def similar_pairs(
     crowded = Crowded(entries, crowds)
     pairs = add_shared_crowds(
         _count_ordinary(entries, entries, crowds, _ascending() & can_qualify("degree")),
-        crowd_candidates(crowded.searched.frame, crowded.searched, _ascending()),
+        crowd_candidates(crowded.searched, crowded.searched, _ascending()),
         crowded,
         crowded,
         smallest_part(2 * min_groups, of_both),
@@ -133,7 +133,7 @@ def implied_partners(
     )
     pairs = add_shared_crowds(
         _count_ordinary(lefts, rights, crowds, _different() & can_qualify("degree")),
-        crowd_candidates(crowded_left.searched.frame, crowded_right.searched, _different()),
+        crowd_candidates(crowded_left.searched, crowded_right.searched, _different()),
         crowded_left,
         crowded_right,
         min_shared,

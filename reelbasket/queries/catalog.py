@@ -13,6 +13,7 @@ from reelbasket.runtime.workspace import scratch_folder
 from reelbasket.sources.catalog import open_catalog
 from reelbasket.sources.dump import open_dump
 from reelbasket.sources.jdbc import Database, in_memory_database
+from reelbasket.sources.tables import Tables
 from reelbasket.sources.tsv import load_typed_tsv, screen_for_tsv, write_tsv
 
 JDBC_URL_SETTING = "spark.reelbasket.jdbc.url"
@@ -25,13 +26,24 @@ NAMELESS_PEOPLE_AND_ADULT_GENRE = {
 
 def load_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean and load the dump; per table, the rows offered, rejected, purged and stored."""
-    folder = scratch_folder(spark, "load")
-    cleaned = cleaning.clean_dump(spark, open_dump(spark, data_dir), f"{folder}/cleaned")
-    offered = cleaning.open_cleaned(spark, cleaned.folder)
-    release = loading.load_catalog(spark, offered, f"{folder}/catalog")
+    offered = _cleaned(spark, data_dir)
+    release = loading.load_catalog(spark, offered, scratch_folder(spark, "catalog"))
     return deletes.reconcile_tables(spark, release, "n_stored")
 
 
+def refresh_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the whole dump in; per table, the rows kept, delivered, purged and stored."""
+    catalog, cleaned = open_catalog(spark, data_dir), _cleaned(spark, data_dir)
+    release = refresh.refresh_catalog(spark, catalog, cleaned, scratch_folder(spark, "catalog"))
+    return deletes.reconcile_tables(spark, release, "n_stored")
+
+
+def _cleaned(spark: SparkSession, data_dir: str) -> Tables:
+    output_dir = scratch_folder(spark, "cleaned")
+    cleaning.clean_dump(spark, open_dump(spark, data_dir), output_dir, source=data_dir)
+    return cleaning.open_cleaned(spark, output_dir)
+
+
 def check_stored_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many rows of a stored catalogue break each constraint, since Parquet enforces none."""
     return loading.constraint_report(spark, open_catalog(spark, data_dir))

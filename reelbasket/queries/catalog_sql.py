@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from reelbasket.model.catalog import BRIDGES, RATING, TITLE
+from reelbasket.model.catalog import BRIDGES, RATING, TABLES, TITLE
 from reelbasket.model.specs import Table
 from reelbasket.queries.audits_sql import LISTED_GENRES
 from reelbasket.queries.cleaning_sql import (
@@ -77,6 +77,29 @@ SELECT '{name}' AS table_name, {_rows(f"offered_{name}")} AS n_offered,
 )
 
 
+def _refresh_counts(name: str, stored: str) -> str:
+    owner = name if name in ("genre", "person") else "title"
+    (key,) = TABLES[owner].key
+    purged = "tconst IN (SELECT * FROM adult_titles)" if owner == "title" else "false"
+    return f"""
+SELECT '{name}' AS table_name, count(*) FILTER (kept) AS n_kept,
+       count(*) FILTER (NOT kept) AS n_delivered, count(*) FILTER (purged) AS n_purged,
+       count(*) FILTER (NOT purged) AS n_stored
+FROM (SELECT true AS kept, {purged} AS purged FROM ({stored})
+      WHERE {key} NOT IN (SELECT {key} FROM accepted_{owner})
+      UNION ALL SELECT false, {purged} FROM accepted_{name})
+"""
+
+
+REFRESH_COUNTS = f"""
+WITH {LOADED_DUMP_STEPS}, adult_titles AS (
+    SELECT tconst FROM accepted_title WHERE is_adult
+    UNION SELECT tconst FROM cat_title WHERE is_adult AND NOT {_HAS_TITLE}
+)""" + "UNION ALL".join(
+    _refresh_counts(*table) for table in {"genre": LISTED_GENRES, **_FLAT_TABLES}.items()
+)
+
+
 def _delete_counts(deleted: dict[str, str]) -> str:
     return "UNION ALL".join(
         f"""

@@ -15,6 +15,7 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Iterative jobs checkpoint every pass; Spark reclaims the passes nothing refers to any more.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.serializer": "org.apache.spark.serializer.KryoSerializer",
     # The de-duplicating streams remember every key, which must not have to fit on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

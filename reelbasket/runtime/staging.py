@@ -13,7 +13,7 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StringType, StructType
+from pyspark.sql.types import ArrayType, StringType, StructField
 
 from reelbasket.runtime.workspace import scratch_folder, shared_folder
 
@@ -47,32 +47,36 @@ class Staged:
 
 def stage(frame: DataFrame, **metrics: Column) -> Staged:
     """Checkpoint ``frame`` to the shared folder, evaluating the aggregates in ``metrics`` too."""
-    return _stage(frame, _checkpoint, metrics)
+    shared_folder(frame.sparkSession)
+    return _stage(frame, lambda observed: observed.checkpoint(), metrics)
 
 
-def stage_table(frame: DataFrame, **metrics: Column) -> Staged:
-    """Like :func:`stage`, but as a Parquet table.
+def stage_table(frame: DataFrame, reader: SparkSession | None = None, **metrics: Column) -> Staged:
+    """Like :func:`stage`, but as a Parquet table, which another session ``reader`` may take over.
 
-    That takes a little longer to set up and is much cheaper per row to read, so it suits large
-    frames. Spark also sees a table's true size, whereas a checkpoint inherits an estimate, and in
-    a loop of joins those estimates multiply until planning stalls.
+    That takes a little longer to set up and is cheaper per row to read, so it suits large frames.
+    Spark also sees a table's true size, whereas a checkpoint inherits an estimate, and in a loop of
+    joins those estimates multiply until planning stalls.
     """
-    return _stage(frame, _write_table, metrics)
+    path = scratch_folder(frame.sparkSession, "staged")
+
+    def write_and_read(observed: DataFrame) -> DataFrame:
+        observed.write.parquet(path)
+        return (reader or frame.sparkSession).read.schema(frame.schema).parquet(path)
+
+    return _stage(frame, write_and_read, metrics)
 
 
 def _stage(
     frame: DataFrame, store: Callable[[DataFrame], DataFrame], metrics: Mapping[str, Column]
 ) -> Staged:
-    row_bytes = sum(
-        (_value_bytes(F.col(field.name), field.dataType) for field in frame.schema),
-        F.lit(_WORD_BYTES).cast("long"),
-    )
+    row_bytes = " + ".join(_value_bytes(field) for field in frame.schema)
     observation = Observation()
     stored = store(
         frame.observe(
             observation,
-            F.count("*").alias("_rows"),
-            F.sum(row_bytes).alias("_bytes"),
+            F.expr("count(*) AS _rows"),
+            F.expr(f"sum({_WORD_BYTES}L + {row_bytes}) AS _bytes"),
             *(metric.alias(name) for name, metric in metrics.items()),
         )
     )
@@ -85,31 +89,16 @@ def _stage(
     )
 
 
-def _checkpoint(frame: DataFrame) -> DataFrame:
-    shared_folder(frame.sparkSession)
-    return frame.checkpoint()
-
-
-def _write_table(frame: DataFrame) -> DataFrame:
-    spark = frame.sparkSession
-    path = scratch_folder(spark, "staged")
-    frame.write.parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
-
-
-def _value_bytes(value: Column, data_type: DataType) -> Column | int:
-    """About how much memory a value takes in a row."""
-    if isinstance(data_type, StructType):
-        return sum(_value_bytes(value[field.name], field.dataType) for field in data_type)
+def _value_bytes(field: StructField) -> str:
+    """SQL for about how much memory a value of a number, text or array column takes."""
+    value, data_type = f"`{field.name}`", field.dataType
+    sizes = [str(_WORD_BYTES)]
+    if isinstance(data_type, ArrayType):
+        sizes.append(f"{_WORD_BYTES}L * coalesce(array_size({value}), 0)")
+        data_type = data_type.elementType
     if isinstance(data_type, StringType):
-        content = F.octet_length(value)
-    elif isinstance(data_type, ArrayType):
-        content = F.array_size(value).cast("long") * _WORD_BYTES
-        if isinstance(data_type.elementType, StringType):
-            content += F.octet_length(F.concat_ws("", value))
-    else:
-        return _WORD_BYTES
-    return F.coalesce(content, F.lit(0)) + _WORD_BYTES
+        sizes.append(f"octet_length(concat_ws('', {value}))")
+    return " + ".join(sizes)
 
 
 def _broadcast_threshold(spark: SparkSession) -> int:

@@ -57,7 +57,8 @@ class BatchLog:
             return empty_frame(self.spark, self.schema)
         stored = StructType([*self.schema, StructField(_ATTEMPT, StringType())])
         rows = self.spark.read.schema(stored).parquet(self.folder)
-        return rows.where(F.col(_ATTEMPT).isin(attempts)).select(*self.schema.names)
+        listed = ", ".join(f"'{attempt}'" for attempt in attempts)
+        return rows.where(f"{_ATTEMPT} IN ({listed})").select(*self.schema.names)
 
     def _committed(self) -> dict[int, str]:
         attempts = files.list_names(self.spark, f"{self.folder}/_commits")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from reelbasket.runtime.staging import Staged, stage
+from reelbasket.runtime.staging import Staged, stage_table
 
 
 class StreamJob(ABC):
@@ -45,7 +45,11 @@ class StreamJob(ABC):
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.folder}/checkpoint")
             .trigger(**trigger)
-            # Staging runs the stateful part exactly once, however often ``store`` reads the batch.
-            .foreachBatch(lambda batch, batch_id: self.store(stage(batch), batch_id))
+            .foreachBatch(self._take_over)
             .start()
         )
+
+    def _take_over(self, batch: DataFrame, batch_id: int) -> None:
+        # Staging runs the stateful part exactly once, however often ``store`` reads the batch. It
+        # also moves the batch out of the stream's session, where adaptive execution may be off.
+        self.store(stage_table(batch, reader=self.spark), batch_id)
