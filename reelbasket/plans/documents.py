@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelbasket.model.documents import CREDIT_LISTS
-from reelbasket.operators.foreign_keys import drop_orphans
+from reelbasket.operators.foreign_keys import drop_orphans, is_orphan, mark_orphans
 from reelbasket.operators.nesting import embed_lists, list_entries
 from reelbasket.operators.numbering import paginate
 from reelbasket.runtime.parallel import for_each
-from reelbasket.runtime.staging import stage
+from reelbasket.runtime.staging import Staged, stage
 from reelbasket.sources.releases import Release, new_release
 from reelbasket.sources.tables import Tables, write_parquet
 
@@ -32,8 +32,8 @@ def listed_people(titles: DataFrame, lists: Sequence[str] = _ALL_LISTS) -> DataF
 def unknown_people(collections: Tables) -> DataFrame:
     """The embedded ids that the persons collection lacks, with how often each list holds them."""
     return (
-        listed_people(collections["titles"])
-        .join(collections["persons"], "nconst", "left_anti")
+        mark_orphans(listed_people(collections["titles"]), _known_people(collections))
+        .where(is_orphan("nconst"))
         .groupBy("tconst", "list_name", "nconst")
         .agg(F.count("*").alias("n_entries"))
     )
@@ -64,7 +64,7 @@ def credit_names(collections: Tables) -> DataFrame:
 
 def normalise_credits(spark: SparkSession, collections: Tables, output_dir: str) -> Release:
     """Publish the four credit tables that the documents imply, for known people only."""
-    people = {"nconst": stage(collections["persons"].select("nconst"))}
+    people = _known_people(collections)
     with new_release(spark, output_dir, "normalise_credits") as release:
 
         def write(bridge: str) -> int:
@@ -93,6 +93,10 @@ def write_filmographies(
     return release
 
 
+def _known_people(collections: Tables) -> dict[str, Staged]:
+    return {"nconst": stage(collections["persons"].select("nconst"))}
+
+
 def _distinct_entries(titles: DataFrame, list_name: str) -> DataFrame:
     """A list's distinct ids per title. Repeats only occur within a row, so nothing is shuffled."""
     return titles.select("tconst", F.explode(F.array_distinct(list_name)).alias("nconst")).dropna()

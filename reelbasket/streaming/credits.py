@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from reelbasket.model.catalog import CREDIT
@@ -25,6 +26,7 @@ class CreditCleaning(StreamJob):
     input_schema = StructType(
         [TITLE_PRINCIPALS.schema[name] for name in ("tconst", "nconst", "category")]
     )
+    output_mode = "update"
 
     def __init__(self, spark: SparkSession, folder: str, dump: Tables) -> None:
         super().__init__(spark, folder)
@@ -32,7 +34,14 @@ class CreditCleaning(StreamJob):
         self._credits = BatchLog(spark, f"{folder}/credits", CREDIT.schema, ("bridge",))
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return principal_credits(stream).dropna().dropDuplicates()
+        """The credits that no earlier batch held.
+
+        ``dropDuplicates`` would send all copies of a credit to one task. An aggregate combines them
+        first, and a credit is new as long as the first batch that held it is also the last.
+        """
+        credits = principal_credits(stream).dropna().withColumn("batch_time", F.current_timestamp())
+        is_new = (F.min("batch_time") == F.max("batch_time")).alias("is_new")
+        return credits.groupBy(*CREDIT.columns).agg(is_new).where("is_new")
 
     def store(self, batch: Staged, batch_id: int) -> None:
         self._credits.append(batch_id, drop_orphans(batch.frame, self._parents))

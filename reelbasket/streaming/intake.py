@@ -9,7 +9,7 @@ from pyspark.sql.types import ArrayType, StringType, StructType
 from reelbasket.model.documents import COLLECTIONS, FEED
 from reelbasket.operators.validation import validate_messages
 from reelbasket.runtime.parallel import run_together
-from reelbasket.runtime.staging import Staged
+from reelbasket.runtime.staging import Staged, stage
 from reelbasket.sources.batch_log import BatchLog
 from reelbasket.streaming.job import StreamJob
 
@@ -25,7 +25,8 @@ class DocumentIntake(StreamJob):
     """Route each feed message to its collection's folder or to quarantine, and count per day.
 
     There is no watermark: no message is too late, and a copy is recognised however long after
-    the original it comes.
+    the original it comes. The stored messages are the memory for that, so no state grows. Copies
+    within a batch collapse before they are shuffled.
     """
 
     input_schema = FEED.schema
@@ -36,22 +37,27 @@ class DocumentIntake(StreamJob):
         self.messages = BatchLog(spark, f"{folder}/messages", routed, ("destination",))
         self._counts = BatchLog(spark, f"{folder}/daily_counts", StructType.fromDDL(_COUNT_SCHEMA))
 
-    def transform(self, stream: DataFrame) -> DataFrame:
-        return validate_messages(stream.dropDuplicates(["feed_id"]), COLLECTIONS)
-
     def store(self, batch: Staged, batch_id: int) -> None:
+        checked = stage(validate_messages(self._unseen(batch.frame, batch_id), COLLECTIONS)).frame
         destination = F.when(F.col("is_valid"), F.col("collection_name")).otherwise(QUARANTINE)
-        routed = batch.frame.withColumn("destination", destination)
         run_together(
             self.spark,
-            lambda: self.messages.append(batch_id, routed),
-            lambda: self._counts.append(batch_id, _daily_counts(batch.frame)),
+            lambda: self.messages.append(batch_id, checked.withColumn("destination", destination)),
+            lambda: self._counts.append(batch_id, _daily_counts(checked)),
         )
 
     def current(self) -> DataFrame:
         """Valid, invalid and late messages per collection and day of change."""
         return self._counts.read().groupBy(*_DAY).agg(*(F.sum(n).alias(n) for n in _COUNTS))
 
+    def _unseen(self, arrivals: DataFrame, batch_id: int) -> DataFrame:
+        """One copy of each message that no earlier batch has stored."""
+        earlier = self.messages.read(id_ for id_ in self.messages.batch_ids() if id_ < batch_id)
+        # Ids mostly rise with time, so their range lets Parquet skip nearly all of the history.
+        lowest, highest = arrivals.agg(F.min("feed_id"), F.max("feed_id")).first()
+        seen = earlier.select("feed_id").where(F.col("feed_id").between(lowest, highest))
+        return arrivals.dropDuplicates(["feed_id"]).join(seen, "feed_id", "left_anti")
+
 
 def _daily_counts(checked: DataFrame) -> DataFrame:
     name, changed, received = F.col("collection_name"), F.col("changed_at"), F.col("received_at")

@@ -25,9 +25,9 @@ class StreamJob(ABC):
         self.spark = spark
         self.folder = folder
 
-    @abstractmethod
     def transform(self, stream: DataFrame) -> DataFrame:
         """The streaming part of the job, including any state that Spark keeps."""
+        return stream
 
     @abstractmethod
     def store(self, batch: Staged, batch_id: int) -> None:

@@ -80,6 +80,16 @@ def test_intake_routes_each_message_to_one_folder(spark, awkward_dir, tmp_path):
     assert folders == {"titles", "persons", "ratings", "quarantine"}
 
 
+def test_a_credit_is_added_once_however_often_it_comes_again(spark, small_dump_dir, tmp_path):
+    job = CreditCleaning(spark, str(tmp_path), open_dump(spark, small_dump_dir))
+    acting = [("acts_in", 1, 5)]
+    assert deliver_rows(job, ("tt0000001", "nm0000005", "actress"), ("1", "5", "actor")) == acting
+    assert deliver_rows(job, ("tt1", "nm5", "actor"), ("tt99", "nm5", "actor")) == acting
+    both = [*acting, ("writes", 1, 5)]
+    assert deliver_rows(job, ("1", "5", "actor"), ("1", "5", "writer")) == both
+    assert (tmp_path / "credits" / "bridge=writes").is_dir()
+
+
 def test_an_old_rating_loses_to_a_folded_newer_one(spark, tmp_path):
     def message(feed_id, day, votes):
         body = f'{{"_id":1,"averageRating":7,"numVotes":{votes}}}'
