@@ -53,7 +53,8 @@ def paginate(
 
 def top_places(rows: DataFrame, order: Sequence[Column], k: int) -> DataFrame:
     """The first ``k`` rows, led by their ``place`` from 1. Every task passes on at most ``k``."""
-    place = F.row_number().over(Window.orderBy(*order))
+    # A limit leaves one sorted partition, in which these ids count from 0.
+    place = (F.monotonically_increasing_id() + 1).cast("int")
     return rows.orderBy(*order).limit(k).select(place.alias("place"), "*")
 
 

@@ -27,6 +27,7 @@ from reelbasket.operators.frames import label_frame, stack
 from reelbasket.operators.screening import Screened, Tally
 from reelbasket.runtime.parallel import for_each, run_together
 from reelbasket.runtime.staging import Staged, stage
+from reelbasket.sources.dump import open_dump
 from reelbasket.sources.releases import Published, Release, new_release
 from reelbasket.sources.tables import LazyTables, Tables
 from reelbasket.sources.tsv import load_typed_tsv, write_tsv
@@ -180,12 +181,13 @@ def cleaning_counts(table: str, tally: Tally) -> dict[str, int]:
     return {"unreadable": tally.rejected, "rows": tally.accepted}
 
 
-def clean_dump(spark: SparkSession, dump: Tables, output_dir: str, source: str = "") -> Release:
+def clean_dump(spark: SparkSession, dump_dir: str, output_dir: str) -> Release:
     """Publish the eight cleaned tables as headered TSV, with the rows set aside in quarantine.
 
     The release also holds ``domains``, every adult flag and genre in use with its row count.
-    ``source`` is recorded in the report to identify the dump.
     """
+    lazy = open_dump(spark, dump_dir, reread=[file.name for file in ENTITY_FILES.values()])
+    dump = for_each(spark, lambda name: lazy[name], lazy)
     with new_release(spark, output_dir, "clean_dump") as release:
 
         def write_row_tables() -> dict[str, dict[str, int]]:
@@ -204,7 +206,7 @@ def clean_dump(spark: SparkSession, dump: Tables, output_dir: str, source: str =
         rows, credits, domains = run_together(
             spark, write_row_tables, write_credit_tables, lambda: _write_domains(dump, release)
         )
-        release.report.update(source=source, tables=rows | credits, domains=domains)
+        release.report.update(source=dump_dir, tables=rows | credits, domains=domains)
     return release
 
 

@@ -14,7 +14,6 @@ from reelbasket.plans.mining import publish_rules
 from reelbasket.runtime.reporting import report
 from reelbasket.sources.catalog import open_catalog
 from reelbasket.sources.collections import open_collections
-from reelbasket.sources.dump import open_dump
 from reelbasket.sources.releases import Published, Release
 
 PHASES = ("cleaned", "catalog", "collections", "rules")
@@ -47,7 +46,7 @@ def _run_phase(
     spark: SparkSession, phase: str, source: str, folder: str, earlier: Mapping[str, Release]
 ) -> Release:
     if phase == "cleaned":
-        return clean_dump(spark, open_dump(spark, source), folder, source=source)
+        return clean_dump(spark, source, folder)
     if phase == "catalog":
         return load_catalog(spark, open_cleaned(spark, source), folder, source=source)
     catalog = open_catalog(spark, earlier["catalog"].folder)

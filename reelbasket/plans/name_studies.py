@@ -19,6 +19,7 @@ from reelbasket.operators.rules import association_rules
 from reelbasket.plans.mining import PROLIFIC_TEAM_THRESHOLDS, Thresholds, mine_pruned, team_itemsets
 from reelbasket.plans.title_baskets import credited_names
 from reelbasket.runtime.parallel import for_each, run_together
+from reelbasket.runtime.reporting import report
 from reelbasket.runtime.staging import Staged, stage
 from reelbasket.sources.tables import Tables
 
@@ -126,4 +127,5 @@ def encode_names(catalog: Tables, bridge: str, vocabulary_path: str) -> DataFram
     memberships = name_memberships(catalog, bridge).frame
     vocabulary = numbered_vocabulary(memberships)
     vocabulary.frame.withColumnRenamed("item", "primary_name").write.parquet(vocabulary_path)
+    report("encode_names", {"vocabulary": vocabulary_path, "n_names": vocabulary.rows})
     return encode_sparse(memberships, vocabulary).withColumnRenamed("basket", "tconst")

@@ -40,7 +40,7 @@ def refresh_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _cleaned(spark: SparkSession, data_dir: str) -> Tables:
     output_dir = scratch_folder(spark, "cleaned")
-    cleaning.clean_dump(spark, open_dump(spark, data_dir), output_dir, source=data_dir)
+    cleaning.clean_dump(spark, data_dir, output_dir)
     return cleaning.open_cleaned(spark, output_dir)
 
 

@@ -2,28 +2,35 @@
 
 from __future__ import annotations
 
+from collections.abc import Container
+
 from pyspark.sql import DataFrame, SparkSession
 
 from reelbasket.model.dump import DUMP_FILES, DumpFile
+from reelbasket.runtime.staging import stage_table
 from reelbasket.sources import files
 from reelbasket.sources.tables import LazyTables, Tables, read_parquet
 from reelbasket.sources.tsv import read_text_tsv
 
 
-def open_dump(spark: SparkSession, folder: str) -> Tables:
+def open_dump(spark: SparkSession, folder: str, reread: Container[str] = ()) -> Tables:
     """The five all-text tables of a dump.
 
     Each may be a Parquet table (``title_basics.parquet``) or tab-separated text
-    (``title.basics.tsv`` or ``title.basics.tsv.gz``), as one file or a folder of files.
+    (``title.basics.tsv`` or ``title.basics.tsv.gz``), as one file or a folder of files. Text of the
+    tables in ``reread`` is parsed once and staged, for jobs that scan them several times.
     """
-    return LazyTables(DUMP_FILES, lambda name: _open_file(spark, folder, DUMP_FILES[name]))
+    return LazyTables(
+        DUMP_FILES, lambda name: _open_file(spark, folder, DUMP_FILES[name], name in reread)
+    )
 
 
-def _open_file(spark: SparkSession, folder: str, file: DumpFile) -> DataFrame:
+def _open_file(spark: SparkSession, folder: str, file: DumpFile, stage_text: bool) -> DataFrame:
     table = f"{folder}/{file.name}.parquet"
     if files.exists(spark, table):
         return read_parquet(spark, table, file.schema)
-    for text in (f"{folder}/{file.tsv_name}", f"{folder}/{file.tsv_name}.gz"):
-        if files.exists(spark, text):
-            return read_text_tsv(spark, text, file.columns)
+    for path in (f"{folder}/{file.tsv_name}", f"{folder}/{file.tsv_name}.gz"):
+        if files.exists(spark, path):
+            rows = read_text_tsv(spark, path, file.columns)
+            return stage_table(rows).frame if stage_text else rows
     raise FileNotFoundError(f"{folder} holds neither {file.name}.parquet nor {file.tsv_name}[.gz].")

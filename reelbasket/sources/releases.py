@@ -48,7 +48,7 @@ def new_release(spark: SparkSession, output_dir: str, job: str) -> Iterator[Rele
     text = json.dumps(release.report, ensure_ascii=False, indent=2)
     files.create_file(spark, release.path(_REPORT_FILE), text)
     files.create_file(spark, release.path(_COMPLETE_MARKER))
-    report(job, release.report)
+    report(job, {"release": release.folder, **release.report})
 
 
 class Published:

@@ -29,7 +29,7 @@ def read_text_tsv(spark: SparkSession, path: str, columns: Sequence[str]) -> Dat
     Empty and absent fields are null, surplus fields are ignored, and the null marker stays text.
     """
     fields = F.col("fields")
-    return _split_lines(spark, path).select(
+    return _split_lines(spark, path, columns).select(
         *(F.nullif(F.get(fields, at), F.lit("")).alias(name) for at, name in enumerate(columns))
     )
 
@@ -54,7 +54,7 @@ def load_typed_tsv(spark: SparkSession, path: str, schema: StructType) -> DataFr
     message = F.concat(F.lit(f"Cannot load {path}: "), fault, F.lit(" in "), F.to_json(fields))
     row = F.when(fault.isNull(), F.struct(*values)).otherwise(F.raise_error(message))
     # Spark neither prunes columns nor pushes filters through a generator, so every line is checked.
-    return _split_lines(spark, path).select(F.inline(F.array(row)))
+    return _split_lines(spark, path, schema.names).select(F.inline(F.array(row)))
 
 
 def screen_for_tsv(rows: DataFrame) -> Screened:
@@ -77,11 +77,13 @@ def _as_cell(field: StructField) -> Column:
     return value.cast("int") if isinstance(field.dataType, BooleanType) else value
 
 
-def _split_lines(spark: SparkSession, path: str) -> DataFrame:
+def _split_lines(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
     """The ``fields`` of each line but the header and blank lines.
 
     The CSV reader knows where each file's header is, but it hides the number of fields and reads
-    empty text as null. So it delivers whole lines, and the splitting happens here.
+    empty text as null. So it delivers whole lines, and the splitting happens here. It logs a
+    warning for a header other than ``columns``.
     """
-    lines = spark.read.options(**_VERBATIM, sep="\n").schema("line string").csv(path)
+    whole_line = StructType([StructField("\t".join(columns), StringType())])
+    lines = spark.read.options(**_VERBATIM, sep="\n").schema(whole_line).csv(path).toDF("line")
     return lines.select(F.split("line", "\t").alias("fields"))
