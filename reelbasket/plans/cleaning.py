@@ -92,7 +92,7 @@ def genre_entries(dump: Tables) -> DataFrame:
 
 
 def clean_genres(dump: Tables) -> Screened:
-    """The title-to-genre bridge. Unlisted genres stay for the load to judge."""
+    """The title-to-genre bridge. Unlisted genres stay; the load rejects them."""
     unwritable = TEXT.is_malformed(F.col("genre_name"))
     return Screened(genre_entries(dump), {"unreadable:genre_name": unwritable})
 
@@ -251,9 +251,8 @@ def open_cleaned(spark: SparkSession, folder: str) -> Tables:
     return LazyTables(CLEANED_TABLES, load)
 
 
-def describe_cleaned(cleaned: Tables) -> DataFrame:
+def describe_cleaned(spark: SparkSession, cleaned: Tables) -> DataFrame:
     """Per table its rows, distinct titles and distinct people; null where it has no such column."""
-    spark = cleaned["title"].sparkSession
     id_columns = {"n_titles": "tconst", "n_people": "nconst"}
 
     def ids_of(name: str) -> DataFrame:
@@ -265,7 +264,7 @@ def describe_cleaned(cleaned: Tables) -> DataFrame:
         return F.when(F.col("output_name").isin(holders), F.count_distinct(column))
 
     return (
-        stack({name: ids_of(name) for name in cleaned}, "output_name")
+        stack(for_each(spark, ids_of, cleaned), "output_name")
         .unionByName(label_frame(spark, "output_name", cleaned), allowMissingColumns=True)
         .groupBy("output_name")
         .agg(

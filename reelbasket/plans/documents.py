@@ -1,4 +1,4 @@
-"""Following the person ids that title documents embed, and denormalising the other way round."""
+"""Following the person ids that title documents embed, and denormalising by person."""
 
 from __future__ import annotations
 

@@ -28,7 +28,7 @@ _SOURCE_TABLES = {"titles": "title", "persons": "person", "ratings": "rating"}
 def screen_source_rows(catalog: Tables, collection: Collection) -> Screened:
     """Validate the rows that a collection's documents are made from.
 
-    Embedded lists are valid by construction, so a title is judged before any is built for it.
+    Embedded lists are valid by construction, so a title is checked before any is built for it.
     """
     rows = catalog[_SOURCE_TABLES[collection.name]]
     fields = [field for field in collection.fields if field.name in rows.columns]

@@ -14,7 +14,7 @@ def clean_dump(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the eight load-ready files, and count the rows, titles and people they hold."""
     output_dir = scratch_folder(spark, "cleaned")
     cleaning.clean_dump(spark, data_dir, output_dir)
-    return cleaning.describe_cleaned(cleaning.open_cleaned(spark, output_dir))
+    return cleaning.describe_cleaned(spark, cleaning.open_cleaned(spark, output_dir))
 
 
 def repair_shifted_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -41,18 +41,18 @@ ROUNDED_RATING = parsed(
 )
 
 REPAIRED_TITLES = """
-WITH judged AS (
+WITH classified AS (
     SELECT *, CASE WHEN genres IS NOT NULL THEN 'intact'
                    WHEN len(string_split(primary_title, chr(9))) = 2 THEN 'repaired'
                    ELSE 'unrepairable' END AS repair_state
     FROM title_basics
 )
-SELECT * FROM judged WHERE repair_state <> 'repaired'
+SELECT * FROM classified WHERE repair_state <> 'repaired'
 UNION ALL
 SELECT tconst, title_type, split_part(primary_title, chr(9), 1),
        split_part(primary_title, chr(9), 2), original_title, is_adult, start_year, end_year,
        runtime_minutes, repair_state
-FROM judged WHERE repair_state = 'repaired'
+FROM classified WHERE repair_state = 'repaired'
 """
 
 READABLE_PEOPLE = f"""

@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StringType, StructField, StructType
 
-from reelbasket.functions.cells import NULL_MARKER, TEXT
-from reelbasket.functions.conditions import first_holding
+from reelbasket.functions.cells import NULL_MARKER
+from reelbasket.functions.conditions import any_holds, first_holding
 from reelbasket.operators.screening import Screened
 
 # Spark's CSV format always has a quote and an escape character. A line cannot contain a line
@@ -61,22 +61,29 @@ def screen_for_tsv(rows: DataFrame) -> Screened:
     """Set aside the rows that unquoted text cannot carry: those with a tab or a line break."""
     text_columns = [field.name for field in rows.schema if isinstance(field.dataType, StringType)]
     return Screened(
-        rows, {f"separator:{name}": ~TEXT.matches(F.col(name)) for name in text_columns}
+        rows, {f"separator:{name}": _holds_separator(F.col(name)) for name in text_columns}
     )
 
 
-def write_tsv(rows: DataFrame, path: str, null_text: str = NULL_MARKER) -> None:
-    """Write rows that pass :func:`screen_for_tsv`, with flags as 0 and 1 and a header per file."""
+def write_tsv(rows: DataFrame, path: str) -> None:
+    """Write flags as 0 and 1 and a header per file. Rows must pass :func:`screen_for_tsv`."""
     rows.select(*(_as_cell(field) for field in rows.schema)).write.options(
-        **_VERBATIM, sep="\t", comment="\n", nullValue=null_text, emptyValue=""
+        **_VERBATIM, sep="\t", comment="\n", nullValue=NULL_MARKER, emptyValue=""
     ).csv(path)
 
 
 def _as_cell(field: StructField) -> Column:
     value = F.col(field.name)
+    if isinstance(field.dataType, StringType):
+        refusal = F.raise_error(f"Cannot write {field.name}: it holds a tab or a line break.")
+        return F.when(_holds_separator(value), refusal).otherwise(value).alias(field.name)
     return value.cast("int") if isinstance(field.dataType, BooleanType) else value
 
 
+def _holds_separator(text: Column) -> Column:
+    return any_holds(text.contains(separator) for separator in "\t\r\n")
+
+
 def _split_lines(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
     """The ``fields`` of each line but the header and blank lines.
 

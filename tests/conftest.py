@@ -20,6 +20,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         "spark.sql.shuffle.partitions": "4",
         "spark.ui.showConsoleProgress": "false",
         "spark.log.level": "ERROR",
+        "spark.stage.maxConsecutiveAttempts": "100",
         "spark.buffer.pageSize": "1m",
         "spark.driver.memory": "4g",
         # Tiny inputs never repay the optimising compiler.

@@ -114,7 +114,7 @@ def test_a_restart_skips_the_finished_phases(spark, small_dump_dir, empty_dir, t
 def test_cleaning_again_replaces_the_outputs(spark, small_dump_dir, empty_dir, tmp_path):
     for dump_dir in (small_dump_dir, empty_dir):
         clean_dump(spark, dump_dir, str(tmp_path))
-    described = describe_cleaned(open_cleaned(spark, str(tmp_path))).collect()
+    described = describe_cleaned(spark, open_cleaned(spark, str(tmp_path))).collect()
     assert [row.n_rows for row in described] == [0] * 8
 
 

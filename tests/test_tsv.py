@@ -25,6 +25,12 @@ def test_any_writable_text_survives_a_round_trip(spark, tmp_path):
     )
 
 
+def test_text_with_a_separator_is_refused_rather_than_mangled(spark, tmp_path):
+    rows = frame(spark, [("two\tcells",)], "name string").repartition(1)
+    with pytest.raises(PySparkException, match="Cannot write name"):
+        write_tsv(rows, str(tmp_path / "out"))
+
+
 def test_raw_fields_are_read_as_written(spark, tmp_path):
     path = tmp_path / "raw.tsv"
     path.write_bytes(b'a\tb\n"Open\t"Open\n\\N\tNA\n#x\t y \textra\nalone\n\tlast\r\na\tb\n')
