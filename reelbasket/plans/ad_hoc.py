@@ -6,6 +6,7 @@ import re
 from collections.abc import Mapping
 from typing import Any
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from reelbasket.model.catalog import BRIDGES
@@ -34,5 +35,11 @@ def run_sql(
     """
     words = set(re.findall(r"\w+", statement.lower()))
     for name in words.intersection(tables):
-        tables[name].createOrReplaceTempView(name)
+        try:
+            tables[name].createOrReplaceTempView(name)
+        except AnalysisException as error:
+            # The word may be a mere alias. If the statement does need the table, Spark says so.
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            spark.catalog.dropTempView(name)
     return spark.sql(statement, args=dict(arguments or {}))

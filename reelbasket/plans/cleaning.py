@@ -242,10 +242,9 @@ def open_cleaned(spark: SparkSession, folder: str) -> Tables:
     ``folder`` is the output of :func:`clean_dump`, or holds a ``<table>.tsv`` for each table.
     """
     published = Published(spark, folder)
-    is_release = published.current() is not None
 
     def load(name: str) -> DataFrame:
-        path = published.path(name) if is_release else f"{folder}/{name}.tsv"
+        path = published.find(name) or f"{folder}/{name}.tsv"
         return load_typed_tsv(spark, path, TABLES[name].schema)
 
     return LazyTables(CLEANED_TABLES, load)

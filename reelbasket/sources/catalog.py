@@ -34,14 +34,17 @@ def catalog_of(open_table: Callable[[str], DataFrame]) -> Tables:
 
 
 def open_catalog(spark: SparkSession, folder: str) -> Tables:
-    """The catalogue that a job published in ``folder``, or else the flat tables there."""
-    published = Published(spark, folder)
-    if published.current() is None:
-        return open_flat_catalog(spark, folder)
-    return catalog_of(lambda name: read_parquet(spark, published.path(name), TABLES[name].schema))
+    """Each table as a job last published it in ``folder``, or else the flat table there."""
+    published, flat = Published(spark, folder), _open_flat_catalog(spark, folder)
+
+    def open_table(name: str) -> DataFrame:
+        path = published.find(name)
+        return read_parquet(spark, path, TABLES[name].schema) if path else flat[name]
+
+    return catalog_of(open_table) if published.current() else flat
 
 
-def open_flat_catalog(spark: SparkSession, folder: str) -> Tables:
+def _open_flat_catalog(spark: SparkSession, folder: str) -> Tables:
     """A catalogue kept as ``cat_<table>.parquet``, with all credits in ``cat_credit.parquet``."""
 
     def open_table(name: str) -> DataFrame:

@@ -58,19 +58,12 @@ def read_json_lines(spark: SparkSession, collection: Collection, path: str) -> D
 
 
 def open_collections(spark: SparkSession, folder: str) -> Tables:
-    """The collections that a job published in ``folder``, or else the flat tables there."""
+    """Each collection as a job last published it in ``folder``, or else its flat table there."""
     published = Published(spark, folder)
-    if published.current() is None:
-        return open_flat_collections(spark, folder)
-    return LazyTables(
-        COLLECTIONS, lambda name: read_collection(spark, COLLECTIONS[name], published.path(name))
-    )
-
-
-def open_flat_collections(spark: SparkSession, folder: str) -> Tables:
-    """Collections kept as ``title_docs``, ``cat_person`` and ``cat_rating`` Parquet tables."""
 
     def open_collection(name: str) -> DataFrame:
+        if path := published.find(name):
+            return read_collection(spark, COLLECTIONS[name], path)
         table, schema = _FLAT_TABLES[name]
         return read_parquet(spark, f"{folder}/{table}.parquet", schema).to(COLLECTIONS[name].schema)
 

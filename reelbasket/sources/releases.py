@@ -61,17 +61,15 @@ class Published:
 
     def current(self) -> Release | None:
         """The newest complete release, if there is one."""
-        for folder in self._complete():
-            text = files.read_file(self._spark, f"{folder}/{_REPORT_FILE}")
-            return Release(folder, json.loads(text))
-        return None
+        folder = next(self._complete(), None)
+        if folder is None:
+            return None
+        return Release(folder, json.loads(files.read_file(self._spark, f"{folder}/{_REPORT_FILE}")))
 
-    def path(self, name: str) -> str:
+    def find(self, name: str) -> str | None:
         """Where an output was last published. A release need only hold the outputs it changed."""
-        for folder in self._complete():
-            if files.exists(self._spark, f"{folder}/{name}"):
-                return f"{folder}/{name}"
-        raise FileNotFoundError(f"No complete release in {self._folder} holds {name}.")
+        paths = (f"{folder}/{name}" for folder in self._complete())
+        return next((path for path in paths if files.exists(self._spark, path)), None)
 
     def _complete(self) -> Iterator[str]:
         for folder in (*self._newest_first, self._folder):

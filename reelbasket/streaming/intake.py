@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructType
 
 from reelbasket.model.documents import COLLECTIONS, FEED
+from reelbasket.operators.frames import within_range_of
 from reelbasket.operators.validation import validate_messages
 from reelbasket.runtime.parallel import run_together
 from reelbasket.runtime.staging import Staged, stage
@@ -53,9 +54,7 @@ class DocumentIntake(StreamJob):
     def _unseen(self, arrivals: DataFrame, batch_id: int) -> DataFrame:
         """One copy of each message that no earlier batch has stored."""
         earlier = self.messages.read(id_ for id_ in self.messages.batch_ids() if id_ < batch_id)
-        # Ids mostly rise with time, so their range lets Parquet skip nearly all of the history.
-        lowest, highest = arrivals.agg(F.min("feed_id"), F.max("feed_id")).first()
-        seen = earlier.select("feed_id").where(F.col("feed_id").between(lowest, highest))
+        seen = within_range_of(earlier, arrivals, "feed_id").select("feed_id")
         return arrivals.dropDuplicates(["feed_id"]).join(seen, "feed_id", "left_anti")
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from reelbasket.model.catalog import CREDIT
-from reelbasket.operators.frames import stack
+from reelbasket.operators.frames import stack, within_range_of
 from reelbasket.operators.overlap import CROWD_SIZE, ordinary_pairs, pairs_with_crowds
 from reelbasket.plans.collaboration import as_memberships
 from reelbasket.runtime.parallel import run_together
@@ -51,7 +51,9 @@ class Partnerships(StreamJob):
 
     def store(self, batch: Staged, batch_id: int) -> None:
         touched = batch.derived_lookup(batch.frame.select("group").distinct())
-        earlier = self._credits.read().join(touched, "group", "left_semi")
+        earlier = within_range_of(self._credits.read(), batch.frame, "group").join(
+            touched, "group", "left_semi"
+        )
         credits = stage(
             stack({False: earlier, True: batch.frame}, "is_new")
             .groupBy("group", "member")

@@ -1,5 +1,6 @@
 """Constraints, loads, deletes and merges."""
 
+import shutil
 from decimal import Decimal
 
 import pytest
@@ -11,7 +12,7 @@ from reelbasket.plans.ad_hoc import run_sql
 from reelbasket.plans.cleaning import CLEANED_TABLES
 from reelbasket.plans.deletes import ADULT_TITLES, delete_rows
 from reelbasket.plans.loading import RejectedRowsError, load_catalog
-from reelbasket.plans.refresh import merge_ratings, merge_titles, read_merged
+from reelbasket.plans.refresh import merge_ratings, merge_titles, read_merged, refresh_catalog
 from reelbasket.queries.catalog import check_stored_catalog
 from reelbasket.sources.catalog import open_catalog
 from reelbasket.sources.dump import open_dump
@@ -29,11 +30,13 @@ OFFERED = {
 }
 
 
+def cleaned_tables(spark, rows):
+    return {name: frame(spark, rows.get(name, []), TABLES[name].schema) for name in CLEANED_TABLES}
+
+
 @pytest.fixture
 def offered(spark):
-    return {
-        name: frame(spark, OFFERED.get(name, []), TABLES[name].schema) for name in CLEANED_TABLES
-    }
+    return cleaned_tables(spark, OFFERED)
 
 
 def test_each_rejected_row_names_the_constraints_it_breaks(spark, offered, tmp_path):
@@ -114,15 +117,32 @@ def test_deleting_from_an_unknown_table_is_refused(spark, empty_dir, tmp_path):
 
 
 @pytest.mark.parametrize(("merge", "table"), [(merge_titles, TITLE), (merge_ratings, RATING)])
-def test_merging_a_dump_twice_changes_no_value(spark, awkward_dir, tmp_path, merge, table):
-    catalog, dump = dict(open_catalog(spark, awkward_dir)), open_dump(spark, awkward_dir)
-    first = merge(spark, catalog, dump, str(tmp_path))
-    catalog[table.name] = open_catalog(spark, str(tmp_path))[table.name]
-    second = merge(spark, catalog, dump, str(tmp_path))
+def test_merging_a_dump_twice_in_place_changes_no_value(spark, awkward_dir, tmp_path, merge, table):
+    folder, dump = shutil.copytree(awkward_dir, f"{tmp_path}/copy"), open_dump(spark, awkward_dir)
+    first = merge(spark, open_catalog(spark, folder), dump, folder)
+    merged_once = rows_of(open_catalog(spark, folder)[table.name])
+    second = merge(spark, open_catalog(spark, folder), dump, folder)
     assert first.report["updated"] > 0
     assert (second.report["inserted"], second.report["updated"]) == (0, 0)
-    merged_again = read_merged(spark, second, table).drop("merge_action")
-    assert rows_of(merged_again) == rows_of(catalog[table.name])
+    assert rows_of(read_merged(spark, second, table).drop("merge_action")) == merged_once
+
+
+def test_a_refresh_replaces_the_children_of_delivered_titles(spark, tmp_path):
+    stored = {
+        "cat_title": map(title_row, (1, 2, 3)),
+        "cat_person": [(1, "One", None, None)],
+        "cat_credit": [(tconst, 1, "directs") for tconst in (1, 2, 3)],
+    }
+    delivered = {
+        "title": [title_row(2), title_row(3, is_adult=True), title_row(4)],
+        "person": [(2, "Two", None, None)],
+        "directs": [(2, 2), (3, 2), (4, 2)],
+    }
+    folder = write_tables(tmp_path, stored)
+    refresh_catalog(spark, open_catalog(spark, folder), cleaned_tables(spark, delivered), folder)
+    refreshed = open_catalog(spark, folder)
+    assert rows_of(refreshed["title"]) == [title_row(1), title_row(2), title_row(4)]
+    assert rows_of(refreshed["directs"]) == [(1, 1), (2, 2), (4, 2)]
 
 
 def test_sql_takes_named_arguments(spark, offered):

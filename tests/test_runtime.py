@@ -65,8 +65,7 @@ def test_readers_see_the_newest_complete_release_of_each_output(spark, tmp_path)
 
     published = Published(spark, str(tmp_path))
     assert published.current() == second
-    assert published.path("title") == second.path("title")
-    assert published.path("person") == first.path("person")
-    assert Published(spark, first.folder).path("title") == first.path("title")
-    with pytest.raises(FileNotFoundError):
-        published.path("rating")
+    assert published.find("title") == second.path("title")
+    assert published.find("person") == first.path("person")
+    assert Published(spark, first.folder).find("title") == first.path("title")
+    assert published.find("rating") is None
