@@ -20,14 +20,19 @@ def genre_memberships(catalog: Tables) -> DataFrame:
     return genres.select(F.col("tconst").alias("basket"), F.col("genre_name").alias("item"))
 
 
-def genre_baskets(catalog: Tables, *title_columns: str) -> DataFrame:
-    """The genres of each title that has any, beside the given columns of the title.
+def genre_sets(catalog: Tables) -> DataFrame:
+    """The genres under each title id, stored title or not.
 
-    A basket cannot outgrow the genre vocabulary, so it is gathered as it is.
+    A set cannot outgrow the genre vocabulary, so it is gathered as it is.
     """
-    genres = catalog["has_genre"].select("tconst", "genre_name").toDF("basket", "item")
+    genres = catalog["has_genre"].select("tconst", "genre_name")
+    return collect_baskets(genres.toDF("basket", "item"))
+
+
+def genre_baskets(catalog: Tables, *title_columns: str) -> DataFrame:
+    """The genres of each stored title that has any, beside the given columns of the title."""
     titles = catalog["title"].select(F.col("tconst").alias("basket"), *title_columns)
-    return collect_baskets(genres).join(titles, "basket")
+    return genre_sets(catalog).join(titles, "basket")
 
 
 def list_baskets(titles: DataFrame, list_name: str, min_size: int = 1) -> DataFrame:

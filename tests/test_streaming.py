@@ -90,6 +90,21 @@ def test_a_credit_is_added_once_however_often_it_comes_again(spark, small_dump_d
     assert (tmp_path / "credits" / "bridge=writes").is_dir()
 
 
+def test_a_running_stream_works_off_a_backlog_in_bounded_batches(spark, small_dump_dir, tmp_path):
+    job = CreditCleaning(spark, str(tmp_path), open_dump(spark, small_dump_dir))
+    inbox = str(tmp_path / "inbox")
+    for person in ("1", "2", "1"):
+        rows = frame(spark, [("1", person, "actor")], job.input_schema)
+        rows.write.mode("append").parquet(inbox)
+    running = job.start(read_inbox(spark, inbox, job.input_schema, max_batch_bytes=1), "0 seconds")
+    try:
+        running.processAllAvailable()
+    finally:
+        running.stop()
+    assert [batch.numInputRows for batch in running.recentProgress][:3] == [1, 1, 1]
+    assert rows_of(job.current()) == [("acts_in", 1, 1), ("acts_in", 1, 2)]
+
+
 def test_an_old_rating_loses_to_a_folded_newer_one(spark, tmp_path):
     def message(feed_id, day, votes):
         body = f'{{"_id":1,"averageRating":7,"numVotes":{votes}}}'
