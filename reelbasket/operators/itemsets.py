@@ -7,6 +7,9 @@ many rows, the miner grows patterns instead (Han, Pei and Yin, SIGMOD 2000): it
 are frequent after each prefix, cuts the baskets down to those, and splits them into one branch per
 longer prefix. Equal branches merge again. Unlike MLlib's FP-Growth this takes weights, mines many
 segments at once, and holds no item's conditional tree in the memory of one task.
+
+Long baskets that are too few to make a set frequent are never taken apart. The others are mined as
+if those held every set, and the sets found are then looked up in them.
 """
 
 from __future__ import annotations
@@ -14,19 +17,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelbasket.functions.arrays import (
-    collect_sorted,
-    contains_all,
-    subset_at,
-    subset_masks,
-    subsets_one_smaller,
-)
-from reelbasket.functions.ratios import Share, reaches_share
+from reelbasket.functions.arrays import collect_sorted, subset_at, subset_masks
+from reelbasket.functions.ratios import Share, reaches_share, smallest_part
 from reelbasket.operators.frames import union_all
-from reelbasket.operators.numbering import top_places
 from reelbasket.runtime.staging import Staged, stage
 
 # Subsets are counted directly once no basket is longer than this, and their number is either small
@@ -65,34 +61,68 @@ def frequent_itemsets(
 
     With ``by``, each combination of those non-null columns is mined separately.
     """
-    freq = F.col("freq")
-    is_frequent = (freq >= max(min_freq, 1)) & reaches_share(freq, F.col("n_baskets"), min_support)
-    segment = [*by, "n_baskets"]
-    baskets = measured = _stage_branches(weighted)
-    no_prefix = F.array().cast(weighted.schema["items"].dataType.simpleString())
-    branches = _with_totals(baskets, by).withColumn("prefix", no_prefix)
+    min_freq = max(min_freq, 1)
+
+    def is_frequent(freq: Column) -> Column:
+        return (freq >= min_freq) & reaches_share(freq, F.col("n_baskets"), min_support)
+
+    baskets = _stage_branches(weighted)
+    segment, rows, freq = [*by, "n_baskets"], _with_totals(baskets, by), F.col("freq")
+    long_weight = baskets.metrics["long_weight"]
+    by_support = 0 if by else smallest_part(baskets.metrics["total_weight"] or 0, min_support)
+    if long_weight and 2 * long_weight <= max(min_freq, by_support):
+        short = _stage_branches(rows.where(~_is_long()))
+        possible = stage(_grow(short.frame, short, segment, is_frequent(freq + long_weight)))
+        found = _add_hits(possible, rows.where(_is_long()), segment).where(is_frequent(freq))
+    else:
+        found = _grow(rows, baskets, segment, is_frequent(freq))
+    sets = stage(found, n_subsets=F.sum(F.pow(F.lit(2), F.size("itemset"))))
+    return FrequentItemsets(sets, baskets, tuple(by))
+
+
+def _grow(baskets: DataFrame, measured: Staged, segment: list[str], keep: Column) -> DataFrame:
+    """Every ``itemset`` whose ``freq`` satisfies ``keep``. ``measured`` has the baskets' sizes."""
+    branches = baskets.withColumn("prefix", F.slice("items", 1, 0))
     found = []
     while not _can_enumerate(measured):
         entries = branches.select(
             *segment, "prefix", "_branch", "weight", F.explode("items").alias("item")
         )
         counts = entries.groupBy(*segment, "prefix", "item").agg(F.sum("weight").alias("freq"))
-        extensions = stage(counts.where(is_frequent))
+        extensions = stage(counts.where(keep))
         extended = F.array_append("prefix", F.col("item")).alias("itemset")
         found.append(extensions.frame.select(*segment, extended, "freq"))
         measured = _stage_branches(_split_branches(entries, extensions, segment))
         branches = measured.frame
-    found.append(_count_subsets(branches, segment).where(is_frequent))
-    sets = stage(union_all(found), n_subsets=F.sum(F.pow(F.lit(2), F.size("itemset"))))
-    return FrequentItemsets(sets, baskets, tuple(by))
+    return union_all([*found, _count_subsets(branches, segment).where(keep)])
+
+
+def _add_hits(sets: Staged, baskets: DataFrame, segment: list[str]) -> DataFrame:
+    """Add the weight of the baskets that contain a set to its ``freq``, matching item by item."""
+    wanted = stage(sets.frame.select(*segment, "itemset", F.explode("itemset").alias("item")))
+    hits = (
+        baskets.select(*segment, "_branch", "weight", F.explode("items").alias("item"))
+        .join(wanted.lookup, [*segment, "item"])
+        .groupBy(*segment, "itemset", "_branch", "weight")
+        .count()
+        .where(F.col("count") == F.size("itemset"))
+        .select(*segment, "itemset", F.col("weight").alias("freq"))
+    )
+    both = sets.frame.unionByName(hits)
+    return both.groupBy(*segment, "itemset").agg(F.sum("freq").alias("freq"))
+
+
+def _is_long() -> Column:
+    return F.size("items") > _LONGEST_ENUMERATED
 
 
 def _stage_branches(branches: DataFrame) -> Staged:
-    size = F.size("items")
+    size, weight = F.size("items"), F.col("weight")
     return stage(
         branches.withColumn("_branch", F.monotonically_increasing_id()),
-        total_weight=F.sum("weight"),
-        weighted_items=F.sum(F.col("weight") * size),
+        total_weight=F.sum(weight),
+        long_weight=F.sum(F.when(_is_long(), weight)),
+        weighted_items=F.sum(weight * size),
         n_items=F.sum(size),
         n_subsets=F.sum(F.pow(F.lit(2), size)),
         longest=F.max(size),
@@ -144,98 +174,3 @@ def _count_subsets(branches: DataFrame, segment: list[str]) -> DataFrame:
         .groupBy(*segment, itemset.alias("itemset"))
         .agg(F.sum("weight").alias("freq"))
     )
-
-
-def match_itemsets(baskets: DataFrame, itemsets: Staged) -> DataFrame:
-    """Join each basket to the rows of ``itemsets`` whose non-empty ``itemset`` it contains.
-
-    A set is looked up under its last item, so a basket only meets the sets that end in one of its
-    own items.
-    """
-    anchored = itemsets.lookup.withColumn("_anchor", F.element_at("itemset", -1))
-    return (
-        baskets.withColumn("_anchor", F.explode("items"))
-        .join(anchored, "_anchor")
-        .where(contains_all(F.col("items"), F.col("itemset")))
-        .drop("_anchor")
-    )
-
-
-def most_frequent(itemsets: FrequentItemsets, k: int) -> DataFrame:
-    """The ``k`` most frequent sets with their ``place``; ties go by the items."""
-    return top_places(itemsets.with_support(), [F.desc("freq"), F.asc("itemset")], k)
-
-
-def closed_itemsets(itemsets: FrequentItemsets) -> DataFrame:
-    """The sets without an equally frequent superset; ``is_maximal`` if none is frequent at all.
-
-    Frequency never rises as a set grows, so it suffices to look at supersets one item larger.
-    """
-    sets, by = itemsets.sets.frame, itemsets.by
-    from_supersets = sets.select(
-        *by,
-        F.explode(subsets_one_smaller(F.col("itemset"))).alias("itemset"),
-        F.col("freq").alias("superset_freq"),
-    )
-    return (
-        sets.unionByName(from_supersets, allowMissingColumns=True)
-        .groupBy(*by, "itemset")
-        .agg(F.max("freq").alias("freq"), F.max("superset_freq").alias("superset_freq"))
-        .where(F.col("freq") > F.zeroifnull("superset_freq"))
-        .select(*by, "itemset", "freq", F.col("superset_freq").isNull().alias("is_maximal"))
-    )
-
-
-def apriori_candidates(itemsets: FrequentItemsets) -> DataFrame:
-    """The candidates of every level of Apriori (Agrawal and Srikant, VLDB 1994), counted.
-
-    Level one offers every item; level k + 1 offers the sets whose subsets of size k are all
-    frequent. The levels are generated side by side from the frequent sets and counted in one pass.
-    """
-    if itemsets.by:
-        raise ValueError("Candidates are only listed for unsegmented baskets.")
-    baskets = itemsets.baskets.frame.select("items", "weight")
-    larger = stage(_next_level_candidates(itemsets.sets))
-    singles = baskets.select(F.explode("items").alias("item"), "weight")
-    occurrences = union_all(
-        [
-            singles.select(F.array("item").alias("itemset"), "weight"),
-            match_itemsets(baskets, larger).select("itemset", "weight"),
-            larger.frame.withColumn("weight", F.lit(0)),
-        ]
-    )
-    return (
-        occurrences.groupBy("itemset")
-        .agg(F.sum("weight").alias("freq"))
-        .join(itemsets.sets.lookup.select("itemset", "n_baskets"), "itemset", "left")
-        .select(
-            "itemset",
-            F.size("itemset").alias("set_size"),
-            "freq",
-            F.try_divide("freq", F.lit(itemsets.n_baskets)).alias("support"),
-            F.col("n_baskets").isNotNull().alias("is_frequent"),
-        )
-    )
-
-
-def _next_level_candidates(frequent: Staged) -> DataFrame:
-    """Join sets that differ in their last item; keep the unions whose subsets are all frequent."""
-
-    def by_stem(sets: DataFrame, last: str) -> DataFrame:
-        stem = F.slice("itemset", 1, F.size("itemset") - 1)
-        return sets.select(stem.alias("stem"), F.element_at("itemset", -1).alias(last))
-
-    unions = (
-        by_stem(frequent.frame, "lower")
-        .join(by_stem(frequent.lookup, "upper"), "stem")
-        .where(F.col("lower") < F.col("upper"))
-        .select(F.concat("stem", F.array("lower", "upper")).alias("candidate"))
-    )
-    return (
-        unions.withColumn("itemset", F.explode(subsets_one_smaller(F.col("candidate"))))
-        .join(frequent.lookup, "itemset", "left_semi")
-        .groupBy("candidate")
-        .count()
-        .where(F.col("count") == F.size("candidate"))
-        .select(F.col("candidate").alias("itemset"))
-    )

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from reelbasket.functions.arrays import subset_at, subset_masks
 from reelbasket.functions.ratios import Share, reaches_share, share_sort_key
 from reelbasket.operators.frames import spread
-from reelbasket.operators.itemsets import FrequentItemsets, match_itemsets
+from reelbasket.operators.itemset_views import match_itemsets
+from reelbasket.operators.itemsets import FrequentItemsets
 from reelbasket.operators.numbering import top_places
 from reelbasket.runtime.staging import Staged, stage
 

@@ -15,7 +15,8 @@ from reelbasket.model.catalog import GENRES
 from reelbasket.operators.clustering import cluster_baskets
 from reelbasket.operators.encoding import encode_dense
 from reelbasket.operators.frames import union_all
-from reelbasket.operators.itemsets import frequent_itemsets, match_itemsets
+from reelbasket.operators.itemset_views import match_itemsets
+from reelbasket.operators.itemsets import frequent_itemsets
 from reelbasket.operators.rules import RULE_COLUMNS, association_rules, suggest_items
 from reelbasket.plans.mining import GENRE_THRESHOLDS, Thresholds, basket_itemsets
 from reelbasket.plans.title_baskets import genre_baskets, genre_memberships, list_baskets

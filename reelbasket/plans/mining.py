@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from reelbasket.functions.ratios import Share
 from reelbasket.operators.baskets import Pruning, distinct_memberships, weigh_baskets
 from reelbasket.operators.frames import stack
-from reelbasket.operators.itemsets import FrequentItemsets, frequent_itemsets, most_frequent
+from reelbasket.operators.itemset_views import most_frequent
+from reelbasket.operators.itemsets import FrequentItemsets, frequent_itemsets
 from reelbasket.operators.rules import RULE_COLUMNS, association_rules, strongest_rules
 from reelbasket.plans.title_baskets import credited_names, genre_baskets, list_baskets, listed_names
 from reelbasket.runtime.parallel import for_each, run_together

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from reelbasket.functions.ratios import Share
-from reelbasket.operators.itemsets import FrequentItemsets, apriori_candidates, most_frequent
+from reelbasket.operators.itemset_views import apriori_candidates, most_frequent
+from reelbasket.operators.itemsets import FrequentItemsets
 from reelbasket.operators.rules import association_rules, interest_measures, strongest_rules
 from reelbasket.plans import estimates, genre_studies
 from reelbasket.plans.mining import (

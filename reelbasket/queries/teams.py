@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelbasket.functions.ratios import Share
 from reelbasket.operators.baskets import MIN_RULE_SIZE, Pruning
-from reelbasket.operators.itemsets import closed_itemsets
+from reelbasket.operators.itemset_views import closed_itemsets
 from reelbasket.operators.rules import productive_rules
 from reelbasket.plans import estimates, name_studies
 from reelbasket.plans.mining import (

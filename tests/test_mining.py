@@ -93,13 +93,30 @@ def test_both_strategies_equal_brute_force(spark, longest_enumerated, baskets, t
     assert_same_rows(mined.rule_table().collect(), rules)
 
 
-def test_a_very_long_basket_counts_without_being_enumerated(shuffling_spark):
-    items = [f"{number:03d}" for number in range(200)]
-    neighbours = [items[at : at + 2] for at in range(0, 200, 2)]
-    baskets = baskets_of(shuffling_spark, [items, *neighbours])
+@pytest.mark.parametrize("n_long", [1, 2], ids=["set aside", "taken apart"])
+def test_very_long_baskets_count_without_being_enumerated(shuffling_spark, n_long):
+    items = [f"{number:03d}" for number in range(100 * n_long)]
+    long_ones = [items[at : at + 100] for at in range(0, len(items), 100)]
+    neighbours = [items[at : at + 2] for at in range(0, len(items), 2)]
+    only_in_part = [[items[0], "other"], ["other"]]
+    baskets = baskets_of(shuffling_spark, [*long_ones, *neighbours, *only_in_part])
     found = basket_itemsets(baskets, Thresholds(0, 0, min_freq=2)).sets.frame
-    expected = [*([item] for item in items), *neighbours]
-    assert_same_rows(found.select("itemset", "freq").collect(), [(part, 2) for part in expected])
+    twice = [*([item] for item in items[1:]), *neighbours, ["other"]]
+    expected = [([items[0]], 3), *((itemset, 2) for itemset in twice)]
+    assert_same_rows(found.select("itemset", "freq").collect(), expected)
+
+
+def test_a_long_basket_counts_in_its_own_segment_only(spark):
+    long_one = sorted("ABCDEFGHIJKLMNOPQRSTUVWXYZ")
+    rows = [("x", long_one), ("x", ["A", "B"]), ("y", ["A", "B"]), ("y", ["B"])]
+    baskets = frame(spark, rows, "segment string, items array<string>")
+    found = basket_itemsets(baskets, Thresholds(0, 0, min_freq=2), by=["segment"])
+    assert rows_of(found.with_support().select("segment", "itemset")) == [
+        ("x", ["A"]),
+        ("x", ["A", "B"]),
+        ("x", ["B"]),
+        ("y", ["B"]),
+    ]
 
 
 def test_a_large_team_gives_every_split(spark, monkeypatch):
