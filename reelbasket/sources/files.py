@@ -20,12 +20,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in file_system.listStatus(location))
 
 
-def create_file(spark: SparkSession, path: str, text: str = "") -> None:
-    """Write a small UTF-8 file. Fails if the file exists."""
+def create_file(spark: SparkSession, path: str, contents: str | bytes = "") -> None:
+    """Write a small file, text as UTF-8. Fails if the file exists."""
     file_system, location = _resolve(spark, path)
     stream = file_system.create(location, False)
     try:
-        stream.write(text.encode())
+        stream.write(contents.encode() if isinstance(contents, str) else contents)
     finally:
         stream.close()
 
