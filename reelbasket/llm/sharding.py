@@ -63,8 +63,9 @@ def assign_shards(
     )
     mean_size = rows.metrics["total"] / n_shards
     edges = stage_table(_edges(rows.frame, links)).frame
-    vertices = stage_table(_vertices(rows.frame, edges)).frame
-    placed = stage_table(_deal(vertices, [mean_size] * n_shards).drop("order"))
+    vertices = stage_table(_vertices(rows.frame, edges), total=F.zeroifnull(F.sum("size")))
+    evenly = [vertices.metrics["total"] / n_shards] * n_shards
+    placed = stage_table(_deal(vertices.frame, evenly).drop("order"))
     placed, loads = _propagate(placed, edges, n_shards, (1 + slack) * mean_size, max_passes)
 
     order = F.struct(F.xxhash64("doc_id", "text_hash").alias("hash"), "row")
