@@ -33,6 +33,7 @@ _RENDERED = pa.schema(
         "cost": pa.float64(),
     }
 )
+_COSTS = pa.list_(pa.struct({"before": pa.string(), "after": pa.string(), "cost": pa.float64()}))
 _BLOCKS_PER_BATCH = 500
 
 
@@ -119,14 +120,9 @@ def _chained_blocks(rows: DataFrame, rules: TurnRules, block_turns: int) -> Data
 
 def _summarise_blocks(rules: TurnRules, batches: Batches) -> Batches:
     for batch in batches:
-        costs = [
-            [
-                {"before": before, "after": after, "cost": cost}
-                for (before, after), cost in rules.crossing_costs(roles.as_py()).items()
-            ]
-            for roles in batch["roles"]
-        ]
-        yield batch.drop_columns("roles").append_column("costs", pa.array(costs))
+        crossings = (rules.crossing_costs(roles.as_py()) for roles in batch["roles"])
+        costs = [[(*move, cost) for move, cost in crossing.items()] for crossing in crossings]
+        yield batch.drop_columns("roles").append_column("costs", pa.array(costs, _COSTS))
 
 
 def _choose_boundaries(rules: TurnRules, batches: Batches) -> Batches:
