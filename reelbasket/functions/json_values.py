@@ -6,6 +6,8 @@ both distinctions, so validation goes through them.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -18,20 +20,76 @@ from pyspark.sql.types import (
     StringType,
 )
 
+_FIELDS = "map<string,variant>"
+# Spark's parser refuses numbers of over 1,000 characters. Cutting each run of digits outside a
+# string to 320 keeps a number's kind, and whether it lies in any range that fits a double.
+_STRING_OR_LONG_NUMBER = r'(?s)("(?:[^"\\]++|\\.)*+"?)|([0-9]{320})[0-9]+'
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_SEAL, _CORRUPT = "#seal", "#corrupt"
+
+
+def parse_object(text: Column) -> Column:
+    """A variant, or null unless ``text`` is one JSON object that repeats no name at any depth."""
+    return F.coalesce(_whole_object(text), _whole_object(_with_short_numbers(text)))
+
+
+def declared_fields(text: Column, names: Sequence[str]) -> Column:
+    """Field name to variant, or null unless ``text`` is one JSON object that repeats no field.
+
+    Fields other than ``names`` may hold any well-formed JSON, and may be missing from the result.
+    """
+    return F.coalesce(_whole_object(text, _FIELDS), _only_fields(_with_short_numbers(text), names))
+
+
+def fields_of(value: Column) -> Column:
+    """The fields of a variant that is an object; otherwise null."""
+    return F.try_variant_get(value, "$", _FIELDS)
+
+
+def elements_of(value: Column) -> Column:
+    """The elements of a variant that is an array; otherwise null."""
+    return F.try_variant_get(value, "$", "array<variant>")
 
-def object_fields(text: Column) -> Column:
-    """Field name to variant, or null unless ``text`` is one JSON object without repeated names."""
+
+def _with_short_numbers(text: Column) -> Column:
+    return F.regexp_replace(text, _STRING_OR_LONG_NUMBER, "$1$2")
+
+
+def _whole_object(text: Column, as_type_named: str = "variant") -> Column:
     # Spark's parser stops after the first value and ignores the rest. Parsing the text as the first
     # of two array elements exposes trailing content, because no text contains its own hash.
     seal = F.xxhash64(text)
     sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]")))
 
     def unseal(pair: Column) -> Column:
-        intact = F.try_variant_get(pair, "$[1]", "long") == seal
-        return F.when(intact, F.try_variant_get(pair, "$[0]", "map<string,variant>"))
+        intact = (F.try_variant_get(pair, "$[1]", "long") == seal) & text.rlike(r"\A\s*\{")
+        return F.when(intact, F.try_variant_get(pair, "$[0]", as_type_named))
+
+    return _parsed_once(sealed, unseal)
+
+
+def _only_fields(text: Column, names: Sequence[str]) -> Column:
+    """Read the named fields and skip the others, which a variant may be unable to hold."""
+    seal = F.xxhash64(text)
+    sealing = F.concat(F.lit(f'{{"{_SEAL}":'), seal, F.lit("}"))
+    sealed = F.concat(F.lit('{"all":['), F.concat_ws(",", sealing, text, sealing), F.lit("]}"))
+    fields = ", ".join(f"`{name}`: variant" for name in names)
+    schema = f"all array<struct<`{_SEAL}`: long, {fields}>>, `{_CORRUPT}` string"
+    keys = F.json_object_keys(text)
+
+    def unseal(parsed: Column) -> Column:
+        before, document, after = (F.get(parsed["all"], at) for at in range(3))
+        intact = (before[_SEAL] == seal) & (after[_SEAL] == seal) & parsed[_CORRUPT].isNull()
+        values = F.map_from_arrays(F.lit(list(names)), F.array(*(document[name] for name in names)))
+        return F.when(intact & (F.array_distinct(keys) == keys), values)
+
+    options = {**_STRICT, "columnNameOfCorruptRecord": _CORRUPT}
+    return _parsed_once(F.from_json(sealed, schema, options), unseal)
+
 
-    # The lambda variable stands for the parsed value, so that the text is parsed only once.
-    return F.get(F.transform(F.array(sealed), unseal), 0)
+def _parsed_once(parsed: Column, use: Callable[[Column], Column]) -> Column:
+    """A lambda variable stands for the value, so that it is not parsed again for every use."""
+    return F.get(F.transform(F.array(parsed), use), 0)
 
 
 def as_type(value: Column, data_type: DataType) -> Column:
@@ -54,7 +112,7 @@ def has_type(value: Column, data_type: DataType) -> Column:
         case DoubleType():
             return kind.isin("BIGINT", "DOUBLE") | kind.startswith("DECIMAL")
         case ArrayType(elementType=element_type):
-            elements = F.try_variant_get(value, "$", "array<variant>")
+            elements = elements_of(value)
             well_typed = F.forall(elements, lambda element: has_type(element, element_type))
             return F.coalesce(well_typed, F.lit(False))
     raise TypeError(f"JSON has no counterpart of {data_type.simpleString()}.")

@@ -34,15 +34,6 @@ def spread(rows: DataFrame, n_generated: float | None, *key: str) -> DataFrame:
     return rows.repartition(n_tasks, *key) if n_tasks > 1 else rows
 
 
-def within_range_of(history: DataFrame, batch: DataFrame, key: str) -> DataFrame:
-    """The rows of ``history`` that could join ``batch`` on ``key``, going by its range.
-
-    Ids mostly rise with time, so this lets Parquet skip nearly all of a long history.
-    """
-    lowest, highest = batch.agg(F.min(key), F.max(key)).first()
-    return history.where(F.col(key).between(lowest, highest))
-
-
 def literal_frame(spark: SparkSession, rows: Iterable[Mapping[str, Any]], schema: str) -> DataFrame:
     """A few constant rows, such as a dimension, built without starting a Python worker."""
     parsed = F.from_json(F.lit(json.dumps(list(rows))), f"array<struct<{schema}>>")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 from reelbasket.functions.conditions import all_holding, any_holds
-from reelbasket.functions.json_values import as_type, has_type, object_fields
+from reelbasket.functions.json_values import as_type, declared_fields, has_type
 from reelbasket.model.specs import Collection, Field
 from reelbasket.operators.constraints import broken_rules
 
@@ -22,16 +22,18 @@ def validate_messages(messages: DataFrame, collections: Mapping[str, Collection]
     """Check the JSON ``body`` of each message against the collection in ``collection_name``.
 
     Adds ``faults`` (the offending field names, ascending), ``is_valid``, and the ``document_id`` of
-    valid messages. Nothing is coerced, and fields that the collection does not declare pass.
+    valid messages. Nothing is coerced, and fields that the collection does not declare pass,
+    even if an object inside them repeats a name.
     """
     fields = F.col("_fields")
     faults = F.array(F.lit(UNKNOWN_COLLECTION))
     for name, collection in collections.items():
         addressed = F.col("collection_name") == name
         faults = F.when(addressed, _document_faults(collection)).otherwise(faults)
+    names = {name for collection in collections.values() for name in collection.stored_schema.names}
     is_valid = F.size("faults") == 0
     return (
-        messages.withColumn("_fields", object_fields(F.col("body")))
+        messages.withColumn("_fields", declared_fields(F.col("body"), sorted(names)))
         .withColumn("faults", faults)
         .select(
             *messages.columns,

@@ -9,11 +9,12 @@ from pyspark.sql.types import LongType, StructField
 from reelbasket.model.documents import COLLECTIONS, FEED
 from reelbasket.model.specs import Collection
 from reelbasket.operators.frames import stack
+from reelbasket.operators.json_shapes import value_shapes
 from reelbasket.operators.merge import first_per_key, replace_rows
 from reelbasket.operators.validation import parse_documents, validate_messages
 from reelbasket.runtime.parallel import for_each, run_together
 from reelbasket.runtime.staging import stage
-from reelbasket.sources.collections import read_collection, write_collection
+from reelbasket.sources.collections import newest_first, read_collection, write_collection
 from reelbasket.sources.releases import Release, new_release
 from reelbasket.sources.tables import Tables, write_parquet
 
@@ -24,16 +25,25 @@ QUARANTINE_COLUMNS = (*FEED.columns, "faults")
 _OUTCOME_NAMES = ("inserted", "duplicate", "invalid")
 
 
-def newest_first() -> list[Column]:
-    """The order of a document's versions. It does not depend on when they arrive."""
-    return [F.desc_nulls_last("changed_at"), F.desc("feed_id")]
-
-
 def check_feed(feed: DataFrame) -> DataFrame:
     """Each message once, with its ``is_valid``, ``faults`` and ``document_id``."""
     return stage(validate_messages(feed.dropDuplicates(["feed_id"]), COLLECTIONS)).frame
 
 
+def addressed_collection() -> Column:
+    """A message's ``collection_name``, or ``other`` if there is no such collection."""
+    name = F.col("collection_name")
+    return F.when(name.isin(*COLLECTIONS), name).otherwise("other").alias("collection_name")
+
+
+def document_shapes(feed: DataFrame) -> DataFrame:
+    """What the distinct messages for each collection hold, declared or not, as a guide to revising
+    its validator.
+    """
+    messages = feed.dropDuplicates(["feed_id"]).select("feed_id", addressed_collection(), "body")
+    return value_shapes(messages, "collection_name", "feed_id")
+
+
 def quarantine_invalid(checked: DataFrame, path: str) -> int:
     """Write the invalid messages with their faults, and return their number."""
     return write_parquet(checked.where(~F.col("is_valid")).select(*QUARANTINE_COLUMNS), path)

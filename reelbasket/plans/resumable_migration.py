@@ -49,7 +49,7 @@ def migrate_pending_titles(
         run = (stored.agg(F.max(RUN_COLUMN)).first()[0] or 0) + 1
         rejected = screened.rejected.withColumn("rejected_in_run", F.lit(run))
         BatchLog(spark, f"{output_dir}/quarantine", rejected.schema).append(run, rejected)
-        for batch_id, (low, high) in enumerate(waves, max(log.batch_ids(), default=0) + 1):
+        for batch_id, (low, high) in enumerate(waves, log.last_batch + 1):
             titles = pending.frame.where(F.col("tconst").between(low, high))
             documents = embed_title_lists(titles, catalog).withColumn(RUN_COLUMN, F.lit(run))
             log.append(batch_id, to_documents(documents, TITLES))

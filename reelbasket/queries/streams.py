@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelbasket.runtime.workspace import scratch_folder
 from reelbasket.sources.catalog import open_catalog
-from reelbasket.sources.collections import open_collections, open_feed
+from reelbasket.sources.collections import StoredCollection, open_collections, open_feed
 from reelbasket.sources.dump import open_dump
 from reelbasket.streaming.credits import CreditCleaning
 from reelbasket.streaming.genre_rules import GenreRules
@@ -24,8 +24,8 @@ def stream_document_intake(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_rating_upserts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ratings collection after the feed's rating documents are merged in."""
-    ratings = open_collections(spark, data_dir)["ratings"]
-    job = RatingUpserts(spark, scratch_folder(spark, "ratings"), ratings, fold_after=2)
+    ratings = StoredCollection.find(spark, data_dir, "ratings")
+    job = RatingUpserts(spark, scratch_folder(spark, "ratings"), ratings)
     return replay(open_feed(spark, data_dir), job)
 
 

@@ -7,8 +7,10 @@ pass. Every broadcast in the library is decided by such a measurement.
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import partial
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -16,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField
 
 from reelbasket.runtime.workspace import scratch_folder, shared_folder
+from reelbasket.sources import files
 
 _WORD_BYTES = 8
 _SIZE_UNITS = "bkmgtp"
@@ -51,20 +54,30 @@ def stage(frame: DataFrame, **metrics: Column) -> Staged:
     return _stage(frame, lambda observed: observed.checkpoint(), metrics)
 
 
-def stage_table(frame: DataFrame, reader: SparkSession | None = None, **metrics: Column) -> Staged:
-    """Like :func:`stage`, but as a Parquet table, which another session ``reader`` may take over.
+def stage_table(frame: DataFrame, **metrics: Column) -> Staged:
+    """Like :func:`stage`, but as a Parquet table.
 
     That takes a little longer to set up and is cheaper per row to read, so it suits large frames.
     Spark also sees a table's true size, whereas a checkpoint inherits an estimate, and in a loop of
     joins those estimates multiply until planning stalls.
     """
+    spark = frame.sparkSession
+    return _stage(frame, partial(_write_and_read, scratch_folder(spark, "staged"), spark), metrics)
+
+
+@contextmanager
+def staged_briefly(frame: DataFrame, reader: SparkSession) -> Iterator[Staged]:
+    """A staged table for the session ``reader``, removed again when the block ends."""
     path = scratch_folder(frame.sparkSession, "staged")
+    try:
+        yield _stage(frame, partial(_write_and_read, path, reader), {})
+    finally:
+        files.remove(reader, path)
 
-    def write_and_read(observed: DataFrame) -> DataFrame:
-        observed.write.parquet(path)
-        return (reader or frame.sparkSession).read.schema(frame.schema).parquet(path)
 
-    return _stage(frame, write_and_read, metrics)
+def _write_and_read(path: str, reader: SparkSession, rows: DataFrame) -> DataFrame:
+    rows.write.parquet(path)
+    return reader.read.schema(rows.schema).parquet(path)
 
 
 def _stage(

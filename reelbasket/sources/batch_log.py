@@ -1,9 +1,13 @@
-"""A Parquet folder that grows by numbered batches, each of which counts exactly once."""
+"""Parquet folders that grow by numbered batches, each of which counts exactly once.
+
+Every attempt at a batch writes under its own name and commits with a journal entry once all its
+rows are written. Readers see committed attempts only, so a half-written batch is never visible and
+a repeated one is not doubled. Batches must come in ascending order.
+"""
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,35 +15,44 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from reelbasket.operators.frames import empty_frame
-from reelbasket.sources import files
+from reelbasket.sources.journal import Journal
+from reelbasket.sources.tables import write_parquet
 
 _ATTEMPT = "batch"
+# A lookup sorts its keys into 2 ** _KEY_BITS slots, and scans at most _MOST_RANGES ranges of keys.
+_KEY_BITS = 12
+_MOST_RANGES = 64
 
 
 @dataclass(frozen=True)
-class BatchLog:
-    """Rows under ``folder/[<partition>=<value>/]batch=<attempt>``.
-
-    Every attempt at a batch gets its own name and is committed by an empty marker file once all
-    its rows are written. :meth:`read` sees committed attempts only, so a half-written batch is
-    never visible and a repeated one is not doubled.
-    """
-
+class _Log:
     spark: SparkSession
     folder: str
     schema: StructType
+
+    @property
+    def last_batch(self) -> int:
+        """The newest committed batch, or -1."""
+        entry = self._commits.latest()
+        return -1 if entry is None else entry["id"]
+
+    @property
+    def _commits(self) -> Journal:
+        return Journal(self.spark, f"{self.folder}/_commits")
+
+
+@dataclass(frozen=True)
+class BatchLog(_Log):
+    """Rows under ``folder/[<partition>=<value>/]batch=<attempt>``, which are never rewritten."""
+
     partition_by: tuple[str, ...] = ()
     max_rows_per_file: int = 0
 
-    def batch_ids(self) -> list[int]:
-        """The committed batches, ascending."""
-        return sorted(self._committed())
-
     def append(self, batch_id: int, rows: DataFrame) -> None:
         """Store ``rows`` as a batch, unless that batch is committed already."""
-        if batch_id in self._committed():
+        if batch_id <= self.last_batch:
             return
-        attempt = f"{batch_id:08d}-{uuid.uuid4().hex[:8]}"
+        attempt = _new_attempt(batch_id)
         (
             rows.select(*self.schema.names, F.lit(attempt).alias(_ATTEMPT))
             .write.mode("append")
@@ -47,19 +60,81 @@ class BatchLog:
             .partitionBy(*self.partition_by, _ATTEMPT)
             .parquet(self.folder)
         )
-        files.create_file(self.spark, f"{self.folder}/_commits/{attempt}")
+        self._commits.append({"id": batch_id, _ATTEMPT: attempt})
 
-    def read(self, batch_ids: Iterable[int] | None = None) -> DataFrame:
-        """The rows of all committed batches, or of the given ones."""
-        committed = self._committed()
-        attempts = [committed[id_] for id_ in (committed if batch_ids is None else batch_ids)]
-        if not attempts:
+    def read(self) -> DataFrame:
+        """The rows of all committed batches."""
+        if self.last_batch < 0:
             return empty_frame(self.spark, self.schema)
         stored = StructType([*self.schema, StructField(_ATTEMPT, StringType())])
         rows = self.spark.read.schema(stored).parquet(self.folder)
-        listed = ", ".join(f"'{attempt}'" for attempt in attempts)
-        return rows.where(f"{_ATTEMPT} IN ({listed})").select(*self.schema.names)
+        committed = self._commits.as_table(f"{_ATTEMPT} string")
+        return rows.join(committed, _ATTEMPT, "left_semi").select(*self.schema.names)
+
+
+@dataclass(frozen=True)
+class SortedLog(_Log):
+    """Rows that later batches look up by their first column, a whole number, in sorted segments.
+
+    A new segment absorbs those before it that are not over twice its size. So there are
+    logarithmically few segments, and a row is rewritten logarithmically often.
+    """
+
+    @property
+    def key(self) -> str:
+        return self.schema.names[0]
+
+    def append(self, batch_id: int, rows: DataFrame) -> None:
+        """Store ``rows``, which are read more than once, unless the batch is committed already."""
+        if batch_id <= self.last_batch:
+            return
+        segments, absorbed, n_rows = self._segments(), [], rows.count()
+        while segments and next(reversed(segments.values())) <= 2 * n_rows:
+            name, n_absorbed = segments.popitem()
+            absorbed.append(name)
+            n_rows += n_absorbed
+        if n_rows:
+            merged = rows.select(*self.schema.names).unionByName(self._scan(absorbed))
+            name = _new_attempt(batch_id)
+            segments[name] = write_parquet(merged.sort(merged.columns), f"{self.folder}/{name}")
+        self._commits.append({"id": batch_id, "segments": segments})
+
+    def read(self, through: int | None = None) -> DataFrame:
+        """The rows of all committed batches, or of those up to the batch ``through``."""
+        return self._scan(list(self._segments(through)))
+
+    def near(self, batch: DataFrame) -> DataFrame:
+        """All stored rows whose key occurs in ``batch``, and some of their neighbours.
+
+        The keys are covered by a few tight ranges, outside which Parquet skips the pages. One old
+        key among recent ones therefore costs a page, not the history between them.
+        """
+        ranges = (f"`{self.key}` BETWEEN {low}L AND {high}L" for low, high in self._cover(batch))
+        return self.read().where(" OR ".join(ranges) or "false")
+
+    def _cover(self, batch: DataFrame) -> list[tuple[int, int]]:
+        ends = F.min(self.key), F.max(self.key)
+        lowest, highest = batch.agg(*ends).first()
+        if lowest is None:
+            return []
+        slot = F.shiftright(self.key, max(0, (highest - lowest).bit_length() - _KEY_BITS))
+        _, lows, highs = zip(*sorted(batch.groupBy(slot).agg(*ends).dropna().collect()))
+        widest_gaps = sorted(range(1, len(lows)), key=lambda after: highs[after - 1] - lows[after])
+        cuts = sorted(widest_gaps[: _MOST_RANGES - 1])
+        return [(lows[first], highs[end - 1]) for first, end in zip([0, *cuts], [*cuts, len(lows)])]
+
+    def _segments(self, through: int | None = None) -> dict[str, int]:
+        """The rows in each segment by its name, oldest first."""
+        for entry in self._commits.newest_first():
+            if through is None or entry["id"] <= through:
+                return entry["segments"]
+        return {}
+
+    def _scan(self, names: list[str]) -> DataFrame:
+        if not names:
+            return empty_frame(self.spark, self.schema)
+        return self.spark.read.schema(self.schema).parquet(*(f"{self.folder}/{n}" for n in names))
+
 
-    def _committed(self) -> dict[int, str]:
-        attempts = files.list_names(self.spark, f"{self.folder}/_commits")
-        return {int(attempt.partition("-")[0]): attempt for attempt in attempts}
+def _new_attempt(batch_id: int) -> str:
+    return f"{batch_id:08d}-{uuid.uuid4().hex[:8]}"

@@ -5,15 +5,29 @@ Stored documents carry ``_id`` and camel-case fields. Frames carry the catalogue
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructField, StructType
+import json
+from collections.abc import Sequence
+from dataclasses import asdict, dataclass, replace
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, StructField, StructType
 
 from reelbasket.model.catalog import RATING
 from reelbasket.model.documents import BATCH_SIZE, COLLECTIONS, FEED, PERSONS, RATINGS, TITLES
 from reelbasket.model.specs import Collection
-from reelbasket.sources.releases import Published
+from reelbasket.operators.frames import stack
+from reelbasket.operators.merge import first_per_key, replace_rows
+from reelbasket.runtime.staging import stage
+from reelbasket.sources import files
+from reelbasket.sources.batch_log import BatchLog
+from reelbasket.sources.releases import Published, Release
 from reelbasket.sources.tables import LazyTables, Tables, read_parquet
 
+REMOVED = "_removed"
+# What a document remembers of its message, so that an older version arriving later loses to it.
+VERSION = StructType([FEED.schema["feed_id"], FEED.schema["changed_at"]])
+
 # The flat table that serves as each collection, and the schema it is stored with.
 _FLAT_TABLES = {
     TITLES.name: ("title_docs", TITLES.schema),
@@ -22,6 +36,11 @@ _FLAT_TABLES = {
 }
 
 
+def newest_first() -> list[Column]:
+    """The order of a document's versions. It does not depend on when they arrive."""
+    return [F.desc_nulls_last("changed_at"), F.desc("feed_id")]
+
+
 def to_documents(rows: DataFrame, collection: Collection) -> DataFrame:
     return rows.withColumnsRenamed(collection.stored_names)
 
@@ -57,15 +76,84 @@ def read_json_lines(spark: SparkSession, collection: Collection, path: str) -> D
     return from_documents(documents, collection)
 
 
+@dataclass(frozen=True)
+class StoredCollection:
+    """Where a collection lies: its ``base``, and the sets of ``changes`` since, oldest first.
+
+    The ``layout`` of the base is ``documents``, a flat ``table``, or ``batches`` in a log. A change
+    is a whole document, or an id marked as removed. The latest change of an id stands or, if they
+    are ``versioned``, the one from the newest message. Keeping changes apart spares a small update
+    the cost of writing the whole collection.
+    """
+
+    name: str
+    base: str
+    layout: str = "documents"
+    changes: Sequence[str] = ()
+    versioned: bool = False
+
+    @classmethod
+    def find(cls, spark: SparkSession, folder: str, name: str) -> StoredCollection:
+        """The collection as a job last stored it in ``folder``, or else its flat table there."""
+        path = Published(spark, folder).find(name, f"{name}.json")
+        if path and path.endswith(".json"):
+            return cls(**json.loads(files.read_file(spark, path)))
+        if path:
+            return cls(name, path)
+        if BatchLog(spark, f"{folder}/{name}", COLLECTIONS[name].stored_schema).last_batch >= 0:
+            return cls(name, f"{folder}/{name}", "batches")
+        return cls(name, f"{folder}/{_FLAT_TABLES[name][0]}.parquet", "table")
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """The current documents; if they are versioned, with the columns of :data:`VERSION`."""
+        collection, version = COLLECTIONS[self.name], VERSION.fields if self.versioned else []
+        stored, key = self._read_base(spark, version), collection.id_column
+        if not self.changes:
+            return stored
+        extra = [*version, StructField(REMOVED, BooleanType())]
+        sets = (read_collection(spark, collection, path, *extra) for path in self.changes)
+        order = newest_first() if self.versioned else [F.desc("set_number")]
+        latest = stage(first_per_key(stack(dict(enumerate(sets)), "set_number"), [key], order))
+        if self.versioned:
+            rivals = stored.join(latest.lookup, key, "left_semi")
+            both = latest.frame.unionByName(rivals, allowMissingColumns=True)
+            latest = stage(first_per_key(both, [key], order))
+        current = replace_rows(stored, latest, key).where(f"{REMOVED} IS NOT TRUE")
+        return current.select(*stored.columns)
+
+    def with_changes(self, release: Release, changes: DataFrame) -> StoredCollection:
+        """Write one more set of changes into a release."""
+        path = release.path(f"{self.name}_changes")
+        write_collection(changes, COLLECTIONS[self.name], path)
+        return replace(self, changes=(*self.changes, path))
+
+    def publish(self, spark: SparkSession, release: Release, fold: bool = False) -> None:
+        """Make this what a release holds: by reference, or with ``fold`` as one new copy."""
+        if fold:
+            write_collection(self.read(spark), COLLECTIONS[self.name], release.path(self.name))
+        else:
+            base, *changes = (files.absolute(spark, path) for path in (self.base, *self.changes))
+            reference = json.dumps(asdict(replace(self, base=base, changes=changes)))
+            files.create_file(spark, release.path(f"{self.name}.json"), reference)
+
+    def _read_base(self, spark: SparkSession, extra_fields: list[StructField]) -> DataFrame:
+        collection = COLLECTIONS[self.name]
+        if self.layout == "table":
+            schema = StructType([*_FLAT_TABLES[self.name][1], *extra_fields])
+            typed = StructType([*collection.schema, *extra_fields])
+            return read_parquet(spark, self.base, schema).to(typed)
+        if self.layout == "batches":
+            schema = StructType([*collection.stored_schema, *extra_fields])
+            return from_documents(BatchLog(spark, self.base, schema).read(), collection)
+        return read_collection(spark, collection, self.base, *extra_fields)
+
+
 def open_collections(spark: SparkSession, folder: str) -> Tables:
-    """Each collection as a job last published it in ``folder``, or else its flat table there."""
-    published = Published(spark, folder)
+    """Each collection as a job last stored it in ``folder``, with all committed changes."""
 
     def open_collection(name: str) -> DataFrame:
-        if path := published.find(name):
-            return read_collection(spark, COLLECTIONS[name], path)
-        table, schema = _FLAT_TABLES[name]
-        return read_parquet(spark, f"{folder}/{table}.parquet", schema).to(COLLECTIONS[name].schema)
+        documents = StoredCollection.find(spark, folder, name).read(spark)
+        return documents.select(*COLLECTIONS[name].columns)
 
     return LazyTables(COLLECTIONS, open_collection)
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from contextlib import closing
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -12,12 +13,10 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The names in a folder, ascending; none if the folder does not exist."""
-    file_system, location = _resolve(spark, folder)
-    if not file_system.exists(location):
-        return []
-    return sorted(entry.getPath().getName() for entry in file_system.listStatus(location))
+def absolute(spark: SparkSession, path: str) -> str:
+    """The path with its file system, so that it means the same from any working directory."""
+    file_system, location = _resolve(spark, path)
+    return file_system.makeQualified(location).toString()
 
 
 def create_file(spark: SparkSession, path: str, contents: str | bytes = "") -> None:
@@ -40,6 +39,32 @@ def read_file(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file a name that is still free."""
+    (file_system, location), (_, target) = _resolve(spark, path), _resolve(spark, new_path)
+    if file_system.exists(target) or not file_system.rename(location, target):
+        raise FileExistsError(f"Cannot create {new_path}; another run may be writing there.")
+
+
+def remove(spark: SparkSession, scratch_path: str) -> None:
+    """Delete a scratch folder that the caller has made in this run."""
+    file_system, location = _resolve(spark, scratch_path)
+    file_system.delete(location, True)
+
+
+def first_line(spark: SparkSession, uri: str) -> str | None:
+    """The first line of a UTF-8 file, compressed or not; None if it has none."""
+    java, hadoop = spark._jvm.java, spark._jsc.hadoopConfiguration()
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(java.net.URI(uri))
+    codecs = getattr(spark._jvm, "org.apache.hadoop.io.compress.CompressionCodecFactory")(hadoop)
+    stream = location.getFileSystem(hadoop).open(location)
+    if (codec := codecs.getCodec(location)) is not None:
+        stream = codec.createInputStream(stream)
+    with closing(java.io.BufferedReader(java.io.InputStreamReader(stream, "UTF-8"))) as reader:
+        line = reader.readLine()
+    return line and line.removeprefix("\N{BYTE ORDER MARK}")
+
+
 def _resolve(spark: SparkSession, path: str) -> tuple[Any, Any]:
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

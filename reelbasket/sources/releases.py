@@ -8,7 +8,6 @@ changes nothing, and a job may read the folder it publishes to. Nothing is overw
 from __future__ import annotations
 
 import json
-import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -19,8 +18,8 @@ from pyspark.sql import SparkSession
 
 from reelbasket.runtime.reporting import report
 from reelbasket.sources import files
+from reelbasket.sources.journal import Journal
 
-_RELEASE_NAME = re.compile(r"release-(\d+)-\w+")
 _REPORT_FILE = "_report.json"
 _COMPLETE_MARKER = "_COMPLETE"
 
@@ -42,12 +41,14 @@ class Release:
 @contextmanager
 def new_release(spark: SparkSession, output_dir: str, job: str) -> Iterator[Release]:
     """Open a release to write into. It is published, with its report, if the block succeeds."""
-    number = max((number for number, _ in _releases(spark, output_dir)), default=0) + 1
-    release = Release(f"{output_dir}/release-{number:06d}-{uuid.uuid4().hex[:8]}", {})
+    journal = _journal(spark, output_dir)
+    name = f"release-{len(journal) + 1:06d}-{uuid.uuid4().hex[:8]}"
+    release = Release(f"{output_dir}/{name}", {})
     yield release
     text = json.dumps(release.report, ensure_ascii=False, indent=2)
     files.create_file(spark, release.path(_REPORT_FILE), text)
     files.create_file(spark, release.path(_COMPLETE_MARKER))
+    journal.append({"release": name})
     report(job, {"release": release.folder, **release.report})
 
 
@@ -57,7 +58,8 @@ class Published:
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._spark = spark
         self._folder = folder
-        self._newest_first = [path for _, path in sorted(_releases(spark, folder), reverse=True)]
+        self._journal = _journal(spark, folder)
+        self._n_releases = len(self._journal)
 
     def current(self) -> Release | None:
         """The newest complete release, if there is one."""
@@ -66,17 +68,17 @@ class Published:
             return None
         return Release(folder, json.loads(files.read_file(self._spark, f"{folder}/{_REPORT_FILE}")))
 
-    def find(self, name: str) -> str | None:
-        """Where an output was last published. A release need only hold the outputs it changed."""
-        paths = (f"{folder}/{name}" for folder in self._complete())
+    def find(self, *names: str) -> str | None:
+        """Where one of these outputs was last published. A release holds only what it changed."""
+        paths = (f"{folder}/{name}" for folder in self._complete() for name in names)
         return next((path for path in paths if files.exists(self._spark, path)), None)
 
     def _complete(self) -> Iterator[str]:
-        for folder in (*self._newest_first, self._folder):
-            if files.exists(self._spark, f"{folder}/{_COMPLETE_MARKER}"):
-                yield folder
+        for entry in self._journal.newest_first(self._n_releases):
+            yield f"{self._folder}/{entry['release']}"
+        if files.exists(self._spark, f"{self._folder}/{_COMPLETE_MARKER}"):
+            yield self._folder
 
 
-def _releases(spark: SparkSession, folder: str) -> list[tuple[int, str]]:
-    matches = (_RELEASE_NAME.fullmatch(name) for name in files.list_names(spark, folder))
-    return [(int(match[1]), f"{folder}/{match[0]}") for match in matches if match]
+def _journal(spark: SparkSession, folder: str) -> Journal:
+    return Journal(spark, f"{folder}/_published")

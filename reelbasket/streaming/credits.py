@@ -15,6 +15,8 @@ from reelbasket.sources.batch_log import BatchLog
 from reelbasket.sources.tables import Tables
 from reelbasket.streaming.job import StreamJob
 
+_SALTS = 32
+
 
 class CreditCleaning(StreamJob):
     """Append each new credit from a stream of raw main credits to the folder of its credit table.
@@ -26,7 +28,6 @@ class CreditCleaning(StreamJob):
     input_schema = StructType(
         [TITLE_PRINCIPALS.schema[name] for name in ("tconst", "nconst", "category")]
     )
-    output_mode = "update"
 
     def __init__(self, spark: SparkSession, folder: str, dump: Tables) -> None:
         super().__init__(spark, folder)
@@ -36,12 +37,11 @@ class CreditCleaning(StreamJob):
     def transform(self, stream: DataFrame) -> DataFrame:
         """The credits that no earlier batch held.
 
-        ``dropDuplicates`` would send all copies of a credit to one task. An aggregate combines them
-        first, and a credit is new as long as the first batch that held it is also the last.
+        One step would send all copies of a credit to one task, so a salted step thins them first.
         """
-        credits = principal_credits(stream).dropna().withColumn("batch_time", F.current_timestamp())
-        is_new = (F.min("batch_time") == F.max("batch_time")).alias("is_new")
-        return credits.groupBy(*CREDIT.columns).agg(is_new).where("is_new")
+        credits = principal_credits(stream).dropna()
+        salted = credits.withColumn("salt", F.spark_partition_id() % _SALTS)
+        return salted.dropDuplicates().dropDuplicates(CREDIT.columns).drop("salt")
 
     def store(self, batch: Staged, batch_id: int) -> None:
         self._credits.append(batch_id, drop_orphans(batch.frame, self._parents))

@@ -27,5 +27,5 @@ def replay(table: DataFrame, job: StreamJob, n_deliveries: int = 3) -> DataFrame
     dealt_to = F.pmod(F.xxhash64(*columns), F.lit(n_deliveries))
     for delivery in range(n_deliveries):
         table.select(*columns).where(dealt_to == delivery).write.mode("append").parquet(inbox)
-        job.start(read_inbox(job.spark, inbox, job.input_schema)).awaitTermination()
+        job.catch_up(read_inbox(job.spark, inbox, job.input_schema))
     return job.current()

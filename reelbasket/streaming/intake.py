@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructType
 
 from reelbasket.model.documents import COLLECTIONS, FEED
-from reelbasket.operators.frames import within_range_of
 from reelbasket.operators.validation import validate_messages
+from reelbasket.plans.feeds import addressed_collection
 from reelbasket.runtime.parallel import run_together
 from reelbasket.runtime.staging import Staged, stage
-from reelbasket.sources.batch_log import BatchLog
+from reelbasket.sources.batch_log import BatchLog, SortedLog
 from reelbasket.streaming.job import StreamJob
 
 QUARANTINE = "quarantine"
@@ -26,8 +26,8 @@ class DocumentIntake(StreamJob):
     """Route each feed message to its collection's folder or to quarantine, and count per day.
 
     There is no watermark: no message is too late, and a copy is recognised however long after
-    the original it comes. The stored messages are the memory for that, so no state grows. Copies
-    within a batch collapse before they are shuffled.
+    the original it comes. A sorted log of the ids is the memory for that, of which a batch reads
+    only the pages near its own ids. Copies within a batch collapse before they are shuffled.
     """
 
     input_schema = FEED.schema
@@ -37,31 +37,30 @@ class DocumentIntake(StreamJob):
         routed = FEED.schema.add("faults", ArrayType(StringType())).add("destination", StringType())
         self.messages = BatchLog(spark, f"{folder}/messages", routed, ("destination",))
         self._counts = BatchLog(spark, f"{folder}/daily_counts", StructType.fromDDL(_COUNT_SCHEMA))
+        self._seen = SortedLog(spark, f"{folder}/seen", StructType([FEED.schema["feed_id"]]))
 
     def store(self, batch: Staged, batch_id: int) -> None:
-        checked = stage(validate_messages(self._unseen(batch.frame, batch_id), COLLECTIONS)).frame
+        arrivals = batch.frame.dropDuplicates(["feed_id"])
+        unseen = arrivals.join(self._seen.near(batch.frame), "feed_id", "left_anti")
+        checked = stage(validate_messages(unseen, COLLECTIONS)).frame
         destination = F.when(F.col("is_valid"), F.col("collection_name")).otherwise(QUARANTINE)
         run_together(
             self.spark,
             lambda: self.messages.append(batch_id, checked.withColumn("destination", destination)),
             lambda: self._counts.append(batch_id, _daily_counts(checked)),
         )
+        # The ids commit last: until then a repeat of this batch finds the same messages unseen.
+        self._seen.append(batch_id, checked)
 
     def current(self) -> DataFrame:
         """Valid, invalid and late messages per collection and day of change."""
         return self._counts.read().groupBy(*_DAY).agg(*(F.sum(n).alias(n) for n in _COUNTS))
 
-    def _unseen(self, arrivals: DataFrame, batch_id: int) -> DataFrame:
-        """One copy of each message that no earlier batch has stored."""
-        earlier = self.messages.read(id_ for id_ in self.messages.batch_ids() if id_ < batch_id)
-        seen = within_range_of(earlier, arrivals, "feed_id").select("feed_id")
-        return arrivals.dropDuplicates(["feed_id"]).join(seen, "feed_id", "left_anti")
-
 
 def _daily_counts(checked: DataFrame) -> DataFrame:
-    name, changed, received = F.col("collection_name"), F.col("changed_at"), F.col("received_at")
+    changed, received = F.col("changed_at"), F.col("received_at")
     return checked.groupBy(
-        F.when(name.isin(*COLLECTIONS), name).otherwise("other").alias("collection_name"),
+        addressed_collection(),
         F.coalesce(changed, received).cast("date").alias("change_day"),
     ).agg(
         F.count_if("is_valid").alias("n_valid"),

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from reelbasket.runtime.staging import Staged, stage_table
+from reelbasket.runtime.staging import Staged, staged_briefly
 
 
 class StreamJob(ABC):
@@ -37,6 +37,10 @@ class StreamJob(ABC):
     def current(self) -> DataFrame:
         """The result over all batches stored so far."""
 
+    def catch_up(self, stream: DataFrame) -> None:
+        """Work off everything that has arrived, and return."""
+        self.start(stream).awaitTermination()
+
     def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Run a batch every ``interval``, such as ``"1 minute"``, or else catch up and stop."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
@@ -52,4 +56,5 @@ class StreamJob(ABC):
     def _take_over(self, batch: DataFrame, batch_id: int) -> None:
         # Staging runs the stateful part exactly once, however often ``store`` reads the batch. It
         # also moves the batch out of the stream's session, where adaptive execution may be off.
-        self.store(stage_table(batch, reader=self.spark), batch_id)
+        with staged_briefly(batch, reader=self.spark) as staged:
+            self.store(staged, batch_id)

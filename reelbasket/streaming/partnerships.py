@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from reelbasket.model.catalog import CREDIT
-from reelbasket.operators.frames import stack, within_range_of
+from reelbasket.operators.frames import stack
 from reelbasket.operators.overlap import CROWD_SIZE, ordinary_pairs, pairs_with_crowds
 from reelbasket.plans.collaboration import as_memberships
 from reelbasket.runtime.parallel import run_together
 from reelbasket.runtime.staging import Staged, stage
-from reelbasket.sources.batch_log import BatchLog
+from reelbasket.sources.batch_log import SortedLog
+from reelbasket.sources.journal import Journal
 from reelbasket.streaming.job import StreamJob
 
 
@@ -21,8 +22,8 @@ class Partnerships(StreamJob):
 
     A batch recounts only the titles it touches and logs the difference per pair. A title that
     grows into a crowd takes its pairs back out; crowds are added when the result is read, without
-    being paired up (see :mod:`reelbasket.operators.crowds`). ``crowd_size`` must therefore stay
-    the same for as long as ``folder`` is in use.
+    being paired up (see :mod:`reelbasket.operators.crowds`). What is stored thus depends on
+    ``crowd_size``, so the value of the first run stays in force for as long as ``folder`` is used.
     """
 
     input_schema = CREDIT.schema
@@ -36,13 +37,18 @@ class Partnerships(StreamJob):
         crowd_size: int = CROWD_SIZE,
     ) -> None:
         super().__init__(spark, folder)
+        settings = Journal(spark, f"{folder}/_settings")
+        if (stored := settings.latest()) is None:
+            settings.append(stored := {"bridge": bridge, "crowd_size": crowd_size})
+        if stored["bridge"] != bridge:
+            raise ValueError(f"{folder} counts partnerships in {stored['bridge']}, not {bridge}.")
         self._bridge = bridge
         self._min_titles = min_titles
-        self._crowd_size = crowd_size
-        self._credits = BatchLog(
+        self._crowd_size = stored["crowd_size"]
+        self._credits = SortedLog(
             spark, f"{folder}/credits", StructType.fromDDL("group long, member long")
         )
-        self._changes = BatchLog(
+        self._changes = SortedLog(
             spark, f"{folder}/changes", StructType.fromDDL("first long, second long, shared long")
         )
 
@@ -51,9 +57,7 @@ class Partnerships(StreamJob):
 
     def store(self, batch: Staged, batch_id: int) -> None:
         touched = batch.derived_lookup(batch.frame.select("group").distinct())
-        earlier = within_range_of(self._credits.read(), batch.frame, "group").join(
-            touched, "group", "left_semi"
-        )
+        earlier = self._credits.near(batch.frame).join(touched, "group", "left_semi")
         credits = stage(
             stack({False: earlier, True: batch.frame}, "is_new")
             .groupBy("group", "member")
@@ -71,12 +75,12 @@ class Partnerships(StreamJob):
             .where(F.col("shared") != 0)
         )
         # The credits commit last: until then a repeat of this batch derives the same changes.
-        self._changes.append(batch_id, changes)
+        self._changes.append(batch_id, stage(changes).frame)
         self._credits.append(batch_id, credits.where("is_new"))
 
     def current(self) -> DataFrame:
         """The pairs who share at least ``min_titles``."""
-        complete = self._credits.batch_ids()
+        complete = self._credits.last_batch
         pairs = pairs_with_crowds(
             self._changes.read(complete),
             self._credits.read(complete),

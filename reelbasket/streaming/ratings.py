@@ -2,44 +2,44 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType, StructType
+from pyspark.sql.types import ArrayType, StringType
 
 from reelbasket.model.documents import FEED, RATINGS
-from reelbasket.operators.merge import first_per_key, replace_rows
+from reelbasket.operators.merge import first_per_key
 from reelbasket.operators.validation import parse_documents, validate_messages
-from reelbasket.plans.feeds import newest_first
 from reelbasket.runtime.parallel import run_together
-from reelbasket.runtime.staging import Staged, stage
+from reelbasket.runtime.staging import Staged
 from reelbasket.sources.batch_log import BatchLog
-from reelbasket.sources.collections import read_collection, write_collection
+from reelbasket.sources.collections import VERSION, StoredCollection, newest_first
 from reelbasket.sources.releases import Published, new_release
 from reelbasket.streaming.job import StreamJob
 
-# What a rating remembers of its message, so that an older version arriving later loses to it.
-_VERSION = StructType([FEED.schema["feed_id"], FEED.schema["changed_at"]])
+_JOB = "rating_upserts"
 
 
 class RatingUpserts(StreamJob):
     """Merge each batch's newest valid ratings into the collection that starts as ``initial``.
 
-    Rewriting a large collection for every small batch would cost far more than the batch. So a
-    batch is merged as a set of changes, which takes effect when it commits, and the changes are
-    folded into a new snapshot once ``fold_after`` sets have gathered.
+    After every batch, the job's folder can be opened like any other folder of collections.
+    Rewriting a large collection would cost far more than a small batch, so a batch is published as
+    a set of changes. They are folded into a new copy once ``fold_after`` sets have gathered, and
+    when a catch-up ends. The newest version wins in any order, so repeating a batch is harmless.
     """
 
     input_schema = FEED.schema
 
     def __init__(
-        self, spark: SparkSession, folder: str, initial: DataFrame, fold_after: int = 16
+        self, spark: SparkSession, folder: str, initial: StoredCollection, fold_after: int = 16
     ) -> None:
         super().__init__(spark, folder)
-        self._initial = initial
         self._fold_after = fold_after
-        self._snapshots = f"{folder}/collection"
-        versioned = StructType([*RATINGS.schema, *_VERSION])
-        self._changes = BatchLog(spark, f"{folder}/changes", versioned)
+        if Published(spark, folder).current() is None:
+            with new_release(spark, folder, _JOB) as release:
+                initial.publish(spark, release)
         with_faults = FEED.schema.add("faults", ArrayType(StringType()))
         self.quarantine = BatchLog(spark, f"{folder}/quarantine", with_faults)
 
@@ -49,35 +49,27 @@ class RatingUpserts(StreamJob):
 
     def store(self, batch: Staged, batch_id: int) -> None:
         winners = first_per_key(batch.frame.where("is_valid"), ["document_id"], newest_first())
-        changes = parse_documents(winners, RATINGS, *_VERSION.names)
         run_together(
             self.spark,
             lambda: self.quarantine.append(batch_id, batch.frame.where(~F.col("is_valid"))),
-            lambda: self._changes.append(batch_id, changes),
+            lambda: self._merge(parse_documents(winners, RATINGS, *VERSION.names), batch_id),
         )
-        snapshot, unfolded = self._state()
-        if len(unfolded) >= self._fold_after:
-            merged = self._merge(snapshot, unfolded)
-            with new_release(self.spark, self._snapshots, "fold_ratings") as release:
-                write_collection(merged, RATINGS, release.path(RATINGS.name))
-                release.report["through_batch"] = unfolded[-1]
+
+    def catch_up(self, stream: DataFrame) -> None:
+        super().catch_up(stream)
+        if (stored := self._stored()).changes:
+            with new_release(self.spark, self.folder, _JOB) as release:
+                stored.publish(self.spark, release, fold=True)
 
     def current(self) -> DataFrame:
         """Every rating with the ``feed_id`` that set it, null for those never touched."""
-        return self._merge(*self._state()).select(*RATINGS.columns, "feed_id")
-
-    def _state(self) -> tuple[DataFrame, list[int]]:
-        """The latest snapshot, and the batches committed since."""
-        release = Published(self.spark, self._snapshots).current()
-        if release is None:
-            return self._initial, self._changes.batch_ids()
-        snapshot = read_collection(self.spark, RATINGS, release.path(RATINGS.name), *_VERSION)
-        folded = release.report["through_batch"]
-        return snapshot, [batch_id for batch_id in self._changes.batch_ids() if batch_id > folded]
-
-    def _merge(self, snapshot: DataFrame, batch_ids: list[int]) -> DataFrame:
-        changes = stage(first_per_key(self._changes.read(batch_ids), ["tconst"], newest_first()))
-        rivals = snapshot.join(changes.lookup, "tconst", "left_semi")
-        versions = changes.frame.unionByName(rivals, allowMissingColumns=True)
-        winners = stage(first_per_key(versions, ["tconst"], newest_first()))
-        return replace_rows(snapshot, winners, "tconst")
+        return self._stored().read(self.spark).select(*RATINGS.columns, "feed_id")
+
+    def _stored(self) -> StoredCollection:
+        return replace(StoredCollection.find(self.spark, self.folder, RATINGS.name), versioned=True)
+
+    def _merge(self, changes: DataFrame, batch_id: int) -> None:
+        with new_release(self.spark, self.folder, _JOB) as release:
+            merged = self._stored().with_changes(release, changes)
+            merged.publish(self.spark, release, fold=len(merged.changes) >= self._fold_after)
+            release.report["batch"] = batch_id

@@ -19,6 +19,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.sql.shuffle.partitions": "4",
         "spark.ui.showConsoleProgress": "false",
+        "spark.sql.ui.retainedExecutions": "5000",
+        "spark.sql.ui.explainMode": "simple",
         "spark.log.level": "ERROR",
         "spark.stage.maxConsecutiveAttempts": "100",
         "spark.buffer.pageSize": "1m",

@@ -1,14 +1,16 @@
 """Streams that crash, repeat batches and get their input in any order. Messages are made up."""
 
 from datetime import datetime
+from decimal import Decimal
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from reelbasket.model.documents import RATINGS
 from reelbasket.queries import genres_sql, streams_sql
 from reelbasket.queries.documents_sql import CHECKED_MESSAGES
-from reelbasket.sources.collections import open_collections, open_feed
+from reelbasket.sources.collections import StoredCollection, open_collections, open_feed
 from reelbasket.sources.dump import open_dump
 from reelbasket.streaming.credits import CreditCleaning
 from reelbasket.streaming.genre_rules import GenreRules
@@ -17,7 +19,7 @@ from reelbasket.streaming.intake import DocumentIntake
 from reelbasket.streaming.partnerships import Partnerships
 from reelbasket.streaming.ratings import RatingUpserts
 from tests.comparison import assert_matches_sql, rows_of
-from tests.tables import frame
+from tests.tables import frame, write_tables
 
 
 def catch_up(job):
@@ -49,7 +51,7 @@ def test_a_batch_stored_just_before_a_crash_is_not_doubled(
     spark, awkward_dir, tmp_path, monkeypatch, kind, table, sql
 ):
     static_inputs = {
-        RatingUpserts: [open_collections(spark, awkward_dir)["ratings"]],
+        RatingUpserts: [StoredCollection.find(spark, awkward_dir, "ratings")],
         CreditCleaning: [open_dump(spark, awkward_dir)],
     }.get(kind, [])
     early, late = spark.read.parquet(f"{awkward_dir}/{table}.parquet").randomSplit([0.7, 0.3], 1)
@@ -105,17 +107,19 @@ def test_a_running_stream_works_off_a_backlog_in_bounded_batches(spark, small_du
     assert rows_of(job.current()) == [("acts_in", 1, 1), ("acts_in", 1, 2)]
 
 
-def test_an_old_rating_loses_to_a_folded_newer_one(spark, tmp_path):
+@pytest.mark.parametrize("fold_after", [1, 16])
+def test_every_batch_of_ratings_is_published_and_old_ones_lose(spark, tmp_path, fold_after):
     def message(feed_id, day, votes):
         body = f'{{"_id":1,"averageRating":7,"numVotes":{votes}}}'
         return (feed_id, "ratings", day and datetime(2026, 1, day), datetime(2026, 2, 1), body)
 
-    initial = frame(spark, [(1, 5.0, 1), (2, 6.0, 2)], RATINGS.schema)
-    job = RatingUpserts(spark, str(tmp_path), initial, fold_after=1)
+    folder = write_tables(tmp_path, {"cat_rating": [(1, Decimal(5), 1), (2, Decimal(6), 2)]})
+    job = RatingUpserts(spark, folder, StoredCollection.find(spark, folder, "ratings"), fold_after)
     untouched = (2, 6.0, 2, None)
     assert deliver_rows(job, message(-9, None, 10)) == [(1, 7.0, 10, -9), untouched]
     assert deliver_rows(job, message(1, 20, 30), message(2, 21, -1)) == [(1, 7.0, 30, 1), untouched]
     assert deliver_rows(job, message(3, 10, 20)) == [(1, 7.0, 30, 1), untouched]
+    assert rows_of(open_collections(spark, folder)["ratings"]) == [(1, 7.0, 30), (2, 6.0, 2)]
     assert rows_of(job.quarantine.read().select("feed_id", "faults")) == [(2, ["numVotes"])]
 
 
@@ -135,3 +139,18 @@ def test_a_title_that_grows_into_a_crowd_still_counts_once(spark, tmp_path):
     job = Partnerships(spark, str(tmp_path), crowd_size=2)
     assert deliver_rows(job, *directs(1, 1, 2), *directs(2, 1, 2), *directs(3, 3)) == [(1, 2, 2)]
     assert deliver_rows(job, *directs(1, 2, 3), *directs(3, 1)) == [(1, 2, 2), (1, 3, 2)]
+
+
+def test_a_reopened_stream_keeps_the_crowd_size_it_began_with(spark, tmp_path):
+    trio = [(1, person, "directs") for person in (1, 2, 3)]
+    assert deliver_rows(Partnerships(spark, str(tmp_path), crowd_size=64), *trio) == []
+    assert rows_of(Partnerships(spark, str(tmp_path), crowd_size=2).current()) == []
+    with pytest.raises(ValueError, match="directs, not writes"):
+        Partnerships(spark, str(tmp_path), bridge="writes")
+
+
+def test_the_staged_copy_of_a_batch_is_reclaimed(spark, tmp_path, monkeypatch):
+    job, staged = GenreRules(spark, str(tmp_path)), []
+    monkeypatch.setattr(job, "store", lambda batch, _: staged.extend(batch.frame.inputFiles()))
+    deliver_rows(job, (1, ["War"]))
+    assert staged and not any(Path(urlparse(uri).path).exists() for uri in staged)

@@ -1,7 +1,13 @@
 """The document validators. Every message here is made up, most of them deliberately faulty."""
 
-from reelbasket.model.documents import COLLECTIONS
+import json
+from collections import defaultdict
+from datetime import datetime
+
+from reelbasket.model.documents import COLLECTIONS, FEED
 from reelbasket.operators.validation import validate_messages
+from reelbasket.plans.feeds import document_shapes
+from reelbasket.sources.collections import open_feed
 from tests.comparison import assert_same_rows
 from tests.tables import frame
 
@@ -30,6 +36,11 @@ VERDICTS = [
     ("ratings", '{"_id":1,"averageRating":10.01,"numVotes":-1}', ["averageRating", "numVotes"]),
     ("ratings", '{"_id":1,"averageRating":1e999,"numVotes":5.0}', ["averageRating", "numVotes"]),
     ("ratings", '{"_id":1,"averageRating":"7","numVotes":true}', ["averageRating", "numVotes"]),
+    ("persons", '{"_id":1,"x":' + "9" * 1_200 + ',"y":[0.' + "1" * 1_200 + "]}", []),
+    ("persons", '{"_id":1,"birthYear":' + "9" * 1_200 + "}", ["birthYear"]),
+    ("persons", '{"_id":1,"deathYear":null,"x":{"y":1,"y":2}}', []),
+    ("persons", '{"_id":1.0,"primaryName":null,"x":[{"y":1,"y":2}]}', ["_id", "primaryName"]),
+    ("titles", title(f'"originalTitle":"\\"{"9" * 500}","x":{"9" * 1_200}'), ["originalTitle"]),
     ("Persons", '{"_id":1}', ["#collection"]),
     (None, "not json", ["#collection"]),
 ]
@@ -38,6 +49,7 @@ NOT_ONE_OBJECT = [
     *(None, "", "null", "7", '"{}"', '[{"_id":1}]', '{"_id":1', '{"_id":1,}', "{'_id':1}"),
     *('{"_id":01}', '{"_id":1,"x":NaN}', '{"_id":1,"x":1,"x":1}', '{"_id":1,"\\u005fid":1}'),
     *('{"_id":1} x', '{"_id":1}{"_id":2}', '{"_id":1},2', '{"_id":1}]', '{"_id":1},0]'),
+    *('{"_id":1},{"_id":2}', '{"_id":1}],"all":[{"_id":2}', '{"_id":1,"x":"raw\ttab"}'),
 ]
 
 
@@ -47,3 +59,53 @@ def test_faults_name_the_offending_fields(spark):
     checked = validate_messages(messages, COLLECTIONS).collect()
     assert_same_rows([(row.collection_name, row.body, row.faults) for row in checked], cases)
     assert all(row.is_valid == (not row.faults) == (row.document_id is not None) for row in checked)
+
+
+def plain_values(path, value):
+    """The path, type and length of a value and of everything inside it."""
+    if isinstance(value, dict):
+        yield path, "object", None
+        for name, field in value.items():
+            yield from plain_values(f"{path}.{name}", field)
+    elif isinstance(value, list):
+        yield path, "array", len(value)
+        for element in value:
+            yield from plain_values(f"{path}[]", element)
+    elif isinstance(value, str):
+        yield path, "string", len(value)
+    elif type(value) is int and -(2**63) <= value < 2**63:
+        yield path, "int" if -(2**31) <= value < 2**31 else "long", None
+    else:
+        yield path, {bool: "boolean", type(None): "null"}.get(type(value), "double"), None
+
+
+def plain_document(body):
+    def without_repeats(fields):
+        if len(dict(fields)) < len(fields):
+            raise ValueError("a name is repeated")
+        return dict(fields)
+
+    try:
+        document = json.loads(body or "", object_pairs_hook=without_repeats, parse_constant=int)
+    except ValueError:
+        document = None
+    if isinstance(document, dict):
+        return plain_values("$", document)
+    return [("$", "unreadable", None)]
+
+
+def test_inferred_shapes_equal_a_plain_walk(spark, awkward_dir):
+    nested = '{"a":[[1,-0,2147483648,1e0,1.0,[]],{"b.c":{"":[null,"\\u00e9🎬","[1]"]}}],"d":{}}'
+    bodies = [nested, *(body for _, body, _ in VERDICTS), *NOT_ONE_OBJECT]
+    rows = [(-100 - n, "titles", None, datetime(2026, 1, 1), body) for n, body in enumerate(bodies)]
+    feed = open_feed(spark, awkward_dir).union(frame(spark, rows, FEED.schema))
+    found = defaultdict(list)
+    for message in set(feed.collect()):
+        name = message.collection_name if message.collection_name in COLLECTIONS else "other"
+        for path, kind, length in plain_document(message.body):
+            found[name, path, kind].append((message.feed_id, length))
+    expected = [
+        (*shape, len(values), len(dict(values)), max({length for _, length in values}))
+        for shape, values in found.items()
+    ]
+    assert_same_rows(document_shapes(feed).collect(), expected)
