@@ -74,7 +74,7 @@ class Collection(Record):
     def stored_names(self) -> dict[str, str]:
         """Column name to document field name, in field order."""
         return {
-            name: "_id" if name == self.id_column else _camel_case(name) for name in self.columns
+            name: "_id" if name == self.id_column else camel_case(name) for name in self.columns
         }
 
     @property
@@ -83,6 +83,6 @@ class Collection(Record):
         return StructType([StructField(names[f.name], f.data_type) for f in self.fields])
 
 
-def _camel_case(name: str) -> str:
+def camel_case(name: str) -> str:
     first, *others = name.split("_")
     return first + "".join(word.capitalize() for word in others)

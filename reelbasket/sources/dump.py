@@ -17,20 +17,32 @@ def open_dump(spark: SparkSession, folder: str, reread: Container[str] = ()) ->
     """The five all-text tables of a dump.
 
     Each may be a Parquet table (``title_basics.parquet``) or tab-separated text
-    (``title.basics.tsv`` or ``title.basics.tsv.gz``), as one file or a folder of files. Text of the
-    tables in ``reread`` is parsed once and staged, for jobs that scan them several times.
+    (``title.basics.tsv`` or ``title.basics.tsv.gz``), as a file or a folder of files, each read by
+    its own header. Text of the tables in ``reread`` is parsed once and staged, for jobs that scan
+    them several times.
     """
     return LazyTables(
         DUMP_FILES, lambda name: _open_file(spark, folder, DUMP_FILES[name], name in reread)
     )
 
 
+def dump_version(spark: SparkSession, folder: str) -> str:
+    """A digest of the names, sizes and times of a dump's files, which changes when they do."""
+    listed = spark.read.format("binaryFile").option("recursiveFileLookup", True)
+    entries = listed.load([_locate(spark, folder, file) for file in DUMP_FILES.values()])
+    return entries.selectExpr("hex(bit_xor(xxhash64(path, length, modificationTime)))").first()[0]
+
+
 def _open_file(spark: SparkSession, folder: str, file: DumpFile, stage_text: bool) -> DataFrame:
-    table = f"{folder}/{file.name}.parquet"
-    if files.exists(spark, table):
-        return read_parquet(spark, table, file.schema)
-    for path in (f"{folder}/{file.tsv_name}", f"{folder}/{file.tsv_name}.gz"):
-        if files.exists(spark, path):
-            rows = read_text_tsv(spark, path, file.columns)
-            return stage_table(rows).frame if stage_text else rows
+    path = _locate(spark, folder, file)
+    if path.endswith(".parquet"):
+        return read_parquet(spark, path, file.schema)
+    rows = read_text_tsv(spark, path, file.columns)
+    return stage_table(rows).frame if stage_text else rows
+
+
+def _locate(spark: SparkSession, folder: str, file: DumpFile) -> str:
+    for name in (f"{file.name}.parquet", file.tsv_name, f"{file.tsv_name}.gz"):
+        if files.exists(spark, f"{folder}/{name}"):
+            return f"{folder}/{name}"
     raise FileNotFoundError(f"{folder} holds neither {file.name}.parquet nor {file.tsv_name}[.gz].")

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
+from functools import lru_cache, partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +12,10 @@ from pyspark.sql.types import BooleanType, StringType, StructField, StructType
 
 from reelbasket.functions.cells import NULL_MARKER
 from reelbasket.functions.conditions import any_holds, first_holding
+from reelbasket.model.specs import camel_case
+from reelbasket.operators.frames import empty_frame, literal_frame
 from reelbasket.operators.screening import Screened
+from reelbasket.sources import files
 
 # Spark's CSV format always has a quote and an escape character. A line cannot contain a line
 # break, so choosing that switches both off.
@@ -21,17 +26,37 @@ _VERBATIM = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+_HEADERS_AT_ONCE = 16
+_IDS_PER_TASK = 1 << 33
+
+
+class HeaderError(ValueError):
+    """A file's header lacks a declared column or names it twice."""
 
 
 def read_text_tsv(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
-    """Read the leading fields of each line as text, exactly as they are written.
+    """Read ``columns`` from every line as text, exactly as they are written.
 
-    Empty and absent fields are null, surplus fields are ignored, and the null marker stays text.
+    Each file's own header says where they stand, under these names or in camel case, so reordered
+    columns never swap values. Empty and absent fields are null, other fields are ignored, and the
+    null marker stays text. Raises :class:`HeaderError` before any data is read.
     """
-    fields = F.col("fields")
-    return _split_lines(spark, path, columns).select(
-        *(F.nullif(F.get(fields, at), F.lit("")).alias(name) for at, name in enumerate(columns))
-    )
+    lines = _split_lines(spark, path)
+    uris = lines.inputFiles()
+    with ThreadPoolExecutor(_HEADERS_AT_ONCE) as pool:
+        headers = dict(zip(uris, pool.map(partial(files.first_line, spark), uris)))
+    layouts = {
+        uri: _layout(uri, header, columns) for uri, header in headers.items() if header is not None
+    }
+    if len(set(layouts.values())) > 1:
+        # One row per file, which is no more than Spark's own listing of them holds.
+        listed = ({"uri": uri, "layout": layout} for uri, layout in layouts.items())
+        by_file = F.broadcast(literal_frame(spark, listed, "uri string, layout array<int>"))
+        lines, layout = lines.join(by_file, "uri"), F.col("layout")
+    else:
+        layout = next(iter(layouts.values()), range(len(columns)))
+    cells = (F.nullif(F.get("fields", layout[at]), F.lit("")) for at in range(len(columns)))
+    return lines.select(*cells).toDF(*columns)
 
 
 def load_typed_tsv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -54,7 +79,7 @@ def load_typed_tsv(spark: SparkSession, path: str, schema: StructType) -> DataFr
     message = F.concat(F.lit(f"Cannot load {path}: "), fault, F.lit(" in "), F.to_json(fields))
     row = F.when(fault.isNull(), F.struct(*values)).otherwise(F.raise_error(message))
     # Spark neither prunes columns nor pushes filters through a generator, so every line is checked.
-    return _split_lines(spark, path, schema.names).select(F.inline(F.array(row)))
+    return _split_lines(spark, path).select(F.inline(F.array(row)))
 
 
 def screen_for_tsv(rows: DataFrame) -> Screened:
@@ -84,13 +109,41 @@ def _holds_separator(text: Column) -> Column:
     return any_holds(text.contains(separator) for separator in "\t\r\n")
 
 
-def _split_lines(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
-    """The ``fields`` of each line but the header and blank lines.
+def _layout(uri: str, header: str, columns: Sequence[str]) -> tuple[int, ...]:
+    """The position of each column among the fields of a file."""
+    names, layout = header.split("\t"), []
+    for column in columns:
+        found = [at for at, name in enumerate(names) if name in (column, camel_case(column))]
+        if len(found) != 1:
+            raise HeaderError(f"The header of {uri} names {column} {len(found)} times, not once.")
+        layout += found
+    return tuple(layout)
 
-    The CSV reader knows where each file's header is, but it hides the number of fields and reads
-    empty text as null. So it delivers whole lines, and the splitting happens here. It logs a
-    warning for a header other than ``columns``.
+
+def _split_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The ``fields`` of every line but the first of each file, and that file's ``uri``.
+
+    Spark's CSV source would drop the lines of only tabs or spaces, so this reads plain text.
     """
-    whole_line = StructType([StructField("\t".join(columns), StringType())])
-    lines = spark.read.options(**_VERBATIM, sep="\n").schema(whole_line).csv(path).toDF("line")
-    return lines.select(F.split("line", "\t").alias("fields"))
+    reader = _one_split_per_task(spark, spark.conf.get("spark.sql.files.maxPartitionBytes"))
+    first_in_task = F.monotonically_increasing_id() % _IDS_PER_TASK == 0
+    is_header = first_in_task & (F.col("_metadata.file_block_start") == 0)
+    lines = (
+        reader.read.text(path)
+        .select("value", is_header.alias("is_header"), F.input_file_name().alias("uri"))
+        .where("NOT is_header")
+        .select(F.split("value", "\t").alias("fields"), "uri")
+    )
+    # The union hands the scan back to the caller's session, and is then optimised away.
+    return empty_frame(spark, lines.schema).union(lines)
+
+
+@lru_cache(maxsize=8)
+def _one_split_per_task(spark: SparkSession, split_bytes: str) -> SparkSession:
+    """A like session in which opening a file fills a task, so that no task reads two files."""
+    reader = spark.newSession()
+    for name, value in spark.conf.getAll.items() - reader.conf.getAll.items():
+        reader.conf.set(name, value)
+    reader.conf.set("spark.sql.files.openCostInBytes", split_bytes)
+    reader.conf.set("spark.sql.files.maxPartitionNum", 2**31 - 1)
+    return reader

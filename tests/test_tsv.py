@@ -1,10 +1,18 @@
 """Unquoted tab-separated text. The malformed lines are made up for these tests."""
 
+import gzip
+
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql.types import StructType
 
-from reelbasket.sources.tsv import load_typed_tsv, read_text_tsv, screen_for_tsv, write_tsv
+from reelbasket.sources.tsv import (
+    HeaderError,
+    load_typed_tsv,
+    read_text_tsv,
+    screen_for_tsv,
+    write_tsv,
+)
 from tests.awkward_tables import TEXTS
 from tests.comparison import assert_same_rows, rows_of
 from tests.tables import frame
@@ -64,6 +72,10 @@ def test_only_the_first_split_of_a_file_has_a_header(spark, tmp_path):
         ("x\tone", "n is no int"),
         ("x\t", "n is no int"),
         ("x\t2147483648", "n is no int"),
+        ("\t", "n is no int"),
+        ("", "2 fields expected"),
+        (" ", "2 fields expected"),
+        ("\t\t\t", "2 fields expected"),
     ],
 )
 def test_a_bad_line_fails_the_load_even_if_no_column_is_used(spark, tmp_path, line, complaint):
@@ -71,3 +83,28 @@ def test_a_bad_line_fails_the_load_even_if_no_column_is_used(spark, tmp_path, li
     path.write_text(f"name\tn\nfine\t1\n{line}\n")
     with pytest.raises(PySparkException, match=complaint):
         load_typed_tsv(spark, str(path), StructType.fromDDL("name string, n int")).count()
+
+
+def test_lines_of_only_tabs_or_spaces_are_data(spark, tmp_path):
+    (tmp_path / "raw.tsv").write_text("a\tb\n\t\n \t \n\nx\ty\n")
+    rows = rows_of(read_text_tsv(spark, str(tmp_path / "raw.tsv"), ["a", "b"]))
+    assert rows == [(None, None), (None, None), (" ", " "), ("x", "y")]
+
+
+def test_each_file_is_read_by_its_own_header(spark, tmp_path):
+    (tmp_path / "in order.tsv").write_text("\ufeffid\tfirstName\n1\tAda\n", encoding="utf-8")
+    (tmp_path / "100%.tsv.gz").write_bytes(gzip.compress(b"note\tfirst_name\tid\r\nx\tBo\t2\r\n"))
+    (tmp_path / "header only.tsv").write_text("first_name\tid")
+    (tmp_path / "empty.tsv").touch()
+    rows = read_text_tsv(spark, str(tmp_path), ["id", "first_name"])
+    assert rows.sparkSession is spark
+    assert rows_of(rows) == [("1", "Ada"), ("2", "Bo")]
+    assert rows_of(rows.coalesce(1).where("id > '1'")) == [("2", "Bo")]
+
+
+@pytest.mark.parametrize("header", ["id", "id\tFirstName", "id\tfirst_name\tfirstName", ""])
+def test_a_header_must_name_each_column_once(spark, tmp_path, header):
+    (tmp_path / "good.tsv").write_text("id\tfirst_name\n1\tAda\n")
+    (tmp_path / "bad.tsv").write_text(f"{header}\n")
+    with pytest.raises(HeaderError, match="bad.tsv"):
+        read_text_tsv(spark, str(tmp_path), ["id", "first_name"])
