@@ -84,5 +84,8 @@ TABLES = {
     table.name: table for table in (PERSON, TITLE, GENRE, RATING, HAS_GENRE, *CREDIT_TABLES)
 }
 
+PARENT_TABLES = tuple(name for name, table in TABLES.items() if not table.foreign_keys)
+CHILD_TABLES = tuple(name for name, table in TABLES.items() if table.foreign_keys)
+
 # The credit tables seen as one, with the name of the table in ``bridge``.
 CREDIT = Record("credit", (_TITLE_ID, _PERSON_ID, Field("bridge", StringType(), required=True)))

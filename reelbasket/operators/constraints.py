@@ -6,15 +6,16 @@ Lengths count code points. As in SQL, a null passes every rule but ``not_null``.
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelbasket.functions.conditions import any_holds
 from reelbasket.model.specs import Field, Table
-from reelbasket.operators.foreign_keys import is_orphan, mark_orphans
+from reelbasket.operators.foreign_keys import is_orphan, mark_orphans, ready_for_lookups
 from reelbasket.operators.screening import Screened
-from reelbasket.runtime.staging import Staged
+from reelbasket.runtime.staging import Staged, stage
 
 
 def broken_rules(field: Field, value: Column) -> dict[str, Column]:
@@ -62,18 +63,54 @@ def conform(delivery: DataFrame, fields: Sequence[Field]) -> DataFrame:
     return shaped.withColumn("accepted", ~any_holds(column_faults(fields).values()))
 
 
-def check_table(offered: Staged, table: Table, parent_keys: Mapping[str, Staged]) -> Screened:
-    """Screen distinct rows against every constraint of ``table``.
+def check_rows(rows: DataFrame, table: Table, parent_keys: Mapping[str, Staged]) -> Screened:
+    """Screen rows against the constraints of ``table`` that each can break alone: all but the key.
 
-    ``parent_keys`` holds the key set of each table it refers to. Rows that disagree under one key
-    are all rejected, since no order of rows could say which of them is right.
+    ``parent_keys`` holds the key set of each table it refers to.
     """
-    parents = {link.column: parent_keys[link.parent] for link in table.foreign_keys}
-    marked = mark_orphans(offered.frame, parents)
+    parents = _parents_by_column(table, parent_keys)
     faults = column_faults(table.fields)
     faults.update({f"foreign_key:{column}": is_orphan(column) for column in parents})
-    if len(table.key) < len(table.fields):
-        contested = offered.derived_lookup(repeated_keys(offered.frame, table.key))
-        marked = marked.join(contested, list(table.key), "left")
-        faults[f"primary_key:{','.join(table.key)}"] = F.col("n_rows").isNotNull()
+    marked = mark_orphans(rows, parents)
     return Screened(marked, faults, accepted_as=table.columns, rejected_as=table.columns)
+
+
+def check_table(offered: DataFrame, table: Table, parent_keys: Mapping[str, Staged]) -> Screened:
+    """Screen the distinct offered rows against every constraint of ``table``.
+
+    Rows that disagree under one key are all rejected, since no order of rows could say which of
+    them is right.
+    """
+    rows = offered.select(*table.columns).distinct()
+    if len(table.key) == len(table.fields):
+        rows = ready_for_lookups(rows, _parents_by_column(table, parent_keys))
+        return check_rows(rows, table, parent_keys)
+    staged = stage(rows)
+    checked = check_rows(staged.frame, table, parent_keys)
+    contested = staged.derived_lookup(repeated_keys(staged.frame, table.key))
+    return replace(
+        checked,
+        rows=checked.rows.join(contested, list(table.key), "left"),
+        faults={**checked.faults, _key_check(table): F.col("n_rows").isNotNull()},
+    )
+
+
+def audit_table(stored: DataFrame, table: Table, parent_keys: Mapping[str, Staged]) -> DataFrame:
+    """Per ``check_name``, the stored rows and those that fail it, repeats counted each time."""
+    n_rows = F.col("n_rows")
+    breaks_key = (n_rows > 1) | any_holds(F.isnull(column) for column in table.key)
+    keys = stored.groupBy(*table.key).agg(F.count("*").alias("n_rows"))
+    key_counts = keys.agg(
+        F.lit(_key_check(table)).alias("check_name"),
+        F.zeroifnull(F.sum(n_rows)).alias("n_checked"),
+        F.zeroifnull(F.sum(F.when(breaks_key, n_rows))).alias("n_failed"),
+    )
+    return check_rows(stored, table, parent_keys).fault_counts().unionByName(key_counts)
+
+
+def _parents_by_column(table: Table, parent_keys: Mapping[str, Staged]) -> dict[str, Staged]:
+    return {link.column: parent_keys[link.parent] for link in table.foreign_keys}
+
+
+def _key_check(table: Table) -> str:
+    return f"primary_key:{','.join(table.key)}"

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelbasket.functions.conditions import any_holds
-from reelbasket.runtime.staging import Staged, stage
+from reelbasket.runtime.staging import Staged, stage, stage_table
 
 
 def key_set(parent: DataFrame, column: str) -> Staged:
@@ -46,6 +46,13 @@ def mark_orphans(children: DataFrame, parents: Mapping[str, Staged]) -> DataFram
     return marked
 
 
+def ready_for_lookups(children: DataFrame, parents: Mapping[str, Staged]) -> DataFrame:
+    """Store costly ``children`` as columns if :func:`mark_orphans` will scan a key of its own."""
+    if all(keys.is_small for keys in parents.values()):
+        return children
+    return stage_table(children).frame
+
+
 def drop_orphans(children: DataFrame, parents: Mapping[str, Staged]) -> DataFrame:
     """The rows whose parents all exist."""
     orphaned = any_holds(is_orphan(column) for column in parents)

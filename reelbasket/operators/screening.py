@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from reelbasket.functions.conditions import all_holding, any_holds
+from reelbasket.runtime.workspace import scratch_folder
 
 
 @dataclass(frozen=True)
@@ -23,6 +24,19 @@ class Tally:
         return self.offered - self.rejected
 
 
+@dataclass(frozen=True)
+class Settled:
+    """The stored outcome of a screening. It is read like the screening itself."""
+
+    accepted: DataFrame
+    rejected: DataFrame
+    tally: Tally
+
+    def quarantine(self, path: str) -> Tally:
+        self.rejected.write.parquet(path)
+        return self.tally
+
+
 @dataclass(frozen=True)
 class Screened:
     """Rows together with the named faults they may have.
@@ -62,6 +76,44 @@ class Screened:
         self._rejected_among(counted).write.parquet(path)
         return Tally(**counts.get)
 
+    def settle(self) -> Settled:
+        """Run the checks once and store both sides, for checks too costly to run for each."""
+        return self.settle_parts(F.lit("all"), ["all"])["all"]
+
+    def settle_parts(self, part: Column, names: Sequence[str]) -> dict[str, Settled]:
+        """Settle several tables in one pass. ``part`` says to which of ``names`` a row belongs.
+
+        The rows are stored partitioned by part and verdict, so each reader scans only its own.
+        """
+        counts, faulty = Observation(), self._is_faulty
+        verdicts = self.rows.observe(
+            counts,
+            *(
+                F.struct(F.count_if(part == name), F.count_if((part == name) & faulty)).alias(name)
+                for name in names
+            ),
+        ).select(
+            *self.rejected_as,
+            F.when(faulty, all_holding(self.faults)).alias("reasons"),
+            F.concat(part, F.when(faulty, "-rejected").otherwise("-accepted")).alias("_side"),
+        )
+        spark = self.rows.sparkSession
+        path = scratch_folder(spark, "screened")
+        verdicts.write.partitionBy("_side").parquet(path)
+        stored = spark.read.schema(verdicts.schema).parquet(path)
+
+        def side(name: str) -> DataFrame:
+            return stored.where(F.col("_side") == name).drop("_side")
+
+        return {
+            name: Settled(
+                side(f"{name}-accepted").drop("reasons").select(*self.accepted_as),
+                side(f"{name}-rejected"),
+                Tally(*tally),
+            )
+            for name, tally in counts.get.items()
+        }
+
     @property
     def _is_faulty(self) -> Column:
         return any_holds(self.faults.values())

@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from reelbasket.functions.cells import TEXT, is_missing, nullify, split_list
@@ -22,21 +22,18 @@ from reelbasket.model.dump import (
     TITLE_ID,
     DumpFile,
 )
-from reelbasket.operators.foreign_keys import is_orphan, key_set, mark_orphans
-from reelbasket.operators.frames import label_frame, stack
-from reelbasket.operators.screening import Screened, Tally
+from reelbasket.operators.foreign_keys import is_orphan, key_set, mark_orphans, ready_for_lookups
+from reelbasket.operators.frames import stack
+from reelbasket.operators.screening import Screened, Settled, Tally
 from reelbasket.runtime.parallel import for_each, run_together
 from reelbasket.runtime.staging import Staged, stage
-from reelbasket.sources.dump import open_dump
+from reelbasket.sources.dump import dump_version, open_dump
 from reelbasket.sources.releases import Published, Release, new_release
-from reelbasket.sources.tables import LazyTables, Tables
+from reelbasket.sources.tables import LazyTables, Tables, read_parquet
 from reelbasket.sources.tsv import load_typed_tsv, write_tsv
 
 CLEANED_TABLES = tuple(name for name in TABLES if name != "genre")
 
-# How many of the commonest adult flags and genres a report spells out; ``domains`` has them all.
-_REPORTED_VALUES = 100
-
 
 def repair_shifted_rows(title_basics: DataFrame) -> DataFrame:
     """Realign the rows whose two titles were read as one cell, and add ``repair_state``.
@@ -140,37 +137,30 @@ def distinct_credits(dump: Tables, bridges: Sequence[str] = BRIDGES) -> DataFram
     if listed := [bridge for bridge in bridges if bridge in CREW_LISTS]:
         sources[True] = _crew_credits(dump["title_crew"], listed)
     from_crew = F.col("from_crew")
-    credits = (
-        stack(sources, "from_crew")
-        .groupBy("bridge", "tconst", "nconst")
-        .agg(F.bool_or(from_crew).alias("in_crew"), F.bool_or(~from_crew).alias("in_principals"))
-    )
-    # Filtering after the checkpoint keeps Spark from parsing each id a second time for the filter.
-    return stage(credits).frame.dropna()
+    # As an aggregate, the filter is not pushed down to where it would parse each id once more.
+    readable = F.bool_and(F.isnotnull("tconst") & F.isnotnull("nconst")).alias("readable")
+    sides = F.bool_or(from_crew).alias("in_crew"), F.bool_or(~from_crew).alias("in_principals")
+    credits = stack(sources, "from_crew").groupBy("bridge", "tconst", "nconst")
+    return credits.agg(*sides, readable).where("readable").drop("readable")
 
 
 def marked_credits(dump: Tables, bridges: Sequence[str] = BRIDGES) -> DataFrame:
     """:func:`distinct_credits`, flagged where the dump lacks their title or their person."""
-    credits, parents = run_together(
-        dump["title_principals"].sparkSession,
-        lambda: distinct_credits(dump, bridges),
-        lambda: credit_parents(dump),
-    )
-    return mark_orphans(credits, parents)
+    parents = credit_parents(dump)
+    return mark_orphans(ready_for_lookups(distinct_credits(dump, bridges), parents), parents)
 
 
-def clean_credits(marked: DataFrame, bridge: str) -> Screened:
-    """One credit table out of :func:`marked_credits`, without its orphans."""
+def clean_credits(dump: Tables, bridges: Sequence[str] = BRIDGES) -> dict[str, Settled]:
+    """Credit tables without their orphans, from one pass over the largest raw file by far."""
     orphaned = {"unknown_title": is_orphan("tconst"), "unknown_person": is_orphan("nconst")}
-    columns = TABLES[bridge].columns
-    credits = marked.where(F.col("bridge") == bridge)
-    return Screened(credits, orphaned, accepted_as=columns, rejected_as=columns)
+    credits = Screened(marked_credits(dump, bridges), orphaned, rejected_as=("tconst", "nconst"))
+    return credits.settle_parts(F.col("bridge"), bridges)
 
 
-def clean_table(dump: Tables, table: str) -> Screened:
+def clean_table(dump: Tables, table: str) -> Screened | Settled:
     """Clean any one of the eight tables."""
     if table in BRIDGES:
-        return clean_credits(marked_credits(dump, [table]), table)
+        return clean_credits(dump, [table])[table]
     return clean_genres(dump) if table == "has_genre" else clean_entities(dump, table)
 
 
@@ -184,68 +174,72 @@ def cleaning_counts(table: str, tally: Tally) -> dict[str, int]:
 def clean_dump(spark: SparkSession, dump_dir: str, output_dir: str) -> Release:
     """Publish the eight cleaned tables as headered TSV, with the rows set aside in quarantine.
 
-    The release also holds ``domains``, every adult flag and genre in use with its row count.
+    The release also holds ``domains``, every adult flag and genre in use with its row count. The
+    report says where, and how many there are.
     """
     lazy = open_dump(spark, dump_dir, reread=[file.name for file in ENTITY_FILES.values()])
-    dump = for_each(spark, lambda name: lazy[name], lazy)
+    version, dump = run_together(
+        spark, lambda: dump_version(spark, dump_dir), lambda: for_each(spark, lazy.get, lazy)
+    )
     with new_release(spark, output_dir, "clean_dump") as release:
 
+        def write(cleaned: Screened | Settled, table: str) -> dict[str, int]:
+            _, tally = run_together(
+                spark,
+                lambda: write_tsv(cleaned.accepted, release.path(table)),
+                lambda: cleaned.quarantine(release.quarantine_path(table)),
+            )
+            return cleaning_counts(table, tally)
+
         def write_row_tables() -> dict[str, dict[str, int]]:
             names = [name for name in CLEANED_TABLES if name not in BRIDGES]
-            return for_each(
-                spark, lambda name: _write(clean_table(dump, name), name, release), names
-            )
+            return for_each(spark, lambda name: write(clean_table(dump, name), name), names)
 
         def write_credit_tables() -> dict[str, dict[str, int]]:
-            # All four share one pass over the raw credits, the largest file by far.
-            marked = marked_credits(dump)
-            return for_each(
-                spark, lambda name: _write(clean_credits(marked, name), name, release), BRIDGES
-            )
+            cleaned = clean_credits(dump)
+            return for_each(spark, lambda name: write(cleaned[name], name), BRIDGES)
 
-        rows, credits, domains = run_together(
-            spark, write_row_tables, write_credit_tables, lambda: _write_domains(dump, release)
+        credits, rows, domains = run_together(
+            spark, write_credit_tables, write_row_tables, lambda: _write_domains(dump, release)
         )
-        release.report.update(source=dump_dir, tables=rows | credits, domains=domains)
+        tables = rows | credits
+        release.report.update(source=dump_dir, version=version, tables=tables, domains=domains)
     return release
 
 
-def _write(cleaned: Screened, table: str, release: Release) -> dict[str, int]:
-    _, tally = run_together(
-        cleaned.rows.sparkSession,
-        lambda: write_tsv(cleaned.accepted, release.path(table)),
-        lambda: cleaned.quarantine(release.quarantine_path(table)),
-    )
-    return cleaning_counts(table, tally)
-
-
-def _write_domains(dump: Tables, release: Release) -> dict[str, list[str | None]]:
+def _write_domains(dump: Tables, release: Release) -> dict[str, str | int]:
     lists = aligned_rows(dump, TITLE_BASICS).select(
         F.array("is_adult").alias("is_adult"), split_list(F.col("genres")).alias("genres")
     )
     cells = lists.unpivot([], lists.columns, "column_name", "cells").select(
         "column_name", F.explode("cells").alias("value")
     )
-    domains = stage(cells.groupBy("column_name", nullify(F.col("value")).alias("value")).count())
-    domains.frame.write.parquet(release.path("domains"))
-
-    def commonest(column: str) -> list[str | None]:
-        values = domains.frame.where(F.col("column_name") == column)
-        return [row.value for row in values.sort(F.desc("count"), "value").take(_REPORTED_VALUES)]
-
-    return {column: commonest(column) for column in lists.columns}
+    domains = cells.groupBy("column_name", nullify(F.col("value")).alias("value")).count()
+    counted = {"n_adult_flags": "is_adult", "n_genres": "genres"}
+    sizes, path = Observation(), release.path("domains")
+    distinct = (
+        F.count(F.when(F.col("column_name") == column, F.col("value"))).alias(name)
+        for name, column in counted.items()
+    )
+    domains.observe(sizes, *distinct).write.parquet(path)
+    return {"path": path, **sizes.get}
 
 
-def open_cleaned(spark: SparkSession, folder: str) -> Tables:
+def open_cleaned(spark: SparkSession, folder: str, with_orphans: bool = False) -> Tables:
     """Bulk-load cleaned tables by column position.
 
     ``folder`` is the output of :func:`clean_dump`, or holds a ``<table>.tsv`` for each table.
+    ``with_orphans`` brings back the credits whose title or person the dump lacks, since a stored
+    catalogue may know them.
     """
     published = Published(spark, folder)
 
     def load(name: str) -> DataFrame:
-        path = published.find(name) or f"{folder}/{name}.tsv"
-        return load_typed_tsv(spark, path, TABLES[name].schema)
+        schema = TABLES[name].schema
+        rows = load_typed_tsv(spark, published.find(name) or f"{folder}/{name}.tsv", schema)
+        if with_orphans and name in BRIDGES and (path := published.find(f"quarantine/{name}")):
+            return rows.unionByName(read_parquet(spark, path, schema))
+        return rows
 
     return LazyTables(CLEANED_TABLES, load)
 
@@ -253,21 +247,19 @@ def open_cleaned(spark: SparkSession, folder: str) -> Tables:
 def describe_cleaned(spark: SparkSession, cleaned: Tables) -> DataFrame:
     """Per table its rows, distinct titles and distinct people; null where it has no such column."""
     id_columns = {"n_titles": "tconst", "n_people": "nconst"}
-
-    def ids_of(name: str) -> DataFrame:
-        absent = {c: F.lit(None) for c in id_columns.values() if c not in TABLES[name].columns}
-        return cleaned[name].withColumns(absent).select(*id_columns.values(), F.lit(1).alias("row"))
-
-    def distinct_ids(column: str) -> Column:
-        holders = [name for name in cleaned if column in TABLES[name].columns]
-        return F.when(F.col("output_name").isin(holders), F.count_distinct(column))
-
-    return (
-        stack(for_each(spark, ids_of, cleaned), "output_name")
-        .unionByName(label_frame(spark, "output_name", cleaned), allowMissingColumns=True)
-        .groupBy("output_name")
-        .agg(
-            F.count("row").alias("n_rows"),
-            *(distinct_ids(column).alias(name) for name, column in id_columns.items()),
+    absent = F.lit(None).cast("long")
+
+    def describe(name: str) -> DataFrame:
+        held = [column for column in id_columns.values() if column in TABLES[name].columns]
+        ids = cleaned[name].select(F.posexplode(F.array(*held)).alias("place", "id"))
+        distinct = {column: F.count_if(F.col("place") == at) for at, column in enumerate(held)}
+        return (
+            ids.groupBy("place", "id")
+            .count()
+            .agg(
+                F.zeroifnull(F.sum(F.when(F.col("place") == 0, F.col("count")))).alias("n_rows"),
+                *(distinct.get(column, absent).alias(name) for name, column in id_columns.items()),
+            )
         )
-    )
+
+    return stack(for_each(spark, describe, cleaned), "output_name")

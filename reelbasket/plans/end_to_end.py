@@ -14,6 +14,7 @@ from reelbasket.plans.mining import publish_rules
 from reelbasket.runtime.reporting import report
 from reelbasket.sources.catalog import open_catalog
 from reelbasket.sources.collections import open_collections
+from reelbasket.sources.dump import dump_version
 from reelbasket.sources.releases import Published, Release
 
 PHASES = ("cleaned", "catalog", "collections", "rules")
@@ -26,14 +27,14 @@ def run_phases(
 
     Every phase publishes to its own folder under ``output_dir`` and records the input it was built
     from. A restart skips the phases whose release was built from their current input. A dump is
-    known by its folder, so each new dump needs a new one.
+    known by its folder and by the names, sizes and times of its files.
     """
     releases: dict[str, Release] = {}
     source = dump_dir
     for phase in PHASES[: PHASES.index(through) + 1]:
         folder = f"{output_dir}/{phase}"
         release = Published(spark, folder).current()
-        if release is not None and release.report.get("source") == source:
+        if release is not None and _is_built_from(spark, release, phase, source):
             report("run_phases", {"skipped": phase, "release": release.folder})
         else:
             release = _run_phase(spark, phase, source, folder, releases)
@@ -42,6 +43,13 @@ def run_phases(
     return releases
 
 
+def _is_built_from(spark: SparkSession, release: Release, phase: str, source: str) -> bool:
+    """Releases never change, but a dump may be replaced in place."""
+    if release.report.get("source") != source:
+        return False
+    return phase != "cleaned" or release.report.get("version") == dump_version(spark, source)
+
+
 def _run_phase(
     spark: SparkSession, phase: str, source: str, folder: str, earlier: Mapping[str, Release]
 ) -> Release:

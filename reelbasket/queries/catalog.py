@@ -33,15 +33,15 @@ def load_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def refresh_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the whole dump in; per table, the rows kept, delivered, purged and stored."""
-    catalog, cleaned = open_catalog(spark, data_dir), _cleaned(spark, data_dir)
+    catalog, cleaned = open_catalog(spark, data_dir), _cleaned(spark, data_dir, with_orphans=True)
     release = refresh.refresh_catalog(spark, catalog, cleaned, scratch_folder(spark, "catalog"))
     return deletes.reconcile_tables(spark, release, "n_stored")
 
 
-def _cleaned(spark: SparkSession, data_dir: str) -> Tables:
+def _cleaned(spark: SparkSession, data_dir: str, with_orphans: bool = False) -> Tables:
     output_dir = scratch_folder(spark, "cleaned")
     cleaning.clean_dump(spark, data_dir, output_dir)
-    return cleaning.open_cleaned(spark, output_dir)
+    return cleaning.open_cleaned(spark, output_dir, with_orphans)
 
 
 def check_stored_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,7 +72,8 @@ def _delete(spark: SparkSession, data_dir: str, conditions: deletes.Conditions)
 def merge_dump_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The title table refreshed from the dump, with what happened to each row."""
     catalog, dump = open_catalog(spark, data_dir), open_dump(spark, data_dir)
-    release = refresh.merge_titles(spark, catalog, dump, scratch_folder(spark, "titles"))
+    output_dir = scratch_folder(spark, "titles")
+    release = refresh.merge_titles(spark, catalog, dump, output_dir, cascade=False)
     return refresh.read_merged(spark, release, TITLE)
 
 

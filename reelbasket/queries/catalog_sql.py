@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from reelbasket.model.catalog import BRIDGES, RATING, TABLES, TITLE
+from reelbasket.model.catalog import BRIDGES, PARENT_TABLES, RATING, TABLES, TITLE
 from reelbasket.model.specs import Table
 from reelbasket.queries.audits_sql import LISTED_GENRES
 from reelbasket.queries.cleaning_sql import (
@@ -10,6 +10,7 @@ from reelbasket.queries.cleaning_sql import (
     KNOWN_TITLES,
     READABLE_RATINGS,
     READABLE_TITLES,
+    SOURCED_CREDITS,
 )
 
 VALID_PERSON = "coalesce(length(primary_name), 0) <= 255"
@@ -77,17 +78,35 @@ SELECT '{name}' AS table_name, {_rows(f"offered_{name}")} AS n_offered,
 )
 
 
+_MERGED_TITLE = f"({_HAS_TITLE} OR tconst IN (SELECT tconst FROM cat_title))"
+_MERGED_PERSON = f"({_HAS_PERSON} OR nconst IN (SELECT nconst FROM cat_person))"
+
+# What a refresh takes from the dump, where rows may also refer to stored titles and people.
+_DELIVERED = {
+    **{name: f"SELECT * FROM accepted_{name}" for name in PARENT_TABLES},
+    "rating": f"""SELECT DISTINCT tconst FROM offered_rating
+        WHERE {_MERGED_TITLE} AND {VALID_RATING}""",
+    "has_genre": f"""SELECT * FROM offered_has_genre
+        WHERE {_MERGED_TITLE} AND genre_name IN (SELECT * FROM accepted_genre)""",
+    **{
+        name: f"""SELECT * FROM ({SOURCED_CREDITS})
+            WHERE bridge = '{name}' AND {_MERGED_TITLE} AND {_MERGED_PERSON}"""
+        for name in BRIDGES
+    },
+}
+
+
 def _refresh_counts(name: str, stored: str) -> str:
-    owner = name if name in ("genre", "person") else "title"
-    (key,) = TABLES[owner].key
-    purged = "tconst IN (SELECT * FROM adult_titles)" if owner == "title" else "false"
+    key = TABLES[name].key
+    purged = "tconst IN (SELECT * FROM adult_titles)" if "tconst" in key else "false"
+    withdrawn = _HAS_TITLE if len(key) > 1 else "false"
     return f"""
 SELECT '{name}' AS table_name, count(*) FILTER (kept) AS n_kept,
        count(*) FILTER (NOT kept) AS n_delivered, count(*) FILTER (purged) AS n_purged,
        count(*) FILTER (NOT purged) AS n_stored
-FROM (SELECT true AS kept, {purged} AS purged FROM ({stored})
-      WHERE {key} NOT IN (SELECT {key} FROM accepted_{owner})
-      UNION ALL SELECT false, {purged} FROM accepted_{name})
+FROM (SELECT true AS kept, {purged} AS purged
+      FROM ({stored}) ANTI JOIN ({_DELIVERED[name]}) USING ({", ".join(key)}) WHERE NOT {withdrawn}
+      UNION ALL SELECT false, {purged} FROM ({_DELIVERED[name]}))
 """
 
 

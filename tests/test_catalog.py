@@ -70,15 +70,18 @@ def test_the_constraint_report_lists_kept_and_broken_constraints(spark, tmp_path
     tables["cat_credit"] = [(*credit, "directs") for credit in OFFERED["directs"]]
     report = check_stored_catalog(spark, write_tables(tmp_path, tables))
     assert rows_of(report.where("table_name IN ('directs', 'person')")) == [
-        ("directs", "foreign_key:nconst", 5, 2),
-        ("directs", "foreign_key:tconst", 5, 1),
-        ("directs", "not_null:nconst", 5, 0),
-        ("directs", "not_null:tconst", 5, 1),
-        ("person", "max_length:primary_name", 4, 1),
-        ("person", "not_null:nconst", 4, 0),
-        ("person", "primary_key:nconst", 4, 2),
+        ("directs", "foreign_key:nconst", 6, 0),
+        ("directs", "foreign_key:tconst", 6, 0),
+        ("directs", "not_null:nconst", 6, 0),
+        ("directs", "not_null:tconst", 6, 1),
+        ("directs", "primary_key:tconst,nconst", 6, 3),
+        ("person", "max_length:primary_name", 7, 1),
+        ("person", "not_null:nconst", 7, 0),
+        ("person", "primary_key:nconst", 7, 6),
     ]
-    assert {row.table_name for row in report.collect()} == set(TABLES)
+    assert ("rating", "foreign_key:tconst", 3, 1) in report.collect()
+    keys = report.where("check_name LIKE 'primary_key:%'")
+    assert sorted(row.table_name for row in keys.collect()) == sorted(TABLES)
 
 
 def test_a_strict_load_stores_nothing_if_any_row_is_rejected(spark, offered, tmp_path):
@@ -145,6 +148,41 @@ def test_a_refresh_replaces_the_children_of_delivered_titles(spark, tmp_path):
     assert rows_of(refreshed["directs"]) == [(1, 1), (2, 2), (4, 2)]
 
 
+def test_a_refresh_loses_nothing_to_a_rejected_row(spark, tmp_path):
+    stored = {
+        "cat_title": map(title_row, (1, 2, 3)),
+        "cat_person": [(1, "One", None, None)],
+        "cat_rating": [(tconst, Decimal("5.0"), 10) for tconst in (1, 2)],
+        "cat_credit": [(3, 1, "writes")],
+    }
+    delivered = {
+        "title": [title_row(1), title_row(2), title_row(3, primary_title=None)],
+        "person": [(1, "x" * 256, None, None)],
+        "rating": [(1, Decimal("11.0"), 20), (2, Decimal("6.0"), 20), (2, Decimal("4.0"), 30)],
+        "directs": [(1, 1), (1, 99), (3, 1)],
+    }
+    folder = write_tables(tmp_path, stored)
+    refresh_catalog(spark, open_catalog(spark, folder), cleaned_tables(spark, delivered), folder)
+    refreshed = open_catalog(spark, folder)
+    assert rows_of(refreshed["person"]) == [(1, "One", None, None)]
+    assert rows_of(refreshed["rating"]) == [(1, Decimal("5.0"), 10), (2, Decimal("4.0"), 30)]
+    assert rows_of(refreshed["credit"]) == [(1, 1, "directs"), (3, 1, "directs"), (3, 1, "writes")]
+
+
+def test_merging_titles_in_place_leaves_no_orphan(spark, tmp_path):
+    now_adult = ("tt2", "movie", "Title 2", "\\N", "1", "2000", "\\N", "90", "Drama")
+    tables = {
+        "title_basics": [now_adult],
+        "cat_title": [title_row(1), title_row(2), title_row(3, is_adult=True)],
+        "cat_has_genre": [(2, "Drama")],
+        "cat_credit": [(tconst, 1, "acts_in") for tconst in (1, 2, 3)],
+    }
+    folder = write_tables(tmp_path, tables)
+    merge_titles(spark, open_catalog(spark, folder), open_dump(spark, folder), folder)
+    merged = open_catalog(spark, folder)
+    assert (rows_of(merged["credit"]), rows_of(merged["has_genre"])) == ([(1, 1, "acts_in")], [])
+
+
 def test_sql_takes_named_arguments(spark, offered):
     statement = "SELECT count(*) FROM Has_Genre WHERE genre_name = :genre"
     assert rows_of(run_sql(spark, offered, statement, {"genre": "Opera"})) == [(1,)]

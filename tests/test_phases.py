@@ -11,7 +11,7 @@ from reelbasket.plans.mining import read_rules
 from reelbasket.sources.collections import open_collections
 from reelbasket.sources.dump import open_dump
 from tests.comparison import assert_same_rows, rows_of
-from tests.tables import file_stamps
+from tests.tables import file_stamps, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -29,10 +29,16 @@ def test_cleaning_reports_orphans_and_domains(releases):
     assert report["tables"]["directs"] == {"before_orphan_filter": 8, "after_orphan_filter": 7}
     assert report["tables"]["writes"] == {"before_orphan_filter": 3, "after_orphan_filter": 2}
     assert report["tables"]["person"] == {"unreadable": 1, "rows": 6}
-    assert report["domains"] == {
-        "is_adult": ["0", "1"],
-        "genres": ["Drama", "Romance", None, "Adult", "Comedy", "Reality-TV"],
-    }
+    assert (report["domains"]["n_adult_flags"], report["domains"]["n_genres"]) == (2, 5)
+
+
+def test_a_dump_is_reported_in_full_and_cleaned_again_when_it_changes(spark, tmp_path):
+    for n_titles in (150, 300):
+        titles = [(str(n), "movie", "T", "T", "0", "", "", "", f"G{n}") for n in range(n_titles)]
+        dump_dir = write_tables(tmp_path / "dump", {"title_basics": titles})
+        report = run_phases(spark, dump_dir, f"{tmp_path}/out", through="cleaned")["cleaned"].report
+        genres = spark.read.parquet(report["domains"]["path"]).where("column_name = 'genres'")
+        assert report["domains"]["n_genres"] == genres.count() == n_titles
 
 
 def test_cleaning_quarantines_rows_with_their_reasons(spark, releases):
