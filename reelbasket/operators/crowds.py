@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelbasket.functions.arrays import collect_sorted
+from reelbasket.functions.arrays import collect_sorted, subset_at, subset_masks
 from reelbasket.operators.frames import spread, stack, union_all
 from reelbasket.operators.numbering import top_places_per_key
 from reelbasket.runtime.parallel import run_together
@@ -25,6 +25,8 @@ CROWD_SIZE = 64
 _BLOCK_SIZE = 128
 # A member's crowds are gathered into an array only up to this many.
 _LONGEST_LIST = 64
+# All subsets of a member's crowds are listed only up to this many crowds.
+_LONGEST_ENUMERATED = 8
 
 
 def find_crowds(memberships: DataFrame, crowd_size: int) -> Staged:
@@ -45,13 +47,6 @@ class Crowded:
             entries.sparkSession, self._stage_searched, self._stage_members
         )
 
-    def searched_by_leaders(self, n_leaders: int) -> DataFrame:
-        """The searched memberships of the first ``n_leaders`` members of each list of crowds."""
-        members, is_listed = self.members.frame, F.col("crowds").isNotNull()
-        listed = top_places_per_key(members.where(is_listed), ["crowds"], ["member"], n_leaders)
-        leaders = listed.select("member").unionByName(members.where(~is_listed).select("member"))
-        return self.searched.join(self.members.derived_lookup(leaders), "member", "left_semi")
-
     def _stage_searched(self) -> DataFrame:
         """The memberships left once each member has skipped the largest crowds they can afford to.
 
@@ -82,6 +77,7 @@ class Crowded:
         return stage(
             listed.unionByName(unlisted, allowMissingColumns=True),
             n_unlisted=F.count_if(F.col("crowds").isNull()),
+            most_crowds=F.zeroifnull(F.max("n_crowds")),
         )
 
 
@@ -95,10 +91,12 @@ def pair_columns() -> list[Column]:
 
 
 def crowd_candidates(left: DataFrame, right: DataFrame, keep: Column) -> DataFrame:
-    """The pairs that meet in searched memberships.
+    """The pairs that meet in searched memberships."""
+    return _meet(left, right).where(keep & can_qualify("reach")).select(*pair_columns())
 
-    Both sides of a crowd are salted into blocks, and every two blocks meet under their own key.
-    """
+
+def _meet(left: DataFrame, right: DataFrame) -> DataFrame:
+    """Join on ``group``. Both sides are salted into blocks, and every two blocks get a key."""
     counts = [F.count_if(F.col("side") == side).alias(f"n_{side}") for side in "ab"]
     sizes = stage(
         stack({"a": left, "b": right}, "side").groupBy("group").agg(*counts),
@@ -116,8 +114,57 @@ def crowd_candidates(left: DataFrame, right: DataFrame, keep: Column) -> DataFra
         )
         return spread(salted, sizes.metrics["n_meetings"], *key).alias(own)
 
-    met = in_blocks(left, "a", "b").join(in_blocks(right, "b", "a").hint("merge"), key)
-    return met.where(keep & can_qualify("reach")).select(*pair_columns())
+    return in_blocks(left, "a", "b").join(in_blocks(right, "b", "a").hint("merge"), key)
+
+
+def top_candidates(crowded: Crowded, k: int, min_shared: int) -> DataFrame:
+    """Pairs that include every partner who is among a member's top ``k`` through crowds alone.
+
+    Ties go to the smaller id, so of all members who hold one set of crowds, only the first
+    ``k + 1`` can win a place by sharing it. Members of few crowds meet just those, for each subset
+    of their crowds. Members of more crowds meet whoever shares two of them.
+    """
+    members, crowds = crowded.members.frame, F.col("crowds")
+    has_few = F.col("n_crowds") <= _LONGEST_ENUMERATED
+    subsets = (
+        members.where(has_few)
+        .withColumn("mask", F.explode(subset_masks(crowds)))
+        .where(F.bit_count("mask") >= min_shared)
+        .select(subset_at(crowds, F.col("mask")).alias("crowds"), "member")
+    )
+
+    def leaders(holders: DataFrame) -> DataFrame:
+        return top_places_per_key(holders, ["crowds"], ["member"], k + 1).drop("place")
+
+    met = subsets.toDF("crowds", "first").join(
+        stage(leaders(subsets).toDF("crowds", "second")).lookup, "crowds"
+    )
+    if crowded.members.metrics["most_crowds"] <= _LONGEST_ENUMERATED:
+        return met.drop("crowds")
+
+    many = members.where(~has_few & F.isnotnull(crowds))
+    unlisted = crowded.members.derived_lookup(members.where(F.isnull(crowds)).select("member"))
+    meetings = [
+        [_by_pairs(side, min_shared) for side in (leaders(many), members)],
+        [_by_pairs(side, min_shared) for side in (leaders(members.where(has_few)), many)],
+        [crowded.searched.join(unlisted, "member", "left_semi"), crowded.searched],
+    ]
+    place = F.xxhash64("meeting", "group").alias("group")
+    left, right = (
+        stack({n: side.select("group", "member") for n, side in enumerate(sides)}, "meeting")
+        for sides in zip(*meetings)
+    )
+    in_more = _meet(*(stage(side.select(place, "member")).frame for side in (left, right)))
+    return met.drop("crowds").unionByName(in_more.select(*pair_columns()))
+
+
+def _by_pairs(members: DataFrame, min_shared: int) -> DataFrame:
+    """Memberships in which every two crowds of a list are one group, if two must be shared."""
+    singles = members.withColumn("group", F.explode("crowds"))
+    if min_shared < 2:
+        return singles
+    pairs = singles.withColumn("other", F.explode("crowds")).where(F.col("group") < F.col("other"))
+    return pairs.withColumn("group", F.xxhash64("group", "other"))
 
 
 def add_shared_crowds(

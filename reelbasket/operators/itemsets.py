@@ -8,8 +8,8 @@ are frequent after each prefix, cuts the baskets down to those, and splits them
 longer prefix. Equal branches merge again. Unlike MLlib's FP-Growth this takes weights, mines many
 segments at once, and holds no item's conditional tree in the memory of one task.
 
-Long baskets that are too few to make a set frequent are never taken apart. The others are mined as
-if those held every set, and the sets found are then looked up in them.
+Splitting a long basket into all its suffixes would be quadratic. Its frequent pairs are found first
+instead, by prefix filtering, and each of its branches gets only the partners of its item.
 """
 
 from __future__ import annotations
@@ -17,11 +17,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelbasket.functions.arrays import collect_sorted, subset_at, subset_masks
-from reelbasket.functions.ratios import Share, reaches_share, smallest_part
+from reelbasket.functions.ratios import Share, reaches_share
 from reelbasket.operators.frames import union_all
 from reelbasket.runtime.staging import Staged, stage
 
@@ -30,6 +30,9 @@ from reelbasket.runtime.staging import Staged, stage
 _LONGEST_ENUMERATED = 16
 _FEW_SUBSETS = 250_000
 _SUBSETS_PER_ITEM = 8
+# Baskets above this length are split by their frequent pairs, unless they hold few pairs in all.
+_LONGEST_SPLIT_WHOLE = 64
+_FEW_PAIRS = 250_000
 
 
 @dataclass(frozen=True)
@@ -61,21 +64,10 @@ def frequent_itemsets(
 
     With ``by``, each combination of those non-null columns is mined separately.
     """
-    min_freq = max(min_freq, 1)
-
-    def is_frequent(freq: Column) -> Column:
-        return (freq >= min_freq) & reaches_share(freq, F.col("n_baskets"), min_support)
-
+    freq = F.col("freq")
+    is_frequent = (freq >= max(min_freq, 1)) & reaches_share(freq, F.col("n_baskets"), min_support)
     baskets = _stage_branches(weighted)
-    segment, rows, freq = [*by, "n_baskets"], _with_totals(baskets, by), F.col("freq")
-    long_weight = baskets.metrics["long_weight"]
-    by_support = 0 if by else smallest_part(baskets.metrics["total_weight"] or 0, min_support)
-    if long_weight and 2 * long_weight <= max(min_freq, by_support):
-        short = _stage_branches(rows.where(~_is_long()))
-        possible = stage(_grow(short.frame, short, segment, is_frequent(freq + long_weight)))
-        found = _add_hits(possible, rows.where(_is_long()), segment).where(is_frequent(freq))
-    else:
-        found = _grow(rows, baskets, segment, is_frequent(freq))
+    found = _grow(_with_totals(baskets, by), baskets, [*by, "n_baskets"], is_frequent)
     sets = stage(found, n_subsets=F.sum(F.pow(F.lit(2), F.size("itemset"))))
     return FrequentItemsets(sets, baskets, tuple(by))
 
@@ -92,28 +84,13 @@ def _grow(baskets: DataFrame, measured: Staged, segment: list[str], keep: Column
         extensions = stage(counts.where(keep))
         extended = F.array_append("prefix", F.col("item")).alias("itemset")
         found.append(extensions.frame.select(*segment, extended, "freq"))
-        measured = _stage_branches(_split_branches(entries, extensions, segment))
+        measured = _stage_branches(_split_branches(entries, extensions, segment, keep))
         branches = measured.frame
     return union_all([*found, _count_subsets(branches, segment).where(keep)])
 
 
-def _add_hits(sets: Staged, baskets: DataFrame, segment: list[str]) -> DataFrame:
-    """Add the weight of the baskets that contain a set to its ``freq``, matching item by item."""
-    wanted = stage(sets.frame.select(*segment, "itemset", F.explode("itemset").alias("item")))
-    hits = (
-        baskets.select(*segment, "_branch", "weight", F.explode("items").alias("item"))
-        .join(wanted.lookup, [*segment, "item"])
-        .groupBy(*segment, "itemset", "_branch", "weight")
-        .count()
-        .where(F.col("count") == F.size("itemset"))
-        .select(*segment, "itemset", F.col("weight").alias("freq"))
-    )
-    both = sets.frame.unionByName(hits)
-    return both.groupBy(*segment, "itemset").agg(F.sum("freq").alias("freq"))
-
-
 def _is_long() -> Column:
-    return F.size("items") > _LONGEST_ENUMERATED
+    return F.size("items") > _LONGEST_SPLIT_WHOLE
 
 
 def _stage_branches(branches: DataFrame) -> Staged:
@@ -121,7 +98,7 @@ def _stage_branches(branches: DataFrame) -> Staged:
     return stage(
         branches.withColumn("_branch", F.monotonically_increasing_id()),
         total_weight=F.sum(weight),
-        long_weight=F.sum(F.when(_is_long(), weight)),
+        long_pairs=F.zeroifnull(F.sum(F.when(_is_long(), F.pow(size, 2) / 2))),
         weighted_items=F.sum(weight * size),
         n_items=F.sum(size),
         n_subsets=F.sum(F.pow(F.lit(2), size)),
@@ -145,24 +122,88 @@ def _with_totals(baskets: Staged, by: Sequence[str]) -> DataFrame:
     return baskets.frame.join(baskets.derived_lookup(totals), list(by))
 
 
-def _split_branches(entries: DataFrame, extensions: Staged, segment: list[str]) -> DataFrame:
+def _split_branches(
+    entries: DataFrame, extensions: Staged, segment: list[str], keep: Column
+) -> DataFrame:
     """One branch per frequent extension, holding the frequent items that come after it."""
+    scope = [*segment, "prefix"]
     trimmed = (
-        entries.join(extensions.lookup, [*segment, "prefix", "item"], "left_semi")
-        .groupBy(*segment, "prefix", "_branch", "weight")
+        entries.join(extensions.lookup, [*scope, "item"], "left_semi")
+        .groupBy(*scope, "_branch", "weight")
         .agg(collect_sorted("item").alias("items"))
     )
-    merged = trimmed.groupBy(*segment, "prefix", "items").agg(F.sum("weight").alias("weight"))
+    merged = _stage_branches(trimmed.groupBy(*scope, "items").agg(F.sum("weight").alias("weight")))
+    if merged.metrics["long_pairs"] <= _FEW_PAIRS:
+        parts = _suffixes(merged.frame, scope)
+    else:
+        parts = _suffixes(merged.frame.where(~_is_long()), scope)
+        parts = parts.unionByName(_partners(merged.frame.where(_is_long()), parts, scope, keep))
+    extended = F.array_append("prefix", F.col("item")).alias("prefix")
+    return parts.groupBy(*segment, extended, "items").agg(F.sum("weight").alias("weight"))
+
+
+def _suffixes(baskets: DataFrame, scope: list[str]) -> DataFrame:
+    """Each ``item`` but the last of each basket, with the ``items`` after it."""
     n_after = F.size("items") - F.col("position") - 1
-    return (
-        merged.select("*", F.posexplode("items").alias("position", "item"))
-        .where(n_after > 0)
-        .groupBy(
-            *segment,
-            F.array_append("prefix", F.col("item")).alias("prefix"),
-            F.slice("items", F.col("position") + 2, n_after).alias("items"),
+    later = F.slice("items", F.col("position") + 2, n_after).alias("items")
+    placed = baskets.select("*", F.posexplode("items").alias("position", "item"))
+    return placed.where(n_after > 0).select(*scope, "item", later, "weight")
+
+
+def _partners(long: DataFrame, short: DataFrame, scope: list[str], keep: Column) -> DataFrame:
+    """The suffixes of long baskets, cut down to the items that are frequent with their ``item``.
+
+    ``short`` holds the suffixes of all other baskets. A frequent pair occurs among those, or else
+    in a long basket where each of its items is frequent by the baskets at least that long alone.
+    Only such pairs are looked up in the long baskets, starting from their rarer item.
+    """
+    of_item, pair = [*scope, "item"], [*scope, "item", "partner"]
+    entries = stage(
+        long.select(
+            *scope,
+            "_branch",
+            "weight",
+            F.size("items").alias("size"),
+            F.explode("items").alias("item"),
         )
-        .agg(F.sum("weight").alias("weight"))
+    )
+    from_longest = F.sum(F.sum("weight")).over(Window.partitionBy(of_item).orderBy(F.desc("size")))
+    reach = stage(entries.frame.groupBy(*of_item, "size").agg(from_longest.alias("freq")))
+    searched = (
+        entries.frame.join(reach.lookup.where(keep), [*of_item, "size"], "left_semi")
+        .groupBy(*scope, "_branch")
+        .agg(collect_sorted("item").alias("items"), F.lit(0).alias("weight"))
+    )
+    in_long = reach.derived_lookup(reach.frame.groupBy(of_item).agg(F.max("freq")))
+    candidates = stage(
+        short.unionByName(_suffixes(searched, scope))
+        .join(in_long.toDF(*of_item, "n_item"), of_item)
+        .withColumn("partner", F.explode("items"))
+        .join(in_long.toDF(*scope, "partner", "n_partner"), [*scope, "partner"])
+        .groupBy(*pair, "n_item", "n_partner")
+        .agg(F.sum("weight").alias("n_short"))
+        .withColumn("freq", F.col("n_short") + F.least("n_item", "n_partner"))
+        .where(keep)
+    )
+    item_is_rarer = F.col("n_item") <= F.col("n_partner")
+    oriented = candidates.frame.withColumns(
+        {
+            "rarer": F.when(item_is_rarer, F.col("item")).otherwise(F.col("partner")),
+            "other": F.when(item_is_rarer, F.col("partner")).otherwise(F.col("item")),
+        }
+    )
+    holders = {side: entries.lookup.withColumnRenamed("item", side) for side in ("rarer", "other")}
+    hits = stage(
+        oriented.join(holders["rarer"], [*scope, "rarer"])
+        .join(holders["other"], [*scope, "_branch", "other"], "left_semi")
+        .select(*pair, "n_short", "_branch", "weight")
+    )
+    totals = hits.frame.groupBy(pair).agg((F.max("n_short") + F.sum("weight")).alias("freq"))
+    return (
+        hits.frame.join(hits.derived_lookup(totals.where(keep)), pair, "left_semi")
+        .groupBy(*of_item, "_branch", "weight")
+        .agg(collect_sorted("partner").alias("items"))
+        .drop("_branch")
     )
 
 

@@ -27,6 +27,7 @@ from reelbasket.operators.crowds import (
     crowd_candidates,
     find_crowds,
     pair_columns,
+    top_candidates,
 )
 from reelbasket.operators.numbering import top_places_per_key
 from reelbasket.runtime.parallel import run_together
@@ -62,9 +63,7 @@ def top_partners(
     entries = memberships.withColumn("needed", F.lit(min_shared))
     crowds = find_crowds(entries, crowd_size)
     crowded = Crowded(entries, crowds)
-    # Members of exactly the same crowds tie as partners, so only the first few of them can win a
-    # place through crowds alone. This keeps crowds with a common cast from being paired up.
-    met = crowd_candidates(crowded.searched_by_leaders(k + 1), crowded.searched, _different())
+    met = top_candidates(crowded, k, min_shared).where(F.col("first") != F.col("second"))
     candidates = met.select(
         F.least("first", "second").alias("first"), F.greatest("first", "second").alias("second")
     )

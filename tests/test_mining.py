@@ -3,6 +3,7 @@
 from collections import Counter
 from fractions import Fraction
 from itertools import combinations
+from random import Random
 
 import pytest
 from hypothesis import given, settings
@@ -16,6 +17,7 @@ from reelbasket.operators.baskets import Pruning, distinct_memberships, prune_un
 from reelbasket.plans.mining import Thresholds, basket_itemsets, mine_baskets, mine_teams
 from reelbasket.queries.teams import director_rules_tables
 from tests.comparison import assert_same_rows, data_dir, rows_of
+from tests.plans import measured_work
 from tests.tables import frame
 
 
@@ -93,7 +95,33 @@ def test_both_strategies_equal_brute_force(spark, longest_enumerated, baskets, t
     assert_same_rows(mined.rule_table().collect(), rules)
 
 
-@pytest.mark.parametrize("n_long", [1, 2], ids=["set aside", "taken apart"])
+@pytest.mark.parametrize("min_freq", [2, 5])
+def test_splitting_by_frequent_pairs_equals_brute_force(spark, monkeypatch, min_freq):
+    limits = {"_LONGEST_ENUMERATED": 5, "_LONGEST_SPLIT_WHOLE": 3, "_FEW_PAIRS": 0}
+    for limit, value in limits.items():
+        monkeypatch.setattr(itemset_mining, limit, value)
+    draw, thresholds = Random(min_freq), Thresholds(0, 1, min_freq=min_freq)
+    baskets = [draw.sample("ABCDEFGHIJKLMN", draw.randint(1, 7)) for _ in range(40)]
+    baskets += baskets[:8]
+    found = basket_itemsets(baskets_of(spark, baskets), thresholds)
+    assert_same_rows(found.with_support().collect(), brute_force(baskets, thresholds)[0])
+
+
+def test_work_grows_in_proportion_to_the_length_of_long_baskets(spark):
+    def rows_shuffled(length):
+        items = [f"{number:04d}" for number in range(length)]
+        neighbours = [items[at : at + 2] for at in range(0, length, 2)]
+        baskets = baskets_of(spark, [items] * 3 + neighbours * 2)
+        with measured_work(spark) as work:
+            found = basket_itemsets(baskets, Thresholds(0, 0, min_freq=5)).sets.frame
+        expected = [(itemset, 5) for itemset in [*([item] for item in items), *neighbours]]
+        assert_same_rows(found.select("itemset", "freq").collect(), expected)
+        return work.rows_shuffled
+
+    assert rows_shuffled(2_000) <= 2.2 * rows_shuffled(1_000)
+
+
+@pytest.mark.parametrize("n_long", [1, 2])
 def test_very_long_baskets_count_without_being_enumerated(shuffling_spark, n_long):
     items = [f"{number:03d}" for number in range(100 * n_long)]
     long_ones = [items[at : at + 100] for at in range(0, len(items), 100)]
