@@ -1,25 +1,21 @@
-"""K-means over one-hot encoded baskets."""
+"""K-means over one-hot encoded baskets.
+
+The centres are a table with one row per item, so the vocabulary may be of any size. They are held
+as whole counts, which add up to the same sums in any order.
+"""
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.ml.clustering import KMeans, KMeansModel
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelbasket.operators.baskets import weigh_baskets
-from reelbasket.runtime.parallel import for_each
-from reelbasket.runtime.staging import Staged, stage
-
-# MLlib broadcasts the centres, which are dense vectors over the whole vocabulary.
-MAX_VOCABULARY = 100_000
+from reelbasket.runtime.staging import Staged, stage, stage_table
 
-_STARTS = 4
-_MAX_STARTS = 100
-_MAX_ITERATIONS = 1_000
-_SHAPES_PER_TASK = 200_000
+# A smaller gain than this is rounding, and moves no basket.
+_TOLERANCE = 1e-9
 
 
 @dataclass(frozen=True)
@@ -36,70 +32,83 @@ class Clustering:
 def cluster_baskets(baskets: DataFrame, k: int) -> Clustering:
     """Group non-empty baskets into ``k`` clusters, or one per distinct basket if there are fewer.
 
-    Equal baskets are clustered as one weighted point. The same baskets give the same grouping,
-    however they are ordered or partitioned.
+    Equal baskets are one weighted point, a *shape*. All start in one cluster. In each pass they go
+    to their nearest mean, and the shape that costs most opens a cluster that is still empty. Every
+    change lowers the total cost, and the passes end only when nothing changes. The same baskets
+    give the same grouping, however they are ordered or partitioned.
     """
     baskets = stage(baskets).frame
-    shapes = stage(weigh_baskets(baskets))
-    assigned = stage(_assign(shapes, k).withColumn("shape", F.monotonically_increasing_id()))
-
-    sizes = assigned.frame.groupBy("cluster_id").agg(F.sum("weight").alias("size"))
-    entries = assigned.frame.withColumn("item", F.explode("items"))
-    profiles = stage(
-        entries.groupBy("cluster_id", "item")
-        .agg(F.sum("weight").alias("weight"))
-        .join(assigned.derived_lookup(sizes), "cluster_id")
-        .select("cluster_id", "size", "item", (F.col("weight") / F.col("size")).alias("mean"))
+    named = {"shape": F.monotonically_increasing_id(), "lot": F.xxhash64("items")}
+    shapes = stage_table(weigh_baskets(baskets).withColumns(named))
+    clusters = range(max(1, min(k, shapes.rows)))
+    entries = shapes.frame.select("shape", "weight", "lot", F.explode("items").alias("item"))
+    assigned = entries.withColumn("cluster_id", F.lit(0))
+    placed = stage(shapes.frame.withColumn("cluster_id", F.lit(0)), sizes=_weights(clusters))
+    sizes = placed.metrics["sizes"]
+    while True:
+        centres = _centres(assigned, clusters)
+        placed = _nearest(assigned, centres, sizes)
+        if not shapes.rows or (all(sizes) and not placed.metrics["n_moved"]):
+            break
+        sizes, cluster_id = placed.metrics["sizes"], F.col("cluster_id")
+        if not all(sizes):
+            costliest, empty = placed.metrics["costliest"], sizes.index(0)
+            cluster_id = F.when(F.col("shape") == costliest.shape, empty).otherwise(cluster_id)
+            sizes[costliest.cluster_id] -= costliest.weight
+            sizes[empty] += costliest.weight
+        places = placed.lookup.select("shape", cluster_id.alias("cluster_id"))
+        assigned = entries.join(places, "shape")
+
+    final = shapes.frame.join(placed.lookup, "shape")
+    by_items = stage(final.select("items", "cluster_id", "distance"))
+    size = F.lit(sizes)[F.col("cluster_id")].cast("long")
+    profiles = (
+        centres.frame.select("item", F.posexplode("counts").alias("cluster_id", "count"))
+        .where(F.col("count") > 0)
+        .select("cluster_id", size.alias("size"), "item", (F.col("count") / size).alias("mean"))
     )
+    return Clustering(baskets.join(by_items.lookup, "items").drop("items"), profiles)
 
-    # |x - m|^2 = |m|^2 + the sum of 1 - 2m over the items of x.
-    mean = F.col("mean")
-    norms = profiles.frame.groupBy("cluster_id").agg(F.sum(mean * mean).alias("norm"))
-    offsets = (
-        entries.join(profiles.lookup, ["cluster_id", "item"])
-        .groupBy("shape")
-        .agg(F.sum(1 - 2 * mean).alias("offset"))
-    )
-    distance = F.greatest(F.col("norm") + F.col("offset"), F.lit(0.0)).alias("distance")
-    placed = stage(
-        assigned.frame.join(offsets, "shape")
-        .join(profiles.derived_lookup(norms), "cluster_id")
-        .select("items", "cluster_id", distance)
-    )
-    return Clustering(baskets.join(placed.lookup, "items").drop("items"), profiles.frame)
-
-
-def _assign(shapes: Staged, k: int) -> DataFrame:
-    """Add ``cluster_id`` to the distinct baskets."""
-    k = min(k, shapes.rows)
-    if k <= 1:
-        return shapes.frame.withColumn("cluster_id", F.lit(0))
-    vocabulary = stage(shapes.frame.select(F.explode("items").alias("item")).distinct())
-    if vocabulary.rows > MAX_VOCABULARY:
-        raise ValueError(f"Cannot cluster over {vocabulary.rows} items; at most {MAX_VOCABULARY}.")
-    encoder = CountVectorizerModel.from_vocabulary(
-        sorted(row.item for row in vocabulary.frame.collect()), "items", "features"
-    )
-    # MLlib draws its starting centres by position, so the layout must follow from the data alone.
-    n_tasks = shapes.rows // _SHAPES_PER_TASK + 1
-    laid_out = stage(shapes.frame.repartition(n_tasks, "items").sortWithinPartitions("items"))
-    points = encoder.transform(laid_out.frame)
-    return _best_model(points, k).transform(points).drop("features")
 
+def _weights(clusters: range) -> Column:
+    """An aggregate: the weight that each cluster holds."""
+    in_cluster = (F.when(F.col("cluster_id") == cluster, F.col("weight")) for cluster in clusters)
+    return F.array(*(F.zeroifnull(F.sum(weight)) for weight in in_cluster))
 
-def _best_model(points: DataFrame, k: int) -> KMeansModel:
-    """The cheapest of a few converged runs, starting afresh while all leave a cluster empty."""
 
-    def fit(seed: int) -> KMeansModel:
-        means = KMeans(k=k, seed=seed, tol=0.0, maxIter=_MAX_ITERATIONS)
-        return means.setWeightCol("weight").setPredictionCol("cluster_id").fit(points)
+def _centres(assigned: DataFrame, clusters: range) -> Staged:
+    """Per ``item``, the ``counts`` of each cluster's baskets that hold it."""
+    exact = [F.col("counts")[cluster].cast("decimal(18,0)") for cluster in clusters]
+    return stage_table(
+        assigned.groupBy("item").agg(_weights(clusters).alias("counts")),
+        squares=F.array(*(F.sum(count * count) for count in exact)),
+    )
 
-    def fills_every_cluster(model: KMeansModel) -> bool:
-        return sum(size > 0 for size in model.summary.clusterSizes) == k
 
-    for first_seed in range(0, _MAX_STARTS, _STARTS):
-        runs = for_each(points.sparkSession, fit, range(first_seed, first_seed + _STARTS))
-        if complete := [model for model in runs.values() if fills_every_cluster(model)]:
-            # Nine digits keep the order of a distributed sum from choosing between equal runs.
-            return min(complete, key=lambda model: float(f"{model.summary.trainingCost:.9g}"))
-    raise RuntimeError(f"None of {_MAX_STARTS} starts filled all {k} clusters.")
+def _nearest(assigned: DataFrame, centres: Staged, sizes: list[int]) -> Staged:
+    """Each shape's nearest ``cluster_id`` and its ``distance``. On a tie it stays where it is."""
+
+    def distance_to(cluster: int) -> Column:
+        # |x - m|^2 = |x| + |m|^2 - 2 x.m
+        if not (size := sizes[cluster]):
+            return F.lit(float("inf"))
+        norm = float(centres.metrics["squares"][cluster]) / size**2
+        return F.count("*") + norm - 2 * F.sum(F.col("counts")[cluster]) / size
+
+    clusters, distances, own = range(len(sizes)), F.col("distances"), F.col("cluster_id")
+    moves = F.array_min(distances) < distances[own] - _TOLERANCE
+    nearest = (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
+    measured = (
+        assigned.join(centres.lookup, "item")
+        .groupBy("shape", "weight", "lot", "cluster_id")
+        .agg(F.array(*map(distance_to, clusters)).alias("distances"))
+        .withColumns({"moved": moves, "cluster_id": F.when(moves, nearest).otherwise(own)})
+        .withColumn("distance", F.greatest(distances[own], F.lit(0.0)))
+    )
+    cost = F.struct(F.col("weight") * F.col("distance"), "lot")
+    return stage_table(
+        measured.drop("distances"),
+        sizes=_weights(clusters),
+        n_moved=F.count_if("moved"),
+        costliest=F.max_by(F.struct("shape", "weight", "cluster_id"), cost),
+    )

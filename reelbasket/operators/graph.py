@@ -8,11 +8,10 @@ from __future__ import annotations
 
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from reelbasket.operators.frames import union_all
-from reelbasket.runtime.parallel import run_together
+from reelbasket.operators.frames import stack, union_all
 from reelbasket.runtime.staging import Staged, stage, stage_table
 
 # Under fresh lots a star only halves in each pass; under the same lots it is gone after two.
@@ -77,31 +76,49 @@ def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
 def hops_from(memberships: DataFrame, sources: DataFrame) -> DataFrame:
     """Each ``member`` with its ``hops`` from the nearest member of ``sources``; null if unreached.
 
-    A breadth-first search in which each group is crossed once and then leaves the data, so that
-    the passes get cheaper as the search goes on.
+    A breadth-first search in which each group is crossed once. The memberships are stored again
+    without the crossed groups only when those have come to hold half of them.
     """
-    uncrossed = memberships.select("group", "member")
+    remaining = stage_table(memberships.select("group", "member"))
     frontier = stage(sources.select("member"))
-    layers = [memberships.select("member", F.lit(None).cast("int").alias("hops"))]
+    layers = [remaining.frame.select("member", F.lit(None).cast("int").alias("hops"))]
+    crossed, spent, n_spent = None, [], 0
     for hops in count():
         if not frontier.rows:
             break
-        layers.append(frontier.frame.withColumn("hops", F.lit(hops)))
-        if len(layers) > _MAX_OPEN_LAYERS:
-            layers[1:] = [stage(union_all(layers[1:])).frame]
-        frontier, uncrossed = _cross_groups(frontier, uncrossed)
+        layers[1:] = _kept_short([*layers[1:], frontier.frame.withColumn("hops", F.lit(hops))])
+        crossed, frontier, n_met = _cross_groups(remaining.frame, frontier, crossed)
+        spent, n_spent = _kept_short([*spent, crossed.frame]), n_spent + n_met
+        if frontier.rows and 2 * n_spent >= remaining.rows:
+            gone = stage(union_all(spent))
+            remaining = stage_table(remaining.frame.join(gone.lookup, "group", "left_anti"))
+            spent, n_spent = [], 0
     return union_all(layers).groupBy("member").agg(F.min("hops").alias("hops"))
 
 
-def _cross_groups(frontier: Staged, uncrossed: DataFrame) -> tuple[Staged, DataFrame]:
-    """The next frontier, and the memberships of the groups that are still not crossed."""
-    touched = uncrossed.join(frontier.lookup, "member", "left_semi")
-    crossed = stage(touched.select("group").distinct())
-    # Members of earlier frontiers have no groups left, so only the current one can turn up again.
-    met = uncrossed.join(crossed.lookup, "group", "left_semi").select("member").distinct()
-    reached, remaining = run_together(
-        uncrossed.sparkSession,
-        lambda: stage(met.join(frontier.lookup, "member", "left_anti")),
-        lambda: stage(uncrossed.join(crossed.lookup, "group", "left_anti")),
-    )
-    return reached, remaining.frame
+def _cross_groups(
+    memberships: DataFrame, frontier: Staged, came_through: Staged | None
+) -> tuple[Staged, Staged, int]:
+    """The groups that a frontier crosses, the next frontier, and the memberships in those groups.
+
+    A member is in no group that was crossed before the hop which reached them, so a search only
+    has to remember its last step.
+    """
+    touched = memberships.join(frontier.lookup, "member", "left_semi").select("group")
+    crossed = stage(_new_values(touched, came_through))
+    if not crossed.rows:
+        return crossed, stage(frontier.frame.limit(0)), 0
+    met, counted = memberships.join(crossed.lookup, "group", "left_semi"), Observation()
+    met = met.select("member").observe(counted, F.count("*").alias("n_met"))
+    return crossed, stage(_new_values(met, frontier)), counted.get["n_met"]
+
+
+def _new_values(values: DataFrame, known: Staged | None) -> DataFrame:
+    """The distinct values that are not ``known``, from a single shuffle."""
+    sides = {False: values} if known is None else {False: values, True: known.frame}
+    marked = stack(sides, "known").groupBy(*values.columns).agg(F.bool_or("known").alias("known"))
+    return marked.where("NOT known").drop("known")
+
+
+def _kept_short(frames: list[DataFrame]) -> list[DataFrame]:
+    return frames if len(frames) < _MAX_OPEN_LAYERS else [stage(union_all(frames)).frame]

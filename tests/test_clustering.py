@@ -46,3 +46,10 @@ def test_few_distinct_baskets_each_get_their_own_cluster(spark, n_distinct):
     assert rows_of(assignments.groupBy("cluster_id", "distance").count()) == [
         (cluster, 0.0, 3) for cluster in range(n_distinct)
     ]
+
+
+def test_the_vocabulary_may_be_of_any_size(spark):
+    rows = [(n, [f"{n % 2}-{item:05d}" for item in range(55_000)]) for n in range(4)]
+    baskets = frame(spark, rows, "basket long, items array<string>")
+    _, clusters, distances = zip(*rows_of(cluster_baskets(baskets, 2).assignments))
+    assert clusters in ((0, 1, 0, 1), (1, 0, 1, 0)) and not any(distances)

@@ -41,3 +41,12 @@ def test_an_enormous_group_is_crossed_in_one_hop(spark):
     assert rows_of(hops.groupBy("hops").count()) == [(0, 1), (1, 199_999)]
     components = connected_members(crowd).select("component", "component_size").distinct()
     assert rows_of(components) == [(0, 200_000)]
+
+
+def test_a_search_stores_the_memberships_again_only_when_half_are_spent(spark, monkeypatch):
+    stored, stage_table = [], graph.stage_table
+    monkeypatch.setattr(graph, "stage_table", lambda rows: stored.append(rows) or stage_table(rows))
+    rows = [*chain(range(6)), *((99, member) for member in range(100, 200))]
+    hops = hops_from(frame(spark, rows, SCHEMA), frame(spark, [(0,)], "member long"))
+    assert rows_of(hops.dropna()) == [(member, member) for member in range(6)]
+    assert len(stored) == 1
