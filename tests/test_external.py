@@ -27,8 +27,8 @@ def test_a_load_is_all_or_nothing_and_safe_to_repeat(spark):
         }
         database.load([TITLE, RATING], frames)
 
-    load(titles * 2, [(1, Decimal("7.5"), 3)])
-    load(titles, [(1, Decimal("7.5"), 3), (2, Decimal("0.0"), 0)])
+    load([title_row(0, end_year=1), *titles[1:]] * 2, [(1, Decimal("6.0"), 2)])
+    load(titles * 2, [(1, Decimal("7.5"), 3), (2, Decimal("0.0"), 0)])
     for breach in [(99, Decimal("5.0"), 1), (3, Decimal("10.1"), 1)]:
         with pytest.raises(Py4JJavaError, match="constraint"):
             load([title_row(50)], [breach])
