@@ -73,13 +73,15 @@ def format_chats(
     and rows without an id are one conversation. Equally cheap repairs go by the order of the
     automaton's states. No rows give no rows.
     """
-    order = F.struct(F.isnull("turn").alias("last"), "turn", "role", F.xxhash64("text").alias("hash"))
+    tiebreak = F.xxhash64("text").alias("text_hash")
+    order = F.struct(F.isnull("turn").alias("unnumbered"), "turn", "role", tiebreak)
     rows = turns.select(
         F.struct(F.col("conv_id").cast("long").alias("conv_id")).alias("conversation"),
         order.alias("order"),
         text_or_empty().alias("text"),
     )
-    long_ones = stage_table(rows.groupBy("conversation").count().where(F.col("count") > block_turns))
+    lengths = rows.groupBy("conversation").count()
+    long_ones = stage_table(lengths.where(F.col("count") > block_turns))
     short = rows.join(long_ones.lookup, "conversation", "left_anti")
     blocks = _blocks(short.withColumn("part", F.lit(0).cast("long"))).withColumns(
         {"before": F.lit(START), "after": F.lit(None).cast("string")}
@@ -100,10 +102,11 @@ def _blocks(rows: DataFrame) -> DataFrame:
 
 
 def _chained_blocks(rows: DataFrame, rules: TurnRules, block_turns: int) -> DataFrame:
-    """The blocks of long conversations, each with the state ``before`` and, but the last, ``after``."""
+    """The blocks of long conversations, with the states ``before`` and ``after`` each."""
     counted = stage_table(rows.withColumns({"n": F.lit(1), "row": F.monotonically_increasing_id()}))
     numbered = with_total_before(counted.frame, "n", ["order", "row"], "position", ["conversation"])
-    blocks = stage_table(_blocks(numbered.withColumn("part", F.expr(f"position div {block_turns}"))))
+    part = F.expr(f"position div {block_turns}")
+    blocks = stage_table(_blocks(numbered.withColumn("part", part)))
     summaries = map_batches(
         blocks.frame.drop("texts"),
         partial(_summarise_blocks, rules),

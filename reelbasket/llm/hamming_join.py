@@ -89,7 +89,7 @@ def _cells(fingerprints: DataFrame, grids: list[_Grid]) -> DataFrame:
 
 
 def _tiles(cells: DataFrame, block_size: int) -> DataFrame:
-    """Name the ``tile`` in which rows are compared: a whole cell, or two blocks of a crowded one."""
+    """Name the ``tile`` in which rows are compared: a cell, or two blocks of a crowded one."""
     crowded = stage_table(
         cells.groupBy("grid", "cell")
         .agg(F.ceil(F.count("*") / block_size).alias("n_blocks"))
@@ -141,7 +141,7 @@ def _whole_tiles(batches: Batches) -> Iterator[pa.Table]:
 
 
 class _Sweep:
-    """Rows sorted by cell with visitors last, so that a resident meets all later rows of its cell."""
+    """Rows sorted by cell with visitors last. A resident meets all later rows of its cell."""
 
     def __init__(self, cell: np.ndarray, visitor: np.ndarray, vertex: np.ndarray) -> None:
         order = np.lexsort((visitor, cell))

@@ -58,7 +58,7 @@ class Recipe:
 def plan_mix(docs: DataFrame, recipe: Recipe, quality: Column | None = None) -> DataFrame:
     """How often the mix takes each row.
 
-    Returns ``doc_id``, its ``size`` in words, its source's ``source_size`` and ``target``, the words
+    Returns ``doc_id``, its ``size`` in words, the ``source_size`` and ``target``, the words
     ``taken``, and ``source``, ``quality`` and ``copies``. Documents are never cut, so a source can
     miss its target by half a document.
 
@@ -133,7 +133,8 @@ def _with_weights(
             "origin struct<source: string>, weight double",
         )
         return sources.join(F.broadcast(named), "origin", "left").fillna({"weight": 0.0})
-    counted = stage_table(sources.withColumns({"unnamed": F.isnull("origin.source"), "n": F.lit(1)}))
+    unnamed = F.isnull("origin.source")
+    counted = stage_table(sources.withColumns({"unnamed": unnamed, "n": F.lit(1)}))
     ranked = with_total_before(counted.frame, "n", ["unnamed", "origin"], "rank")
     cycle = F.lit([float(weight) for weight in weights])
     return ranked.withColumn("weight", cycle[F.col("rank") % len(weights)])

@@ -1,7 +1,7 @@
 """Finding and masking personal data by anchor expansion.
 
 One Aho-Corasick pass over a text finds every *anchor*: an at-sign, a digit, a URL scheme or a cue
-such as "IBAN". A small parser for that kind of data then finds the boundaries around the anchor, and
+such as "IBAN". A small parser for that kind of data finds the boundaries around the anchor, and
 a validator checks what lies between them. Text without anchors is never parsed, and nothing is
 shuffled.
 """
@@ -51,7 +51,7 @@ class Detector:
 
 
 def find_personal_data(docs: DataFrame, redact: bool = False) -> DataFrame:
-    """Each row's ``doc_id`` and ``spans`` of ``kind``, ``start`` and ``end``, as :func:`find_spans`.
+    """Each row's ``doc_id`` and the ``spans`` that :func:`find_spans` gives its text.
 
     With ``redact``, the ``text`` follows, as :func:`redacted` leaves it. Null and empty texts have
     no spans, null ids and repeated rows are scanned like any other row, and no rows give no rows.
@@ -81,7 +81,7 @@ def find_spans(text: str) -> list[Span]:
 
 
 def redacted(text: str, spans: Iterable[Span]) -> str:
-    """Replace each span by its kind, as in ``[EMAIL]``. Overlapping spans share the first's mark."""
+    """Replace each span by its kind, as in ``[EMAIL]``. Overlapping spans share one mark."""
     parts, done = [], 0
     for kind, start, end in sorted(spans, key=lambda span: (span.start, -span.end)):
         if start >= done:
@@ -91,7 +91,7 @@ def redacted(text: str, spans: Iterable[Span]) -> str:
 
 
 def _around(before: str, after: str, may_start_at_anchor: bool = False) -> Expansion:
-    """Go left over the characters ``before``, and right by the pattern ``after`` from the anchor."""
+    """From the anchor, go left over characters ``before`` and right by the pattern ``after``."""
     belongs, rest = re.compile(before).match, re.compile(after).match
 
     def expand(text: str, anchor: int, _end: int, floor: int) -> tuple[int, int] | None:
@@ -174,7 +174,7 @@ _SECRET_CUES = ("password", "passwd", "secret", "token", "api_key", "api-key", "
 
 DETECTORS = (
     Detector("email", ["@"], _around(_MAILBOX, rf"@{_LABEL}(?:\.{_LABEL})+")),
-    Detector("ip", [f".{digit}" for digit in digits], _around("[0-9]", r"(?:\.[0-9]++){3}"), _is_ipv4),
+    Detector("ip", [f".{n}" for n in digits], _around("[0-9]", r"(?:\.[0-9]++){3}"), _is_ipv4),
     Detector("card", digits, _from_anchor("[0-9](?:[ -]?[0-9])++"), _is_card),
     Detector("phone", ["+"], _from_anchor(r"\+[0-9][ ().0-9-]+[0-9]"), _has_digits(8, 15)),
     Detector(
@@ -195,7 +195,9 @@ DETECTORS = (
         _is_ipv6,
     ),
     Detector("street", [f" {kind}" for kind in _STREET_KINDS], _street),
-    Detector("local_phone", _PHONE_CUES, _after_cue(r"\(?[0-9][ ().0-9-]+[0-9]"), _has_digits(7, 15)),
+    Detector(
+        "local_phone", _PHONE_CUES, _after_cue(r"\(?[0-9][ ().0-9-]+[0-9]"), _has_digits(7, 15)
+    ),
     Detector("login", ["://"], _after_cue(r"[^\s/:@]++:[^\s/@]++(?=@)", separator="")),
     Detector(
         "iban",

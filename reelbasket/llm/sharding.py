@@ -2,7 +2,7 @@
 
 Balanced label propagation (Ugander and Backstrom, WSDM 2013): linked documents start evenly spread,
 and in every pass each asks to move to the shard that holds most of its neighbours. Requests are
-granted as far as the shards' capacities allow, counting the room that leavers free. Documents without
+granted as far as the capacities allow, counting the room that leavers free. Documents without
 links take no part; they are dealt out last, to level the shards.
 
 Texts are read once and never shuffled.
@@ -25,7 +25,7 @@ from reelbasket.runtime.staging import Staged, stage_table
 
 # A document above this share of a shard is too coarse for levelling, and is placed on its own.
 _BULKY_SHARE = 0.01
-# Requests are granted in lots, about this many in all, and at least one per gain and pair of shards.
+# Requests are granted in about this many lots, and at least one per gain and pair of shards.
 _LOTS = 1 << 15
 _GAIN_CLASSES = 4
 
@@ -40,7 +40,7 @@ def assign_shards(
     """Each row's ``doc_id``, ``size``, ``text_crc32``, ``shard`` and gapless ``slot`` in its shard.
 
     The size is the text's UTF-8 bytes plus one for a separator. Equal texts are linked, and so are
-    the pairs of ``doc_id`` and ``linked_id`` in ``links``. No move takes a shard more than ``slack``
+    the pairs of ``doc_id`` and ``linked_id`` in ``links``. No move takes a shard over ``slack``
     above the mean size, so a group too large for one shard is cut. Propagation ends when no
     request can be granted, or after ``max_passes``. Slots follow a hash, which shuffles each shard.
 
@@ -149,7 +149,9 @@ def _propagate(
         if not granted:
             break
         moves = literal_frame(
-            edges.sparkSession, ({"lot": x.lot, "to": x.target} for x in granted), "lot long, to int"
+            edges.sparkSession,
+            ({"lot": lot.lot, "to": lot.target} for lot in granted),
+            "lot long, to int",
         )
         moved = requests.frame.join(F.broadcast(moves), "lot", "left")
         placed = stage_table(
@@ -159,7 +161,7 @@ def _propagate(
 
 
 def _requests(placed: Staged, edges: DataFrame, n_shards: int, seed: int) -> DataFrame:
-    """Each vertex with its best ``target``, the ``gain`` in uncut links, and if any, its ``lot``."""
+    """Each vertex with its best ``target``, the ``gain`` in uncut links, and then its ``lot``."""
     neighbours = placed.lookup.selectExpr("doc_id AS linked_id", "shard", "rank AS leader")
     votes = edges.join(neighbours, "linked_id").drop("linked_id")
     at_home = F.isnotnull("size")

@@ -5,7 +5,7 @@ overlapping chunks. Near a cut the tokens may be wrong; two chunks are spliced o
 both found at the same offsets, with the same ids, and out of reach of both cuts.
 
 That splice is exact. A pre-tokenizer scans left to right without looking back, so the left chunk is
-right as far as it never saw its end, and the right chunk is right from any true boundary on. Without
+correct as far as it never saw its end, and the right one from any true boundary on. Without
 a pre-tokenizer, a BPE encoding is right if every two adjacent tokens are (Berglund and van der
 Merwe, 2023), and around a common token each such pair comes from one of the chunks.
 """

@@ -139,7 +139,8 @@ def _distinct_examples(examples: DataFrame) -> DataFrame:
 
     Otherwise every rare word of one much-copied toxic text would look toxic.
     """
-    sketches = map_batches(examples, _sketch, "doc_id long, row long, toxic boolean, sketch array<long>")
+    schema = "doc_id long, row long, toxic boolean, sketch array<long>"
+    sketches = map_batches(examples, _sketch, schema)
     holder = F.struct("doc_id", "row", F.size("sketch").alias("n_shingles"))
     novel = (
         sketches.select("toxic", holder.alias("holder"), F.explode("sketch").alias("shingle"))
@@ -199,7 +200,7 @@ def _term_counts(examples: DataFrame, cells: Sequence[str]) -> DataFrame:
     """In how many examples of each class and fold a word occurs, also summed over each stem."""
     words = map_batches(examples, _count_words, "word string, cell long, n long")
     stems = (
-        F.when(F.length("word") >= length, F.concat(F.left("word", F.lit(length)), F.lit(STEM_MARK)))
+        F.when(F.length("word") >= length, F.concat(words.word.substr(1, length), F.lit(STEM_MARK)))
         for length in STEM_LENGTHS
     )
     in_cell = (F.when(F.col("cell") == n, F.col("n")).otherwise(0) for n in range(len(cells)))
@@ -225,7 +226,7 @@ def _count_words(batches: Batches) -> Batches:
 def _contrast(
     toxic: Column, n_toxic: int, clean: Column, n_clean: int, prior_count: float
 ) -> tuple[Column, Column]:
-    """A term's smoothed log-odds, and the log-likelihood gained by giving each class its own rate."""
+    """A term's smoothed log-odds, and the log-likelihood gained by a rate for each class."""
     prior, pooled = prior_count / (n_toxic + n_clean), (toxic + clean) / (n_toxic + n_clean)
     gains = (
         F.when(count > 0, count * F.log(count / total / pooled)).otherwise(0.0)
@@ -282,7 +283,7 @@ def _fit_chance_law(clean: DataFrame) -> ChanceLaw:
 
 
 def _fit_logistic(outcomes: Sequence[tuple[float, bool, int]]) -> tuple[float, float]:
-    """Intercept and slope for counts by evidence and label, with Platt's (1999) softened targets."""
+    """Intercept and slope for counts by evidence and label, with Platt's (1999) soft targets."""
     evidence, toxic, n = np.array(outcomes, float).reshape(-1, 3).T
     n_toxic, n_clean = n @ toxic, n @ (1 - toxic)
     target = np.where(toxic, (n_toxic + 1) / (n_toxic + 2), 1 / (n_clean + 2))

@@ -141,7 +141,7 @@ def _costs_of(steps: Mapping[tuple[str, str], Step]) -> Costs:
 
 
 def _relax(stages: Iterable[Costs], first: str) -> tuple[dict[str, float], list[dict[str, str]]]:
-    """The least cost of ending in each state, and for each stage where its states were come from."""
+    """The least cost of ending in each state, and per stage the best predecessor of each state."""
     totals, trail = {first: 0.0}, []
     for costs in stages:
         reached, came_from = {}, {}

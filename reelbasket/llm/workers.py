@@ -29,7 +29,8 @@ def map_batches(
 ) -> DataFrame:
     """``mapInArrow`` with a function of this library, which executors need not have installed."""
     _ship_library(rows.sparkSession)
-    return rows.mapInArrow(convert, schema if isinstance(schema, str) else from_arrow_schema(schema))
+    declared = schema if isinstance(schema, str) else from_arrow_schema(schema)
+    return rows.mapInArrow(convert, declared)
 
 
 def text_slices(batches: Batches, max_bytes: int = _BATCH_BYTES) -> Iterator[pa.RecordBatch]:
