@@ -29,7 +29,7 @@ OUTPUT_SETTING = "spark.reelbasket.tokens.dir"
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that are null, too short, repetitive, or abnormal for their language and source."""
+    """Drop texts that are null, short, repetitive, or abnormal for their language and source."""
     return drop_low_quality(docs)
 
 
@@ -86,7 +86,8 @@ def main() -> None:
     arguments = parser.parse_args()
     logging.basicConfig(format="%(message)s")
     logger.setLevel(logging.INFO)
-    run(build_session("corpus-pipeline", settings={OUTPUT_SETTING: arguments.output}), arguments.tables)
+    spark = build_session("corpus-pipeline", settings={OUTPUT_SETTING: arguments.output})
+    run(spark, arguments.tables)
 
 
 if __name__ == "__main__":
