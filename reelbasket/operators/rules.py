@@ -90,13 +90,15 @@ def productive_rules(rules: Staged) -> DataFrame:
     """The rules that are more confident than every simpler rule with the same consequents.
 
     A simpler rule that is at least as confident has passed the thresholds too, so it is found
-    among ``rules`` (Bayardo, Agrawal and Gunopulos, ICDE 1999).
+    among ``rules`` (Bayardo, Agrawal and Gunopulos, ICDE 1999). The simplest has no antecedents,
+    and beating it means a lift above 1.
     """
     antecedents = F.col("antecedents")
     strength = share_sort_key(F.col("freq"), F.col("antecedent_freq"))
     rivals = rules.lookup.select(antecedents.alias("fewer"), "consequents", strength.alias("rival"))
     return (
-        rules.frame.withColumn("mask", F.explode_outer(subset_masks(antecedents, proper=True)))
+        rules.frame.where(strength > share_sort_key(F.col("consequent_freq"), F.col("n_baskets")))
+        .withColumn("mask", F.explode_outer(subset_masks(antecedents, proper=True)))
         .withColumn("fewer", subset_at(antecedents, F.col("mask")))
         .join(rivals, ["fewer", "consequents"], "left")
         .groupBy(*RULE_COLUMNS)

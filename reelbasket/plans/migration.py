@@ -7,21 +7,31 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelbasket.functions.arrays import as_set
+from reelbasket.functions.arrays import collect_sorted
 from reelbasket.model.documents import COLLECTIONS, CREDIT_LISTS, TITLES
 from reelbasket.model.specs import Collection
 from reelbasket.operators.constraints import column_faults
-from reelbasket.operators.frames import union_all
-from reelbasket.operators.merge import differences
-from reelbasket.operators.nesting import embed_lists
+from reelbasket.operators.frames import stack, union_all
+from reelbasket.operators.merge import differences, merge_rows
+from reelbasket.operators.nesting import embed_lists, list_entries
 from reelbasket.operators.screening import Screened
 from reelbasket.runtime.parallel import for_each, run_together
-from reelbasket.sources.collections import read_collection, write_collection, write_json_lines
+from reelbasket.runtime.staging import stage_table
+from reelbasket.sources.collections import (
+    REMOVED,
+    StoredCollection,
+    open_collections,
+    read_collection,
+    write_collection,
+    write_json_lines,
+)
 from reelbasket.sources.releases import Release, new_release
-from reelbasket.sources.tables import Tables
+from reelbasket.sources.tables import Tables, read_parquet
 
 JSON_EXPORT = "titles_json"
+ACTION = "migrate_action"
 
+_ACTIONS = ("inserted", "rebuilt", "deleted", "unchanged")
 _SOURCE_TABLES = {"titles": "title", "persons": "person", "ratings": "rating"}
 
 
@@ -95,6 +105,55 @@ def _migrate(
     }
 
 
+def migrate_changed_titles(
+    spark: SparkSession,
+    catalog: Tables,
+    stored: StoredCollection,
+    output_dir: str,
+    fold_after: int = 16,
+) -> Release:
+    """Publish the ``stored`` titles brought up to date, writing only the documents that changed.
+
+    Documents are compared exactly, lists entry by entry. The release refers to the stored files for
+    the unchanged ones, until ``fold_after`` sets of changes have gathered and one new copy is
+    written. It also holds ``actions``: what became of every stored or current title.
+    """
+    screened = screen_source_rows(catalog, TITLES)
+    current = embed_title_lists(screened.accepted, catalog)
+    before = stored.read(spark).select(*TITLES.columns)
+    # A title that nothing current replaces has left the catalogue, or has become invalid.
+    merged = merge_rows(before, current, "tconst").withColumnRenamed("merge_action", ACTION)
+    merged = merged.replace({"kept": "deleted", "updated": "rebuilt"}, subset=ACTION)
+    action = F.col(ACTION)
+    written = F.when(action.isin("inserted", "rebuilt"), F.struct(*TITLES.columns[1:]))
+    decided = stage_table(
+        merged.select("tconst", ACTION, written.alias("document")),
+        **{name: F.count_if(action == name) for name in _ACTIONS},
+    )
+    with new_release(spark, output_dir, "migrate_changed_titles") as release:
+        has_changes = decided.metrics["unchanged"] < decided.rows
+        if has_changes:
+            changes = decided.frame.where(action != "unchanged")
+            removed = (action == "deleted").alias(REMOVED)
+            stored = stored.with_changes(release, changes.select("tconst", "document.*", removed))
+        fold = has_changes and len(stored.changes) >= fold_after
+        tally, *_ = run_together(
+            spark,
+            lambda: screened.quarantine(release.quarantine_path(TITLES.name)),
+            lambda: stored.publish(spark, release, fold),
+            lambda: decided.frame.select("tconst", ACTION).write.parquet(release.path("actions")),
+        )
+        n_stored = decided.rows - decided.metrics["deleted"]
+        release.report.update(decided.metrics, n_rejected=tally.rejected, n_stored=n_stored)
+    return release
+
+
+def read_changed_titles(spark: SparkSession, release: Release) -> DataFrame:
+    """The updated collection with each title's ``migrate_action``; deleted ones are only an id."""
+    actions = read_parquet(spark, release.path("actions"), f"tconst long, {ACTION} string")
+    return open_collections(spark, release.folder)[TITLES.name].join(actions, "tconst", "full")
+
+
 def reconcile_collections(spark: SparkSession, release: Release) -> DataFrame:
     """Per collection the rows read and rejected, and the documents and list entries it holds."""
 
@@ -115,8 +174,30 @@ def reconcile_collections(spark: SparkSession, release: Release) -> DataFrame:
 def stale_titles(catalog: Tables, titles: DataFrame) -> DataFrame:
     """Where a titles collection differs from what migrating the catalogue would give today.
 
-    Lists are compared as sets, so their order, repeats and nulls are no finding.
+    Lists are compared as sets, so their order, repeats and nulls are no finding. That is done entry
+    by entry, without gathering any title's cast.
     """
-    expected = embed_title_lists(screen_source_rows(catalog, TITLES).accepted, catalog)
-    tidied = {name: as_set(F.col(name)) for name in TITLES.list_columns}
-    return differences(expected, titles.withColumns(tidied), "tconst")
+    valid = screen_source_rows(catalog, TITLES).accepted
+    in_columns = differences(valid, titles, "tconst").withColumn("field", F.explode_outer("fields"))
+    credits = catalog["credit"].where(F.col("bridge").isin(*CREDIT_LISTS))
+    due_people = credits.replace(CREDIT_LISTS, subset="bridge").select("tconst", "bridge", "nconst")
+    due_genres = catalog["has_genre"].select("tconst", F.lit("genres"), "genre_name")
+    in_lists = union_all(
+        _unequal_lists(due, list_entries(titles, "tconst", names, "entry"))
+        for due, names in ((due_people, list(CREDIT_LISTS.values())), (due_genres, ["genres"]))
+    ).join(valid, "tconst", "left_semi")
+    finding = F.coalesce(F.max("finding"), F.lit("changed"))
+    fields = F.when(finding == "changed", collect_sorted("field")).otherwise(F.array())
+    return (
+        in_columns.unionByName(in_lists, allowMissingColumns=True)
+        .groupBy("tconst")
+        .agg(finding.alias("finding"), fields.alias("fields"))
+    )
+
+
+def _unequal_lists(*sides: DataFrame) -> DataFrame:
+    """The ``tconst`` and ``field`` of each list with an entry that only one side has."""
+    entry = ("tconst", "field", "entry")
+    both = stack({number: side.toDF(*entry).dropna() for number, side in enumerate(sides)}, "side")
+    one_sided = both.groupBy(*entry).agg((F.min("side") == F.max("side")).alias("one_sided"))
+    return one_sided.where("one_sided").select("tconst", "field").distinct()

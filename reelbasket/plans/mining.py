@@ -149,7 +149,14 @@ def _producers_in_tables(catalog: Tables, thresholds: Thresholds) -> Mined:
 
 
 def _genres_in_documents(collections: Tables, thresholds: Thresholds) -> Mined:
-    return mine_baskets(list_baskets(collections["titles"], "genres"), thresholds)
+    """What is fetched here is documents: those with any entry in their list."""
+    titles = collections["titles"]
+    mined, n_fetched = run_together(
+        titles.sparkSession,
+        lambda: mine_baskets(list_baskets(titles, "genres"), thresholds),
+        titles.where(F.size("genres") > 0).count,
+    )
+    return replace(mined, input_counts={**mined.input_counts, "n_fetched": n_fetched})
 
 
 def _directors_in_documents(collections: Tables, thresholds: Thresholds) -> Mined:

@@ -4,10 +4,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelbasket.plans import collaboration, estimates
+from reelbasket.plans import careers, collaboration, estimates
 from reelbasket.sources.catalog import open_catalog
 
 
+def person_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every person's active years, professions, best-known titles and audience rating."""
+    return careers.person_profiles(open_catalog(spark, data_dir))
+
+
 def top_collaborators(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each person's three most frequent collaborators."""
     return collaboration.top_collaborators(open_catalog(spark, data_dir)["credit"])

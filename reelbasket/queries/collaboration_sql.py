@@ -80,3 +80,24 @@ SELECT t.segment AS nconst, itemset AS genres, t.freq, t.freq / t.n AS confidenc
        t.freq / t.n * o.n / o.freq AS lift
 FROM typical AS t JOIN overall AS o USING (itemset)
 """
+
+CAREER_PROFILES = """
+WITH credits AS (
+    SELECT DISTINCT * FROM cat_credit SEMI JOIN cat_title USING (tconst)
+    WHERE bridge IN ('acts_in', 'directs', 'produces', 'writes')
+), roles AS (
+    SELECT nconst, list(bridge ORDER BY n DESC, bridge) AS professions
+    FROM (SELECT nconst, bridge, count(*) AS n FROM credits GROUP BY ALL) GROUP BY nconst
+)
+SELECT nconst, primary_name, count(tconst) AS n_titles, count(num_votes) AS n_rated,
+       min(start_year) AS first_year, max(start_year) AS last_year,
+       coalesce(any_value(professions), []) AS professions,
+       coalesce(list(tconst ORDER BY num_votes DESC, tconst) FILTER (num_votes IS NOT NULL), [])[:4]
+           AS known_for,
+       sum(average_rating * num_votes) FILTER (num_votes > 0)
+           / sum(num_votes) FILTER (num_votes > 0) AS weighted_rating
+FROM cat_person LEFT JOIN roles USING (nconst)
+LEFT JOIN (SELECT DISTINCT nconst, tconst FROM credits) USING (nconst)
+LEFT JOIN cat_title USING (tconst) LEFT JOIN cat_rating USING (tconst)
+GROUP BY nconst, primary_name
+"""

@@ -12,6 +12,7 @@ from reelbasket.runtime.reporting import report
 from reelbasket.runtime.workspace import scratch_folder
 from reelbasket.sources.catalog import open_catalog
 from reelbasket.sources.collections import (
+    StoredCollection,
     open_collections,
     open_feed,
     read_collection,
@@ -67,11 +68,23 @@ def resume_migration(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stale_title_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The title documents that are missing, unexpected or out of step with the catalogue."""
-    titles = open_collections(spark, data_dir)["titles"]
+    """The migrated titles that are missing, unexpected or out of step with the catalogue."""
+    titles = _earlier_migration(data_dir).read(spark)
     return migration.stale_titles(open_catalog(spark, data_dir), titles)
 
 
+def migrate_changed_titles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The migrated titles brought up to date: inserted, rebuilt, deleted or unchanged."""
+    catalog, stored = open_catalog(spark, data_dir), _earlier_migration(data_dir)
+    output_dir = scratch_folder(spark, "titles")
+    release = migration.migrate_changed_titles(spark, catalog, stored, output_dir)
+    return migration.read_changed_titles(spark, release)
+
+
+def _earlier_migration(data_dir: str) -> StoredCollection:
+    return StoredCollection(TITLES.name, f"{data_dir}/migrated_titles.parquet", "table")
+
+
 def export_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """The title documents after a trip through JSON Lines."""
     path = scratch_folder(spark, "titles-json")
@@ -88,6 +101,11 @@ def validate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return checked.select("feed_id", "is_valid", "faults")
 
 
+def infer_document_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fields, types and lengths that the feed's documents really hold, at any depth."""
+    return feeds.document_shapes(open_feed(spark, data_dir))
+
+
 def insert_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Insert the feed into the collections; per message, inserted, duplicate or invalid."""
     collections, feed = open_collections(spark, data_dir), open_feed(spark, data_dir)

@@ -39,10 +39,17 @@ SELECT coalesce(e.tconst, a.tconst) AS tconst,
             ELSE 'changed' END AS finding,
        if(finding = 'changed', {_UNEQUAL_FIELDS}, []) AS fields
 FROM ({TITLE_DOCUMENTS}) AS e
-FULL JOIN (SELECT * REPLACE ({_TIDIED_LISTS}) FROM title_docs) AS a ON e.tconst = a.tconst
+FULL JOIN (SELECT * REPLACE ({_TIDIED_LISTS}) FROM migrated_titles) AS a ON e.tconst = a.tconst
 WHERE finding <> 'changed' OR len(fields) > 0
 """
 
+UPDATED_TITLES = f"""
+SELECT coalesce(e.tconst, a.tconst) AS tconst, e.* EXCLUDE (tconst),
+       CASE WHEN a.tconst IS NULL THEN 'inserted' WHEN e.tconst IS NULL THEN 'deleted'
+            WHEN len({_UNEQUAL_FIELDS}) > 0 THEN 'rebuilt' ELSE 'unchanged' END AS migrate_action
+FROM ({TITLE_DOCUMENTS}) AS e FULL JOIN migrated_titles AS a ON e.tconst = a.tconst
+"""
+
 TITLES_THROUGH_JSON = "SELECT * FROM title_docs"
 
 _TITLE_ENTRIES = " + ".join(f"len({name})" for name in ("genres", *CREDIT_LISTS.values()))

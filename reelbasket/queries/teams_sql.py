@@ -72,6 +72,7 @@ SELECT * FROM found AS rule ANTI JOIN found AS simpler
     ON simpler.consequents = rule.consequents AND simpler.confidence >= rule.confidence
     AND simpler.antecedents <> rule.antecedents
     AND list_has_all(rule.antecedents, simpler.antecedents)
+WHERE rule.lift > 1 + 1e-12
 """
 
 PRUNED_DIRECTOR_BASKETS = _as_baskets(_pruned(_credited("directs")))

@@ -6,6 +6,7 @@ All of it is made up for the tests, including the deliberately corrupted cells a
 from __future__ import annotations
 
 import json
+from collections import defaultdict
 from datetime import datetime, timedelta
 from decimal import Decimal
 from random import Random
@@ -34,7 +35,9 @@ REGULARS = ["\U0001f3ac", "\uff5e", "", "Twin", "Twin", None]
 
 def awkward_tables(seed: int = 0) -> dict[str, list[tuple]]:
     draw = Random(seed)
-    return _dump(draw) | _catalog(draw) | {"title_docs": _documents(draw), "doc_feed": _feed(draw)}
+    tables = _dump(draw) | _catalog(draw)
+    tables |= {"title_docs": _documents(draw), "doc_feed": _feed(draw)}
+    return tables | {"migrated_titles": _earlier_migration(tables)}
 
 
 def _rarely(draw: Random, odd: list, usual: object) -> object:
@@ -155,6 +158,20 @@ def _documents(draw: Random) -> list[tuple]:
     return [document(title) for title in range(N_TITLES)]
 
 
+def _earlier_migration(tables: dict[str, list[tuple]]) -> list[tuple]:
+    """Of every four titles, one differs, one is missing, one agrees and one has reversed lists."""
+    lists = defaultdict(set)
+    genres = [(*row, "genres") for row in tables["cat_has_genre"]]
+    names = ("genres", *BRIDGES)
+    for title, entry, name in tables["cat_credit"] + genres:
+        lists[title, name].add(entry)
+    return tables["title_docs"][::4] + [
+        (*row, *(sorted(lists[row[0], name], reverse=row[0] % 2 == 1) for name in names))
+        for row in tables["cat_title"]
+        if row[0] % 4 > 1
+    ]
+
+
 def _feed(draw: Random) -> list[tuple]:
     valid = {
         "titles": {

@@ -21,6 +21,7 @@ SCHEMAS = {
     **{name: file.schema for name, file in DUMP_FILES.items()},
     **{f"cat_{table.name}": table.schema for table in (TITLE, PERSON, RATING, HAS_GENRE, CREDIT)},
     "title_docs": TITLES.schema,
+    "migrated_titles": TITLES.schema,
     "doc_feed": FEED.schema,
 }
 

@@ -7,13 +7,18 @@ import pytest
 
 from reelbasket.model.documents import BATCH_SIZE, TITLES
 from reelbasket.plans.feeds import insert_documents, read_upserted, upsert_documents
-from reelbasket.plans.migration import JSON_EXPORT, migrate_collections, stale_titles
+from reelbasket.plans.migration import (
+    JSON_EXPORT,
+    migrate_changed_titles,
+    migrate_collections,
+    stale_titles,
+)
 from reelbasket.plans.resumable_migration import RUN_COLUMN, migrate_pending_titles, migrated_titles
 from reelbasket.queries.documents import resume_migration
 from reelbasket.queries.documents_sql import TITLE_DOCUMENTS
 from reelbasket.sources import files
 from reelbasket.sources.catalog import open_catalog
-from reelbasket.sources.collections import open_collections, open_feed
+from reelbasket.sources.collections import StoredCollection, open_collections, open_feed
 from tests.comparison import assert_matches_sql, data_dir, rows_of
 from tests.tables import file_sizes, file_stamps, frame, title_row, write_tables
 
@@ -61,6 +66,29 @@ def test_stale_documents_name_the_fields_that_differ(spark, tmp_path):
     ]
 
 
+def test_an_update_writes_only_the_documents_that_changed(spark, tmp_path):
+    output = str(tmp_path / "out")
+    original = catalog_with_titles(spark, tmp_path / "0", range(50))
+    migrate_collections(spark, original, output, ["titles"])
+
+    def update(version, titles):
+        catalog = open_catalog(spark, write_tables(tmp_path / version, {"cat_title": titles}))
+        stored = StoredCollection.find(spark, output, "titles")
+        release = migrate_changed_titles(spark, catalog, stored, output, fold_after=3)
+        valid = [(*title, [], [], [], [], []) for title in titles if title[1]]
+        assert rows_of(open_collections(spark, output)["titles"]) == valid
+        actions = (release.report[name] for name in ("inserted", "rebuilt", "deleted", "n_stored"))
+        return *actions, sum(file_sizes(release.path("titles_changes")))
+
+    revised = [title_row(1, title_type=None), title_row(2, end_year=0)]
+    revised += map(title_row, range(3, 51))
+    assert update("1", revised) == (1, 1, 2, 49, 4)
+    assert update("2", revised) == (0, 0, 0, 49, 0)
+    assert update("3", [*map(title_row, range(50))]) == (2, 1, 1, 50, 4)
+    assert update("4", revised) == (1, 1, 2, 49, 4)
+    assert not StoredCollection.find(spark, output, "titles").changes
+
+
 def test_a_resumed_migration_stores_every_document_once(spark):
     stored = resume_migration(spark, data_dir("sf0.01"))
     assert rows_of(stored.select(RUN_COLUMN).distinct()) == [(1,), (2,)]
@@ -100,6 +128,7 @@ def test_a_wave_that_fails_to_commit_is_never_seen(spark, awkward_dir, tmp_path)
     migrate_pending_titles(spark, catalog, output, n_waves=2)
     stored = migrated_titles(spark, output)
     assert_matches_sql(stored.drop(RUN_COLUMN), TITLE_DOCUMENTS, awkward_dir)
+    assert_matches_sql(open_collections(spark, output)["titles"], TITLE_DOCUMENTS, awkward_dir)
     complete = file_stamps(tmp_path)
     assert all(complete[path] == first_wave[path] for path in first_wave if "part-" in path.name)
     assert migrate_pending_titles(spark, catalog, output) == 0
