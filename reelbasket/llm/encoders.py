@@ -7,15 +7,19 @@ nothing is truncated or padded, and special strings inside a text are treated as
 from __future__ import annotations
 
 import os
+import re
 import sys
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cache, lru_cache
-from itertools import chain, pairwise
+from itertools import chain
 from pathlib import Path
+from string import ascii_letters
 from typing import Protocol
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer, pre_tokenizers
 
@@ -23,9 +27,10 @@ from reelbasket.llm.workers import bounds_of, utf8_bytes, utf8_strings
 
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 
-_REMEMBERED_WORDS = 750_000
-_LONGEST_REMEMBERED = 40
-_WORDS_PER_CALL = 500
+_MEMORY_BYTES = 40 << 20
+_MEMORY_BATCHES = 1_000
+_WORDS_PER_CALL = 200
+_STOPS = ".,;:!?"
 # More characters than a splitting pattern or a normaliser looks ahead.
 _PATTERN_LOOKAHEAD = 16
 
@@ -81,9 +86,9 @@ class _JsonEncoder:
             and isinstance(splitter, pre_tokenizers.ByteLevel)
             and splitter.use_regex
             and not splitter.add_prefix_space
-            and not any(t.rstrip or t.content.split() != [t.content] for t in added)
+            and not any(t.rstrip or re.search(rf"[\s{_STOPS}]", t.content) for t in added)
         )
-        self._remembered: dict[str, bytes] = {}
+        self._memory = _WordMemory(self._encode_words)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         if self._words_are_independent:
@@ -97,40 +102,48 @@ class _JsonEncoder:
         return encoding.ids, {encoding.token_to_chars(first)[0]: first for first in firsts}
 
     def _encode_word_by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Encode each distinct word once.
-
-        No match of the byte-level pattern runs from another character into white space, and the
-        pattern never looks back, so a text can be cut there without changing its ids.
-        """
+        """Cut the texts where that cannot change their ids, and encode each distinct word once."""
         data, text_bounds = utf8_bytes(texts)
         is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[1:-1] = ((data[1:] == 0x20) | (data[1:] == 0x0A)) & ~_may_end_space()[data[:-1]]
+        is_cut[1:-1] = _safe_cuts(data)
         is_cut[text_bounds] = True
         cuts = np.flatnonzero(is_cut)
         words = utf8_strings(data, cuts).dictionary_encode()
-        distinct = pa.array(self._recall(words.dictionary.to_pylist()), pa.large_binary())
-        _, offsets, ids = distinct.take(words.indices).buffers()
-        bounds = np.frombuffer(offsets, np.int64)[np.searchsorted(cuts, text_bounds)] // 4
-        return np.frombuffer(ids, np.uint32, bounds[-1]), bounds
-
-    def _recall(self, words: list[str]) -> list[bytes]:
-        """The ids of each word as bytes, from memory where possible."""
-        if len(self._remembered) > _REMEMBERED_WORDS:
-            self._remembered.clear()
-        found = list(map(self._remembered.get, words))
-        unknown = [index for index, ids in enumerate(found) if ids is None]
-        for first in range(0, len(unknown), _WORDS_PER_CALL):
-            indices = unknown[first : first + _WORDS_PER_CALL]
-            encoding = self._tokenizer.encode(
-                [words[index] for index in indices], is_pretokenized=True, add_special_tokens=False
-            )
-            ids = np.array(encoding.ids, np.uint32).tobytes()
-            bounds = bounds_of(4 * np.bincount(encoding.word_ids, minlength=len(indices)))
-            for index, (start, end) in zip(indices, pairwise(bounds.tolist())):
-                found[index] = ids[start:end]
-                if len(words[index]) <= _LONGEST_REMEMBERED:
-                    self._remembered[words[index]] = found[index]
-        return found
+        ids = self._memory.recall(words.dictionary.cast(pa.string())).take(words.indices)
+        return ids.values.to_numpy(), ids.offsets.to_numpy()[np.searchsorted(cuts, text_bounds)]
+
+    def _encode_words(self, words: pa.Array) -> pa.ListArray:
+        ids, lengths = [], []
+        for first in range(0, len(words), _WORDS_PER_CALL):
+            some = words[first : first + _WORDS_PER_CALL].to_pylist()
+            encoding = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
+            ids += encoding.ids
+            lengths += np.bincount(encoding.word_ids, minlength=len(some)).tolist()
+        narrow = np.array(ids, np.min_scalar_type(self.n_ids))
+        return pa.ListArray.from_arrays(bounds_of(lengths), narrow)
+
+
+class _WordMemory:
+    """The ids of the words met so far, packed in Arrow arrays of bounded size."""
+
+    def __init__(self, encode: Callable[[pa.Array], pa.ListArray]) -> None:
+        self._encode = encode
+        none = pa.array([], pa.string())
+        self._known = pa.table({"word": none, "ids": encode(none)})
+
+    def recall(self, words: pa.Array) -> pa.ListArray:
+        """The ids of these distinct words, of which only the new ones are encoded."""
+        wanted_at = pc.index_in(self._known["word"], words)
+        old = wanted_at.drop_null().to_numpy()
+        new = np.delete(np.arange(len(words)), old)
+        learnt = pa.table({"word": words.take(new), "ids": self._encode(words.take(new))})
+        found = [*self._known["ids"].filter(wanted_at.is_valid()).chunks, *learnt["ids"].chunks]
+        ids = pa.concat_arrays(found).take(np.argsort(np.concatenate((old, new))))
+
+        self._known = pa.concat_tables([self._known, learnt])
+        if self._known.nbytes > _MEMORY_BYTES or self._known["word"].num_chunks > _MEMORY_BATCHES:
+            self._known = pa.table({"word": words, "ids": ids})
+        return ids
 
 
 class _SentencePieceEncoder:
@@ -159,11 +172,25 @@ def _load(file: TokenizerFile) -> Encoder:
     return _ENCODERS[file.suffix](file.contents)
 
 
+def _safe_cuts(data: np.ndarray) -> np.ndarray:
+    """For every two adjacent bytes, whether a byte-level piece is sure to end between them.
+
+    The pattern never looks back, and no match runs from another character into white space, or
+    from a letter into a stop.
+    """
+    text = data.tobytes()
+
+    def among(members: bytes) -> np.ndarray:
+        return np.frombuffer(text.translate(bytes(byte in members for byte in range(256))), bool)
+
+    into_space = ~among(_last_bytes_of_spaces())[:-1] & among(b" \n")[1:]
+    return into_space | among(ascii_letters.encode())[:-1] & among(_STOPS.encode())[1:]
+
+
 @cache
-def _may_end_space() -> np.ndarray:
-    """For each byte, whether the UTF-8 form of some white space character ends in it."""
-    spaces = filter(str.isspace, map(chr, range(sys.maxunicode + 1)))
-    return np.isin(np.arange(256), [space.encode()[-1] for space in spaces])
+def _last_bytes_of_spaces() -> bytes:
+    characters = map(chr, range(sys.maxunicode + 1))
+    return bytes(space.encode()[-1] for space in filter(str.isspace, characters))
 
 
 def _end_to_end(id_lists: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
@@ -20,7 +21,7 @@ from reelbasket.llm import token_format
 from reelbasket.llm.encoders import TokenizerFile
 from reelbasket.llm.expressions import id_and_text
 from reelbasket.llm.prefix_sums import with_total_before
-from reelbasket.llm.workers import Batches, bounds_of, map_batches, text_slices
+from reelbasket.llm.workers import Batches, map_batches, text_slices
 from reelbasket.runtime.staging import stage_table
 
 _MANIFEST_COLUMNS = "file string, sequence long, n_docs long, n_tokens long"
@@ -94,29 +95,32 @@ class _Packer:
     block_tokens: int
 
     def files(self, batches: Batches) -> Batches:
-        first_sequence = TaskContext.get().partitionId() << 32
-        for sequence, documents in enumerate(self._filled(batches), first_sequence):
-            doc_ids, runs = zip(*documents)
-            bounds, ids = bounds_of([len(run) for run in runs]), np.concatenate(runs)
-            contents = token_format.build_file(
-                doc_ids, bounds, ids, self.bits, self.block_tokens, sequence
-            )
-            yield pa.record_batch({"contents": [contents]})
-
-    def _filled(self, batches: Batches) -> Iterator[list[tuple[int | None, np.ndarray]]]:
-        """The documents of each file, as pairs of id and tokens."""
-        encoder, documents, n_tokens = self.tokenizer.encoder(), [], 0
+        new_file = partial(token_format.FileBuilder, self.bits, self.block_tokens)
+        file = new_file(TaskContext.get().partitionId() << 32)
+        for doc_id, ids in self._encoded(batches):
+            if file.n_tokens >= self.file_tokens:
+                yield _as_row(file.finish())
+                file = new_file(file.sequence + 1)
+            file.add(doc_id, ids)
+        if file.n_tokens:
+            yield _as_row(file.finish())
+
+    def _encoded(self, batches: Batches) -> Iterator[tuple[int | None, np.ndarray]]:
+        encoder, ending = self.tokenizer.encoder(), np.array([self.end_id], np.uint32)
         for batch in text_slices(batches):
             ids, bounds = encoder.encode(batch["text"])
-            ids, bounds = np.insert(ids, bounds[1:], self.end_id), bounds + np.arange(len(bounds))
             for doc_id, (start, end) in zip(batch["doc_id"].to_pylist(), pairwise(bounds.tolist())):
-                documents.append((doc_id, ids[start:end]))
-                n_tokens += end - start
-                if n_tokens >= self.file_tokens:
-                    yield documents
-                    documents, n_tokens = [], 0
-        if documents:
-            yield documents
+                yield doc_id, np.concatenate((ids[start:end], ending))
+
+
+def _as_row(contents: bytes) -> pa.RecordBatch:
+    return pa.record_batch({"contents": _binary_values(contents, np.array([0, len(contents)]))})
+
+
+def _binary_values(data: bytes | np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """The parts of ``data`` between these byte offsets, without a copy."""
+    buffers = [None, pa.py_buffer(bounds.astype(np.int32)), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers)
 
 
 def _files(spark: SparkSession, folder: str) -> DataFrame:
@@ -141,13 +145,12 @@ def _documents(file: token_format.TokenFile) -> Batches:
     for first, last in pairwise([0, *cuts, len(file.doc_ids)]):
         bounds = file.doc_bounds[first : last + 1]
         ids = file.tokens(bounds[0], bounds[-1])
-        buffers = [None, pa.py_buffer(4 * (bounds - bounds[0]).astype(np.int32)), pa.py_buffer(ids)]
         yield pa.record_batch(
             {
                 "sequence": np.full(last - first, file.sequence),
                 "doc_id": pa.array(file.doc_ids[first:last]),
                 "start": bounds[:-1],
                 "n_tokens": np.diff(bounds),
-                "ids": pa.Array.from_buffers(pa.binary(), last - first, buffers),
+                "ids": _binary_values(ids, ids.itemsize * (bounds - bounds[0])),
             }
         )

@@ -14,7 +14,6 @@ Bytes after the last block are ignored. Reading needs only NumPy, and only the b
 from __future__ import annotations
 
 import zlib
-from collections.abc import Sequence
 
 import numpy as np
 
@@ -63,26 +62,45 @@ def unpack(packed: np.ndarray, bits: int, n_ids: int) -> np.ndarray:
     return groups.reshape(-1)[:n_ids]
 
 
-def build_file(
-    doc_ids: Sequence[int | None],
-    doc_bounds: np.ndarray,
-    ids: np.ndarray,
-    bits: int,
-    block_tokens: int,
-    sequence: int = 0,
-) -> bytes:
-    """A file of these documents, those without an id first. ``sequence`` orders it among others."""
-    blocks = [pack(ids[at : at + block_tokens], bits) for at in range(0, len(ids), block_tokens)]
-    counts = (len(doc_ids), doc_ids.count(None), len(ids))
-    head = [
-        np.array((MAGIC, bits, block_tokens, sequence, *counts), HEADER),
-        np.array([doc_id or 0 for doc_id in doc_ids], "<i8"),
-        doc_bounds.astype("<i8"),
-        offsets := np.cumsum([0, *map(len, blocks)], dtype="<i8"),
-        np.array([zlib.crc32(block) for block in blocks], "<u4"),
-    ]
-    offsets += sum(part.nbytes for part in head)
-    return b"".join([*(part.tobytes() for part in head), *blocks])
+class FileBuilder:
+    """Packs documents as they come, those without an id first. ``sequence`` orders the files."""
+
+    def __init__(self, bits: int, block_tokens: int, sequence: int = 0) -> None:
+        self._bits, self._block_tokens, self.sequence = bits, block_tokens, sequence
+        self._doc_ids: list[int | None] = []
+        self._doc_bounds = [0]
+        self._blocks: list[bytes] = []
+        self._unpacked = [np.empty(0, np.uint32)]
+
+    @property
+    def n_tokens(self) -> int:
+        return self._doc_bounds[-1]
+
+    def add(self, doc_id: int | None, ids: np.ndarray) -> None:
+        self._doc_ids.append(doc_id)
+        self._doc_bounds.append(self.n_tokens + len(ids))
+        self._unpacked.append(ids)
+        self._pack_up_to(self.n_tokens // self._block_tokens)
+
+    def finish(self) -> bytes:
+        self._pack_up_to(-(-self.n_tokens // self._block_tokens))
+        counts = (len(self._doc_ids), self._doc_ids.count(None), self.n_tokens)
+        head = [
+            np.array((MAGIC, self._bits, self._block_tokens, self.sequence, *counts), HEADER),
+            np.array([doc_id or 0 for doc_id in self._doc_ids], "<i8"),
+            np.array(self._doc_bounds, "<i8"),
+            offsets := np.cumsum([0, *map(len, self._blocks)], dtype="<i8"),
+            np.array([zlib.crc32(block) for block in self._blocks], "<u4"),
+        ]
+        offsets += sum(part.nbytes for part in head)
+        return b"".join([*(part.tobytes() for part in head), *self._blocks])
+
+    def _pack_up_to(self, n_blocks: int) -> None:
+        if n_new := n_blocks - len(self._blocks):
+            ends = self._block_tokens * np.arange(1, n_new + 1)
+            *filled, rest = np.split(np.concatenate(self._unpacked), ends)
+            self._blocks += (pack(ids, self._bits) for ids in filled)
+            self._unpacked = [rest]
 
 
 def read_header(contents: bytes | np.ndarray) -> dict[str, int]:
@@ -104,7 +122,8 @@ class TokenFile:
         index = np.frombuffer(self._bytes, "<i8", 2 * n_docs + n_blocks + 2, HEADER.itemsize)
         doc_ids, self.doc_bounds, self._offsets = np.split(index, [n_docs, 2 * n_docs + 1])
         self.doc_ids = np.ma.array(doc_ids, mask=np.arange(n_docs) < header["n_unnamed"])
-        self._checksums = np.frombuffer(self._bytes, "<u4", n_blocks, HEADER.itemsize + index.nbytes)
+        after_index = HEADER.itemsize + index.nbytes
+        self._checksums = np.frombuffer(self._bytes, "<u4", n_blocks, after_index)
 
     @classmethod
     def open(cls, path: str) -> TokenFile:
