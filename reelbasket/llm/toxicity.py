@@ -290,11 +290,19 @@ def _fit_logistic(outcomes: Sequence[tuple[float, bool, int]]) -> tuple[float, f
     inputs = np.column_stack((np.ones_like(evidence), evidence))
     # A weak pull towards "evidence is log-odds" settles what few examples leave open.
     prior, pull = np.array([0.0, 1.0]), 0.1
-    # Steps under the largest possible curvature never overshoot.
-    step = np.linalg.inv(inputs.T * n @ inputs / 4 + pull * np.eye(2))
-    weights, change = prior.copy(), np.inf
-    while np.abs(change).max() > 1e-7:
+
+    def loss(weights: np.ndarray) -> float:
+        log_odds = inputs @ weights
+        penalty = pull * ((weights - prior) ** 2).sum() / 2
+        return n @ (np.logaddexp(0, log_odds) - target * log_odds) + penalty
+
+    # Newton's method, taking the best of the full step and its halves.
+    weights, gain = prior, np.inf
+    while gain > 1e-9:
         predicted = (1 + np.tanh(inputs @ weights / 2)) / 2
-        change = step @ (inputs.T @ (n * (target - predicted)) - pull * (weights - prior))
-        weights += change
+        gradient = inputs.T @ (n * (predicted - target)) + pull * (weights - prior)
+        curvature = inputs.T * (n * predicted * (1 - predicted)) @ inputs + pull * np.eye(2)
+        step = np.linalg.solve(curvature, gradient)
+        better = min((weights - step / 2**halvings for halvings in range(30)), key=loss)
+        weights, gain = better, loss(weights) - loss(better)
     return float(weights[0]), float(weights[1])
