@@ -15,7 +15,15 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType, StructField
+from pyspark.sql.types import (
+    ArrayType,
+    BinaryType,
+    DataType,
+    MapType,
+    NumericType,
+    StringType,
+    StructType,
+)
 
 from reelbasket.runtime.workspace import scratch_folder, shared_folder
 from reelbasket.sources import files
@@ -83,7 +91,7 @@ def _write_and_read(path: str, reader: SparkSession, rows: DataFrame) -> DataFra
 def _stage(
     frame: DataFrame, store: Callable[[DataFrame], DataFrame], metrics: Mapping[str, Column]
 ) -> Staged:
-    row_bytes = " + ".join(_value_bytes(field) for field in frame.schema)
+    row_bytes = " + ".join(_value_bytes(f"`{f.name}`", f.dataType) for f in frame.schema)
     observation = Observation()
     stored = store(
         frame.observe(
@@ -102,16 +110,26 @@ def _stage(
     )
 
 
-def _value_bytes(field: StructField) -> str:
-    """SQL for about how much memory a value of a number, text or array column takes."""
-    value, data_type = f"`{field.name}`", field.dataType
-    sizes = [str(_WORD_BYTES)]
-    if isinstance(data_type, ArrayType):
-        sizes.append(f"{_WORD_BYTES}L * coalesce(array_size({value}), 0)")
-        data_type = data_type.elementType
-    if isinstance(data_type, StringType):
-        sizes.append(f"octet_length(concat_ws('', {value}))")
-    return " + ".join(sizes)
+def _value_bytes(value: str, data_type: DataType) -> str:
+    """SQL for about how much memory a value takes, with everything nested in it."""
+    match data_type:
+        case StringType() | BinaryType():
+            parts = [f"coalesce(octet_length({value}), 0)"]
+        case StructType():
+            parts = [_value_bytes(f"{value}.`{field.name}`", field.dataType) for field in data_type]
+        case MapType(keyType=keys, valueType=values):
+            sides = {"map_keys": keys, "map_values": values}
+            parts = [_value_bytes(f"{side}({value})", ArrayType(of)) for side, of in sides.items()]
+        case ArrayType(elementType=NumericType() | StringType() as element):
+            parts = [f"{_WORD_BYTES}L * coalesce(array_size({value}), 0)"]
+            if isinstance(element, StringType):
+                parts.append(f"octet_length(concat_ws('', {value}))")
+        case ArrayType(elementType=element):
+            add = f"(total, element) -> total + {_value_bytes('element', element)}"
+            parts = [f"coalesce(aggregate({value}, 0L, {add}), 0)"]
+        case _:
+            parts = []
+    return " + ".join([f"{_WORD_BYTES}L", *parts])
 
 
 def _broadcast_threshold(spark: SparkSession) -> int:

@@ -37,6 +37,10 @@ def test_only_frames_measured_under_the_threshold_are_broadcast(spark):
     assert stage(few).is_small
     assert not stage(session.range(1_000)).is_small
     assert not stage(few.select(F.array(F.repeat(F.lit("x"), 500)).alias("texts"))).is_small
+    for nested in ("struct(id, text)", "map(id, struct(text))", "array(array(binary(text)))"):
+        for length in (1, 500):
+            texts = few.withColumn("text", F.repeat(F.lit("x"), length))
+            assert stage(texts.selectExpr(f"{nested} AS nested")).is_small == (length == 1)
 
 
 def test_threads_keep_the_callers_job_group(spark):
