@@ -15,8 +15,9 @@ def text_or_empty() -> Column:
 
 
 def id_and_text() -> list[Column]:
-    """The two columns that Python workers expect: a 64-bit id, and a text that is never null."""
-    return [F.col("doc_id").cast("long").alias("doc_id"), text_or_empty().alias("text")]
+    """The two columns that Python workers expect: a 64-bit id, and a text that they can decode."""
+    text = F.make_valid_utf8(text_or_empty())
+    return [F.col("doc_id").cast("long").alias("doc_id"), text.alias("text")]
 
 
 def words_of(text: Column) -> Column:

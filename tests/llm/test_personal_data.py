@@ -97,3 +97,8 @@ def test_every_row_is_scanned_to_its_end(spark):
         ],
     )
     assert find_personal_data(documents(spark, [])).collect() == []
+
+
+def test_bytes_that_are_not_utf8_count_as_replacement_characters(spark):
+    docs = spark.sql("SELECT 1 AS doc_id, string(X'FF') || ' a@b.c' AS text")
+    assert find_personal_data(docs, redact=True).first().text == "\ufffd [EMAIL]"
