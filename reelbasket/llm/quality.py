@@ -10,6 +10,7 @@ Everything runs in the JVM, and only the measurements are shuffled.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -32,6 +33,7 @@ MIN_WORDS = 10
 MAX_REPEAT_PERCENT = 20
 REPEAT_WINDOW = 5
 
+_START_BITS = 31
 _QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 
 
@@ -117,26 +119,36 @@ def measurements(text: Column) -> Column:
 
 
 def _repeat_words(words: Column) -> Column:
-    """Sort the windows so that equal ones meet. Hashes first spare most texts the sort."""
+    """Sort the windows so that equal ones meet: all by a short hash, then suspects by text."""
+
+    def window(start: Column) -> list[Column]:
+        # Inside a lambda, ``slice`` would copy all the words each time.
+        return [words[start + step] for step in range(REPEAT_WINDOW)]
+
+    def hashed(start: Column) -> Column:
+        return F.shiftleft(F.xxhash64(*window(start)), _START_BITS).bitwiseOR(start.cast("long"))
+
+    def spelled_out(entry: Column) -> Column:
+        start = entry.bitwiseAND(2**_START_BITS - 1).cast("int")
+        return F.struct(F.concat_ws(" ", *window(start)).alias("window"), start.alias("start"))
+
     starts = positions(F.size(words) - (REPEAT_WINDOW - 1))
+    suspects = _with_twins(F.transform(starts, hashed), lambda x: F.shiftright(x, _START_BITS))
+    repeated = _with_twins(F.transform(suspects, spelled_out), lambda x: x["window"])
+    return let(F.sort_array(repeated["start"]), _covered_words)
 
-    def window(start: Column) -> Column:
-        return F.concat_ws(" ", F.slice(words, start + 1, REPEAT_WINDOW))
 
-    def repeated_starts(ordered: Column) -> Column:
-        def has_twin(entry: Column, index: Column) -> Column:
-            neighbours = (F.get(ordered, index + step)["window"] for step in (-1, 1))
-            return entry["window"].isin(*neighbours)
+def _with_twins(entries: Column, key: Callable[[Column], Column]) -> Column:
+    """The entries that share their ``key``, which is their leading part, with another one."""
 
-        return F.sort_array(F.filter(ordered, has_twin)["start"])
+    def twins(ordered: Column) -> Column:
+        def has_twin(entry: Column, index: Column) -> Column:
+            before, after = (key(F.get(ordered, index + step)) for step in (-1, 1))
+            return (key(entry) == before) | (key(entry) == after)
 
-    def entry(start: Column) -> Column:
-        return F.struct(window(start).alias("window"), start.alias("start"))
+        return F.filter(ordered, has_twin)
 
-    hashes = F.transform(starts, lambda start: F.xxhash64(window(start)))
-    repeated = let(F.sort_array(F.transform(starts, entry)), repeated_starts)
-    all_differ = F.size(F.array_distinct(hashes)) == F.size(starts)
-    return F.when(all_differ, 0).otherwise(let(repeated, _covered_words))
+    return let(F.sort_array(entries), twins)
 
 
 def _covered_words(starts: Column) -> Column:

@@ -2,6 +2,7 @@
 
 import math
 import re
+import time
 from collections import Counter
 from random import Random
 
@@ -92,3 +93,10 @@ def test_merged_sketches_give_quantiles_within_one_percent(spark):
     found = quantile_sketch.quantiles(merged, ["all"], ranks).first()
     for name, rank in ranks.items():
         assert found[name] == pytest.approx(sorted(values)[math.ceil(1000 * rank) - 1], rel=0.01)
+
+
+def test_a_million_words_are_measured_in_near_linear_time(spark):
+    docs = documents(spark, [(1, " ".join(str(n % 999_990) for n in range(1_000_000)))])
+    started = time.monotonic()
+    assert rows_of(judge_quality(docs).select("n_words", "n_repeat_words")) == [(1_000_000, 20)]
+    assert time.monotonic() - started < 120
