@@ -111,6 +111,15 @@ class Pruning:
         needed = smallest_part(self.n_pruned_baskets, min_support)
         return self._gather(F.when(F.col("item_count") >= needed, F.col("item")))
 
+    def n_remaining_items(self, mined: DataFrame) -> int:
+        """The different items in the remaining baskets: the width of their one-hot encoding.
+
+        ``mined`` holds the distinct :meth:`baskets_to_mine`, which are the cheaper source if whole.
+        """
+        if self.n_frequent_items <= _FEW_ITEMS:
+            return mined.select(F.explode("items")).distinct().count()
+        return item_counts(self.frequent_memberships).where(F.col("n_shared_baskets") > 0).count()
+
     def _gather(self, listed: Column) -> DataFrame:
         return (
             self.frequent_memberships.groupBy("basket")

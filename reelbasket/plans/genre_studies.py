@@ -158,11 +158,19 @@ def combination_ratings(catalog: Tables, thresholds: Thresholds = GENRE_THRESHOL
     )
 
 
-def genre_profiles(catalog: Tables, k: int = 8) -> DataFrame:
-    """Assign each title with genres to one of ``k`` clusters, and report their sizes and means."""
+def genre_profiles(catalog: Tables, profiles_path: str, k: int = 8) -> DataFrame:
+    """Assign each title with genres to one of ``k`` clusters, and report their sizes and means.
+
+    The means of all genres are written to ``profiles_path``. The report points there, and spells
+    out those of the listed genres.
+    """
     clustering = cluster_baskets(genre_baskets(catalog), k)
-    means = F.map_from_entries(F.sort_array(F.collect_list(F.struct("item", "mean"))))
-    clusters = clustering.profiles.groupBy("cluster_id", "size").agg(means.alias("mean"))
+    clustering.profiles.write.parquet(profiles_path)
+    listed = F.when(F.col("item").isin(*GENRES), F.struct("item", "mean"))
+    clusters = clustering.profiles.groupBy("cluster_id", "size").agg(
+        F.count("*").alias("n_genres"),
+        F.map_from_entries(F.sort_array(F.collect_list(listed))).alias("mean"),
+    )
     profiles = [row.asDict() for row in clusters.sort("cluster_id").take(k)]
-    report("genre_profiles", {"clusters": profiles})
+    report("genre_profiles", {"clusters": profiles, "path": profiles_path})
     return clustering.assignments.withColumnRenamed("basket", "tconst")

@@ -58,23 +58,32 @@ class Mined:
     itemsets: FrequentItemsets
     rules: Staged
     input_counts: Mapping[str, int]
+    pruning: Pruning | None = None
 
     @property
     def result_counts(self) -> dict[str, int]:
         return {"n_itemsets": self.itemsets.sets.rows, "n_rules": self.rules.rows}
 
+    def encoded_width(self) -> dict[str, int]:
+        """How many names are left in the pruned baskets, which takes a job of its own to count."""
+        if self.pruning is None:
+            return {}
+        return {"n_encoded_names": self.pruning.n_remaining_items(self.itemsets.baskets.frame)}
+
     def rule_table(self) -> DataFrame:
         return self.rules.frame.select(*self.itemsets.by, *RULE_COLUMNS)
 
     def summary(self) -> dict[str, Any]:
         """The stage counts, the most frequent sets and the strongest rules, for a report."""
-        top_itemsets, top_rules = run_together(
+        width, top_itemsets, top_rules = run_together(
             self.rules.frame.sparkSession,
+            self.encoded_width,
             most_frequent(self.itemsets, REPORTED_PLACES).collect,
             strongest_rules(self.rules.frame, REPORTED_PLACES).collect,
         )
         return {
             **self.input_counts,
+            **width,
             **self.result_counts,
             "top_itemsets": [row.asDict() for row in top_itemsets],
             "top_rules": [row.asDict() for row in top_rules],
@@ -121,7 +130,7 @@ def mine_pruned(pruning: Pruning, thresholds: Thresholds) -> Mined:
         "n_frequent_names": pruning.n_frequent_items,
         "n_pruned_baskets": pruning.n_pruned_baskets,
     }
-    return replace(mined, input_counts=counts)
+    return replace(mined, input_counts=counts, pruning=pruning)
 
 
 @dataclass(frozen=True)

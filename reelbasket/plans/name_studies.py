@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelbasket.operators.baskets import (
@@ -14,7 +14,7 @@ from reelbasket.operators.baskets import (
     prune_until_stable,
 )
 from reelbasket.operators.encoding import encode_sparse, numbered_vocabulary
-from reelbasket.operators.frames import stack, union_all
+from reelbasket.operators.frames import literal_frame, stack
 from reelbasket.operators.rules import association_rules
 from reelbasket.plans.mining import PROLIFIC_TEAM_THRESHOLDS, Thresholds, mine_pruned, team_itemsets
 from reelbasket.plans.title_baskets import credited_names
@@ -72,21 +72,14 @@ def stage_counts(
 ) -> DataFrame:
     """Per credit table, how much data is left at each stage of team mining."""
 
-    def as_columns(counts: Mapping[str, int]) -> list[Column]:
-        return [F.lit(count).cast("long").alias(name) for name, count in counts.items()]
-
-    def funnel(bridge: str) -> DataFrame:
+    def funnel(bridge: str) -> dict[str, int]:
         pruning = Pruning(name_memberships(catalog, bridge), thresholds.min_count)
         mined = mine_pruned(pruning, thresholds)
-        # A frequent name reaches the miner if it shares a basket with another frequent name.
-        return item_counts(pruning.frequent_memberships).agg(
-            F.lit(bridge).alias("bridge"),
-            *as_columns(mined.input_counts),
-            F.count_if(F.col("n_shared_baskets") > 0).alias("n_encoded_names"),
-            *as_columns(mined.result_counts),
-        )
+        return {**mined.input_counts, **mined.encoded_width(), **mined.result_counts}
 
-    return union_all(for_each(spark, funnel, bridges).values())
+    funnels = for_each(spark, funnel, bridges)
+    schema = ", ".join(["bridge string", *(f"{name} long" for name in funnels[bridges[0]])])
+    return literal_frame(spark, ({"bridge": name, **funnels[name]} for name in bridges), schema)
 
 
 def compare_pruning_orders(

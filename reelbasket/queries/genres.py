@@ -16,6 +16,7 @@ from reelbasket.plans.mining import (
     mine_and_report,
 )
 from reelbasket.plans.title_baskets import genre_baskets, list_baskets
+from reelbasket.runtime.workspace import scratch_folder
 from reelbasket.sources.catalog import open_catalog
 from reelbasket.sources.collections import open_collections
 
@@ -91,7 +92,8 @@ def genre_combination_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cluster_titles_by_genre(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each title's place among eight genre profiles."""
-    return genre_studies.genre_profiles(open_catalog(spark, data_dir))
+    profiles_path = scratch_folder(spark, "genre-profiles")
+    return genre_studies.genre_profiles(open_catalog(spark, data_dir), profiles_path)
 
 
 def sampled_genre_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:

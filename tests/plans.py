@@ -47,7 +47,9 @@ def measured_work(spark: SparkSession) -> Iterator[Work]:
     tracker = context.statusTracker()
     jobs = [tracker.getJobInfo(job) for job in tracker.getJobIdsForGroup(group)]
     work.n_jobs = len(jobs)
-    for stage_id in {stage_id for job in jobs for stage_id in job.stageIds}:
+    # The store forgets skipped stages first; they did no work.
+    stage_ids = {stage_id for job in jobs for stage_id in job.stageIds}
+    for stage_id in filter(tracker.getStageInfo, stage_ids):
         stage = context._jsc.sc().statusStore().lastStageAttempt(stage_id)
         work.rows_read += stage.inputRecords()
         work.rows_shuffled += stage.shuffleWriteRecords()

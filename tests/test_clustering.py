@@ -3,6 +3,7 @@
 import numpy as np
 import pytest
 
+from reelbasket.model.catalog import GENRES
 from reelbasket.operators.clustering import cluster_baskets
 from reelbasket.plans.title_baskets import genre_baskets
 from reelbasket.queries.genres import cluster_titles_by_genre
@@ -30,9 +31,12 @@ def test_clusters_are_tight_converged_and_repeatable(
     assert sum(distances) <= 0.65 * ((vectors - vectors.mean(axis=0)) ** 2).sum()
 
     (report,) = reports("genre_profiles")
+    stored = {(r.cluster_id, r.item): r.mean for r in spark.read.parquet(report["path"]).collect()}
     for cluster, profile in enumerate(report["clusters"]):
         assert profile["size"] == labels.count(cluster)
-        np.testing.assert_allclose([profile["mean"].get(g, 0) for g in vocabulary], means[cluster])
+        own = {genre: mean for (number, genre), mean in stored.items() if number == cluster}
+        np.testing.assert_allclose([own.get(genre, 0) for genre in vocabulary], means[cluster])
+        assert profile["mean"] == {genre: own[genre] for genre in own if genre in GENRES}
 
     again = cluster_baskets(baskets.repartition(7), 8).assignments
     assert tuple(label for _, label, _ in rows_of(again)) == labels
