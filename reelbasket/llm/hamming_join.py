@@ -29,6 +29,9 @@ _LOW_BITS = 0x5555_5555_5555_5555
 _ROWS_PER_SWEEP = 1 << 18
 # Below this many comparisons per row, sorting into finer cells costs more than it saves.
 _PAIRS_WORTH_REFINING = 100
+_PROBES_PER_ROW = 32
+
+_Pairs = Iterator[tuple[np.ndarray, np.ndarray]]
 
 
 @dataclass(frozen=True)
@@ -115,7 +118,7 @@ def _link_tiles(grids: list[_Grid], max_distance: int, batches: Batches) -> Batc
             chosen = grid_number == number
             sweep = _Sweep(tile[chosen].view(np.uint64), visitor[chosen], vertex[chosen])
             free_axes = np.setdiff1d(np.arange(_N_AXES), grid.axes)
-            for left, right in _candidates(sweep, points, free_axes, max_distance):
+            for left, right in _candidates(sweep, points, free_axes, max_distance, forest):
                 close = np.bitwise_count(points[left] ^ points[right]) <= max_distance
                 left, right = left[close], right[close]
                 linked = np.bitwise_count(bits[left] ^ bits[right]) <= max_distance
@@ -146,35 +149,66 @@ class _Sweep:
     def __init__(self, cell: np.ndarray, visitor: np.ndarray, vertex: np.ndarray) -> None:
         order = np.lexsort((visitor, cell))
         self._cell, self._visitor, self.vertex = cell[order], visitor[order], vertex[order]
-        cell_ends = np.searchsorted(self._cell, self._cell, side="right")
-        self._n_later = np.where(self._visitor, 0, cell_ends - np.arange(len(order)) - 1)
-        self.n_pairs = int(self._n_later.sum())
+        self._ends = np.searchsorted(self._cell, self._cell, side="right")
+        self._residents = np.flatnonzero(~self._visitor)
+        self.n_pairs = int((self._ends[self._residents] - self._residents - 1).sum())
 
     def divided_by(self, coordinates: np.ndarray) -> _Sweep:
         return _Sweep(self._cell ^ coordinates, self._visitor, self.vertex)
 
-    def pairs(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        rows, gap = np.flatnonzero(self._n_later), 1
-        while len(rows):
-            yield self.vertex[rows], self.vertex[rows + gap]
-            rows, gap = rows[self._n_later[rows] > gap], gap + 1
+    def pairs(self) -> _Pairs:
+        rows = self._residents
+        return _in_ranges(self.vertex[rows], self.vertex, rows + 1, self._ends[rows])
+
+    def nearby_pairs(self, n_neighbours: int) -> _Pairs:
+        """Each row with the next few of its cell, in the order of their fingerprints."""
+        ascending = self.vertex[np.lexsort((self.vertex, self._cell))]
+        following = np.arange(len(ascending)) + 1
+        ends = np.minimum(self._ends, following + n_neighbours)
+        return _in_ranges(ascending, ascending, following, ends)
+
+    def pairs_across(self, trees: np.ndarray) -> _Pairs:
+        """Only the pairs whose rows lie in different ``trees``."""
+        cell = self._ends << 32
+        place = cell | trees
+        hosts = self._residents[np.argsort(place[self._residents])]
+        edges = (cell, place, place + 1, cell + (1 << 32))
+        first, own, after_own, end = (np.searchsorted(place[hosts], edge) for edge in edges)
+        yield from _in_ranges(self.vertex, self.vertex[hosts], after_own, end)
+        yield from _in_ranges(self.vertex, self.vertex[hosts], first, own * self._visitor)
+
+
+def _in_ranges(left: np.ndarray, right: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> _Pairs:
+    """Each of ``left`` with its own range of ``right``, a step through all ranges at a time."""
+    while (is_open := starts < ends).any():
+        if not is_open.all():
+            left, starts, ends = left[is_open], starts[is_open], ends[is_open]
+        yield left, right[starts]
+        starts = starts + 1
 
 
 def _candidates(
-    sweep: _Sweep, points: np.ndarray, free_axes: np.ndarray, max_distance: int
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    sweep: _Sweep, points: np.ndarray, free_axes: np.ndarray, max_distance: int, forest: _Forest
+) -> _Pairs:
     """The pairs of a sweep that may be close, from finer cells where that saves comparisons.
 
-    Close points agree in one of any ``max_distance + 1`` disjoint sets of axes.
+    Close points agree in one of any ``max_distance + 1`` disjoint sets of axes. A dense cluster
+    cannot be divided like that, but a few comparisons per point link most of it in ``forest``, and
+    points of one tree need not meet again.
     """
     if sweep.n_pairs > _PAIRS_WORTH_REFINING * len(sweep.vertex) and len(free_axes) > max_distance:
         parts = np.array_split(free_axes, max_distance + 1)
         finer = [sweep.divided_by(points[sweep.vertex] & _mask(part)) for part in parts]
         if 2 * sum(cells.n_pairs for cells in finer) < sweep.n_pairs:
             for cells, part in zip(finer, parts):
-                yield from _candidates(cells, points, np.setdiff1d(free_axes, part), max_distance)
+                still_free = np.setdiff1d(free_axes, part)
+                yield from _candidates(cells, points, still_free, max_distance, forest)
             return
-    yield from sweep.pairs()
+    if sweep.n_pairs > 4 * _PROBES_PER_ROW * len(sweep.vertex):
+        yield from sweep.nearby_pairs(_PROBES_PER_ROW)
+        yield from sweep.pairs_across(forest.roots(sweep.vertex))
+    else:
+        yield from sweep.pairs()
 
 
 class _Forest:

@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 import xxhash
 
+from reelbasket.llm import hamming_join
 from reelbasket.llm.hamming_join import embed, linked_fingerprints
 from reelbasket.llm.simhash import drop_near_duplicates, near_duplicate_groups
 from tests.comparison import assert_same_rows
@@ -89,6 +90,25 @@ def test_a_dense_cluster_is_not_expanded_into_pairs(spark):
     assert len(assert_join_is_exact(spark, cluster, 4, 200)) <= 4 * len(cluster)
 
 
+def test_the_fringe_of_a_large_cluster_of_near_copies_is_linked_exactly(spark):
+    draw = np.random.default_rng(0)
+    votes = draw.normal(size=64) + 0.25 * draw.normal(size=(6_000, 64))
+    cluster = set(np.packbits(votes > 0, axis=1).view(np.uint64).ravel().tolist())
+    assert_join_is_exact(spark, cluster, 4, 100_000)
+
+
+def test_only_pairs_within_one_tree_are_skipped():
+    draw = np.random.default_rng(1)
+    cells, trees = draw.integers(5, size=(2, 300))
+    sweep = hamming_join._Sweep(cells.astype(np.uint64), draw.random(300) < 0.7, np.arange(300))
+
+    def listed(pairs):
+        return sorted(sorted(pair) for left, right in pairs for pair in zip(left, right))
+
+    expected = [pair for pair in listed(sweep.pairs()) if trees[pair[0]] != trees[pair[1]]]
+    assert listed(sweep.pairs_across(trees[sweep.vertex])) == expected
+
+
 def test_groups_and_survivors_equal_brute_force(spark):
     rows = [(n, f"{prose(n % 9, 300)} {prose(n, n // 9)}") for n in range(90)] + ODD_ROWS
     prints = [plain_fingerprint(row[1]) for row in rows]
