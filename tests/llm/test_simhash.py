@@ -3,6 +3,7 @@
 from random import Random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 
@@ -109,6 +110,15 @@ def test_only_pairs_within_one_tree_are_skipped():
     assert listed(sweep.pairs_across(trees[sweep.vertex])) == expected
 
 
+def test_no_tile_is_split_between_sweeps(monkeypatch):
+    monkeypatch.setattr(hamming_join, "_ROWS_PER_SWEEP", 10)
+    tiles = np.repeat(np.arange(-15, 15), np.arange(30) % 12 + 1)
+    batches = pa.table({"tile": tiles}).to_batches(7)
+    sweeps = [rows["tile"].to_pylist() for rows in hamming_join._whole_tiles(batches)]
+    assert len(sweeps) > 5 and sum(sweeps, []) == tiles.tolist()
+    assert sum(len(set(sweep)) for sweep in sweeps) == 30
+
+
 def test_groups_and_survivors_equal_brute_force(spark):
     rows = [(n, f"{prose(n % 9, 300)} {prose(n, n // 9)}") for n in range(90)] + ODD_ROWS
     prints = [plain_fingerprint(row[1]) for row in rows]

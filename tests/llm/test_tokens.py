@@ -10,6 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
 
+from reelbasket.llm import encoders
 from reelbasket.llm.encoders import TokenizerFile
 from reelbasket.llm.token_counts import count_tokens, spliced_ids
 from reelbasket.llm.token_files import read_manifest, read_token_files, write_token_files
@@ -43,6 +44,14 @@ def test_chunks_and_batches_give_the_ids_of_the_whole_text(name):
     check()
 
 
+def test_forgetting_known_words_changes_no_id(monkeypatch):
+    monkeypatch.setattr(encoders, "_MEMORY_BYTES", 10_000)
+    encoder = TokenizerFile.read(BYTE_BPE).encoder()
+    for seed in range(10):
+        text = prose(seed % 4, 150)
+        assert encoder.encode(pa.array([text]))[0].tolist() == library_ids(text)
+
+
 def test_counts_equal_those_of_the_library(spark):
     counts = count_tokens(documents(spark, ODD_ROWS), BYTE_BPE).collect()
     expected = [(id_, len((t or "").encode()), len(library_ids(t))) for id_, t, *_ in ODD_ROWS]
