@@ -30,7 +30,7 @@ _SEAL, _CORRUPT = "#seal", "#corrupt"
 
 def parse_object(text: Column) -> Column:
     """A variant, or null unless ``text`` is one JSON object that repeats no name at any depth."""
-    return F.coalesce(_whole_object(text), _whole_object(_with_short_numbers(text)))
+    return F.coalesce(_whole_object(text), _whole_object(with_short_numbers(text)))
 
 
 def declared_fields(text: Column, names: Sequence[str]) -> Column:
@@ -38,7 +38,7 @@ def declared_fields(text: Column, names: Sequence[str]) -> Column:
 
     Fields other than ``names`` may hold any well-formed JSON, and may be missing from the result.
     """
-    return F.coalesce(_whole_object(text, _FIELDS), _only_fields(_with_short_numbers(text), names))
+    return F.coalesce(_whole_object(text, _FIELDS), _only_fields(with_short_numbers(text), names))
 
 
 def fields_of(value: Column) -> Column:
@@ -51,7 +51,8 @@ def elements_of(value: Column) -> Column:
     return F.try_variant_get(value, "$", "array<variant>")
 
 
-def _with_short_numbers(text: Column) -> Column:
+def with_short_numbers(text: Column) -> Column:
+    """The JSON text with no number too long for Spark's parser."""
     return F.regexp_replace(text, _STRING_OR_LONG_NUMBER, "$1$2")
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 from reelbasket.functions.conditions import all_holding, any_holds
-from reelbasket.functions.json_values import as_type, declared_fields, has_type
+from reelbasket.functions.json_values import as_type, declared_fields, has_type, with_short_numbers
 from reelbasket.model.specs import Collection, Field
 from reelbasket.operators.constraints import broken_rules
 
@@ -46,7 +46,8 @@ def validate_messages(messages: DataFrame, collections: Mapping[str, Collection]
 
 def parse_documents(messages: DataFrame, collection: Collection, *carried: str) -> DataFrame:
     """The typed columns of valid messages for ``collection``, followed by the ``carried`` ones."""
-    document = F.from_json("body", collection.stored_schema).alias("_document")
+    body = with_short_numbers(F.col("body"))
+    document = F.from_json(body, collection.stored_schema).alias("_document")
     fields = messages.select(document, *carried).select("_document.*", *carried)
     return fields.toDF(*collection.columns, *carried)
 

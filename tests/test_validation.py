@@ -5,7 +5,7 @@ from collections import defaultdict
 from datetime import datetime
 
 from reelbasket.model.documents import COLLECTIONS, FEED
-from reelbasket.operators.validation import validate_messages
+from reelbasket.operators.validation import parse_documents, validate_messages
 from reelbasket.plans.feeds import document_shapes
 from reelbasket.sources.collections import open_feed
 from tests.comparison import assert_same_rows
@@ -61,6 +61,12 @@ def test_faults_name_the_offending_fields(spark):
     assert all(row.is_valid == (not row.faults) == (row.document_id is not None) for row in checked)
 
 
+def test_a_valid_document_is_parsed_whatever_its_other_fields_hold(spark):
+    body = '{"x":' + "9" * 1_200 + ',"y":{"z":1,"z":2},"_id":7,"birthYear":1950}'
+    parsed = parse_documents(frame(spark, [(body,)], "body string"), COLLECTIONS["persons"])
+    assert parsed.collect() == [(7, None, 1950, None)]
+
+
 def plain_values(path, value):
     """The path, type and length of a value and of everything inside it."""
     if isinstance(value, dict):
