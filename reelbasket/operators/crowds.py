@@ -10,6 +10,8 @@ Join conditions refer to the two memberships of a pair as ``a`` and ``b``.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -122,7 +124,8 @@ def top_candidates(crowded: Crowded, k: int, min_shared: int) -> DataFrame:
 
     Ties go to the smaller id, so of all members who hold one set of crowds, only the first
     ``k + 1`` can win a place by sharing it. Members of few crowds meet just those, for each subset
-    of their crowds. Members of more crowds meet whoever shares two of them.
+    of their crowds. Members of more crowds meet whoever shares two of them or, where that takes
+    fewer meetings, one.
     """
     members, crowds = crowded.members.frame, F.col("crowds")
     has_few = F.col("n_crowds") <= _LONGEST_ENUMERATED
@@ -144,9 +147,16 @@ def top_candidates(crowded: Crowded, k: int, min_shared: int) -> DataFrame:
 
     many = members.where(~has_few & F.isnotnull(crowds))
     unlisted = crowded.members.derived_lookup(members.where(F.isnull(crowds)).select("member"))
+
+    def n_meetings(as_groups: Callable[[DataFrame], DataFrame]) -> float:
+        in_group = F.count_if(~has_few).cast("double") * F.count("*")
+        per_group = as_groups(members).groupBy("group").agg(in_group.alias("n"))
+        return per_group.agg(F.zeroifnull(F.sum("n"))).first()[0]
+
+    as_groups = min(_by_crowd, _by_two_crowds, key=n_meetings) if min_shared > 1 else _by_crowd
     meetings = [
-        [_by_pairs(side, min_shared) for side in (leaders(many), members)],
-        [_by_pairs(side, min_shared) for side in (leaders(members.where(has_few)), many)],
+        [as_groups(leaders(many)), as_groups(members)],
+        [as_groups(leaders(members.where(has_few))), as_groups(many)],
         [crowded.searched.join(unlisted, "member", "left_semi"), crowded.searched],
     ]
     place = F.xxhash64("meeting", "group").alias("group")
@@ -158,12 +168,13 @@ def top_candidates(crowded: Crowded, k: int, min_shared: int) -> DataFrame:
     return met.drop("crowds").unionByName(in_more.select(*pair_columns()))
 
 
-def _by_pairs(members: DataFrame, min_shared: int) -> DataFrame:
-    """Memberships in which every two crowds of a list are one group, if two must be shared."""
-    singles = members.withColumn("group", F.explode("crowds"))
-    if min_shared < 2:
-        return singles
-    pairs = singles.withColumn("other", F.explode("crowds")).where(F.col("group") < F.col("other"))
+def _by_crowd(members: DataFrame) -> DataFrame:
+    return members.withColumn("group", F.explode("crowds"))
+
+
+def _by_two_crowds(members: DataFrame) -> DataFrame:
+    """Memberships in which every two crowds of a member's list are one ``group``."""
+    pairs = _by_crowd(members).withColumn("other", F.explode("crowds")).where("group < other")
     return pairs.withColumn("group", F.xxhash64("group", "other"))
 
 
