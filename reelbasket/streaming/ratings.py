@@ -37,7 +37,7 @@ class RatingUpserts(StreamJob):
     ) -> None:
         super().__init__(spark, folder)
         self._fold_after = fold_after
-        if Published(spark, folder).current() is None:
+        if Published(spark, folder).find(RATINGS.name, f"{RATINGS.name}.json") is None:
             with new_release(spark, folder, _JOB) as release:
                 initial.publish(spark, release)
         with_faults = FEED.schema.add("faults", ArrayType(StringType()))
