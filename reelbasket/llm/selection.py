@@ -25,9 +25,11 @@ def without(docs: DataFrame, key: Column, rejected: DataFrame) -> DataFrame:
 
 def in_copies(docs: DataFrame, key: Column, wanted: DataFrame) -> DataFrame:
     """One row of ``docs`` for each key of ``wanted``, as many times as its ``copies`` says."""
-    # Ranking shares its shuffle with the join, and thins out a repeated row before it.
-    distinct = top_places_per_key(_keyed(docs, key), ["key"], ["key"], 1)
-    chosen = distinct.join(stage_table(wanted.select("key", "copies")).lookup, "key")
+    counts = stage_table(wanted.select("key", "copies"))
+    # Ranking thins out a repeated row before the shuffle. It shares that shuffle with the join
+    # only if both keys have exactly one type, down to which of their fields may be null.
+    key = key.cast(counts.frame.schema["key"].dataType).alias("key")
+    chosen = top_places_per_key(_keyed(docs, key), ["key"], ["key"], 1).join(counts.lookup, "key")
     return chosen.select(F.inline(F.array_repeat("row", F.col("copies").cast("int"))))
 
 

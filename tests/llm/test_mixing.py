@@ -11,6 +11,7 @@ from reelbasket.llm.mixing import Recipe, mix, plan_mix
 from reelbasket.llm.prefix_sums import with_total_before
 from tests.comparison import assert_same_rows, rows_of
 from tests.llm.corpus import ODD_ROWS, documents, prose, words_of
+from tests.plans import measured_work
 from tests.tables import frame
 
 RECIPE = Recipe((5, 2, 1), budget=1.5, max_epochs=2)
@@ -81,3 +82,10 @@ def test_running_totals_carry_over_ranges(shuffling_spark):
     amounts = frame(shuffling_spark, rows, "group string, n int, amount long")
     totals = with_total_before(amounts, "amount", ["n"], "before", ["group"])
     assert_same_rows(totals.collect(), expected)
+
+
+def test_applying_a_mix_shuffles_the_texts_once(shuffling_spark):
+    mixed = mix(documents(shuffling_spark, ROWS[:300]).checkpoint(), RECIPE)
+    with measured_work(shuffling_spark) as work:
+        n_taken = len(set(mixed.collect()))
+    assert work.rows_shuffled == 300 + n_taken
