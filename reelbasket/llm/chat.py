@@ -3,11 +3,12 @@
 No task holds more than one block of a conversation's turns. A longer conversation is still repaired
 as a whole: each block reports its cost between every two states, the cheapest path over those
 summaries fixes the states at the block boundaries, and each block is then repaired on its own.
+More summaries than fit in a block are summarised in turn, so the same bound holds for them.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -17,11 +18,12 @@ from pyspark.sql import functions as F
 
 from reelbasket.llm.expressions import text_or_empty
 from reelbasket.llm.prefix_sums import with_total_before
-from reelbasket.llm.turn_repair import START, Step, TurnRules
+from reelbasket.llm.turn_repair import START, Costs, Step, TurnRules
 from reelbasket.llm.workers import Batches, map_batches
-from reelbasket.runtime.staging import stage_table
+from reelbasket.runtime.staging import Staged, stage_table
 
 _BLOCK_KEY = "conversation struct<conv_id: long>, part long"
+_SUMMARY = f"{_BLOCK_KEY}, costs array<struct<before: string, after: string, cost: double>>"
 _COUNTS = ("n_turns", "n_merged", "n_relabelled", "n_inserted")
 _RENDERED = pa.schema(
     {
@@ -71,21 +73,20 @@ def format_chats(
     Turns go by number with nulls last, then by role and by the hash of their text. Repeated rows
     are separate turns, a null text is empty, a null or unknown role takes the one that fits best,
     and rows without an id are one conversation. Equally cheap repairs go by the order of the
-    automaton's states. No rows give no rows.
+    automaton's states. Bytes that are no UTF-8 become U+FFFD, and no rows give no rows.
     """
+    role = F.make_valid_utf8("role").alias("role")
     tiebreak = F.xxhash64("text").alias("text_hash")
-    order = F.struct(F.isnull("turn").alias("unnumbered"), "turn", "role", tiebreak)
+    order = F.struct(F.isnull("turn").alias("unnumbered"), "turn", role, tiebreak)
     rows = turns.select(
         F.struct(F.col("conv_id").cast("long").alias("conv_id")).alias("conversation"),
         order.alias("order"),
-        text_or_empty().alias("text"),
+        F.make_valid_utf8(text_or_empty()).alias("text"),
     )
     lengths = rows.groupBy("conversation").count()
     long_ones = stage_table(lengths.where(F.col("count") > block_turns))
     short = rows.join(long_ones.lookup, "conversation", "left_anti")
-    blocks = _blocks(short.withColumn("part", F.lit(0).cast("long"))).withColumns(
-        {"before": F.lit(START), "after": F.lit(None).cast("string")}
-    )
+    blocks = _as_whole(_blocks(short.withColumn("part", F.lit(0).cast("long"))))
     if long_ones.rows:
         long_rows = rows.join(long_ones.lookup, "conversation", "left_semi")
         blocks = blocks.unionByName(_chained_blocks(long_rows, rules, block_turns))
@@ -101,46 +102,74 @@ def _blocks(rows: DataFrame) -> DataFrame:
     )
 
 
+def _as_whole(blocks: DataFrame) -> DataFrame:
+    """Let blocks that are whole conversations run from the start to any legal ending."""
+    return blocks.withColumns({"before": F.lit(START), "after": F.lit(None).cast("string")})
+
+
 def _chained_blocks(rows: DataFrame, rules: TurnRules, block_turns: int) -> DataFrame:
     """The blocks of long conversations, with the states ``before`` and ``after`` each."""
     counted = stage_table(rows.withColumns({"n": F.lit(1), "row": F.monotonically_increasing_id()}))
     numbered = with_total_before(counted.frame, "n", ["order", "row"], "position", ["conversation"])
     part = F.expr(f"position div {block_turns}")
-    blocks = stage_table(_blocks(numbered.withColumn("part", part)))
-    summaries = map_batches(
-        blocks.frame.drop("texts"),
-        partial(_summarise_blocks, rules),
-        f"{_BLOCK_KEY}, costs array<struct<before: string, after: string, cost: double>>",
-    )
+    blocks = stage_table(_blocks(numbered.withColumn("part", part))).frame
+    summaries = map_batches(blocks.drop("texts"), partial(_summarise_blocks, rules), _SUMMARY)
+    boundaries = _boundaries(summaries, rules, run_length=max(2, block_turns))
+    return blocks.join(boundaries.lookup, ["conversation", "part"])
+
+
+def _boundaries(summaries: DataFrame, rules: TurnRules, run_length: int) -> Staged:
+    """The states ``before`` and ``after`` each part, on the cheapest path through all of them.
+
+    The parts are solved in runs, whose own boundaries come from the same search one level up.
+    """
     in_order = F.sort_array(F.collect_list(F.struct("part", "costs")))["costs"]
-    boundaries = map_batches(
-        summaries.groupBy("conversation").agg(in_order.alias("stages")),
-        partial(_choose_boundaries, rules),
-        f"{_BLOCK_KEY}, before string, after string",
+    runs = stage_table(
+        summaries.groupBy("conversation", F.expr(f"part div {run_length}").alias("run"))
+        .agg(in_order.alias("stages"))
+        .withColumnRenamed("run", "part"),
+        last_run=F.max("part"),
     )
-    return blocks.frame.join(stage_table(boundaries).lookup, ["conversation", "part"])
+    if runs.metrics["last_run"]:
+        coarser = map_batches(runs.frame, partial(_summarise_runs, rules), _SUMMARY)
+        ends = _boundaries(coarser, rules, run_length)
+        bounded = runs.frame.join(ends.lookup, ["conversation", "part"])
+    else:
+        bounded = _as_whole(runs.frame)
+    choose = partial(_choose_boundaries, rules, run_length)
+    return stage_table(map_batches(bounded, choose, f"{_BLOCK_KEY}, before string, after string"))
 
 
 def _summarise_blocks(rules: TurnRules, batches: Batches) -> Batches:
     for batch in batches:
-        crossings = (rules.crossing_costs(roles.as_py()) for roles in batch["roles"])
-        costs = [[(*move, cost) for move, cost in crossing.items()] for crossing in crossings]
-        yield batch.drop_columns("roles").append_column("costs", pa.array(costs, _COSTS))
+        yield _summaries(batch, (rules.crossing_costs(roles.as_py()) for roles in batch["roles"]))
 
 
-def _choose_boundaries(rules: TurnRules, batches: Batches) -> Batches:
+def _summarise_runs(rules: TurnRules, batches: Batches) -> Batches:
     for batch in batches:
-        for conversation, stages in zip(batch["conversation"], batch["stages"]):
-            *states, _ = rules.cheapest_states(
-                {(move["before"], move["after"]): move["cost"] for move in stage.as_py()}
-                for stage in stages
-            )
+        yield _summaries(batch, (rules.chained_costs(_stages(run)) for run in batch["stages"]))
+
+
+def _summaries(batch: pa.RecordBatch, crossings: Iterable[Costs]) -> pa.RecordBatch:
+    costs = [[(*move, cost) for move, cost in crossing.items()] for crossing in crossings]
+    return batch.select(["conversation", "part"]).append_column("costs", pa.array(costs, _COSTS))
+
+
+def _stages(run: pa.ListScalar) -> list[Costs]:
+    return [{(m["before"], m["after"]): m["cost"] for m in moves} for moves in run.as_py()]
+
+
+def _choose_boundaries(rules: TurnRules, run_length: int, batches: Batches) -> Batches:
+    for batch in batches:
+        for row, run in enumerate(batch.select(["part", "before", "after"]).to_pylist()):
+            stages, first = _stages(batch["stages"][row]), run["part"] * run_length
+            *states, _ = rules.cheapest_states(stages, run["before"], run["after"])
             yield pa.record_batch(
                 {
-                    "conversation": pa.repeat(conversation, len(states)),
-                    "part": range(len(states)),
+                    "conversation": pa.repeat(batch["conversation"][row], len(states)),
+                    "part": range(first, first + len(states)),
                     "before": states,
-                    "after": [*states[1:], None],
+                    "after": pa.array([*states[1:], run["after"]], pa.string()),
                 }
             )
 

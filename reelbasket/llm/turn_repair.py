@@ -72,7 +72,10 @@ class TurnRules:
 
     def crossing_costs(self, roles: Sequence[str | None]) -> Costs:
         """What it costs at least to get through these turns, from every state to every other."""
-        stages = [_costs_of(self._steps_for(role)) for role in roles]
+        return self.chained_costs([_costs_of(self._steps_for(role)) for role in roles])
+
+    def chained_costs(self, stages: Sequence[Costs]) -> Costs:
+        """The costs of one stage that stands for these stages in a row."""
         return {
             (before, after): cost
             for before in self.successors

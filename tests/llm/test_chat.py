@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from reelbasket.llm.chat import Template, format_chats
 from reelbasket.llm.turn_repair import TurnRules
+from reelbasket.llm.workers import map_batches
 from tests.comparison import rows_of
 from tests.tables import frame
 
@@ -88,6 +89,28 @@ def test_odd_turns_are_rendered(spark):
     assert format_chats(turns_of(spark, [])).collect() == []
 
 
+def test_undecodable_bytes_are_replaced(spark):
+    as_text = {name: F.unhex(name).cast("string") for name in ("role", "text")}
+    turns = turns_of(spark, [(1, 0, "ff", "41ff42")]).withColumns(as_text)
+    assert format_chats(turns, template=PLAIN).first().text == "<user>A\ufffdB</><assistant></>"
+
+
+def test_no_row_grows_with_the_length_of_a_conversation(spark, monkeypatch):
+    longest_lists = []
+
+    def measuring(rows, convert, schema):
+        lists = [name for name, kind in rows.dtypes if kind.startswith("array")]
+        longest_lists.extend(rows.select([F.max(F.size(name)) for name in lists]).first())
+        return map_batches(rows, convert, schema)
+
+    monkeypatch.setattr("reelbasket.llm.chat.map_batches", measuring)
+    chat = "".join(Random(4).choices("uauas?", k=41))
+    turns = turns_of(spark, [(1, at, NAMES[role], "") for at, role in enumerate(chat)])
+    parts = format_chats(turns, block_turns=5).collect()
+    assert sum(part.cost for part in parts) == least_cost(chat)
+    assert max(longest_lists) == 5
+
+
 def test_the_costs_and_the_automaton_decide_the_repair():
     assert [step.role for step in TurnRules(relabel_cost=1).repair(["user", "user"])] == [
         "user",
