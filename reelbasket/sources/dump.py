@@ -28,9 +28,7 @@ def open_dump(spark: SparkSession, folder: str, reread: Container[str] = ()) ->
 
 def dump_version(spark: SparkSession, folder: str) -> str:
     """A digest of the names, sizes and times of a dump's files, which changes when they do."""
-    listed = spark.read.format("binaryFile").option("recursiveFileLookup", True)
-    entries = listed.load([_locate(spark, folder, file) for file in DUMP_FILES.values()])
-    return entries.selectExpr("hex(bit_xor(xxhash64(path, length, modificationTime)))").first()[0]
+    return files.version(spark, [_locate(spark, folder, file) for file in DUMP_FILES.values()])
 
 
 def _open_file(spark: SparkSession, folder: str, file: DumpFile, stage_text: bool) -> DataFrame:

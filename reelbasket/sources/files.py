@@ -19,6 +19,12 @@ def absolute(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
+def version(spark: SparkSession, paths: list[str]) -> str:
+    """A digest of the names, sizes and times of all files at or under ``paths``."""
+    entries = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths)
+    return entries.selectExpr("hex(bit_xor(xxhash64(path, length, modificationTime)))").first()[0]
+
+
 def create_file(spark: SparkSession, path: str, contents: str | bytes = "") -> None:
     """Write a small file, text as UTF-8. Fails if the file exists."""
     file_system, location = _resolve(spark, path)
