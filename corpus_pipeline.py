@@ -1,11 +1,14 @@
 """From raw documents to packed training tokens.
 
     spark-submit --conf spark.checkpoint.dir=hdfs:///scratch \\
-        corpus_pipeline.py hdfs:///corpus hdfs:///tokens
+        corpus_pipeline.py hdfs:///corpus hdfs:///prepared
 
 Every stage takes the session, the documents that the stage before it kept, and the folder of the
 input tables. All but the last return documents, with the columns they were given. What happens to
 nulls, empty texts and repeated rows is stated by the operator that each stage calls.
+
+Results are published as releases under ``spark.reelbasket.corpus.dir``, or else in scratch space:
+one folder for each stage, and ``tokens`` for the token files.
 """
 
 from __future__ import annotations
@@ -23,9 +26,11 @@ from reelbasket.llm.simhash import drop_near_duplicates
 from reelbasket.runtime.reporting import logger, report
 from reelbasket.runtime.session import build_session
 from reelbasket.runtime.workspace import scratch_folder
-from reelbasket.sources.tables import read_parquet, write_parquet
+from reelbasket.sources import files
+from reelbasket.sources.releases import Published, new_release
+from reelbasket.sources.tables import write_parquet
 
-OUTPUT_SETTING = "spark.reelbasket.tokens.dir"
+OUTPUT_SETTING = "spark.reelbasket.corpus.dir"
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -49,14 +54,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Write the token files, and return the place, length and checksum of every row in them.
-
-    They go to the new folder named by ``spark.reelbasket.tokens.dir``, or else to scratch space.
-    """
-    folder = spark.conf.get(OUTPUT_SETTING, None) or scratch_folder(spark, "tokens")
-    listed = pack_and_list(docs, folder)
-    report("corpus_pipeline", {"tokens": folder})
-    return listed
+    """Publish the token files, and return the place, length and checksum of every row in them."""
+    with new_release(spark, f"{_output_folder(spark)}/tokens", "corpus_pipeline") as release:
+        return pack_and_list(docs, release.folder)
 
 
 STAGES = [
@@ -69,20 +69,35 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents, storing each result for the next to read."""
+    """Apply the stages to the folder's documents, storing each result for the next to read.
+
+    A restart in the same output folder skips the stages that are complete, unless an input file has
+    changed since. Other parameters need a folder of their own.
+    """
+    output = _output_folder(spark)
     docs = read_table(spark, sf_dir, "documents")
+    source = files.version(spark, [f"{sf_dir}/documents.parquet", f"{sf_dir}/benchmark.parquet"])
     for name, apply in STAGES:
-        result, path = apply(spark, docs, sf_dir), scratch_folder(spark, name)
-        n_rows = write_parquet(result, path)
-        report("corpus_pipeline", {"stage": name, "n_rows": n_rows, "path": path})
-        docs = read_parquet(spark, path, result.schema)
+        release = Published(spark, f"{output}/{name}").current()
+        if release is not None and release.report["source"] == source:
+            report("corpus_pipeline", {"skipped": name, "release": release.folder})
+        else:
+            with new_release(spark, f"{output}/{name}", "corpus_pipeline") as release:
+                path = release.path("rows")
+                n_rows = write_parquet(apply(spark, docs, sf_dir), path)
+                release.report.update(stage=name, source=source, n_rows=n_rows, path=path)
+        docs, source = spark.read.parquet(release.path("rows")), release.folder
     return docs
 
 
+def _output_folder(spark: SparkSession) -> str:
+    return spark.conf.get(OUTPUT_SETTING, None) or scratch_folder(spark, "corpus")
+
+
 def main() -> None:
     parser = argparse.ArgumentParser(description="Turn raw documents into packed training tokens.")
     parser.add_argument("tables", help="the folder of documents.parquet and benchmark.parquet")
-    parser.add_argument("output", help="a new folder for the token files and their manifest")
+    parser.add_argument("output", help="the folder for the stages' results and the token files")
     arguments = parser.parse_args()
     logging.basicConfig(format="%(message)s")
     logger.setLevel(logging.INFO)
