@@ -8,6 +8,8 @@ import pytest
 
 import corpus_pipeline
 from reelbasket.llm import queries
+from reelbasket.llm.token_files import read_token_files
+from reelbasket.sources.releases import Published
 from tests.comparison import assert_same_rows, connect, data_dir
 from tests.llm.corpus import ODD_ROWS, documents, library_ids, prose
 from tests.llm.test_personal_data import PATTERNS, scanned_spans
@@ -61,6 +63,33 @@ def test_an_empty_corpus_passes_through_every_stage(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(spark, tmp_path, [], [])).collect() == []
 
 
+def test_a_restart_repeats_only_what_failed_or_changed(spark, tmp_path, monkeypatch):
+    runs = []
+
+    def keep_all(_spark, docs, _folder):
+        runs.append(docs.count())
+        return docs
+
+    def crash_after_writing(docs, folder):
+        queries.pack_and_list(docs, folder)
+        raise ConnectionError
+
+    session, output = spark.newSession(), str(tmp_path / "prepared")
+    session.conf.set(corpus_pipeline.OUTPUT_SETTING, output)
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("all", keep_all), corpus_pipeline.STAGES[-1]])
+    folder = write_corpus(session, tmp_path, [(1, "One"), (2, "Two")], [])
+    with monkeypatch.context() as broken, pytest.raises(ConnectionError):
+        broken.setattr(corpus_pipeline, "pack_and_list", crash_after_writing)
+        corpus_pipeline.run(session, folder)
+    assert Published(session, f"{output}/tokens").current() is None
+    assert (corpus_pipeline.run(session, folder).count(), runs) == (2, [2])
+
+    documents(session, [(3, "Three")]).write.parquet(f"{folder}/documents.parquet", mode="append")
+    corpus_pipeline.run(session, folder)
+    tokens = Published(session, f"{output}/tokens").current().folder
+    assert (read_token_files(session, tokens).count(), runs) == (3, [2, 3])
+
+
 @pytest.mark.parametrize(
     "query", [queries.quality_verdicts, queries.source_mix, queries.benchmark_contamination]
 )
