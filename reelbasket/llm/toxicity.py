@@ -11,15 +11,16 @@ Scoring is one pass without a shuffle. Training shuffles word counts, never text
 
 from __future__ import annotations
 
+import json
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from reelbasket.llm.expressions import id_and_text, uniform_draw
@@ -27,6 +28,7 @@ from reelbasket.llm.passages import STEM_LENGTHS, STEM_MARK, Lexicon, Tokens
 from reelbasket.llm.shingles import shingle_hashes
 from reelbasket.llm.workers import Batches, map_batches, text_slices
 from reelbasket.runtime.staging import stage_table
+from reelbasket.sources import files
 
 _FOLDS = 5
 _CLASSES = ("clean", "toxic")
@@ -68,6 +70,15 @@ class ToxicityModel:
     slope: float
     base_rate: float
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> ToxicityModel:
+        stored = json.loads(files.read_file(spark, path))
+        return cls(Lexicon(**stored.pop("lexicon")), ChanceLaw(**stored.pop("chance")), **stored)
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write a new JSON file, so that the lexicon can be inspected and used on other corpora."""
+        files.create_file(spark, path, json.dumps(asdict(self), ensure_ascii=False, indent=1))
+
     def score(self, docs: DataFrame, max_p_value: float = 0.05) -> DataFrame:
         """Each row's ``doc_id``, the probability ``score`` that it is toxic, and its ``passages``.
 

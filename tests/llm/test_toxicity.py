@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 
 from reelbasket.llm.passages import Lexicon, Tokens, maximal_segments
-from reelbasket.llm.toxicity import train_toxicity_model
+from reelbasket.llm.toxicity import ToxicityModel, train_toxicity_model
 from tests.comparison import assert_same_rows
 from tests.llm.corpus import ODD_ROWS, documents, prose
 from tests.tables import frame
@@ -89,6 +89,11 @@ def test_odd_rows_each_get_a_score(spark, model):
     assert model.score(documents(spark, [])).collect() == []
 
 
+def test_a_saved_model_comes_back_unchanged(spark, model, tmp_path):
+    model.save(spark, path := str(tmp_path / "model.json"))
+    assert ToxicityModel.load(spark, path) == model
+
+
 def test_without_examples_every_text_scores_one_half(spark):
     model = train_toxicity_model(documents(spark, []), frame(spark, [], LABELS))
     assert math.isclose(model.score(documents(spark, [(1, "grox")])).first().score, 0.5)
