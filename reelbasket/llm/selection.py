@@ -25,12 +25,17 @@ def without(docs: DataFrame, key: Column, rejected: DataFrame) -> DataFrame:
 
 def in_copies(docs: DataFrame, key: Column, wanted: DataFrame) -> DataFrame:
     """One row of ``docs`` for each key of ``wanted``, as many times as its ``copies`` says."""
-    counts = stage_table(wanted.select("key", "copies"))
+    chosen = with_document(docs, key, wanted.select("key", "copies"))
+    return chosen.select(F.inline(F.array_repeat("row", F.col("copies").cast("int"))))
+
+
+def with_document(docs: DataFrame, key: Column, verdicts: DataFrame) -> DataFrame:
+    """Each row of ``verdicts`` with the struct ``row``: one row of ``docs`` that has its key."""
+    staged = stage_table(verdicts)
     # Ranking thins out a repeated row before the shuffle. It shares that shuffle with the join
     # only if both keys have exactly one type, down to which of their fields may be null.
-    key = key.cast(counts.frame.schema["key"].dataType).alias("key")
-    chosen = top_places_per_key(_keyed(docs, key), ["key"], ["key"], 1).join(counts.lookup, "key")
-    return chosen.select(F.inline(F.array_repeat("row", F.col("copies").cast("int"))))
+    key = key.cast(staged.frame.schema["key"].dataType).alias("key")
+    return top_places_per_key(_keyed(docs, key), ["key"], ["key"], 1).join(staged.lookup, "key")
 
 
 def _keyed(docs: DataFrame, key: Column) -> DataFrame:

@@ -5,7 +5,7 @@ and in every pass each asks to move to the shard that holds most of its neighbou
 granted as far as the capacities allow, counting the room that leavers free. Documents without
 links take no part; they are dealt out last, to level the shards.
 
-Texts are read once and never shuffled.
+Assigning shards reads the texts once and never shuffles them; only writing the shards does.
 """
 
 from __future__ import annotations
@@ -13,11 +13,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 from itertools import accumulate
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from reelbasket.llm.expressions import text_or_empty, uniform_draw
 from reelbasket.llm.prefix_sums import with_total_before
+from reelbasket.llm.selection import with_document
 from reelbasket.operators.frames import literal_frame
 from reelbasket.operators.numbering import number_rows
 from reelbasket.runtime.reporting import report
@@ -50,13 +51,11 @@ def assign_shards(
     """
     if n_shards < 1:
         raise ValueError(f"There must be at least one shard, got {n_shards}.")
-    text = text_or_empty().cast("binary")
     rows = stage_table(
         docs.select(
             "doc_id",
-            (F.length(text).cast("long") + 1).alias("size"),
-            F.crc32(text).alias("text_crc32"),
-            F.xxhash64(text).alias("text_hash"),
+            *_size_and_checksum(),
+            F.xxhash64(text_or_empty()).alias("text_hash"),
             F.monotonically_increasing_id().alias("row"),
         ),
         total=F.zeroifnull(F.sum("size")),
@@ -80,6 +79,28 @@ def assign_shards(
     return number_rows(sharded, "order", "slot", within=["shard"]).drop("order")
 
 
+def write_shards(docs: DataFrame, assigned: DataFrame, folder: str) -> None:
+    """Write ``docs`` to the places that :func:`assign_shards` gave them, in a new Parquet folder.
+
+    The files of ``shard=<n>``, taken by name, hold its rows in ``slot`` order; a shard without rows
+    has no folder. Columns called ``shard`` or ``slot`` are replaced and the others are kept, nulls
+    included. Of rows equal in id and text, one fills all their slots.
+    """
+    places = assigned.selectExpr("struct(doc_id, size, text_crc32) AS key", "shard", "slot")
+    kept = (F.col("row")[c].alias(c) for c in docs.columns if c.lower() not in ("shard", "slot"))
+    (
+        with_document(docs, F.struct("doc_id", *_size_and_checksum()), places)
+        .select(*kept, "shard", "slot")
+        .sort("shard", "slot")
+        .write.parquet(folder, partitionBy="shard")
+    )
+
+
+def _size_and_checksum() -> list[Column]:
+    text = text_or_empty().cast("binary")
+    return [(F.length(text).cast("long") + 1).alias("size"), F.crc32(text).alias("text_crc32")]
+
+
 def _edges(rows: DataFrame, links: DataFrame | None) -> DataFrame:
     """Both directions of every link. Equal texts form a star around their smallest id."""
     text = ["size", "text_crc32", "text_hash"]
