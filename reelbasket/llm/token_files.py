@@ -28,6 +28,8 @@ _MANIFEST_COLUMNS = "file string, sequence long, n_docs long, n_tokens long"
 # Two numbers per file are broadcast up to here, which is about 250 TB of files of the default size.
 _MOST_FILES_TO_BROADCAST = 4_000_000
 _TOKENS_PER_BATCH = 1 << 21
+# Rows that share an id, as all without one do, are divided among tasks by this much of their text.
+_RANGE_KEY_CHARS = 32
 
 
 def write_token_files(
@@ -49,7 +51,7 @@ def write_token_files(
     packer = _Packer(tokenizer, end_id, bits, file_tokens, block_tokens)
     ordered = (
         docs.select(id_and_text())
-        .repartitionByRange("doc_id")
+        .repartitionByRange("doc_id", F.substring("text", 1, _RANGE_KEY_CHARS))
         .sortWithinPartitions("doc_id", "text")
     )
     # The text sink writes a row's bytes as they are. With a row per file, that gives plain binary

@@ -113,6 +113,16 @@ def test_files_hold_every_document_in_order(shuffling_spark, tmp_path):
     assert [*chain(*(file.tokens(0, file.n_tokens).tolist() for file in files))] == [*chain(*ids)]
 
 
+def test_rows_without_ids_are_written_by_several_tasks(shuffling_spark, tmp_path):
+    texts, folder = sorted(prose(n, 20) for n in range(200)), str(tmp_path)
+    write_token_files(documents(shuffling_spark, [(None, t) for t in texts]), folder, BYTE_BPE, 2)
+    assert max(entry.n_docs for entry in read_manifest(shuffling_spark, folder).collect()) < 100
+    stored = read_token_files(shuffling_spark, folder).orderBy("start").collect()
+    assert [np.frombuffer(row.ids, "<u4").tolist() for row in stored] == [
+        [*library_ids(text), 2] for text in texts
+    ]
+
+
 def test_a_smaller_vocabulary_takes_fewer_bits(spark, tmp_path):
     write_token_files(documents(spark, [(1, prose(1, 5_000))]), str(tmp_path), PIECE_BPE, end_id=2)
     (entry,) = read_manifest(spark, str(tmp_path)).collect()
