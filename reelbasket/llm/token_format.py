@@ -69,7 +69,9 @@ class FileBuilder:
         self._bits, self._block_tokens, self.sequence = bits, block_tokens, sequence
         self._doc_ids: list[int | None] = []
         self._doc_bounds = [0]
-        self._blocks: list[bytes] = []
+        self._contents = bytearray()
+        self._block_bounds = [0]
+        self._checksums: list[int] = []
         self._unpacked = [np.empty(0, np.uint32)]
 
     @property
@@ -82,24 +84,29 @@ class FileBuilder:
         self._unpacked.append(ids)
         self._pack_up_to(self.n_tokens // self._block_tokens)
 
-    def finish(self) -> bytes:
+    def finish(self) -> bytearray:
+        """Complete the file in place, so that it is never held twice. This uses the builder up."""
         self._pack_up_to(-(-self.n_tokens // self._block_tokens))
         counts = (len(self._doc_ids), self._doc_ids.count(None), self.n_tokens)
         head = [
             np.array((MAGIC, self._bits, self._block_tokens, self.sequence, *counts), HEADER),
             np.array([doc_id or 0 for doc_id in self._doc_ids], "<i8"),
             np.array(self._doc_bounds, "<i8"),
-            offsets := np.cumsum([0, *map(len, self._blocks)], dtype="<i8"),
-            np.array([zlib.crc32(block) for block in self._blocks], "<u4"),
+            offsets := np.array(self._block_bounds, "<i8"),
+            np.array(self._checksums, "<u4"),
         ]
         offsets += sum(part.nbytes for part in head)
-        return b"".join([*(part.tobytes() for part in head), *self._blocks])
+        self._contents[:0] = b"".join(part.tobytes() for part in head)
+        return self._contents
 
     def _pack_up_to(self, n_blocks: int) -> None:
-        if n_new := n_blocks - len(self._blocks):
+        if n_new := n_blocks - len(self._checksums):
             ends = self._block_tokens * np.arange(1, n_new + 1)
             *filled, rest = np.split(np.concatenate(self._unpacked), ends)
-            self._blocks += (pack(ids, self._bits) for ids in filled)
+            for block in (pack(ids, self._bits) for ids in filled):
+                self._contents += block
+                self._block_bounds.append(len(self._contents))
+                self._checksums.append(zlib.crc32(block))
             self._unpacked = [rest]
 
 
