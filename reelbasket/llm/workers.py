@@ -62,6 +62,20 @@ def bounds_of(lengths: Iterable[int] | np.ndarray) -> np.ndarray:
     return np.concatenate(([0], np.cumsum(lengths, dtype=np.int64)))
 
 
+def byte_runs(inside: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The starts and ends of the runs of bytes marked ``inside``, cut apart at ``bounds``."""
+    joined = np.zeros(len(inside) + 1, bool)
+    joined[1:-1] = inside[:-1] & inside[1:]
+    joined[bounds] = False
+    return np.flatnonzero(inside & ~joined[:-1]), np.flatnonzero(inside & ~joined[1:]) + 1
+
+
+def places_in_runs(lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each element of consecutive runs of these lengths, its run and its place in that run."""
+    run = np.repeat(np.arange(len(lengths)), lengths)
+    return run, np.arange(len(run)) - bounds_of(lengths)[run]
+
+
 @cache
 def _ship_library(spark: SparkSession) -> None:
     package = Path(reelbasket.__file__).parent
