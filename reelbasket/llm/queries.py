@@ -13,6 +13,7 @@ from reelbasket.llm.decontamination import contamination
 from reelbasket.llm.mixing import Recipe, plan_mix
 from reelbasket.llm.personal_data import find_personal_data
 from reelbasket.llm.quality import judge_quality
+from reelbasket.llm.secret_scan import PATTERNS, find_secrets
 from reelbasket.llm.sharding import assign_shards
 from reelbasket.llm.simhash import near_duplicate_groups
 from reelbasket.llm.token_counts import count_tokens
@@ -59,7 +60,16 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts and a digest of the four commonest kinds of personal data, and the spans of all."""
+    found = find_personal_data(read_table(spark, data_dir, "documents"))
+    return _summarise_spans(found, COUNTED_KINDS)
 
+
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts and a digest of the secrets of known forms, and the spans of all secrets."""
+    return _summarise_spans(find_secrets(read_table(spark, data_dir, "documents")), tuple(PATTERNS))
+
+
+def _summarise_spans(found: DataFrame, counted: tuple[str, ...]) -> DataFrame:
     def of_kinds(*kinds: str) -> Column:
         return F.filter("spans", lambda span: span["kind"].isin(*kinds))
 
@@ -67,10 +77,10 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         listed = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
         return F.array_join(listed, ",")
 
-    return find_personal_data(read_table(spark, data_dir, "documents")).select(
+    return found.select(
         "doc_id",
-        *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in COUNTED_KINDS),
-        F.sha2(joined(of_kinds(*COUNTED_KINDS)), 256).alias("base_sha256"),
+        *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in counted),
+        F.sha2(joined(of_kinds(*counted)), 256).alias("base_sha256"),
         joined(F.col("spans")).alias("spans"),
     )
 
