@@ -12,10 +12,13 @@ from reelbasket.llm import (
     chat,
     decontamination,
     mixing,
+    periodic_runs,
     personal_data,
     quality,
+    secret_scan,
     sharding,
     simhash,
+    spelling,
     token_counts,
     token_files,
     toxicity,
@@ -62,6 +65,24 @@ def redact(docs: DataFrame, args: Namespace) -> DataFrame:
     return personal_data.find_personal_data(docs, redact=True)
 
 
+def redact_secrets(docs: DataFrame, args: Namespace) -> DataFrame:
+    """Mask passwords, keys and other random tokens, and list where they stood."""
+    cutoffs = secret_scan.fit_cutoffs(docs, args.false_discoveries)
+    return secret_scan.find_secrets(docs, cutoffs, redact=True)
+
+
+def collapse_runs(docs: DataFrame, args: Namespace) -> DataFrame:
+    """Cut passages that repeat back to back down to one copy, and list them."""
+    rule = periodic_runs.RunRule(args.min_length, args.min_repeats)
+    return periodic_runs.collapse_periodic_runs(docs, rule)
+
+
+def group_spellings(docs: DataFrame, args: Namespace) -> DataFrame:
+    """List every word with the far more frequent spelling that it is a variant of."""
+    words = spelling.word_occurrences(docs, args.letters)
+    return spelling.group_spelling_variants(words, args.min_length, args.min_count, args.dominance)
+
+
 def train_toxicity(docs: DataFrame, args: Namespace) -> None:
     """Learn a toxicity model from labelled documents."""
     spark = docs.sparkSession
@@ -121,6 +142,16 @@ def build_parser() -> ArgumentParser:
     options.add_argument("--budget", type=float, default=1.0, help="as a multiple of the corpus")
     options.add_argument("--max-epochs", type=float, default=2.0, help="passes over one source")
     add(redact)
+    options = add(redact_secrets)
+    options.add_argument("--false-discoveries", type=float, default=0.05, help="as a share")
+    options = add(collapse_runs)
+    options.add_argument("--min-length", type=int, default=24, help="in words")
+    options.add_argument("--min-repeats", type=int, default=3, help="copies of the period")
+    options = add(group_spellings)
+    options.add_argument("--letters", default=spelling.LATIN_LETTERS, help="a character class")
+    options.add_argument("--min-length", type=int, default=7, help="in code points")
+    options.add_argument("--min-count", type=int, default=2, help="occurrences in the corpus")
+    options.add_argument("--dominance", type=int, default=10, help="of a form over its variants")
     add(train_toxicity, "labels")
     add(score_toxicity, "model")
     add(count_tokens, "tokenizer")

@@ -61,3 +61,15 @@ def test_shard_files_hold_every_row_in_slot_order(spark, at, tmp_path):
         files = sorted((tmp_path / "shards" / f"shard={shard}").glob("*.parquet"))
         slots = [slot for file in files for slot in pq.read_table(file)["slot"].to_pylist()]
         assert slots and slots == list(range(len(slots)))
+
+
+def test_secrets_are_masked_loops_cut_and_spellings_grouped(spark, at):
+    # The password is made up for the test.
+    text = f"passwd=swordfish {'and again ' * 30}" + " ".join(f"colours {n}" for n in range(20))
+    documents(spark, [(1, text), (2, "coloursz coloursz")]).write.parquet(at("docs"))
+    main(["redact-secrets", at("docs"), at("masked")])
+    main(["collapse-runs", at("masked"), at("cut")])
+    cut = spark.read.parquet(at("cut")).where("doc_id = 1").first().text
+    assert cut.startswith("[ASSIGN] and again colours 0 ")
+    main(["group-spellings", at("cut"), at("words")])
+    assert rows_of(spark.read.parquet(at("words")).select("root")) == [("colours",)] * 2
