@@ -6,7 +6,7 @@ both distinctions, so validation goes through them.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -20,25 +20,29 @@ from pyspark.sql.types import (
     StringType,
 )
 
+from reelbasket.functions.binding import let
+from reelbasket.functions.json_numbers import with_comparable_numbers
+
 _FIELDS = "map<string,variant>"
-# Spark's parser refuses numbers of over 1,000 characters. Cutting each run of digits outside a
-# string to 320 keeps a number's kind, and whether it lies in any range that fits a double.
-_STRING_OR_LONG_NUMBER = r'(?s)("(?:[^"\\]++|\\.)*+"?)|([0-9]{320})[0-9]+'
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _SEAL, _CORRUPT = "#seal", "#corrupt"
 
 
 def parse_object(text: Column) -> Column:
     """A variant, or null unless ``text`` is one JSON object that repeats no name at any depth."""
-    return F.coalesce(_whole_object(text), _whole_object(with_short_numbers(text)))
+    return let(with_comparable_numbers(text), _whole_object)
 
 
 def declared_fields(text: Column, names: Sequence[str]) -> Column:
     """Field name to variant, or null unless ``text`` is one JSON object that repeats no field.
 
     Fields other than ``names`` may hold any well-formed JSON, and may be missing from the result.
+    Numbers keep their kind and compare exactly with bounds, but may have lost digits.
     """
-    return F.coalesce(_whole_object(text, _FIELDS), _only_fields(with_short_numbers(text), names))
+    return let(
+        with_comparable_numbers(text),
+        lambda short: F.coalesce(_whole_object(short, _FIELDS), _only_fields(short, names)),
+    )
 
 
 def fields_of(value: Column) -> Column:
@@ -51,11 +55,6 @@ def elements_of(value: Column) -> Column:
     return F.try_variant_get(value, "$", "array<variant>")
 
 
-def with_short_numbers(text: Column) -> Column:
-    """The JSON text with no number too long for Spark's parser."""
-    return F.regexp_replace(text, _STRING_OR_LONG_NUMBER, "$1$2")
-
-
 def _whole_object(text: Column, as_type_named: str = "variant") -> Column:
     # Spark's parser stops after the first value and ignores the rest. Parsing the text as the first
     # of two array elements exposes trailing content, because no text contains its own hash.
@@ -66,7 +65,7 @@ def _whole_object(text: Column, as_type_named: str = "variant") -> Column:
         intact = (F.try_variant_get(pair, "$[1]", "long") == seal) & text.rlike(r"\A\s*\{")
         return F.when(intact, F.try_variant_get(pair, "$[0]", as_type_named))
 
-    return _parsed_once(sealed, unseal)
+    return let(sealed, unseal)
 
 
 def _only_fields(text: Column, names: Sequence[str]) -> Column:
@@ -85,12 +84,7 @@ def _only_fields(text: Column, names: Sequence[str]) -> Column:
         return F.when(intact & (F.array_distinct(keys) == keys), values)
 
     options = {**_STRICT, "columnNameOfCorruptRecord": _CORRUPT}
-    return _parsed_once(F.from_json(sealed, schema, options), unseal)
-
-
-def _parsed_once(parsed: Column, use: Callable[[Column], Column]) -> Column:
-    """A lambda variable stands for the value, so that it is not parsed again for every use."""
-    return F.get(F.transform(F.array(parsed), use), 0)
+    return let(F.from_json(sealed, schema, options), unseal)
 
 
 def as_type(value: Column, data_type: DataType) -> Column:

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 from reelbasket.functions.conditions import all_holding, any_holds
-from reelbasket.functions.json_values import as_type, declared_fields, has_type, with_short_numbers
+from reelbasket.functions.json_numbers import with_nearest_numbers
+from reelbasket.functions.json_values import as_type, declared_fields, has_type
 from reelbasket.model.specs import Collection, Field
 from reelbasket.operators.constraints import broken_rules
 
@@ -23,7 +24,8 @@ def validate_messages(messages: DataFrame, collections: Mapping[str, Collection]
 
     Adds ``faults`` (the offending field names, ascending), ``is_valid``, and the ``document_id`` of
     valid messages. Nothing is coerced, and fields that the collection does not declare pass,
-    even if an object inside them repeats a name.
+    even if an object inside them repeats a name. A number is held against its bounds at its exact
+    value, however many digits it has.
     """
     fields = F.col("_fields")
     faults = F.array(F.lit(UNKNOWN_COLLECTION))
@@ -45,8 +47,11 @@ def validate_messages(messages: DataFrame, collections: Mapping[str, Collection]
 
 
 def parse_documents(messages: DataFrame, collection: Collection, *carried: str) -> DataFrame:
-    """The typed columns of valid messages for ``collection``, followed by the ``carried`` ones."""
-    body = with_short_numbers(F.col("body"))
+    """The typed columns of valid messages for ``collection``, followed by the ``carried`` ones.
+
+    A fractional field gets the double nearest to the number that was validated.
+    """
+    body = with_nearest_numbers(F.col("body"))
     document = F.from_json(body, collection.stored_schema).alias("_document")
     fields = messages.select(document, *carried).select("_document.*", *carried)
     return fields.toDF(*collection.columns, *carried)
