@@ -11,7 +11,9 @@ from reelbasket.functions.arrays import collect_sorted
 from reelbasket.model.documents import COLLECTIONS, CREDIT_LISTS, TITLES
 from reelbasket.model.specs import Collection
 from reelbasket.operators.constraints import column_faults
+from reelbasket.operators.digests import compare_with_sources
 from reelbasket.operators.frames import stack, union_all
+from reelbasket.operators.key_filters import KeyFilter
 from reelbasket.operators.merge import differences, merge_rows
 from reelbasket.operators.nesting import embed_lists, list_entries
 from reelbasket.operators.screening import Screened
@@ -31,7 +33,7 @@ from reelbasket.sources.tables import Tables, read_parquet
 JSON_EXPORT = "titles_json"
 ACTION = "migrate_action"
 
-_ACTIONS = ("inserted", "rebuilt", "deleted", "unchanged")
+_CHANGES = ("inserted", "rebuilt", "deleted")
 _SOURCE_TABLES = {"titles": "title", "persons": "person", "ratings": "rating"}
 
 
@@ -112,42 +114,74 @@ def migrate_changed_titles(
     output_dir: str,
     fold_after: int = 16,
 ) -> Release:
-    """Publish the ``stored`` titles brought up to date, writing only the documents that changed.
+    """Publish the ``stored`` titles brought up to date, building only the documents that changed.
 
-    Documents are compared exactly, lists entry by entry. The release refers to the stored files for
-    the unchanged ones, until ``fold_after`` sets of changes have gathered and one new copy is
-    written. It also holds ``actions``: what became of every stored or current title.
+    Digests of the catalogue rows and of the stored documents tell which titles to look at. Only
+    their lists are gathered, and compared entry by entry. The release refers to the stored files
+    for the unchanged documents, until ``fold_after`` sets of changes have gathered and one new copy
+    is written. It also holds ``actions``: what became of every stored or current title.
     """
     screened = screen_source_rows(catalog, TITLES)
-    current = embed_title_lists(screened.accepted, catalog)
     before = stored.read(spark).select(*TITLES.columns)
-    # A title that nothing current replaces has left the catalogue, or has become invalid.
-    merged = merge_rows(before, current, "tconst").withColumnRenamed("merge_action", ACTION)
-    merged = merged.replace({"kept": "deleted", "updated": "rebuilt"}, subset=ACTION)
-    action = F.col(ACTION)
-    written = F.when(action.isin("inserted", "rebuilt"), F.struct(*TITLES.columns[1:]))
+    verdicts = stage_table(
+        compare_with_sources(before, screened.accepted, _due_entries(catalog), "tconst")
+    )
+    doubtful = verdicts.frame.where("is_current AND NOT agrees").select("tconst")
+    suspects = KeyFilter(doubtful, "tconst")
+    # A title that is not current has left the catalogue, or has become invalid.
+    gone = verdicts.frame.where("NOT is_current").select("tconst", F.lit("deleted").alias(ACTION))
+    built, action = _rebuild(suspects, screened.accepted, catalog, before), F.col(ACTION)
     decided = stage_table(
-        merged.select("tconst", ACTION, written.alias("document")),
-        **{name: F.count_if(action == name) for name in _ACTIONS},
+        built.unionByName(gone, allowMissingColumns=True),
+        **{name: F.count_if(action == name) for name in _CHANGES},
     )
+    n_changes = sum(decided.metrics.values())
+    untouched = verdicts.frame.where("agrees").select("tconst", F.lit("unchanged").alias(ACTION))
+    actions = untouched.unionByName(decided.frame.drop("document"))
     with new_release(spark, output_dir, "migrate_changed_titles") as release:
-        has_changes = decided.metrics["unchanged"] < decided.rows
-        if has_changes:
+        if n_changes:
             changes = decided.frame.where(action != "unchanged")
             removed = (action == "deleted").alias(REMOVED)
             stored = stored.with_changes(release, changes.select("tconst", "document.*", removed))
-        fold = has_changes and len(stored.changes) >= fold_after
+        fold = n_changes > 0 and len(stored.changes) >= fold_after
         tally, *_ = run_together(
             spark,
             lambda: screened.quarantine(release.quarantine_path(TITLES.name)),
             lambda: stored.publish(spark, release, fold),
-            lambda: decided.frame.select("tconst", ACTION).write.parquet(release.path("actions")),
+            lambda: actions.write.parquet(release.path("actions")),
+        )
+        release.report.update(
+            decided.metrics,
+            unchanged=verdicts.rows - n_changes,
+            n_built=suspects.wanted.rows,
+            n_rejected=tally.rejected,
+            n_stored=verdicts.rows - decided.metrics["deleted"],
         )
-        n_stored = decided.rows - decided.metrics["deleted"]
-        release.report.update(decided.metrics, n_rejected=tally.rejected, n_stored=n_stored)
     return release
 
 
+def _rebuild(ids: KeyFilter, titles: DataFrame, catalog: Tables, before: DataFrame) -> DataFrame:
+    """The action for each of these titles, with the ``document`` if one is to be written."""
+    children = {name: ids.matching(catalog[name], "tconst") for name in ("has_genre", "credit")}
+    current = embed_title_lists(ids.matching(titles, "tconst"), children)
+    merged = merge_rows(ids.matching(before, "tconst"), current, "tconst")
+    action = F.col("merge_action")
+    return merged.select(
+        "tconst",
+        F.when(action == "updated", "rebuilt").otherwise(action).alias(ACTION),
+        F.when(action != "unchanged", F.struct(*TITLES.columns[1:])).alias("document"),
+    )
+
+
+def _due_entries(catalog: Tables) -> tuple[DataFrame, DataFrame]:
+    """The people and the genres that belong in lists, as title id, list name and value."""
+    credits = catalog["credit"].where(F.col("bridge").isin(*CREDIT_LISTS))
+    return (
+        credits.replace(CREDIT_LISTS, subset="bridge").select("tconst", "bridge", "nconst"),
+        catalog["has_genre"].select("tconst", F.lit("genres"), "genre_name"),
+    )
+
+
 def read_changed_titles(spark: SparkSession, release: Release) -> DataFrame:
     """The updated collection with each title's ``migrate_action``; deleted ones are only an id."""
     actions = read_parquet(spark, release.path("actions"), f"tconst long, {ACTION} string")
@@ -179,9 +213,7 @@ def stale_titles(catalog: Tables, titles: DataFrame) -> DataFrame:
     """
     valid = screen_source_rows(catalog, TITLES).accepted
     in_columns = differences(valid, titles, "tconst").withColumn("field", F.explode_outer("fields"))
-    credits = catalog["credit"].where(F.col("bridge").isin(*CREDIT_LISTS))
-    due_people = credits.replace(CREDIT_LISTS, subset="bridge").select("tconst", "bridge", "nconst")
-    due_genres = catalog["has_genre"].select("tconst", F.lit("genres"), "genre_name")
+    due_people, due_genres = _due_entries(catalog)
     in_lists = union_all(
         _unequal_lists(due, list_entries(titles, "tconst", names, "entry"))
         for due, names in ((due_people, list(CREDIT_LISTS.values())), (due_genres, ["genres"]))
