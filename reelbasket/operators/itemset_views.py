@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelbasket.functions.arrays import contains_all, subsets_one_smaller
+from reelbasket.operators.bitmaps import BasketBitmaps, next_level_candidates
 from reelbasket.operators.frames import union_all
+from reelbasket.operators.item_codes import ItemCodes
 from reelbasket.operators.itemsets import FrequentItemsets
 from reelbasket.operators.numbering import top_places
 from reelbasket.runtime.staging import Staged, stage
@@ -56,18 +58,23 @@ def apriori_candidates(itemsets: FrequentItemsets) -> DataFrame:
     """The candidates of every level of Apriori (Agrawal and Srikant, VLDB 1994), counted.
 
     Level one offers every item; level k + 1 offers the sets whose subsets of size k are all
-    frequent. The levels are generated side by side from the frequent sets and counted in one pass.
+    frequent. The levels are generated side by side from the frequent sets, and counted together on
+    bitmaps of the baskets.
     """
     if itemsets.by:
         raise ValueError("Candidates are only listed for unsegmented baskets.")
-    baskets = itemsets.baskets.frame.select("items", "weight")
-    larger = stage(_next_level_candidates(itemsets.sets))
+    baskets, sets = itemsets.baskets.frame, itemsets.sets.frame
+    larger = stage(next_level_candidates(itemsets.sets)).frame
+    frequent_items = sets.where(F.size("itemset") == 1)
+    codes = ItemCodes(frequent_items.select(F.get("itemset", 0).alias("item"), "freq"))
+    bitmaps = BasketBitmaps(stage(codes.merged_baskets(baskets)))
+    counted = bitmaps.count(codes.encode(larger.withColumn("codes", larger[0]), "codes"), "codes")
     singles = baskets.select(F.explode("items").alias("item"), "weight")
     occurrences = union_all(
         [
             singles.select(F.array("item").alias("itemset"), "weight"),
-            match_itemsets(baskets, larger).select("itemset", "weight"),
-            larger.frame.withColumn("weight", F.lit(0)),
+            counted.select("itemset", F.col("freq").alias("weight")),
+            larger.withColumn("weight", F.lit(0)),
         ]
     )
     return (
@@ -82,26 +89,3 @@ def apriori_candidates(itemsets: FrequentItemsets) -> DataFrame:
             F.col("n_baskets").isNotNull().alias("is_frequent"),
         )
     )
-
-
-def _next_level_candidates(frequent: Staged) -> DataFrame:
-    """Join sets that differ in their last item; keep the unions whose subsets are all frequent."""
-
-    def by_stem(sets: DataFrame, last: str) -> DataFrame:
-        stem = F.slice("itemset", 1, F.size("itemset") - 1)
-        return sets.select(stem.alias("stem"), F.element_at("itemset", -1).alias(last))
-
-    unions = (
-        by_stem(frequent.frame, "lower")
-        .join(by_stem(frequent.lookup, "upper"), "stem")
-        .where(F.col("lower") < F.col("upper"))
-        .select(F.concat("stem", F.array("lower", "upper")).alias("candidate"))
-    )
-    return (
-        unions.withColumn("itemset", F.explode(subsets_one_smaller(F.col("candidate"))))
-        .join(frequent.lookup, "itemset", "left_semi")
-        .groupBy("candidate")
-        .count()
-        .where(F.col("count") == F.size("candidate"))
-        .select(F.col("candidate").alias("itemset"))
-    )

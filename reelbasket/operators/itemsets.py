@@ -2,11 +2,14 @@
 
 The input is *weighted baskets*: ``items`` (an ascending array without repeats) and ``weight``.
 
-Short baskets are finished in one shuffle by counting all their subsets. While that would be too
-many rows, the miner grows patterns instead (Han, Pei and Yin, SIGMOD 2000): it finds the items that
-are frequent after each prefix, cuts the baskets down to those, and splits them into one branch per
-longer prefix. Equal branches merge again. Unlike MLlib's FP-Growth this takes weights, mines many
-segments at once, and holds no item's conditional tree in the memory of one task.
+Short baskets are finished in one shuffle by counting all their subsets. Where that would be too
+many rows, the frequent items first become integers in order of frequency. Baskets that hold a good
+part of them are then mined level by level on bitmaps.
+
+From sparser ones, the miner grows patterns (Han, Pei and Yin, SIGMOD 2000): it splits the baskets
+into one branch per longer prefix, finds the items that are frequent after each prefix, and cuts the
+branches down to those. Equal branches merge again. Unlike MLlib's FP-Growth this takes weights,
+mines many segments at once, and holds no item's conditional tree in the memory of one task.
 
 Splitting a long basket into all its suffixes would be quadratic. Its frequent pairs are found first
 instead, by prefix filtering, and each of its branches gets only the partners of its item.
@@ -14,6 +17,7 @@ instead, by prefix filtering, and each of its branches gets only the partners of
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -22,7 +26,9 @@ from pyspark.sql import functions as F
 
 from reelbasket.functions.arrays import collect_sorted, subset_at, subset_masks
 from reelbasket.functions.ratios import Share, reaches_share
+from reelbasket.operators.bitmaps import BasketBitmaps
 from reelbasket.operators.frames import union_all
+from reelbasket.operators.item_codes import ItemCodes
 from reelbasket.runtime.staging import Staged, stage
 
 # Subsets are counted directly once no basket is longer than this, and their number is either small
@@ -33,6 +39,8 @@ _SUBSETS_PER_ITEM = 8
 # Baskets above this length are split by their frequent pairs, unless they hold few pairs in all.
 _LONGEST_SPLIT_WHOLE = 64
 _FEW_PAIRS = 250_000
+# Bitmaps pay off when the average basket holds at least one in so many of the frequent items.
+_SPARSEST_BITMAPS = 32
 
 
 @dataclass(frozen=True)
@@ -67,26 +75,60 @@ def frequent_itemsets(
     freq = F.col("freq")
     is_frequent = (freq >= max(min_freq, 1)) & reaches_share(freq, F.col("n_baskets"), min_support)
     baskets = _stage_branches(weighted)
-    found = _grow(_with_totals(baskets, by), baskets, [*by, "n_baskets"], is_frequent)
-    sets = stage(found, n_subsets=F.sum(F.pow(F.lit(2), F.size("itemset"))))
+    totalled, segment = _with_totals(baskets, by), [*by, "n_baskets"]
+    if _can_enumerate(baskets):
+        found = _count_subsets(_at_root(totalled), segment).where(is_frequent)
+    else:
+        found = _mine_coded(totalled, segment, is_frequent)
+    size = F.size("itemset")
+    sets = stage(found, n_subsets=F.sum(F.pow(F.lit(2), size)), longest=F.max(size))
     return FrequentItemsets(sets, baskets, tuple(by))
 
 
-def _grow(baskets: DataFrame, measured: Staged, segment: list[str], keep: Column) -> DataFrame:
-    """Every ``itemset`` whose ``freq`` satisfies ``keep``. ``measured`` has the baskets' sizes."""
-    branches = baskets.withColumn("prefix", F.slice("items", 1, 0))
-    found = []
-    while not _can_enumerate(measured):
-        entries = branches.select(
-            *segment, "prefix", "_branch", "weight", F.explode("items").alias("item")
-        )
-        counts = entries.groupBy(*segment, "prefix", "item").agg(F.sum("weight").alias("freq"))
+def _mine_coded(baskets: DataFrame, segment: list[str], keep: Column) -> DataFrame:
+    """Every ``itemset`` whose ``freq`` satisfies ``keep``, mined on the codes of the items."""
+    entries = baskets.select(*segment, "weight", F.explode("items").alias("item"))
+    counts = entries.groupBy(*segment, "item").agg(F.sum("weight").alias("freq"))
+    codes = ItemCodes(counts.where(keep), segment)
+    coded = _stage_branches(_at_root(codes.merged_baskets(baskets)))
+    if _can_enumerate(coded):
+        larger = _count_subsets(coded.frame, segment).where(keep & (F.size("itemset") > 1))
+    elif _is_dense(coded, codes.width):
+        larger = BasketBitmaps(coded, segment).larger_sets(codes.table.frame, keep)
+    else:
+        larger = _grow(coded, segment, keep)
+    singles = codes.table.frame.select(*segment, F.array("item").alias("itemset"), "freq")
+    return singles.unionByName(codes.decode(larger, "itemset"))
+
+
+def _is_dense(baskets: Staged, width: int) -> bool:
+    """Whether bitmaps would be full enough, and the pairs of codes fewer than those in baskets."""
+    mean_length = baskets.metrics["n_items"] / baskets.rows
+    return width <= mean_length * min(_SPARSEST_BITMAPS, math.sqrt(baskets.rows))
+
+
+def _grow(trimmed: Staged, segment: list[str], keep: Column) -> DataFrame:
+    """The sets of several items that satisfy ``keep``, in baskets of frequent items only."""
+    scope, found = [*segment, "prefix"], []
+    while not _can_enumerate(branches := _stage_branches(_split(trimmed, segment, keep))):
+        item = F.explode("items").alias("item")
+        entries = branches.frame.select(*scope, "_branch", "weight", item)
+        counts = entries.groupBy(*scope, "item").agg(F.sum("weight").alias("freq"))
         extensions = stage(counts.where(keep))
         extended = F.array_append("prefix", F.col("item")).alias("itemset")
         found.append(extensions.frame.select(*segment, extended, "freq"))
-        measured = _stage_branches(_split_branches(entries, extensions, segment, keep))
-        branches = measured.frame
-    return union_all([*found, _count_subsets(branches, segment).where(keep)])
+        trimmed = _stage_branches(
+            entries.join(extensions.lookup, [*scope, "item"], "left_semi")
+            .groupBy(*scope, "_branch", "weight")
+            .agg(collect_sorted("item").alias("items"))
+            .groupBy(*scope, "items")
+            .agg(F.sum("weight").alias("weight"))
+        )
+    return union_all([*found, _count_subsets(branches.frame, segment).where(keep)])
+
+
+def _at_root(baskets: DataFrame) -> DataFrame:
+    return baskets.withColumn("prefix", F.slice("items", 1, 0))
 
 
 def _is_long() -> Column:
@@ -122,17 +164,9 @@ def _with_totals(baskets: Staged, by: Sequence[str]) -> DataFrame:
     return baskets.frame.join(baskets.derived_lookup(totals), list(by))
 
 
-def _split_branches(
-    entries: DataFrame, extensions: Staged, segment: list[str], keep: Column
-) -> DataFrame:
+def _split(merged: Staged, segment: list[str], keep: Column) -> DataFrame:
     """One branch per frequent extension, holding the frequent items that come after it."""
     scope = [*segment, "prefix"]
-    trimmed = (
-        entries.join(extensions.lookup, [*scope, "item"], "left_semi")
-        .groupBy(*scope, "_branch", "weight")
-        .agg(collect_sorted("item").alias("items"))
-    )
-    merged = _stage_branches(trimmed.groupBy(*scope, "items").agg(F.sum("weight").alias("weight")))
     if merged.metrics["long_pairs"] <= _FEW_PAIRS:
         parts = _suffixes(merged.frame, scope)
     else:

@@ -15,6 +15,7 @@ class Work:
     n_jobs: int = 0
     rows_read: int = 0
     rows_shuffled: int = 0
+    bytes_shuffled: int = 0
 
 
 @contextmanager
@@ -53,6 +54,7 @@ def measured_work(spark: SparkSession) -> Iterator[Work]:
         stage = context._jsc.sc().statusStore().lastStageAttempt(stage_id)
         work.rows_read += stage.inputRecords()
         work.rows_shuffled += stage.shuffleWriteRecords()
+        work.bytes_shuffled += stage.shuffleWriteBytes()
 
 
 def _wait_for_listeners(spark: SparkSession) -> None:

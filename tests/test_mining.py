@@ -75,7 +75,7 @@ def test_shares_are_ordered_where_doubles_tie(spark):
     assert rows.orderBy(share_sort_key(F.col("part"), F.col("whole"))).collect() == shares
 
 
-@pytest.mark.parametrize("longest_enumerated", [2, 16])
+@pytest.mark.parametrize(("longest_enumerated", "is_dense"), [(2, False), (2, True), (16, False)])
 @settings(max_examples=6, deadline=None, derandomize=True, database=None)
 @given(
     baskets=st.lists(st.sets(st.sampled_from("ABCDEF")), min_size=8, max_size=30),
@@ -86,9 +86,10 @@ def test_shares_are_ordered_where_doubles_tie(spark):
         min_freq=st.integers(1, 2),
     ),
 )
-def test_both_strategies_equal_brute_force(spark, longest_enumerated, baskets, thresholds):
+def test_all_strategies_equal_brute_force(spark, longest_enumerated, is_dense, baskets, thresholds):
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(itemset_mining, "_LONGEST_ENUMERATED", longest_enumerated)
+        patch.setattr(itemset_mining, "_is_dense", lambda *_: is_dense)
         mined = mine_baskets(baskets_of(spark, baskets), thresholds)
     itemsets, rules = brute_force(baskets, thresholds)
     assert_same_rows(mined.itemsets.with_support().collect(), itemsets)
@@ -98,7 +99,7 @@ def test_both_strategies_equal_brute_force(spark, longest_enumerated, baskets, t
 @pytest.mark.parametrize("min_freq", [2, 5])
 def test_splitting_by_frequent_pairs_equals_brute_force(spark, monkeypatch, min_freq):
     limits = {"_LONGEST_ENUMERATED": 5, "_LONGEST_SPLIT_WHOLE": 3, "_FEW_PAIRS": 0}
-    for limit, value in limits.items():
+    for limit, value in {**limits, "_SPARSEST_BITMAPS": 0}.items():
         monkeypatch.setattr(itemset_mining, limit, value)
     draw, thresholds = Random(min_freq), Thresholds(0, 1, min_freq=min_freq)
     baskets = [draw.sample("ABCDEFGHIJKLMN", draw.randint(1, 7)) for _ in range(40)]
