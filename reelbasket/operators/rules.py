@@ -2,19 +2,24 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelbasket.functions.arrays import subset_at, subset_masks
+from reelbasket.functions.binding import let
 from reelbasket.functions.ratios import Share, reaches_share, share_sort_key
-from reelbasket.operators.frames import spread
+from reelbasket.operators.frames import spread, union_all
 from reelbasket.operators.itemset_views import match_itemsets
 from reelbasket.operators.itemsets import FrequentItemsets
 from reelbasket.operators.numbering import top_places
-from reelbasket.runtime.staging import Staged, stage
+from reelbasket.runtime.staging import Staged, stage, stage_table
 
 RULE_COLUMNS = ("antecedents", "consequents", "support", "confidence", "lift")
 
+# Up to so many possible splits, all levels run as one plan that carries its finished rules along.
+# Beyond that, each level is stored. The same consequents are tried either way.
+_FEW_SPLITS = 50_000
+
 
 def association_rules(itemsets: FrequentItemsets, min_confidence: Share) -> DataFrame:
     """Every split of a frequent set into two non-empty sides that reaches ``min_confidence``.
@@ -23,27 +28,12 @@ def association_rules(itemsets: FrequentItemsets, min_confidence: Share) -> Data
     :data:`RULE_COLUMNS`, a rule keeps the counts behind its measures: ``freq``,
     ``antecedent_freq``, ``consequent_freq`` and ``n_baskets``.
     """
-    by = list(itemsets.by)
-    itemset, mask = F.col("itemset"), F.col("mask")
-
-    def with_frequency(rules: DataFrame, side: str, name: str) -> DataFrame:
-        # Every subset of a frequent set is frequent, so the join loses nothing.
-        counts = itemsets.sets.lookup.select(*by, itemset.alias(side), F.col("freq").alias(name))
-        return rules.join(counts, [*by, side])
-
-    sets = spread(itemsets.sets.frame, itemsets.sets.metrics["n_subsets"], *by, "itemset")
-    splits = sets.withColumn("mask", F.explode(subset_masks(itemset, proper=True))).select(
-        *by,
-        subset_at(itemset, mask).alias("antecedents"),
-        subset_at(itemset, F.bitwise_not(mask)).alias("consequents"),
-        "freq",
-        "n_baskets",
-    )
-    confident = with_frequency(splits, "antecedents", "antecedent_freq").where(
-        reaches_share(F.col("freq"), F.col("antecedent_freq"), min_confidence)
+    consequents = subset_at(F.col("itemset"), F.col("mask")).alias("consequents")
+    confident = _confident_splits(itemsets, min_confidence).select(
+        *itemsets.by, "antecedents", consequents, "freq", "n_baskets", "antecedent_freq"
     )
     confidence = F.col("freq") / F.col("antecedent_freq")
-    return with_frequency(confident, "consequents", "consequent_freq").withColumns(
+    return _with_frequency(confident, itemsets, "consequents", "consequent_freq").withColumns(
         {
             "support": F.col("freq") / F.col("n_baskets"),
             "confidence": confidence,
@@ -52,6 +42,75 @@ def association_rules(itemsets: FrequentItemsets, min_confidence: Share) -> Data
     )
 
 
+def _confident_splits(itemsets: FrequentItemsets, min_confidence: Share) -> DataFrame:
+    """Each set with the bit ``mask`` of every consequent that is confident enough.
+
+    Moving an item to the consequent never raises the confidence. So consequents grow by one item a
+    level, and only those are tried whose every part has passed (Agrawal and Srikant, VLDB 1994).
+    """
+    sets, of_set = itemsets.sets, [*itemsets.by, "itemset", "freq", "n_baskets"]
+    n_items, masks = F.size("itemset"), F.col("masks")
+    n_splits, longest = (sets.metrics[name] or 0 for name in ("n_subsets", "longest"))
+
+    def passing(rows: DataFrame, tried: Column) -> DataFrame:
+        splits = rows.select(*of_set, F.explode(tried).alias("mask"))
+        return _passing_splits(splits, itemsets, min_confidence)
+
+    def by_set(splits: DataFrame) -> DataFrame:
+        return splits.groupBy(of_set).agg(F.collect_list("mask").alias("masks"))
+
+    finished, passed = [], passing(sets.frame.where(n_items > 1), _single_bits(n_items))
+    for size in range(2, longest):
+        grown = _consequents_of_size(size, masks, n_items)
+        if n_splits <= _FEW_SPLITS:
+            passed = passing(by_set(passed), F.concat(masks, grown))
+            continue
+        level = stage_table(passed, n_proposed=F.sum(F.when(n_items > size, n_items)))
+        if not level.metrics["n_proposed"]:
+            return union_all([*finished, level.frame])
+        finished.append(level.frame)
+        growing = spread(level.frame.where(n_items > size), level.metrics["n_proposed"], *of_set)
+        passed = passing(by_set(growing), grown)
+    return union_all([*finished, passed])
+
+
+def _passing_splits(
+    splits: DataFrame, itemsets: FrequentItemsets, min_confidence: Share
+) -> DataFrame:
+    sided = splits.withColumn("antecedents", subset_at(F.col("itemset"), F.bitwise_not("mask")))
+    counted = _with_frequency(sided, itemsets, "antecedents", "antecedent_freq")
+    return counted.where(reaches_share(F.col("freq"), F.col("antecedent_freq"), min_confidence))
+
+
+def _with_frequency(
+    rules: DataFrame, itemsets: FrequentItemsets, side: str, name: str
+) -> DataFrame:
+    # Every subset of a frequent set is frequent, so the join loses nothing.
+    counts = itemsets.sets.lookup.select(*itemsets.by, "itemset", "freq")
+    return rules.join(counts.toDF(*itemsets.by, side, name), [*itemsets.by, side])
+
+
+def _single_bits(count: Column) -> Column:
+    one = F.lit(1).cast("long")
+    positions = F.sequence(F.lit(0), count - 1)
+    return F.transform(positions, lambda position: F.call_function("shiftleft", one, position))
+
+
+def _consequents_of_size(size: int, passed: Column, n_items: Column) -> Column:
+    """The masks of ``size`` bits that leave an antecedent and whose parts have all ``passed``.
+
+    Each part proposes itself with one more bit, so these are the masks proposed ``size`` times.
+    """
+    parts = F.filter(passed, lambda mask: (F.bit_count(mask) == size - 1) & (n_items > size))
+    proposals = F.transform(
+        _single_bits(n_items), lambda bit: F.transform(parts, lambda part: part.bitwiseOR(bit))
+    )
+    return let(
+        F.sort_array(F.flatten(proposals)),
+        lambda ordered: F.filter(ordered, lambda mask, at: F.get(ordered, at + size - 1) == mask),
+    )
+
+
 def strongest_rules(rules: DataFrame, k: int) -> DataFrame:
     """The first ``k`` rules by confidence, lift and support, then by their sides.
 
