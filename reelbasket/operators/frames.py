@@ -15,9 +15,9 @@ _GENERATED_ROWS_PER_TASK = 250_000
 _MAX_TASKS = 20_000
 
 
-def union_all(frames: Iterable[DataFrame]) -> DataFrame:
-    """All rows of all frames, matched by column name."""
-    return reduce(lambda first, second: first.unionByName(second), frames)
+def union_all(frames: Iterable[DataFrame], fill_missing: bool = False) -> DataFrame:
+    """All rows of all frames, matched by column name; with ``fill_missing``, absent ones null."""
+    return reduce(lambda first, second: first.unionByName(second, fill_missing), frames)
 
 
 def stack(frames: Mapping[Any, DataFrame], label: str) -> DataFrame:

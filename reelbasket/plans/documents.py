@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 
 from reelbasket.model.documents import CREDIT_LISTS
 from reelbasket.operators.foreign_keys import drop_orphans, is_orphan, mark_orphans
+from reelbasket.operators.key_filters import KeyFilter
 from reelbasket.operators.nesting import embed_lists, list_entries
 from reelbasket.operators.numbering import paginate
 from reelbasket.runtime.parallel import for_each
 from reelbasket.runtime.staging import Staged, stage
+from reelbasket.sources.collections import StoredCollection
 from reelbasket.sources.releases import Release, new_release
 from reelbasket.sources.tables import Tables, write_parquet
 
@@ -39,14 +41,15 @@ def unknown_people(collections: Tables) -> DataFrame:
     )
 
 
-def referenced_people(collections: Tables, list_name: str) -> DataFrame:
-    """The people whom some title names in ``list_name``, with the number of those titles."""
-    counts = (
-        _distinct_entries(collections["titles"], list_name)
-        .groupBy("nconst")
-        .agg(F.count("*").alias("n_titles"))
-    )
-    return collections["persons"].select("nconst", "primary_name").join(counts, "nconst")
+def referenced_people(titles: DataFrame, persons: StoredCollection, list_name: str) -> DataFrame:
+    """The people whom some title names in ``list_name``, with the number of those titles.
+
+    Their ids are known first, and narrow the scan of ``persons``.
+    """
+    entries = _distinct_entries(titles, list_name)
+    named = KeyFilter(entries.groupBy("nconst").agg(F.count("*").alias("n_titles")), "nconst")
+    people = persons.fetch(titles.sparkSession, named)
+    return people.select("nconst", "primary_name").join(named.wanted.lookup, "nconst")
 
 
 def credit_names(collections: Tables) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from reelbasket.model.documents import CREDIT_LISTS, PERSONS, RATINGS, TITLES
 from reelbasket.model.specs import Collection
-from reelbasket.plans import documents, feeds, migration, resumable_migration
+from reelbasket.plans import documents, feeds, lookups, migration, resumable_migration
 from reelbasket.runtime.reporting import report
 from reelbasket.runtime.workspace import scratch_folder
 from reelbasket.sources.catalog import open_catalog
@@ -127,7 +127,16 @@ def check_document_references(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lookup_referenced_directors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The people whom title documents name as directors, with their number of titles."""
-    return documents.referenced_people(open_collections(spark, data_dir), "directors")
+    titles = open_collections(spark, data_dir)[TITLES.name]
+    persons = StoredCollection.find(spark, data_dir, PERSONS.name)
+    return documents.referenced_people(titles, persons, "directors")
+
+
+def fetch_documents_by_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the collections in id order, then fetch the document that each valid message names."""
+    folder = scratch_folder(spark, "collections")
+    lookups.store_by_id(spark, open_collections(spark, data_dir), folder)
+    return lookups.fetch_offered(spark, folder, open_feed(spark, data_dir))
 
 
 def resolve_credit_names(spark: SparkSession, data_dir: str) -> DataFrame:

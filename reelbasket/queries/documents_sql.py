@@ -222,3 +222,17 @@ SELECT document_id, document ->> 'titleType', document ->> 'primaryTitle',
        CAST(document -> 'producers' AS BIGINT[]), CAST(document -> 'writers' AS BIGINT[]), feed_id
 FROM winners
 """
+
+FETCHED_DOCUMENTS = f"""
+WITH requests AS (
+    SELECT collection_name, document_id, count(DISTINCT feed_id) AS n_requests
+    FROM ({CHECKED_MESSAGES}) WHERE is_valid GROUP BY ALL
+)
+SELECT requests.*, coalesce(t.tconst, p.nconst, r.tconst) IS NOT NULL AS is_found,
+       t.* EXCLUDE (tconst), p.* EXCLUDE (nconst),
+       CAST(r.average_rating AS DOUBLE) AS average_rating, r.num_votes
+FROM requests
+LEFT JOIN title_docs AS t ON t.tconst = if(collection_name = 'titles', document_id, NULL)
+LEFT JOIN cat_person AS p ON p.nconst = if(collection_name = 'persons', document_id, NULL)
+LEFT JOIN cat_rating AS r ON r.tconst = if(collection_name = 'ratings', document_id, NULL)
+"""

@@ -16,11 +16,13 @@ from pyspark.sql.types import BooleanType, StructField, StructType
 from reelbasket.model.catalog import RATING
 from reelbasket.model.documents import BATCH_SIZE, COLLECTIONS, FEED, PERSONS, RATINGS, TITLES
 from reelbasket.model.specs import Collection
-from reelbasket.operators.frames import stack
+from reelbasket.operators.frames import empty_frame, stack
+from reelbasket.operators.key_filters import KeyFilter
 from reelbasket.operators.merge import first_per_key, replace_rows
 from reelbasket.runtime.staging import stage
 from reelbasket.sources import files
 from reelbasket.sources.batch_log import BatchLog
+from reelbasket.sources.id_order import paths_holding
 from reelbasket.sources.releases import Published, Release
 from reelbasket.sources.tables import LazyTables, Tables, read_parquet
 
@@ -106,14 +108,27 @@ class StoredCollection:
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The current documents; if they are versioned, with the columns of :data:`VERSION`."""
+        return self._current(spark, None)
+
+    def fetch(self, spark: SparkSession, ids: KeyFilter) -> DataFrame:
+        """The current documents with these ids. Of a base in id order, little else is read."""
+        return self._current(spark, ids)
+
+    def _current(self, spark: SparkSession, ids: KeyFilter | None) -> DataFrame:
         collection, version = COLLECTIONS[self.name], VERSION.fields if self.versioned else []
-        stored, key = self._read_base(spark, version), collection.id_column
+        key = collection.id_column
+
+        def wanted(documents: DataFrame) -> DataFrame:
+            return ids.matching(documents, key) if ids else documents
+
+        stored = wanted(self._read_base(spark, version, ids))
         if not self.changes:
             return stored
         extra = [*version, StructField(REMOVED, BooleanType())]
         sets = (read_collection(spark, collection, path, *extra) for path in self.changes)
         order = newest_first() if self.versioned else [F.desc("set_number")]
-        latest = stage(first_per_key(stack(dict(enumerate(sets)), "set_number"), [key], order))
+        changes = wanted(stack(dict(enumerate(sets)), "set_number"))
+        latest = stage(first_per_key(changes, [key], order))
         if self.versioned:
             rivals = stored.join(latest.lookup, key, "left_semi")
             both = latest.frame.unionByName(rivals, allowMissingColumns=True)
@@ -136,16 +151,20 @@ class StoredCollection:
             reference = json.dumps(asdict(replace(self, base=base, changes=changes)))
             files.create_file(spark, release.path(f"{self.name}.json"), reference)
 
-    def _read_base(self, spark: SparkSession, extra_fields: list[StructField]) -> DataFrame:
+    def _read_base(
+        self, spark: SparkSession, extra_fields: list[StructField], ids: KeyFilter | None
+    ) -> DataFrame:
         collection = COLLECTIONS[self.name]
         if self.layout == "table":
             schema = StructType([*_FLAT_TABLES[self.name][1], *extra_fields])
             typed = StructType([*collection.schema, *extra_fields])
             return read_parquet(spark, self.base, schema).to(typed)
+        schema = StructType([*collection.stored_schema, *extra_fields])
         if self.layout == "batches":
-            schema = StructType([*collection.stored_schema, *extra_fields])
             return from_documents(BatchLog(spark, self.base, schema).read(), collection)
-        return read_collection(spark, collection, self.base, *extra_fields)
+        paths = paths_holding(spark, self.base, ids.spans) if ids else [self.base]
+        stored = spark.read.schema(schema).parquet(*paths) if paths else empty_frame(spark, schema)
+        return from_documents(stored, collection)
 
 
 def open_collections(spark: SparkSession, folder: str) -> Tables:
