@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
@@ -13,6 +14,9 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Plans over the named tables use their row counts and column statistics.
+    "spark.sql.cbo.enabled": "true",
+    "spark.sql.cbo.joinReorder.enabled": "true",
     # Iterative jobs checkpoint every pass; Spark reclaims the passes nothing refers to any more.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.serializer": "org.apache.spark.serializer.KryoSerializer",
@@ -25,6 +29,8 @@ RECOMMENDED_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_SIZE_UNITS = "bkmgtp"
+
 
 def build_session(
     app_name: str = "reelbasket",
@@ -36,3 +42,10 @@ def build_session(
     if master:
         builder = builder.master(master)
     return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
+
+
+def size_setting(spark: SparkSession, name: str) -> int:
+    """A setting such as ``128m`` in bytes; negative where that switches something off."""
+    setting = spark.conf.get(name).strip().lower()
+    number, unit = re.match(rf"(-?\d+)([{_SIZE_UNITS}]?)", setting).groups()
+    return int(number) * 1024 ** _SIZE_UNITS.index(unit or "b")

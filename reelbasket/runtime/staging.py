@@ -6,7 +6,6 @@ pass. Every broadcast in the library is decided by such a measurement.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -25,11 +24,11 @@ from pyspark.sql.types import (
     StructType,
 )
 
+from reelbasket.runtime.session import size_setting
 from reelbasket.runtime.workspace import scratch_folder, shared_folder
 from reelbasket.sources import files
 
 _WORD_BYTES = 8
-_SIZE_UNITS = "bkmgtp"
 
 
 @dataclass(frozen=True)
@@ -102,10 +101,11 @@ def _stage(
         )
     )
     measured = observation.get
+    threshold = size_setting(frame.sparkSession, "spark.sql.autoBroadcastJoinThreshold")
     return Staged(
         frame=stored,
         rows=measured["_rows"],
-        is_small=(measured["_bytes"] or 0) <= _broadcast_threshold(frame.sparkSession),
+        is_small=(measured["_bytes"] or 0) <= threshold,
         metrics={name: measured[name] for name in metrics},
     )
 
@@ -130,10 +130,3 @@ def _value_bytes(value: str, data_type: DataType) -> str:
         case _:
             parts = []
     return " + ".join([f"{_WORD_BYTES}L", *parts])
-
-
-def _broadcast_threshold(spark: SparkSession) -> int:
-    """The session's broadcast threshold in bytes; negative when broadcasts are switched off."""
-    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
-    number, unit = re.match(rf"(-?\d+)([{_SIZE_UNITS}]?)", setting).groups()
-    return int(number) * 1024 ** _SIZE_UNITS.index(unit or "b")

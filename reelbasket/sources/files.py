@@ -62,15 +62,26 @@ def first_line(spark: SparkSession, uri: str) -> str | None:
     """The first line of a UTF-8 file, compressed or not; None if it has none."""
     java, hadoop = spark._jvm.java, spark._jsc.hadoopConfiguration()
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(java.net.URI(uri))
-    codecs = getattr(spark._jvm, "org.apache.hadoop.io.compress.CompressionCodecFactory")(hadoop)
     stream = location.getFileSystem(hadoop).open(location)
-    if (codec := codecs.getCodec(location)) is not None:
+    if (codec := _codec(spark, location)) is not None:
         stream = codec.createInputStream(stream)
     with closing(java.io.BufferedReader(java.io.InputStreamReader(stream, "UTF-8"))) as reader:
         line = reader.readLine()
     return line and line.removeprefix("\N{BYTE ORDER MARK}")
 
 
+def is_splittable(spark: SparkSession, suffix: str) -> bool:
+    """Whether several tasks can share a text file whose name ends so, unlike one in ``.gz``."""
+    codec = _codec(spark, getattr(spark._jvm, "org.apache.hadoop.fs.Path")(f"/text{suffix}"))
+    splittable = "org.apache.hadoop.io.compress.SplittableCompressionCodec"
+    return codec is None or spark._jvm.java.lang.Class.forName(splittable).isInstance(codec)
+
+
+def _codec(spark: SparkSession, location: Any) -> Any:
+    codecs = getattr(spark._jvm, "org.apache.hadoop.io.compress.CompressionCodecFactory")
+    return codecs(spark._jsc.hadoopConfiguration()).getCodec(location)
+
+
 def _resolve(spark: SparkSession, path: str) -> tuple[Any, Any]:
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import lru_cache, partial
+from pathlib import PurePosixPath
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +17,7 @@ from reelbasket.functions.conditions import any_holds, first_holding
 from reelbasket.model.specs import camel_case
 from reelbasket.operators.frames import empty_frame, literal_frame
 from reelbasket.operators.screening import Screened
+from reelbasket.runtime.session import size_setting
 from reelbasket.sources import files
 
 # Spark's CSV format always has a quote and an escape character. A line cannot contain a line
@@ -28,6 +31,11 @@ _VERBATIM = {
 }
 _HEADERS_AT_ONCE = 16
 _IDS_PER_TASK = 1 << 33
+# These values decide which tasks parse a line, never what it holds.
+_TEXT_PER_PACKED_BYTE = 5
+_SMALLEST_SHARE = 256 << 10
+_TOLERATED_SHARES = 1.5
+_LINES_PER_BUNDLE = 128
 
 
 class HeaderError(ValueError):
@@ -126,18 +134,54 @@ def _split_lines(spark: SparkSession, path: str) -> DataFrame:
     Spark's CSV source would drop the lines of only tabs or spaces, so this reads plain text.
     """
     reader = _one_split_per_task(spark, spark.conf.get("spark.sql.files.maxPartitionBytes"))
-    first_in_task = F.monotonically_increasing_id() % _IDS_PER_TASK == 0
-    is_header = first_in_task & (F.col("_metadata.file_block_start") == 0)
-    lines = (
-        reader.read.text(path)
-        .select("value", is_header.alias("is_header"), F.input_file_name().alias("uri"))
-        .where("NOT is_header")
-        .select(F.split("value", "\t").alias("fields"), "uri")
-    )
+    scan = reader.read.text(path)
+    fields = F.split("value", "\t")
+    is_oversized, n_tasks = _oversized_files(spark, path, scan.inputFiles())
+    lines = _data_lines(scan.where(~is_oversized)).select(fields.alias("fields"), "uri")
+    if n_tasks:
+        # Lines keep their numbers when a task is repeated, so they go to the same tasks again.
+        bundle = F.expr(f"number DIV {_LINES_PER_BUNDLE}")
+        dealt = _data_lines(scan.where(is_oversized)).repartition(n_tasks, bundle)
+        # No filter passes a generator, so none takes the parsing back into the reading task.
+        lines = lines.union(dealt.select(F.explode(F.array(fields)), "uri"))
     # The union hands the scan back to the caller's session, and is then optimised away.
     return empty_frame(spark, lines.schema).union(lines)
 
 
+def _data_lines(scan: DataFrame) -> DataFrame:
+    numbered = scan.select(
+        "value",
+        F.monotonically_increasing_id().alias("number"),
+        F.col("_metadata.file_block_start").alias("offset"),
+        F.input_file_name().alias("uri"),
+    )
+    return numbered.where((F.col("number") % _IDS_PER_TASK > 0) | (F.col("offset") > 0))
+
+
+def _oversized_files(spark: SparkSession, path: str, uris: list[str]) -> tuple[Column, int]:
+    """Which files of a scan should deal out their lines unparsed, and to how many tasks.
+
+    Those are the files that cannot be split and hold clearly more than one core's share of the
+    text. Many compressed files of like size keep the cluster busy without a shuffle.
+    """
+    suffixes = {PurePosixPath(uri).suffix for uri in uris}
+    packed = [suffix for suffix in suffixes if not files.is_splittable(spark, suffix)]
+    if not packed:
+        return F.lit(False), 0
+
+    def packed_text(name: str, size: str) -> Column:
+        is_packed = any_holds(F.col(name).endswith(suffix) for suffix in packed)
+        return F.when(is_packed, F.col(size) * _TEXT_PER_PACKED_BYTE).otherwise(0)
+
+    listing, text = spark.read.format("binaryFile").load(path), packed_text("path", "length")
+    total = listing.agg(F.sum(F.greatest(text, "length"))).first()[0] or 0
+    share = max(total / spark.sparkContext.defaultParallelism, _SMALLEST_SHARE)
+    oversized = listing.where(text > _TOLERATED_SHARES * share).agg(F.sum(text)).first()[0] or 0
+    per_task = min(share, size_setting(spark, "spark.sql.files.maxPartitionBytes"))
+    scanned = packed_text("_metadata.file_name", "_metadata.file_size")
+    return scanned > _TOLERATED_SHARES * share, math.ceil(oversized / per_task)
+
+
 @lru_cache(maxsize=8)
 def _one_split_per_task(spark: SparkSession, split_bytes: str) -> SparkSession:
     """A like session in which opening a file fills a task, so that no task reads two files."""

@@ -1,9 +1,11 @@
 """Unquoted tab-separated text. The malformed lines are made up for these tests."""
 
 import gzip
+from hashlib import sha256
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from reelbasket.sources.tsv import (
@@ -15,6 +17,7 @@ from reelbasket.sources.tsv import (
 )
 from tests.awkward_tables import TEXTS
 from tests.comparison import assert_same_rows, rows_of
+from tests.plans import measured_work
 from tests.tables import frame
 
 
@@ -108,3 +111,43 @@ def test_a_header_must_name_each_column_once(spark, tmp_path, header):
     (tmp_path / "bad.tsv").write_text(f"{header}\n")
     with pytest.raises(HeaderError, match="bad.tsv"):
         read_text_tsv(spark, str(tmp_path), ["id", "first_name"])
+
+
+def write_packed(path, numbers, step=1):
+    """A gzip file of numbers and their digests; with a ``step`` of -1, in the other order."""
+    rows = [(str(number), sha256(b"%d" % number).hexdigest()) for number in numbers]
+    lines = ("\t".join(row[::step]) + "\n" for row in [("n", "digest"), *rows])
+    path.write_bytes(gzip.compress("".join(lines).encode(), compresslevel=1))
+    return rows
+
+
+def test_one_large_gzip_file_is_parsed_by_many_tasks(spark, tmp_path):
+    rows = write_packed(tmp_path / "large.tsv.gz", range(40_000))
+    rows += write_packed(tmp_path / "small.tsv.gz", range(-100, 0), step=-1)
+    (tmp_path / "plain.tsv").write_text("n\tdigest\nn\tdigest\n")
+    read = read_text_tsv(spark, str(tmp_path), ["n", "digest"])
+    with measured_work(spark) as work:
+        placed = read.select("*", F.spark_partition_id()).collect()
+    assert_same_rows([row[:2] for row in placed], [*rows, ("n", "digest")])
+    assert work.rows_shuffled == 40_000
+    assert len({row[2] for row in placed}) >= min(spark.sparkContext.defaultParallelism, 8)
+
+    plan = read.where("digest LIKE 'a%'")._jdf.queryExecution().executedPlan().toString()
+    assert "split(" not in plan.partition("Exchange")[2]
+
+
+def test_a_typed_load_of_gzip_is_spread_too(spark, tmp_path):
+    rows = write_packed(tmp_path / "large.tsv.gz", range(20_000))
+    loaded = load_typed_tsv(spark, str(tmp_path), StructType.fromDDL("n int, digest string"))
+    assert rows_of(loaded) == [(int(number), digest) for number, digest in rows]
+    assert loaded.select(F.spark_partition_id()).distinct().count() > 1
+
+
+def test_gzip_files_of_like_size_are_not_shuffled(spark, tmp_path):
+    n_files = spark.sparkContext.defaultParallelism
+    for number in range(n_files):
+        write_packed(tmp_path / f"{number}.tsv.gz", range(4_000))
+    read = read_text_tsv(spark, str(tmp_path), ["n"])
+    with measured_work(spark) as work:
+        assert len(read.collect()) == 4_000 * n_files
+    assert work.rows_shuffled == 0
