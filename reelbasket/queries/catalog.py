@@ -5,14 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelbasket.model.catalog import RATING, TITLE
-from reelbasket.plans import ad_hoc, cleaning, deletes, external, loading, refresh
+from reelbasket.model.catalog import RATING, TABLES, TITLE
+from reelbasket.plans import ad_hoc, cleaning, deletes, external, loading, publishing, refresh
 from reelbasket.runtime.parallel import run_together
 from reelbasket.runtime.reporting import report
 from reelbasket.runtime.workspace import scratch_folder
 from reelbasket.sources.catalog import open_catalog
 from reelbasket.sources.dump import open_dump
 from reelbasket.sources.jdbc import Database, in_memory_database
+from reelbasket.sources.named_tables import NamedTables
 from reelbasket.sources.tables import Tables
 from reelbasket.sources.tsv import load_typed_tsv, screen_for_tsv, write_tsv
 
@@ -104,6 +105,15 @@ def sql_named_credits(
     return ad_hoc.run_sql(spark, open_catalog(spark, data_dir), statement)
 
 
+def publish_named_tables(
+    spark: SparkSession, data_dir: str, database: str = publishing.DEFAULT_DATABASE
+) -> DataFrame:
+    """Publish the nine tables by name; each column's stored type, default and statistics."""
+    target, output_dir = NamedTables(spark, database), scratch_folder(spark, "named-tables")
+    publishing.publish_tables(open_catalog(spark, data_dir), target, output_dir)
+    return target.describe(TABLES)
+
+
 def load_external_database(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the catalogue over JDBC; per table, the rows offered, rejected and read back.
 

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+from pyspark.sql.types import NumericType
+
 from reelbasket.model.catalog import BRIDGES, PARENT_TABLES, RATING, TABLES, TITLE
-from reelbasket.model.specs import Table
+from reelbasket.model.specs import Field, Table
 from reelbasket.queries.audits_sql import LISTED_GENRES
 from reelbasket.queries.cleaning_sql import (
     CLEANED_TABLES,
@@ -180,3 +182,26 @@ SELECT bridge, tconst, nconst, primary_title, primary_name
 FROM cat_credit JOIN cat_title USING (tconst) JOIN cat_person USING (nconst)
 WHERE bridge IN {BRIDGES} AND primary_name IS NOT NULL
 """
+
+
+def _published_column(table: Table, field: Field) -> str:
+    offered = {"genre": LISTED_GENRES, **_FLAT_TABLES}[table.name]
+    limited = (other for other in table.fields if other.max_length)
+    fits = "".join(f" AND coalesce(length({f.name}), 0) <= {f.max_length}" for f in limited)
+    kind = f"varchar({field.max_length})" if field.max_length else field.data_type.simpleString()
+    number = field.name if isinstance(field.data_type, NumericType) else "NULL"
+    return f"""
+SELECT '{table.name}' AS table_name, '{field.name}' AS column_name, '{kind}' AS declared_type,
+       if('{field.name}' = 'is_adult', 'false', NULL) AS default_value,
+       count(*) AS n_rows, count(*) - count({field.name}) AS n_null,
+       CAST(min({number}) AS DECIMAL(20, 1)) AS min_value,
+       CAST(max({number}) AS DECIMAL(20, 1)) AS max_value,
+       count(DISTINCT {field.name}) AS n_distinct
+FROM (SELECT DISTINCT * FROM ({offered}) WHERE true{fits})
+"""
+
+
+# The stored statistics only estimate ``n_distinct``.
+PUBLISHED_COLUMNS = "UNION ALL".join(
+    _published_column(table, field) for table in TABLES.values() for field in table.fields
+)
