@@ -3,14 +3,20 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from dataclasses import dataclass
+from enum import StrEnum
 
-from pyspark.sql import DataFrame
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from reelbasket.functions.arrays import collect_sorted
 from reelbasket.operators.numbering import number_rows
 from reelbasket.runtime.staging import Staged, stage
 
+_LARGEST_VECTOR = 2**31 - 1
+
 
 def encode_dense(memberships: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     """One row per basket with a flag for each entry of ``columns``, which maps names to items."""
@@ -19,16 +25,110 @@ def encode_dense(memberships: DataFrame, columns: Mapping[str, str]) -> DataFram
     )
 
 
-def numbered_vocabulary(memberships: DataFrame) -> Staged:
-    """Every ``item`` with its ``index``, ascending from 0 without gaps, however many there are."""
-    return stage(number_rows(memberships.select("item").distinct(), "item", "index"))
+class Unseen(StrEnum):
+    """What becomes of an item that the vocabulary lacks. ``KEEP`` gives all one extra index."""
+
+    SKIP = "skip"
+    KEEP = "keep"
+    ERROR = "error"
+
+
+class UnseenItemsError(ValueError):
+    """Some items are not in the vocabulary."""
+
+
+@dataclass(frozen=True)
+class Vocabulary:
+    """A table of each ``item`` and its ``index``, from 0 without gaps.
+
+    MLlib's indexers keep their vocabulary in one process. This one is only ever joined, so it may
+    have any size. A null is no item.
+    """
+
+    table: Staged
+
+    @classmethod
+    def fit(cls, memberships: DataFrame) -> Vocabulary:
+        """Number the items in ascending order."""
+        return cls(stage(number_rows(_items(memberships), "item", "index")))
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str, item: str = "item") -> Vocabulary:
+        """Read a saved vocabulary, whose items are in the column ``item``."""
+        stored = spark.read.parquet(path).select(F.col(item).alias("item"), "index")
+        table = stage(stored, size=F.zeroifnull(F.max("index") + 1))
+        if table.metrics["size"] != table.rows:
+            raise ValueError(f"The vocabulary in {path} is incomplete.")
+        return cls(table)
+
+    @property
+    def size(self) -> int:
+        return self.table.rows
+
+    def save(self, path: str, item: str = "item") -> None:
+        self.table.frame.withColumnRenamed("item", item).write.parquet(path)
+
+    def extended(self, memberships: DataFrame) -> Vocabulary:
+        """Append the unseen items in ascending order. Every known item keeps its index."""
+        added = number_rows(self._unseen(memberships).frame, "item", "index")
+        appended = added.withColumn("index", F.col("index") + self.size)
+        return Vocabulary(stage(self.table.frame.unionByName(appended)))
+
+    def indices(self, memberships: DataFrame, unseen: Unseen = Unseen.SKIP) -> DataFrame:
+        """Per ``basket``, its ascending ``indices`` and its ``n_unseen`` items."""
+        if Unseen(unseen) is Unseen.ERROR and (missing := self._unseen(memberships)).rows:
+            example = missing.metrics["first"]
+            raise UnseenItemsError(f"{missing.rows} items are unknown, such as {example!r}.")
+        is_unseen = F.isnull("index") & F.isnotnull("item")
+        fallback = F.when(is_unseen & F.lit(unseen == Unseen.KEEP), self.size)
+        return (
+            memberships.join(self.table.lookup, "item", "left")
+            .groupBy("basket")
+            .agg(
+                collect_sorted(F.coalesce("index", fallback)).alias("indices"),
+                F.count_if(is_unseen).alias("n_unseen"),
+            )
+        )
+
+    def vectors(self, memberships: DataFrame, unseen: Unseen = Unseen.SKIP) -> DataFrame:
+        """Like :meth:`indices`, but with ``features``: a sparse ``pyspark.ml`` vector of ones."""
+        width = self.size + (unseen == Unseen.KEEP)
+        if width > _LARGEST_VECTOR:
+            raise ValueError(f"A vector cannot have {width} positions; use the indices instead.")
+        features = _sparse_ones(F.col("indices"), width).alias("features")
+        return self.indices(memberships, unseen).select("basket", features, "n_unseen")
+
+    def decode(self, vectors: DataFrame) -> DataFrame:
+        """The memberships of known items that ``features`` stand for."""
+        active = F.explode(active_indices(F.col("features"))).alias("index")
+        return vectors.select("basket", active).join(self.table.lookup, "index").drop("index")
+
+    def _unseen(self, memberships: DataFrame) -> Staged:
+        unseen = _items(memberships).join(self.table.lookup, "item", "left_anti")
+        return stage(unseen, first=F.min("item"))
+
+
+def active_indices(vector: Column) -> Column:
+    """The positions that a sparse vector stores."""
+    return F.unwrap_udt(vector)["indices"].cast("array<long>")
+
+
+def vector_size(vector: Column) -> Column:
+    """The number of positions of a sparse vector."""
+    return F.unwrap_udt(vector)["size"]
+
+
+def _items(memberships: DataFrame) -> DataFrame:
+    return memberships.select("item").dropna().distinct()
 
 
-def encode_sparse(memberships: DataFrame, vocabulary: Staged) -> DataFrame:
-    """Per basket, the ascending ``indices`` of its items and the ``vocabulary_size``."""
-    return (
-        memberships.join(vocabulary.lookup, "item")
-        .groupBy("basket")
-        .agg(collect_sorted("index").alias("indices"))
-        .withColumn("vocabulary_size", F.lit(vocabulary.rows).cast("long"))
+def _sparse_ones(indices: Column, width: int) -> Column:
+    """No cast leads to a vector, but the JSON reader builds one from its fields, inside the JVM."""
+    fields = F.struct(
+        F.lit(0).alias("type"),
+        F.lit(width).alias("size"),
+        indices.alias("indices"),
+        F.array_repeat(F.lit(1), F.size(indices)).alias("values"),
     )
+    text = F.to_json(F.struct(fields.alias("vector")))
+    return F.from_json(text, StructType().add("vector", VectorUDT()))["vector"]

@@ -13,13 +13,12 @@ from reelbasket.operators.baskets import (
     item_counts,
     prune_until_stable,
 )
-from reelbasket.operators.encoding import encode_sparse, numbered_vocabulary
 from reelbasket.operators.frames import literal_frame, stack
 from reelbasket.operators.rules import association_rules
+from reelbasket.plans.features import publish_vocabulary
 from reelbasket.plans.mining import PROLIFIC_TEAM_THRESHOLDS, Thresholds, mine_pruned, team_itemsets
 from reelbasket.plans.title_baskets import credited_names
 from reelbasket.runtime.parallel import for_each, run_together
-from reelbasket.runtime.reporting import report
 from reelbasket.runtime.staging import Staged, stage
 from reelbasket.sources.tables import Tables
 
@@ -115,10 +114,9 @@ def stable_cores(
     return stack(cores, "min_count")
 
 
-def encode_names(catalog: Tables, bridge: str, vocabulary_path: str) -> DataFrame:
-    """Write the numbered vocabulary of all names, and encode each title's names with it."""
+def encode_names(catalog: Tables, bridge: str, vocabulary_dir: str) -> DataFrame:
+    """Publish the numbered vocabulary of all names, and encode each title's names with it."""
     memberships = name_memberships(catalog, bridge).frame
-    vocabulary = numbered_vocabulary(memberships)
-    vocabulary.frame.withColumnRenamed("item", "primary_name").write.parquet(vocabulary_path)
-    report("encode_names", {"vocabulary": vocabulary_path, "n_names": vocabulary.rows})
-    return encode_sparse(memberships, vocabulary).withColumnRenamed("basket", "tconst")
+    vocabulary = publish_vocabulary(memberships.sparkSession, memberships, vocabulary_dir)
+    size = F.lit(vocabulary.size).cast("long").alias("vocabulary_size")
+    return vocabulary.indices(memberships).select(F.col("basket").alias("tconst"), "indices", size)

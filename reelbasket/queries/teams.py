@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelbasket.functions.ratios import Share
 from reelbasket.operators.baskets import MIN_RULE_SIZE, Pruning
+from reelbasket.operators.encoding import Unseen, active_indices, vector_size
 from reelbasket.operators.itemset_views import closed_itemsets
 from reelbasket.operators.rules import productive_rules
-from reelbasket.plans import estimates, name_studies
+from reelbasket.plans import estimates, features, name_studies
 from reelbasket.plans.mining import (
     ANY_TEAM_THRESHOLDS,
     PROLIFIC_TEAM_THRESHOLDS,
@@ -18,7 +19,7 @@ from reelbasket.plans.mining import (
     mine_teams,
     team_itemsets,
 )
-from reelbasket.plans.title_baskets import credited_names, list_baskets
+from reelbasket.plans.title_baskets import credited_names, list_baskets, listed_names
 from reelbasket.runtime.workspace import scratch_folder
 from reelbasket.sources.catalog import open_catalog
 from reelbasket.sources.collections import open_collections
@@ -125,5 +126,23 @@ def namesake_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def one_hot_producers_sparse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each title's producers as positions in the vocabulary of all producer names."""
-    vocabulary_path = scratch_folder(spark, "producer-vocabulary")
-    return name_studies.encode_names(open_catalog(spark, data_dir), "produces", vocabulary_path)
+    vocabulary_dir = scratch_folder(spark, "producer-vocabulary")
+    return name_studies.encode_names(open_catalog(spark, data_dir), "produces", vocabulary_dir)
+
+
+def document_producer_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents' producers as stored vectors, under the vocabulary saved from the catalogue.
+
+    Names that the catalogue's producers lack share the last position, and are counted.
+    """
+    folder = scratch_folder(spark, "producer-vectors")
+    known = credited_names(open_catalog(spark, data_dir), "produces")
+    features.publish_vocabulary(spark, known, folder)
+    names = listed_names(open_collections(spark, data_dir), "producers")
+    vectors = features.publish_vectors(spark, names, folder, folder, Unseen.KEEP)
+    return vectors.select(
+        "tconst",
+        active_indices(vectors.features).alias("indices"),
+        vector_size(vectors.features).alias("vector_size"),
+        "n_unseen",
+    )

@@ -156,3 +156,16 @@ SELECT basket AS tconst, list(position ORDER BY position) AS indices,
        (SELECT max(position) + 1 FROM numbered) AS vocabulary_size
 FROM numbered GROUP BY basket
 """
+
+DOCUMENT_PRODUCER_VECTORS = f"""
+WITH vocabulary AS (
+    SELECT item, row_number() OVER (ORDER BY item) - 1 AS position
+    FROM (SELECT DISTINCT item FROM ({_credited("produces")}))
+), placed AS (
+    SELECT basket, position, (SELECT count(*) FROM vocabulary) AS n_known
+    FROM ({_listed("producers", "IS NOT NULL")}) LEFT JOIN vocabulary USING (item)
+)
+SELECT basket AS tconst, list_sort(list(DISTINCT coalesce(position, n_known))) AS indices,
+       CAST(max(n_known) + 1 AS INTEGER) AS vector_size, count(*) - count(position) AS n_unseen
+FROM placed GROUP BY basket
+"""
