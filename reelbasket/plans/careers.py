@@ -6,8 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelbasket.functions.arrays import or_empty
+from reelbasket.functions.ratios import Share
 from reelbasket.model.catalog import BRIDGES
 from reelbasket.operators.numbering import top_places_per_key
+from reelbasket.operators.sequences import frequent_paths
+from reelbasket.plans.title_baskets import genre_baskets
 from reelbasket.runtime.staging import stage_table
 from reelbasket.sources.tables import Tables
 
@@ -63,3 +66,15 @@ def person_profiles(catalog: Tables, n_known_for: int = 4) -> DataFrame:
             "weighted_rating",
         )
     )
+
+
+def genre_paths(catalog: Tables, min_support: Share = 0.01, min_people: int = 5) -> DataFrame:
+    """The orders of ``genres`` in which enough people made their debuts, each in a later year.
+
+    Titles without a year are no debut, and support is a share of the people who have any.
+    """
+    dated = genre_baskets(catalog, "start_year").dropna().withColumnRenamed("basket", "tconst")
+    works = catalog["credit"].join(stage_table(dated).lookup, "tconst")
+    events = works.select("nconst", F.explode("items"), "start_year").toDF("owner", "item", "time")
+    paths = frequent_paths(events, min_support, min_people)
+    return paths.withColumnsRenamed({"path": "genres", "freq": "n_people"})

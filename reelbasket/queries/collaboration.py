@@ -13,6 +13,11 @@ def person_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return careers.person_profiles(open_catalog(spark, data_dir))
 
 
+def genre_career_paths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The orders in which at least five people, and one in a hundred, move into new genres."""
+    return careers.genre_paths(open_catalog(spark, data_dir))
+
+
 def top_collaborators(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each person's three most frequent collaborators."""
     return collaboration.top_collaborators(open_catalog(spark, data_dir)["credit"])

@@ -101,3 +101,22 @@ LEFT JOIN (SELECT DISTINCT nconst, tconst FROM credits) USING (nconst)
 LEFT JOIN cat_title USING (tconst) LEFT JOIN cat_rating USING (tconst)
 GROUP BY nconst, primary_name
 """
+
+GENRE_PATHS = """
+WITH RECURSIVE debuts AS (
+    SELECT nconst, genre_name, min(start_year) AS debut
+    FROM cat_credit JOIN cat_title USING (tconst) JOIN cat_has_genre USING (tconst)
+    WHERE start_year IS NOT NULL GROUP BY ALL
+), followed AS (
+    SELECT nconst, CAST([] AS VARCHAR[]) AS genres, CAST(NULL AS INTEGER) AS reached,
+           count(*) OVER () AS n_people, count(*) OVER () AS n_before, count(*) OVER () AS n_all
+    FROM (SELECT DISTINCT nconst FROM debuts)
+    UNION ALL
+    SELECT nconst, list_append(genres, genre_name), debut,
+           count(*) OVER (PARTITION BY genres, genre_name) AS n, n_people, n_all
+    FROM followed JOIN debuts USING (nconst) WHERE coalesce(debut > reached, true)
+    QUALIFY n >= 5 AND 100 * n >= n_all
+)
+SELECT DISTINCT genres, n_people, n_people / n_all AS support, n_people / n_before AS confidence
+FROM followed WHERE len(genres) > 1
+"""
