@@ -1,71 +1,39 @@
 """Finding benchmark passages in training documents, even where some words were replaced.
 
-A *spaced seed* hashes the tokens under a fixed mask and ignores those in its gaps (Ma, Tromp and
-Li, 2002). The masks are chosen so that however the allowed substitutions fall in a window, some
-seed avoids them all. Joining the seeds of documents and benchmark therefore misses no overlap, and
-every hit is then verified token by token.
+Documents and benchmark are joined on their spaced seeds, which misses no overlap, and every hit is
+then verified token by token.
 
 Everything runs in the JVM. The seeds of the corpus first meet a Bloom filter of fixed size, so only
-likely hits are ever shuffled, whatever the size of the benchmark.
+likely hits are ever shuffled, whatever the size of the benchmark. A seed that many items share,
+such as the stem of a question, is extended by further tokens until few windows share it, so that a
+document with that stem does not meet all those items.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-from functools import reduce
-from itertools import combinations
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelbasket.llm.expressions import positions, text_or_empty
 from reelbasket.llm.selection import document_key, without
+from reelbasket.llm.spaced_seeds import Seeds, hashed_steps
+from reelbasket.operators.frames import literal_frame
 from reelbasket.runtime.staging import stage_table
 
+# Thai, Lao, Burmese, Khmer, kana and Han, which are written without spaces between words.
+_UNSPACED = (
+    r"\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3040-\u30FF\u3400-\u9FFF\uF900-\uFAFF"
+    r"\x{20000}-\x{3FFFF}"
+)
+_TOKEN = rf"(?:[a-z]++|(?![{_UNSPACED}])[\p{{L}}\p{{N}}\p{{M}}])++|[\p{{L}}\p{{N}}]\p{{M}}*+"
+
 # The filter has at most this many 64-bit words, which bounds its broadcast.
 _FILTER_WORDS = 1 << 22
 _BITS_PER_SEED = 3
-
-
-def _steps(mask: str) -> list[int]:
-    return [step for step, mark in enumerate(mask) if mark == "1"]
-
-
-@dataclass(frozen=True)
-class Seeds:
-    """An overlap is ``window`` consecutive tokens, of which at most ``substitutions`` differ.
-
-    In a mask, ``1`` marks a token that is hashed and ``0`` one that is ignored. Masks that could
-    miss an overlap are refused.
-    """
-
-    window: int = 13
-    substitutions: int = 3
-    masks: tuple[str, ...] = ("101111", "110111", "111000000101")
-
-    def __post_init__(self) -> None:
-        if not self._finds_all(self.window, self.substitutions):
-            raise ValueError(
-                f"These masks can miss {self.substitutions} substitutions in {self.window} tokens."
-            )
-
-    def placements(self, length: int) -> list[tuple[str, int]]:
-        """Every mask with every offset at which it fits in ``length`` tokens."""
-        return [(mask, at) for mask in self.masks for at in range(length - len(mask) + 1)]
-
-    def tolerance(self, length: int) -> int:
-        """The substitutions allowed in ``length`` tokens: as many must agree as in a window."""
-        allowed = max(0, length - (self.window - self.substitutions))
-        while allowed and not self._finds_all(length, allowed):
-            allowed -= 1
-        return allowed
-
-    def _finds_all(self, length: int, substitutions: int) -> bool:
-        hashed = [{at + step for step in _steps(mask)} for mask, at in self.placements(length)]
-        return all(
-            any(seed.isdisjoint(changed) for seed in hashed)
-            for changed in combinations(range(length), substitutions)
-        )
+# A seed in more benchmark windows than this is common. That affects the speed, never the result.
+_MOST_WINDOWS_PER_SEED = 64
 
 
 def find_overlaps(docs: DataFrame, benchmark: DataFrame, seeds: Seeds = Seeds()) -> DataFrame:
@@ -73,9 +41,12 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame, seeds: Seeds = Seeds())
 
     Returns ``doc_id``, the window's ``start`` and ``end`` in tokens, and the ``substitutions`` and
     ``item_id`` of the closest item, the smallest id among equals. Tokens are runs of letters and
-    digits; case and punctuation are ignored. An item shorter than a window must occur whole, and
-    one shorter than every mask is too little evidence to match anything. Null texts have no
-    tokens, null ids are reported as null, and repeated rows give their windows once.
+    digits, or single characters of a script without spaces; case and punctuation are ignored. An
+    item shorter than a window must occur whole, with the same share of substitutions at most. Every
+    item counts, so leave one-word answers out of the benchmark unless that word is to be found.
+
+    Texts of any length are searched whole, and null or empty ones have no tokens. Null ids are
+    reported as null, repeated rows give their windows once, and other columns are ignored.
     """
     return _overlaps(docs, benchmark, seeds).select("key.doc_id", "*").drop("key")
 
@@ -121,87 +92,156 @@ def _closest() -> Column:
 
 
 def _matches(docs: DataFrame, benchmark: DataFrame, seeds: Seeds) -> DataFrame:
-    """The verified windows, once for every seed that finds them."""
-    index = stage_table(_benchmark_seeds(benchmark, seeds))
-    hits = _likely_hits(docs, index.frame, seeds)
-
+    """The verified windows, once for every seed that finds them. The closest match is exact."""
     length, start = F.size("window"), F.col("position") - F.col("offset")
     skipped = start - F.col("context_start")
     fits = (start >= 0) & (skipped + length <= F.size("context"))
-    differing = F.filter("window", lambda token, at: token != F.get("context", skipped + at))
-    tolerance = F.lit([seeds.tolerance(n) for n in range(seeds.window + 1)])[length]
+    agreeing = F.filter("window", lambda token, at: token == F.get("context", skipped + at))
+    substitutions = length - F.size(agreeing)
     return (
-        hits.join(index.lookup, "seed")
-        .where(fits & (F.size(differing) <= tolerance))
+        _pairs(docs, benchmark, seeds)
+        .where(fits & (substitutions <= F.col("tolerance")))
         .select(
             "key",
             start.alias("start"),
             (start + length).alias("end"),
-            F.size(differing).alias("substitutions"),
+            substitutions.alias("substitutions"),
             "item_id",
         )
     )
 
 
-def _benchmark_seeds(benchmark: DataFrame, seeds: Seeds) -> DataFrame:
-    """Each distinct ``window`` of the benchmark, with every ``seed`` in it and its ``offset``."""
+def _pairs(docs: DataFrame, benchmark: DataFrame, seeds: Seeds) -> DataFrame:
+    """Each hit in a document, with every benchmark window that it has to be compared with."""
+    entries, masks = _benchmark_seeds(benchmark, seeds)
+    index = stage_table(entries)
+    hits = _likely_hits(docs, index.frame, masks, seeds)
+    while True:
+        undivided = index.frame.where("NOT is_final")
+        counts = undivided.groupBy("seed").count()
+        common = stage_table(counts.where(F.col("count") > _MOST_WINDOWS_PER_SEED))
+        if not common.rows:
+            return hits.join(index.lookup, "seed")
+        crowded = stage_table(undivided.join(common.lookup, "seed", "left_semi")).frame
+        others = index.frame.join(common.lookup, "seed", "left_anti")
+        index = stage_table(others.unionByName(_with_further_token(crowded)))
+        hits = _passing(_with_every_token(hits.join(common.lookup, "seed", "left")), index.frame)
+
+
+def _benchmark_seeds(benchmark: DataFrame, seeds: Seeds) -> tuple[DataFrame, list[str]]:
+    """Each distinct ``window`` with every ``seed`` in it and its ``offset``; and the masks used."""
     n_windows = F.greatest(F.size("tokens") - seeds.window + 1, F.lit(1))
-    windows = (
+    windows = stage_table(
         benchmark.select("item_id", _token_hashes())
         .withColumn("start", F.explode(positions(n_windows)))
         .groupBy(F.slice("tokens", F.col("start") + 1, seeds.window).alias("window"))
-        .agg(F.min("item_id").alias("item_id"))
+        .agg(F.min("item_id").alias("item_id")),
+        lengths=F.collect_set(F.size("window")),
     )
-    placed = (
-        F.struct(_seed("window", F.lit(at), mask).alias("seed"), F.lit(at).alias("offset"))
-        for mask, at in seeds.placements(seeds.window)
+    lengths = sorted({seeds.window, *windows.metrics["lengths"]} - {0})
+    placements = [(n, mask, at) for n in lengths for mask, at in seeds.placements(n)]
+    described = (
+        {"length": n, "tolerance": seeds.tolerance(n), "offset": at, "steps": _steps(mask, seeds)}
+        for n, mask, at in placements
     )
-    return windows.select("*", F.inline(F.array(*placed))).where(F.isnotnull("seed"))
+    schema = "length int, tolerance int, offset int, steps array<int>"
+    placed = F.broadcast(literal_frame(benchmark.sparkSession, described, schema))
+    entries = windows.frame.join(placed, F.size("window") == F.col("length")).drop("length")
+    masks = sorted({mask for _, mask, _ in placements})
+    seed = _seed("window", "offset", seeds)
+    return entries.withColumns({"seed": seed, "is_final": F.lit(False)}), masks
 
 
-def _likely_hits(docs: DataFrame, index: DataFrame, seeds: Seeds) -> DataFrame:
+def _likely_hits(
+    docs: DataFrame, index: DataFrame, masks: Sequence[str], seeds: Seeds
+) -> DataFrame:
     """The seeds of ``docs`` that pass the filter, each with the tokens around it as ``context``."""
-    slot = F.col("seed").bitwiseAND(_FILTER_WORDS - 1)
-    bits = reduce(
-        Column.bitwiseOR,
-        (F.expr(f"shiftleft(1L, int((seed >> {58 - 6 * n}) & 63))") for n in range(_BITS_PER_SEED)),
+    # These steps compile into one loop over a document's tokens, which copies only what passes.
+    everywhere = (
+        docs.select(document_key(), _token_hashes())
+        .withColumn("position", F.explode(positions(F.size("tokens"))))
+        .withColumn("steps", F.explode(F.array(*(F.lit(_steps(mask, seeds)) for mask in masks))))
+        .withColumn("seed", _seed("tokens", "position", seeds))
     )
+    context_start = F.greatest(F.col("position") - seeds.window, F.lit(0))
+    return _passing(everywhere, index).select(
+        "key",
+        "seed",
+        "position",
+        context_start.alias("context_start"),
+        F.slice("tokens", context_start + 1, 2 * seeds.window).alias("context"),
+    )
+
+
+def _passing(rows: DataFrame, index: DataFrame) -> DataFrame:
+    """The rows whose ``seed`` passes a Bloom filter of the seeds in ``index``."""
+    slot = F.col("seed").bitwiseAND(_FILTER_WORDS - 1)
+    each_bit = (f"shiftleft(1L, int((seed >> {58 - 6 * n}) & 63))" for n in range(_BITS_PER_SEED))
+    bits = F.expr(" | ".join(each_bit))
     bloom = index.groupBy(slot.alias("slot")).agg(F.bit_or(bits).alias("set_bits"))
+    is_set = (slot == F.col("slot")) & (F.col("set_bits").bitwiseAND(bits) == bits)
+    return rows.join(F.broadcast(bloom), is_set).drop("slot", "set_bits")
 
-    seed = F.coalesce(
-        *(
-            F.when(F.col("mask") == number, _seed("tokens", F.col("position"), mask))
-            for number, mask in enumerate(seeds.masks)
-        )
+
+def _with_further_token(entries: DataFrame) -> DataFrame:
+    """List windows under their seed together with each of their rarest other tokens.
+
+    With t substitutions left, a match agrees in one of any t + 1 tokens. Each listing serves the
+    matches in which its token is the rarest that agrees. So the rarer ones are blanked out as
+    substituted, and windows that differ only in those become one row.
+    """
+    entry, shared = entries.columns, ["seed", "distance", "token"]
+    distance = F.col("at") - F.col("offset")
+    tokens = (
+        entries.select("*", F.posexplode("window").alias("at", "token"))
+        .withColumn("distance", distance)
+        .where(F.isnotnull("token") & ~F.array_contains("steps", distance))
     )
-    context_start = F.greatest(F.col("position") - seeds.window, F.lit(0))
-    # These steps compile into one loop over a document's tokens, which copies only what passes.
-    return (
-        docs.select(document_key(), _token_hashes())
-        .withColumn("position", F.explode(positions(F.size("tokens"))))
-        .withColumn("mask", F.explode(F.lit(list(range(len(seeds.masks))))))
-        .withColumn("seed", F.coalesce(seed, F.lit(0).cast("long")))
-        .join(
-            F.broadcast(bloom),
-            (slot == F.col("slot")) & (F.col("set_bits").bitwiseAND(bits) == bits),
-        )
-        .select(
-            "key",
-            "seed",
-            "position",
-            context_start.alias("context_start"),
-            F.slice("tokens", context_start + 1, 2 * seeds.window).alias("context"),
-        )
+    counts = stage_table(tokens.groupBy(shared).count().where(F.col("count") > 1))
+    by_rarity = F.sort_array(F.collect_list(F.struct("count", "at")))["at"].alias("rarest")
+    ranked = tokens.join(counts.lookup, shared, "left").groupBy(entry).agg(by_rarity)
+    n_left = F.col("tolerance") - F.size(F.filter("window", F.isnull))
+    chosen = F.posexplode(F.slice("rarest", 1, n_left + 1)).alias("rank", "at")
+    rarer = F.slice("rarest", 1, F.col("rank"))
+    listed = ranked.select("*", chosen).withColumns(
+        {
+            "seed": F.xxhash64("seed", distance, F.get("window", F.col("at"))),
+            "steps": F.array_append("steps", distance),
+            "window": F.transform("window", lambda x, n: F.when(~F.array_contains(rarer, n), x)),
+        }
+    )
+    # Where all other tokens may be substituted, the seed alone is a match too.
+    is_enough = F.size("window") - F.size(F.array_distinct("steps")) <= F.col("tolerance")
+    in_seed = F.transform(
+        "window", lambda x, n: F.when(F.array_contains("steps", n - F.col("offset")), x)
     )
+    bare = entries.where(is_enough).withColumns({"window": in_seed, "is_final": F.lit(True)})
+    alike = listed.select(entry).unionByName(bare).groupBy([c for c in entry if c != "item_id"])
+    return alike.agg(F.min("item_id").alias("item_id"))
+
+
+def _with_every_token(hits: DataFrame) -> DataFrame:
+    """Repeat the hits of common seeds, which have a ``count``, for each token of their context."""
+    first = F.col("context_start") - F.col("position")
+    extended = F.transform("context", lambda token, at: F.xxhash64("seed", first + at, token))
+    further = F.when(F.isnotnull("count"), extended).otherwise(F.array())
+    return hits.withColumn("seed", F.explode(F.array_append(further, F.col("seed")))).drop("count")
 
 
 def _token_hashes() -> Column:
     """The column ``tokens``. As a generator's output, it is never inlined and computed again."""
-    tokens = F.regexp_extract_all(F.lower(text_or_empty()), F.lit(r"[\p{L}\p{N}\p{M}]+"), 0)
+    tokens = F.regexp_extract_all(F.lower(text_or_empty()), F.lit(_TOKEN), 0)
     return F.explode(F.array(F.transform(tokens, lambda token: F.xxhash64(token)))).alias("tokens")
 
 
-def _seed(tokens: str, at: Column, mask: str) -> Column:
-    """The hash of the tokens under ``mask`` from position ``at``; null if it does not fit there."""
-    hashed = F.xxhash64(F.lit(int(mask, 2)), *(F.get(tokens, at + step) for step in _steps(mask)))
-    return F.when(at + len(mask) <= F.size(tokens), hashed)
+def _steps(mask: str, seeds: Seeds) -> list[int]:
+    """A lighter mask repeats its last step, so that one expression hashes under every mask."""
+    steps = hashed_steps(mask)
+    return steps + steps[-1:] * (seeds.weight - len(steps))
+
+
+def _seed(tokens: str, at: str, seeds: Seeds) -> Column:
+    """The hash of the row's ``steps``, and of the tokens at those steps from position ``at``."""
+    steps = [F.get("steps", number) for number in range(seeds.weight)]
+    shape = sum(F.call_function("shiftleft", F.lit(1).cast("long"), step) for step in steps)
+    return F.xxhash64(shape, *(F.get(tokens, F.col(at) + step) for step in steps))

@@ -1,10 +1,11 @@
 """Spaced-seed search against comparing every two windows. Texts and items are made up."""
 
-from itertools import combinations
+from itertools import combinations, product
 from random import Random
 
 import pytest
 
+from reelbasket.llm import decontamination
 from reelbasket.llm.decontamination import Seeds, contamination, decontaminate, find_overlaps
 from tests.comparison import assert_same_rows, rows_of
 from tests.llm.corpus import ODD_ROWS, documents, prose
@@ -15,24 +16,70 @@ def benchmark_of(spark, *items):
     return frame(spark, items, "item_id long, text string")
 
 
-def test_overlaps_equal_brute_force(shuffling_spark):
+def plain_overlaps(texts, items):
+    windows = [
+        (item[at : at + 13], item_id)
+        for item_id, item in enumerate(items)
+        for at in range(max(len(item) - 12, 1))
+    ]
+    closest = {}
+    for (doc_id, text), (window, item_id) in product(enumerate(texts), windows):
+        for start in range(len(text) - len(window) + 1):
+            match = (sum(a != b for a, b in zip(text[start:], window)), item_id)
+            if match[0] <= 3 * len(window) // 13:
+                place = (doc_id, start, start + len(window))
+                closest[place] = min(match, closest.get(place, match))
+    return [(*place, *match) for place, match in closest.items()]
+
+
+def frames(spark, texts, items):
+    docs = documents(spark, enumerate(map(" ".join, texts)))
+    return docs, benchmark_of(spark, *enumerate(map(" ".join, items)))
+
+
+@pytest.mark.parametrize("most_windows", [3, 64])
+def test_overlaps_equal_brute_force(shuffling_spark, monkeypatch, most_windows):
+    monkeypatch.setattr(decontamination, "_MOST_WINDOWS_PER_SEED", most_windows)
     draw = Random(3)
-    texts = [draw.choices("abc", k=draw.randint(13, 60)) for _ in range(40)]
-    items = [draw.choices("abc", k=draw.randint(13, 60)) for _ in range(8)]
-    expected = []
-    for doc_id, text in enumerate(texts):
-        for start in range(len(text) - 12):
-            closest = min(
-                (sum(a != b for a, b in zip(text[start : start + 13], item[at:])), item_id)
-                for item_id, item in enumerate(items)
-                for at in range(len(item) - 12)
-            )
-            if closest[0] <= 3:
-                expected.append((doc_id, start, start + 13, *closest))
-    docs = documents(shuffling_spark, enumerate(map(" ".join, texts)))
-    benchmark = benchmark_of(shuffling_spark, *enumerate(map(" ".join, items)))
-    assert len(expected) > 50
-    assert_same_rows(find_overlaps(docs, benchmark).collect(), expected)
+    texts = [draw.choices("abc", k=draw.randint(1, 60)) for _ in range(40)]
+    items = [draw.choices("abc", k=k) for k in (*range(1, 14), *range(3, 9), 20, 35, 60, 60)]
+    expected = plain_overlaps(texts, items)
+    assert {end - start for _, start, end, *_ in expected} >= {*range(1, 11), 13}
+    assert_same_rows(find_overlaps(*frames(shuffling_spark, texts, items)).collect(), expected)
+
+
+@pytest.mark.parametrize("stem_words", [6, 10])
+def test_a_stem_in_every_item_and_document_costs_linear_work(spark, stem_words):
+    def with_stem(seed):
+        own = [f"{seed}w{at}" for at in range(12)]
+        return [*own[:5], *prose("stem", stem_words).split(), f"topic{seed % 3}", *own[5:]]
+
+    def n_pairs(n):
+        texts, items = map(with_stem, range(2 * n)), map(with_stem, range(n))
+        return decontamination._pairs(*frames(spark, texts, items), Seeds()).count()
+
+    assert n_pairs(600) <= 2.2 * n_pairs(300)
+    texts, items = [*map(with_stem, range(1, 30))], [*map(with_stem, range(25, 90))]
+    found = find_overlaps(*frames(spark, texts, items)).collect()
+    assert_same_rows(found, plain_overlaps(texts, items))
+
+
+def test_short_items_and_scripts_without_spaces_are_found(spark):
+    chinese, ten_words = "下列哪一位作家写了这部关于河流与村庄的长篇小说？", prose("ten", 10)
+    items = ["Who wrote Rivers and Villages?", chinese, ten_words]
+    rows = [
+        (0, f"{prose(0, 20)}. who wrote 'Rivers and Villages' {prose(1, 20)}"),
+        (1, f"问题abc{chinese.replace('河', '海')}答案如下"),
+        (2, f"{prose(2, 20)} {ten_words.replace(ten_words.split()[4], 'changed')}"),
+        (3, "Who wrote this and that? 这部小说很长。"),
+    ]
+    judged = contamination(documents(spark, rows), benchmark_of(spark, *enumerate(items)))
+    assert rows_of(judged) == [
+        (0, True, 5, 0, 0),
+        (1, True, 23, 0, 1),
+        (2, True, 10, 1, 2),
+        (3, False, 0, None, None),
+    ]
 
 
 def test_any_three_substitutions_are_found_and_four_are_not(spark):
@@ -53,15 +100,15 @@ def test_case_punctuation_and_short_items(spark):
         (1, f"{prose(1, 20)} “{long_item.upper().replace(' ', ',\n')}” {prose(2, 20)}"),
         (2, f"{prose(3, 20)} {short_item}"),
         (3, f"{prose(4, 20)} {short_item.rpartition(' ')[0]}"),
-        (4, "too short to tell"),
+        (4, "Only four words here!"),
     ]
     items = [(2, long_item), (1, long_item), (None, short_item)]
-    items += [(4, "too short to tell"), (5, None), (6, "")]
+    items += [(4, "only four words here"), (5, None), (6, "")]
     assert rows_of(contamination(documents(spark, rows), benchmark_of(spark, *items))) == [
         (1, True, 30, 0, 1),
         (2, True, 7, 0, None),
         (3, False, 0, None, None),
-        (4, False, 0, None, None),
+        (4, True, 4, 0, 4),
     ]
 
 
