@@ -2,16 +2,21 @@
 
 Balanced label propagation (Ugander and Backstrom, WSDM 2013): linked documents start evenly spread,
 and in every pass each asks to move to the shard that holds most of its neighbours. Requests are
-granted as far as the capacities allow, counting the room that leavers free. Documents without
-links take no part; they are dealt out last, to level the shards.
+granted as far as the quotas allow, counting the room that leavers free. Documents without links
+take no part; they are dealt out last, to level the shards.
+
+Full shards can hardly undo a scattered start, because a group must find room in one place. So the
+documents first propagate labels of their own, without quotas, and are dealt out in label order.
 
 Assigning shards reads the texts once and never shuffles them; only writing the shards does.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
-from itertools import accumulate
+from dataclasses import dataclass
+from itertools import accumulate, count
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -29,25 +34,35 @@ _BULKY_SHARE = 0.01
 # Requests are granted in about this many lots, and at least one per gain and pair of shards.
 _LOTS = 1 << 15
 _GAIN_CLASSES = 4
+# Free labels only order the start. Spreading them further would merge barely linked groups.
+_FREE_PASSES = 3
+
+
+@dataclass(frozen=True)
+class _Quotas:
+    """The bytes that a shard may end with, and those of the ``unlinked`` documents to fill up."""
+
+    least: float
+    most: float
+    unlinked: int
+
+    def shortfall(self, load: int) -> float:
+        return max(math.ceil(self.least) - load, 0)
 
 
 def assign_shards(
-    docs: DataFrame,
-    n_shards: int,
-    links: DataFrame | None = None,
-    slack: float = 0.01,
-    max_passes: int = 20,
+    docs: DataFrame, n_shards: int, links: DataFrame | None = None, slack: float = 0.01
 ) -> DataFrame:
     """Each row's ``doc_id``, ``size``, ``text_crc32``, ``shard`` and gapless ``slot`` in its shard.
 
     The size is the text's UTF-8 bytes plus one for a separator. Equal texts are linked, and so are
-    the pairs of ``doc_id`` and ``linked_id`` in ``links``. No move takes a shard over ``slack``
-    above the mean size, so a group too large for one shard is cut. Propagation ends when no
-    request can be granted, or after ``max_passes``. Slots follow a hash, which shuffles each shard.
+    the pairs of ``doc_id`` and ``linked_id`` in ``links``. No move takes a shard further than
+    ``slack`` from the mean size, so a group too large for one shard is cut. Propagation goes on
+    while it lowers the cut, and reports why it ended. Slots follow a hash, which shuffles a shard.
 
-    A null text equals an empty one. Repeated rows each get a slot, and linked rows with the same id
-    move as one. Null ids, unknown ids and links of a document to itself link nothing. Ties go by
-    hash, so reruns agree, and no rows give no rows.
+    A null text equals an empty one, and a very long text is never split. Repeated rows each get a
+    slot, and linked rows with the same id move as one. Null ids, unknown ids and links of a
+    document to itself link nothing. Ties go by hash, so reruns agree, and no rows give no rows.
     """
     if n_shards < 1:
         raise ValueError(f"There must be at least one shard, got {n_shards}.")
@@ -64,8 +79,10 @@ def assign_shards(
     edges = stage_table(_edges(rows.frame, links)).frame
     vertices = stage_table(_vertices(rows.frame, edges), total=F.zeroifnull(F.sum("size")))
     evenly = [vertices.metrics["total"] / n_shards] * n_shards
-    placed = stage_table(_deal(vertices.frame, evenly).drop("order"))
-    placed, loads = _propagate(placed, edges, n_shards, (1 + slack) * mean_size, max_passes)
+    placed = stage_table(_deal(_in_label_order(vertices, edges), evenly).drop("order"))
+    unlinked = rows.metrics["total"] - vertices.metrics["total"]
+    quotas = _Quotas((1 - slack) * mean_size, (1 + slack) * mean_size, unlinked)
+    placed, loads = _propagate(placed, edges, n_shards, quotas)
 
     order = F.struct(F.xxhash64("doc_id", "text_hash").alias("hash"), "row")
     marked = stage_table(
@@ -129,11 +146,38 @@ def _vertices(rows: DataFrame, edges: DataFrame) -> DataFrame:
             "doc_id",
             "size",
             (F.col("degree") + uniform_draw(F.lit("rank"), "doc_id")).alias("rank"),
-            F.xxhash64("doc_id").alias("order"),
+            F.xxhash64("doc_id").alias("label"),
         )
     )
 
 
+def _in_label_order(vertices: Staged, edges: DataFrame) -> DataFrame:
+    """The vertices with an ``order`` in which those that settle on one label are adjacent.
+
+    Each takes the commonest label among itself and its neighbours; among equals, that of the
+    highest rank.
+    """
+    for _ in range(_FREE_PASSES):
+        theirs = vertices.lookup.selectExpr("doc_id AS linked_id", "label", "rank AS leader")
+        own = vertices.frame.selectExpr(
+            "doc_id", "label", "rank AS leader", "struct(size, rank, label) AS own"
+        )
+        vertices = stage_table(
+            own.unionByName(edges.join(theirs, "linked_id"), allowMissingColumns=True)
+            .groupBy("doc_id", "label")
+            .agg(F.count("*").alias("n"), *(F.max(c).alias(c) for c in ("leader", "own")))
+            .groupBy("doc_id")
+            .agg(F.max("own").alias("own"), F.max(F.struct("n", "leader", "label")).alias("best"))
+            .where(F.isnotnull("own"))
+            .selectExpr("doc_id", "own.size", "own.rank", "best.label", "own.label AS former"),
+            n_changed=F.count_if(F.col("label") != F.col("former")),
+        )
+        if not vertices.metrics["n_changed"]:
+            break
+    order = F.struct("label", F.xxhash64("doc_id").alias("hash")).alias("order")
+    return vertices.frame.select("doc_id", "size", "rank", order)
+
+
 def _deal(rows: DataFrame, room: Sequence[float]) -> DataFrame:
     """Fill the room of each ``shard`` in turn with the rows, along their ``order``."""
     limits = F.lit([float(limit) for limit in accumulate(room)])
@@ -144,15 +188,22 @@ def _deal(rows: DataFrame, room: Sequence[float]) -> DataFrame:
 
 
 def _propagate(
-    placed: Staged, edges: DataFrame, n_shards: int, capacity: float, max_passes: int
+    placed: Staged, edges: DataFrame, n_shards: int, quotas: _Quotas
 ) -> tuple[Staged, list[int]]:
     """The vertices in their final shards, and the bytes that they put in each shard."""
     sizes = dict(placed.frame.groupBy("shard").sum("size").collect())
     loads = [sizes.get(shard, 0) for shard in range(n_shards)]
-    for number in range(max_passes):
+    least_cut, ending = math.inf, "no request can be granted"
+    for number in count():
         requests = stage_table(
             _requests(placed, edges, n_shards, seed=number), n_cut=F.zeroifnull(F.sum("n_away"))
         )
+        n_cut = requests.metrics["n_cut"] // 2
+        report("assign_shards", {"pass": number, "n_cut_links": n_cut})
+        if n_cut >= least_cut:
+            ending = "the last pass did not lower the cut"
+            break
+        least_cut, best = n_cut, (placed, loads)
         lots = (
             requests.frame.where(F.isnotnull("lot"))
             .groupBy("lot", "follows", "shard", "target")
@@ -162,11 +213,10 @@ def _propagate(
         # Two neighbours that both move would only trade places, so a pass moves either those that
         # follow a neighbour of higher rank, or those that do not.
         options = (
-            _grant([lot for lot in lots if lot.follows == follows], loads, capacity)
+            _grant([lot for lot in lots if lot.follows == follows], loads, quotas)
             for follows in (True, False)
         )
         granted, loads = max(options, key=lambda option: sum(lot.gain for lot in option[0]))
-        report("assign_shards", {"pass": number, "n_cut_links": requests.metrics["n_cut"] // 2})
         if not granted:
             break
         moves = literal_frame(
@@ -178,7 +228,8 @@ def _propagate(
         placed = stage_table(
             moved.select("doc_id", "size", "rank", F.coalesce("to", "shard").alias("shard"))
         )
-    return placed, loads
+    report("assign_shards", {"n_cut_links": least_cut, "ended_because": ending})
+    return best
 
 
 def _requests(placed: Staged, edges: DataFrame, n_shards: int, seed: int) -> DataFrame:
@@ -214,34 +265,42 @@ def _requests(placed: Staged, edges: DataFrame, n_shards: int, seed: int) -> Dat
     )
 
 
-def _grant(lots: list[Row], loads: list[int], capacity: float) -> tuple[list[Row], list[int]]:
+def _grant(lots: list[Row], loads: list[int], quotas: _Quotas) -> tuple[list[Row], list[int]]:
     """The lots that may move, and the loads afterwards.
 
-    All move at first, so that full shards can still exchange documents. Each shard above its quota
-    then sends back the arrivals with the least gain per byte.
+    All move at first, so that full shards can still exchange documents. Those with the least gain
+    per byte are then sent back while they overfill a shard, or leave one so empty that the unlinked
+    documents could not level it.
     """
-    quotas, loads = [max(capacity, load) for load in loads], list(loads)
-    arrivals, refused = [[] for _ in loads], []
+    ceilings, loads = [max(quotas.most, load) for load in loads], list(loads)
+    shortfall = sum(map(quotas.shortfall, loads))
+    tolerated = max(shortfall, quotas.unlinked)
 
     def move(lot: Row, direction: int) -> None:
-        loads[lot.target] += direction * lot.size
-        loads[lot.shard] -= direction * lot.size
+        nonlocal shortfall
+        for shard, change in ((lot.target, direction), (lot.shard, -direction)):
+            shortfall -= quotas.shortfall(loads[shard])
+            loads[shard] += change * lot.size
+            shortfall += quotas.shortfall(loads[shard])
+
+    def stays_or_returns(lot: Row) -> bool:
+        drains = shortfall > tolerated and quotas.shortfall(loads[lot.shard]) > 0
+        if returns := drains or loads[lot.target] > ceilings[lot.target]:
+            move(lot, -1)
+        return not returns
 
-    for lot in sorted(lots, key=lambda lot: (-lot.gain / lot.size, lot.lot)):
-        arrivals[lot.target].append(lot)
+    worst_first = sorted(lots, key=lambda lot: (lot.gain / lot.size, lot.lot))
+    for lot in worst_first:
         move(lot, +1)
-    unchecked = list(range(len(loads)))
-    while unchecked:
-        shard = unchecked.pop()
-        while loads[shard] > quotas[shard]:
-            refused.append(lot := arrivals[shard].pop())
-            move(lot, -1)
-            unchecked.append(lot.shard)
-    for lot in reversed(refused):
-        if loads[lot.target] + lot.size <= quotas[lot.target]:
-            arrivals[lot.target].append(lot)
-            move(lot, +1)
-    return [lot for arrived in arrivals for lot in arrived], loads
+    granted, n_before = worst_first, None
+    while len(granted) != n_before:
+        granted, n_before = list(filter(stays_or_returns, granted)), len(granted)
+    moved = {lot.lot for lot in granted}
+    for lot in (lot for lot in reversed(worst_first) if lot.lot not in moved):
+        move(lot, +1)
+        if stays_or_returns(lot):
+            granted.append(lot)
+    return granted, loads
 
 
 def _place_bulky(rows: DataFrame, loads: list[int], above: float) -> tuple[DataFrame, list[int]]:

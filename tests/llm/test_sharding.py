@@ -4,6 +4,8 @@ import zlib
 from collections import Counter, defaultdict
 from random import Random
 
+import pytest
+
 from reelbasket.llm.sharding import assign_shards
 from tests.comparison import assert_same_rows
 from tests.llm.corpus import ODD_ROWS, documents, prose
@@ -45,15 +47,31 @@ def test_a_group_too_large_for_a_shard_is_cut(spark):
     assert sum(len(shards) > 1 for shards in shards_by_text(placed).values()) <= 10
 
 
-def test_full_shards_trade_documents_to_cut_fewer_links(spark, reports):
+@pytest.mark.parametrize(("n_groups", "uneven"), [(160, 0), (3_200, 0), (1_000, 1)])
+def test_a_corpus_of_only_copies_ends_level_and_almost_uncut(spark, reports, n_groups, uneven):
+    groups = [group for group in range(n_groups) for _ in range(10 - uneven * (group % 9))]
+    rows = [(n, f"{group:0{100 + uneven * (group % 70)}d}") for n, group in enumerate(groups)]
+    placed = assign_shards(documents(spark, rows), 16).collect()
+    loads = [sum(row.size for row in placed if row.shard == shard) for shard in range(16)]
+    assert loads == pytest.approx([sum(loads) / 16] * 16, rel=0.0101)
+    n_split = sum(len(shards) > 1 for shards in shards_by_text(placed).values())
+    # With even groups, the best assignment is known to cut nothing.
+    assert n_split <= 5 * uneven
+    assert reports("assign_shards")[-1]["ended_because"]
+
+
+@pytest.mark.parametrize("free_passes", [0, 3])
+def test_full_shards_trade_documents_to_cut_fewer_links(spark, reports, monkeypatch, free_passes):
+    monkeypatch.setattr("reelbasket.llm.sharding._FREE_PASSES", free_passes)
     draw = Random(8)
     links = [(n, n // 20 * 20 + other) for n in range(400) for other in draw.sample(range(20), 5)]
     docs = documents(spark, [(n, f"{n:03d}") for n in range(400)])
-    placed = assign_shards(docs, 4, frame(spark, links, LINKS), slack=0.05, max_passes=8).collect()
+    placed = assign_shards(docs, 4, frame(spark, links, LINKS), slack=0.05).collect()
     shard = {row.doc_id: row.shard for row in placed}
     n_cut = len({frozenset(link) for link in links if shard[link[0]] != shard[link[1]]})
     assert heaviest_over_mean(placed, 4) <= 1.05
-    assert n_cut < reports("assign_shards")[0]["n_cut_links"] / 4
+    cut_by_chance = 0.75 * len({frozenset(link) for link in links if link[0] != link[1]})
+    assert n_cut == reports("assign_shards")[-1]["n_cut_links"] < cut_by_chance / 4
 
 
 def test_odd_rows_each_get_a_slot(spark):
