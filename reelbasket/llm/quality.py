@@ -2,7 +2,7 @@
 
 What is normal differs: German words are longer than English ones, and a source of code is full of
 symbols. So every text is measured once, each signal is summarised in a quantile sketch per
-language and source, and a document is rejected only if it lies far outside the quartiles of its
+language and source, and a document is rejected only if it lies far beyond the tails of its
 peers. Unlike a percentile cut, such fences remove nothing from a source that is clean.
 
 Everything runs in the JVM, and only the measurements are shuffled.
@@ -34,27 +34,34 @@ MAX_REPEAT_PERCENT = 20
 REPEAT_WINDOW = 5
 
 _START_BITS = 31
-_QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
+# Tails any further out would be set by the junk itself.
+_RANKS = {"low": 0.2, "median": 0.5, "high": 0.8}
 
 
 @dataclass(frozen=True)
 class Signal:
     """A ratio of two measurements. High values are suspect, and low ones too if ``two_sided``.
 
-    ``min_spread`` stands in for the interquartile range where that is narrower, as it is when most
-    peers score zero or are copies of one text.
+    ``flat_spread`` stands in for a tail that has no width at all, as when most peers score zero.
+    ``events`` counts the occurrences behind the ratio, if ``part`` does not.
     """
 
     name: str
     part: str
     whole: str
-    min_spread: float
+    flat_spread: float
     two_sided: bool = False
+    events: str | None = None
 
     @property
     def value(self) -> Column:
         return share(F.col(self.part), F.col(self.whole))
 
+    @property
+    def noise(self) -> Column:
+        """The standard error of the value, by which a single occurrence is no evidence."""
+        return self.value / F.sqrt(F.greatest(F.col(self.events or self.part), F.lit(1)))
+
 
 SIGNALS = (
     Signal("word_length", "word_chars", "n_words", 0.35, two_sided=True),
@@ -62,29 +69,32 @@ SIGNALS = (
     Signal("non_letters", "n_non_letters", "word_chars", 0.025),
     Signal("capitals", "n_capitals", "word_chars", 0.025),
     Signal("echoes", "n_echo_words", "n_words", 0.015),
-    Signal("duplicate_lines", "dup_line_chars", "word_chars", 0.04),
+    Signal("duplicate_lines", "dup_line_chars", "word_chars", 0.04, events="n_dup_lines"),
 )
 
 
-def judge_quality(docs: DataFrame, fence: float = 6.0, min_peers: int = 100) -> DataFrame:
+def judge_quality(docs: DataFrame, fence: float = 14.0, prior_peers: float = 100) -> DataFrame:
     """Each row's ``doc_id`` and measurements, with ``base_failed``, ``outliers`` and ``kept``.
 
     ``base_failed`` marks texts of under ten words, or with over a fifth of their words repeated.
-    ``outliers`` names the signals that lie more than ``fence`` interquartile ranges outside the
-    quartiles of the document's peers. Ratios are noisier in short texts, so the fences widen by
-    the square root of how much shorter than their median a text is.
-
-    Peers are the documents of the same language and source that pass the base rules; if they are
-    fewer than ``min_peers``, those of the language, or failing that of the whole corpus. A null
-    language or source is one more value, an empty text fails the base rules, a value on a fence is
-    kept, and repeated rows are each counted and judged. No rows give no rows.
+    ``outliers`` names the signals that lie further from the median of the document's peers than
+    ``fence`` times their tail on that side, by more than their own noise. Ratios vary more in short
+    texts, so the fences widen by the square root of how much shorter than their median a text is.
+
+    Peers are the different texts of the same language and source that pass the base rules. Their
+    norm is blended with that of the language, and that with the norm of the corpus. Each time the
+    wider one weighs as much as ``prior_peers`` texts, so a growing source gains its say gradually.
+
+    A null language or source is one more value, an empty text fails the base rules, and a very long
+    one is measured whole. A value on a fence is kept. Repeated rows are each judged, but count once
+    towards a norm. No rows give no rows.
     """
-    return _verdicts(docs, fence, min_peers).drop("key")
+    return _verdicts(docs, fence, prior_peers).drop("key")
 
 
-def drop_low_quality(docs: DataFrame, fence: float = 6.0, min_peers: int = 100) -> DataFrame:
+def drop_low_quality(docs: DataFrame, fence: float = 14.0, prior_peers: float = 100) -> DataFrame:
     """The rows of ``docs`` that :func:`judge_quality` keeps."""
-    rejected = _verdicts(docs, fence, min_peers).where(~F.col("kept"))
+    rejected = _verdicts(docs, fence, prior_peers).where(~F.col("kept"))
     return without(docs, document_key("lang", "source"), rejected)
 
 
@@ -159,7 +169,7 @@ def _covered_words(starts: Column) -> Column:
     return F.aggregate(until_next, F.lit(0), lambda total, words: total + words)
 
 
-def _verdicts(docs: DataFrame, fence: float, min_peers: int) -> DataFrame:
+def _verdicts(docs: DataFrame, fence: float, prior_peers: float) -> DataFrame:
     counted = docs.select(
         document_key("lang", "source"), F.inline(F.array(measurements(text_or_empty())))
     )
@@ -170,7 +180,7 @@ def _verdicts(docs: DataFrame, fence: float, min_peers: int) -> DataFrame:
             "peers": F.struct("key.lang", "key.source"),
         }
     )
-    norms = stage_table(_peer_quartiles(measured.where(~F.col("base_failed")), min_peers))
+    norms = stage_table(_peer_norms(measured.where(~F.col("base_failed")), prior_peers))
 
     shortness = share(F.col("norms")["n_words"]["median"], F.col("n_words"))
     reach = fence * F.sqrt(F.greatest(shortness, F.lit(1.0)))
@@ -186,33 +196,45 @@ def _verdicts(docs: DataFrame, fence: float, min_peers: int) -> DataFrame:
 
 def _lies_outside(signal: Signal, reach: Column) -> Column:
     norm = F.col("norms")[signal.name]
-    margin = reach * F.greatest(norm["q3"] - norm["q1"], F.lit(signal.min_spread))
-    too_high = signal.value > norm["q3"] + margin
-    return too_high | (signal.value < norm["q1"] - margin) if signal.two_sided else too_high
+    too_high = signal.value - signal.noise > norm["median"] + reach * norm["above"]
+    too_low = signal.value + signal.noise < norm["median"] - reach * norm["below"]
+    return too_high | too_low if signal.two_sided else too_high
+
 
+def _peer_norms(measured: DataFrame, prior_peers: float) -> DataFrame:
+    """Per ``peers``, the map ``norms`` from each signal, and from ``n_words``, to its norm.
 
-def _peer_quartiles(measured: DataFrame, min_peers: int) -> DataFrame:
-    """Per ``peers``, the map ``norms`` from each signal, and from ``n_words``, to its quartiles."""
+    A norm is the ``median``, with the widths of the tails ``below`` and ``above`` it.
+    """
     values = {"n_words": F.col("n_words").cast("double")} | {s.name: s.value for s in SIGNALS}
-    readings = measured.withColumns(values).unpivot("peers", list(values), "signal", "value")
+    texts = measured.withColumns(values).select("peers", "key.text_hash", *values).distinct()
+    readings = texts.unpivot("peers", list(values), "signal", "value")
     sketches = stage_table(quantile_sketch.sketch(readings, ["peers", "signal"], "value"))
     own = sketches.frame.withColumn("language", F.struct("peers.lang"))
+    flat_spread = F.coalesce(*(F.when(F.col("signal") == s.name, s.flat_spread) for s in SIGNALS))
+
+    def tail(rank: str) -> Column:
+        return F.coalesce(F.nullifzero(F.abs(F.col(rank) - F.col("median"))), flat_spread)
 
     def norm(name: str, *key: str) -> DataFrame:
-        found = quantile_sketch.quantiles(quantile_sketch.merge(own, key), key, _QUARTILES)
-        return found.select(*key, F.struct("n", *_QUARTILES).alias(name))
+        found = quantile_sketch.quantiles(quantile_sketch.merge(own, key), key, _RANKS)
+        tails = tail("low").alias("below"), tail("high").alias("above")
+        return found.select(*key, F.struct("n", "median", *tails).alias(name))
+
+    def blended(narrow: Column, wide: Column) -> Column:
+        """Widths blend geometrically, so a small source's junk cannot stretch its fences far."""
+        say = narrow["n"] / (narrow["n"] + prior_peers)
+        tails = ((wide[t] * F.pow(narrow[t] / wide[t], say)).alias(t) for t in ("below", "above"))
+        median = wide["median"] + say * (narrow["median"] - wide["median"])
+        return F.struct(median.alias("median"), *tails)
 
     by_language = sketches.derived_lookup(norm("of_language", "language", "signal"))
     overall = sketches.derived_lookup(norm("of_corpus", "signal"))
-    chosen = (
-        F.when(F.col("of_peers.n") >= min_peers, F.col("of_peers"))
-        .when(F.col("of_language.n") >= min_peers, F.col("of_language"))
-        .otherwise(F.col("of_corpus"))
-    )
+    blend = blended(F.col("of_peers"), blended(F.col("of_language"), F.col("of_corpus")))
     return (
         norm("of_peers", "peers", "language", "signal")
         .join(by_language, ["language", "signal"])
         .join(overall, "signal")
         .groupBy("peers")
-        .agg(F.map_from_entries(F.collect_list(F.struct("signal", chosen))).alias("norms"))
+        .agg(F.map_from_entries(F.collect_list(F.struct("signal", blend))).alias("norms"))
     )

@@ -4,12 +4,13 @@ import math
 import re
 import time
 from collections import Counter
+from functools import cache
 from random import Random
 
 import pytest
 
 from reelbasket.llm import quantile_sketch
-from reelbasket.llm.quality import drop_low_quality, judge_quality
+from reelbasket.llm.quality import SIGNALS, drop_low_quality, judge_quality
 from tests.comparison import assert_same_rows, rows_of
 from tests.llm.corpus import ODD_ROWS, documents, prose, words_of
 from tests.tables import frame
@@ -64,13 +65,69 @@ def test_a_text_is_judged_by_the_habits_of_its_peers(spark):
         (206, prose(0, 100), None, None),
         (207, f"{prose(0, 11)} & co", "en", "web"),
     ]
-    rejected = judge_quality(documents(spark, rows), min_peers=10).where("NOT kept").collect()
+    rejected = judge_quality(documents(spark, rows), prior_peers=5).where("NOT kept").collect()
     reasons = {row.doc_id: row.outliers for row in rejected}
     assert reasons.keys() == {201, 202, 203, 204, 205}
     assert (reasons[202], reasons[203]) == (["capitals"], ["echoes"])
     assert all("symbols" in reasons[doc_id] for doc_id in (201, 204, 205))
 
 
+def with_some_symbols(seed, count, n_words=300):
+    words = prose(seed, n_words).split()
+    return " ".join(f"{word}#" if at < count else word for at, word in enumerate(words))
+
+
+def plain_norm(values, flat_spread, wider=None):
+    """Quantiles of the sorted values, each rounded to the middle of its sketch bucket."""
+    growth, ordered = 1.01 / 0.99, sorted(values)
+    exact = (ordered[math.ceil(len(values) * rank / 100) - 1] for rank in (20, 50, 80))
+    low, median, high = (x and 0.99 * growth ** math.ceil(math.log(x, growth)) for x in exact)
+    own = (median, median - low or flat_spread, high - median or flat_spread)
+    say, wider = len(values) / (len(values) + 100), wider or own
+    tails = (a**say * b ** (1 - say) for a, b in zip(own[1:], wider[1:]))
+    return say * median + (1 - say) * wider[0], *tails
+
+
+def test_verdicts_equal_plain_quantiles_of_the_peers(spark):
+    draw = Random(15)
+    origins = [("en", "web")] * 6 + [("en", "wiki")] * 2 + [("de", "web"), (None, None)]
+    rows = [
+        (n, with_some_symbols(n, draw.paretovariate(0.9), draw.randint(12, 300)), *origins[n % 10])
+        for n in range(500)
+    ]
+    judged = {row.doc_id: row for row in judge_quality(documents(spark, rows), fence=2).collect()}
+
+    @cache
+    def norm(origin, part, whole, flat_spread):
+        found = None
+        for depth in range(3):
+            peers = [judged[row[0]] for row in rows if row[2 : 2 + depth] == origin[:depth]]
+            values = [peer[part] / (peer[whole] if whole else 1) for peer in peers]
+            found = plain_norm(values, flat_spread, found)
+        return found
+
+    def is_outlier(row, origin, signal):
+        median, below, above = norm(origin, signal.part, signal.whole, signal.flat_spread)
+        reach = 2 * math.sqrt(max(norm(origin, "n_words", None, 1)[0] / row.n_words, 1))
+        value = row[signal.part] / row[signal.whole]
+        noise = value / math.sqrt(max(row[signal.events or signal.part], 1))
+        too_low = signal.two_sided and value + noise < median - reach * below
+        return too_low or value - noise > median + reach * above
+
+    kept = {r[0]: not any(is_outlier(judged[r[0]], r[2:], s) for s in SIGNALS) for r in rows}
+    assert 10 < list(kept.values()).count(False) < 100
+    assert {doc_id: row.kept for doc_id, row in judged.items()} == kept
+
+
+def test_fences_follow_a_sources_spread_and_not_a_step_in_its_size(spark):
+    rows = [(n, with_some_symbols(n, 9 + n % 3), "en", "narrow") for n in range(400)]
+    rows += [(400 + n, with_some_symbols(n, 10 * (n % 3)), "en", "wide") for n in range(400)]
+    rows += [(800 + n, with_symbols(prose(n, 50)), "en", f"tables {n % 2}") for n in range(199)]
+    rows += [(-n, with_some_symbols(0, 60), "en", name) for n, name in ((1, "narrow"), (2, "wide"))]
+    rejected = judge_quality(documents(spark, rows)).where("NOT kept")
+    assert rows_of(rejected.select("doc_id")) == [(-1,)]
+
+
 def test_a_flood_of_copies_does_not_make_other_texts_abnormal(spark):
     rows = [(n, prose(n if n < 30 else 0, 100)) for n in range(200)]
     assert judge_quality(documents(spark, rows)).where("NOT kept").isEmpty()
