@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import sys
 import unicodedata
-from collections.abc import Iterable, Mapping
+from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import cache, cached_property
 from typing import NamedTuple
@@ -57,7 +57,7 @@ class Tokens:
 
 @dataclass(frozen=True)
 class Lexicon:
-    """Positive ``log_odds`` of words and of marked stems. All other tokens score ``background``."""
+    """The ``log_odds`` of words and of marked stems. All other tokens score ``background``."""
 
     log_odds: Mapping[str, float]
     background: float
@@ -65,22 +65,22 @@ class Lexicon:
     def passages(self, tokens: Tokens) -> pa.Array:
         """For each text, the ``start``, ``end`` and ``log_odds`` of all its passages."""
         scores = self._scores(tokens.words)[tokens.codes]
-        hits = np.flatnonzero(scores > 0)
-        hit_bounds = np.searchsorted(hits, tokens.bounds)
+        hit_bounds = np.searchsorted(np.flatnonzero(scores > 0), tokens.bounds)
         found = [[] for _ in range(len(hit_bounds) - 1)]
         for text in np.flatnonzero(np.diff(hit_bounds)):
-            own = hits[hit_bounds[text] : hit_bounds[text + 1]]
-            segments = maximal_segments(zip(own.tolist(), scores[own].tolist()), self.background)
-            found[text] = [(*tokens.characters(text, s.first, s.last), s.score) for s in segments]
+            start, end = tokens.bounds[text : text + 2]
+            found[text] = [
+                (*tokens.characters(text, start + part.first, start + part.last), part.score)
+                for part in maximal_segments(scores[start:end])
+            ]
         return pa.array(found, _PASSAGES)
 
     def _scores(self, words: pa.Array) -> np.ndarray:
-        """The log-odds of each word, and 0 for those of the background."""
         terms, values = self._columns
         stems = (pc.utf8_slice_codeunits(words, 0, length) for length in STEM_LENGTHS)
         forms = [words, *(pc.binary_join_element_wise(stem, STEM_MARK, "") for stem in stems)]
         entries = pc.coalesce(*(pc.index_in(form, terms) for form in forms))
-        return values.take(entries).fill_null(0.0).to_numpy()
+        return values.take(entries).fill_null(self.background).to_numpy()
 
     @cached_property
     def _columns(self) -> tuple[pa.Array, pa.Array]:
@@ -101,21 +101,15 @@ class Segment(NamedTuple):
         return self.high - self.low
 
 
-def maximal_segments(hits: Iterable[tuple[int, float]], background: float) -> list[Segment]:
-    """All maximal-scoring segments, in linear time (Ruzzo and Tompa, 1999).
-
-    ``hits`` are the ascending positions with their positive scores; those between score
-    ``background``.
-    """
+def maximal_segments(scores: np.ndarray) -> list[Segment]:
+    """All maximal-scoring segments, in linear time (Ruzzo and Tompa, 1999)."""
     segments: list[Segment] = []
     # For each segment, the nearest earlier one that starts lower. Searches skip along these.
     lower: list[int] = []
-    total, previous = 0.0, None
-    for position, score in hits:
-        if previous is not None:
-            total += background * (position - previous - 1)
-        new, earlier = Segment(position, position, total, total + score), len(segments) - 1
-        total, previous = new.high, position
+    totals, hits = np.append(0.0, np.cumsum(scores)), np.flatnonzero(scores > 0)
+    for position in hits.tolist():
+        before, total = totals[position : position + 2].tolist()
+        new, earlier = Segment(position, position, before, total), len(segments) - 1
         while earlier >= 0:
             if segments[earlier].low >= new.low:
                 earlier = lower[earlier]

@@ -6,7 +6,8 @@ gets log-odds of toxic against clean use, smoothed by a Dirichlet prior (Monroe,
 chance alone, following an extreme-value law (Karlin and Altschul, 1990). That law, fitted on clean
 texts, says how surprising each passage is, and the surprises of a text add up to its evidence.
 
-Scoring is one pass without a shuffle. Training shuffles word counts, never texts.
+Scoring is one pass without a shuffle. Training shuffles word counts, and of the texts hardly more
+than the labelled ones.
 """
 
 from __future__ import annotations
@@ -27,6 +28,7 @@ from reelbasket.llm.expressions import id_and_text, uniform_draw
 from reelbasket.llm.passages import STEM_LENGTHS, STEM_MARK, Lexicon, Tokens
 from reelbasket.llm.shingles import shingle_hashes
 from reelbasket.llm.workers import Batches, map_batches, text_slices
+from reelbasket.operators.key_filters import KeyFilter
 from reelbasket.runtime.staging import stage_table
 from reelbasket.sources import files
 
@@ -36,7 +38,6 @@ _CLASSES = ("clean", "toxic")
 _MIN_LOG_ODDS = 2.0
 _SKETCH_SIZE = 16
 _SKETCH_SHINGLE_WORDS = 3
-_MIN_NOVELTY = 0.4
 _EVIDENCE_STEP = 0.05
 
 
@@ -84,7 +85,8 @@ class ToxicityModel:
 
         Passages have a ``start`` and ``end`` in code points, their ``log_odds``, and a ``p_value``
         of at most ``max_p_value``. Only the text counts, so repeated rows score alike and null ids
-        do not matter. Null and empty texts score the base rate, and no rows give no rows.
+        do not matter. A very long text is scanned whole, and two passages are joined only if that
+        scores more than either. Null and empty texts score the base rate; no rows give no rows.
         """
 
         def with_p_value(passage: Column) -> Column:
@@ -105,20 +107,23 @@ def train_toxicity_model(
     labels: DataFrame,
     prior_count: float = 1.0,
     max_examples: int = 2_000_000,
-    max_terms: int = 200_000,
+    min_novelty: float = 0.4,
 ) -> ToxicityModel:
     """Learn from the documents to which ``labels`` (``doc_id``, ``toxic``) gives a 0 or a 1.
 
     Of more than ``max_examples`` labels, about that many are sampled by the hash of their id. The
     Dirichlet prior gives every term ``prior_count`` documents, shared as the classes share all
-    words. The ``max_terms`` most significant terms get log-odds of their own, and all others those
-    of the background. The calibration sees each example through a lexicon learnt without it.
+    words. Every term that is significantly toxic or clean gets log-odds of its own, and all others
+    those of the background. The calibration sees each example through a lexicon learnt without it.
 
-    Null ids and labels are ignored, and a document labelled both ways is toxic. Copies and near
-    copies count once. Without examples, every text scores one half.
+    An example counts only if about ``min_novelty`` of its shingles are new to its class, so that
+    copies and near copies count once; with 0, every example counts. Null ids and labels are
+    ignored, and a document labelled both ways is toxic. Without examples, all texts score one half.
     """
-    examples = _distinct_examples(_examples(docs, labels, max_examples))
-    *blind_lexicons, lexicon = _learn_lexicons(examples, prior_count, max_terms)
+    examples = _examples(docs, labels, max_examples)
+    if min_novelty > 0:
+        examples = _distinct_examples(examples, min_novelty)
+    *blind_lexicons, lexicon = _learn_lexicons(examples, prior_count)
     scanned = stage_table(_scan(examples.select("toxic", "fold", "text"), blind_lexicons)).frame
     chance = _fit_chance_law(scanned.where(~F.col("toxic")))
 
@@ -139,13 +144,15 @@ def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFram
         .agg(F.max("toxic").alias("toxic"))
     )
     sample = known.frame.where(uniform_draw("doc_id") * known.rows < max_examples)
-    labelled = docs.select(id_and_text()).join(F.broadcast(sample), "doc_id")
+    sampled = KeyFilter(sample, "doc_id")
+    texts = sampled.likely(docs.select(id_and_text()), "doc_id")
+    labelled = texts.join(sampled.wanted.lookup, "doc_id")
     fold = F.pmod(F.xxhash64("doc_id"), _FOLDS).cast("int")
     numbered = labelled.withColumns({"fold": fold, "row": F.monotonically_increasing_id()})
     return stage_table(numbered).frame
 
 
-def _distinct_examples(examples: DataFrame) -> DataFrame:
+def _distinct_examples(examples: DataFrame, min_novelty: float) -> DataFrame:
     """Leave out examples that mostly repeat earlier ones of their class, going by a shingle sketch.
 
     Otherwise every rare word of one much-copied toxic text would look toxic.
@@ -159,9 +166,9 @@ def _distinct_examples(examples: DataFrame) -> DataFrame:
         .agg(F.min("holder").alias("holder"))
         .groupBy("holder")
         .count()
-        .where(F.col("count") >= _MIN_NOVELTY * F.col("holder.n_shingles"))
+        .where(F.col("count") >= min_novelty * F.col("holder.n_shingles"))
     )
-    return examples.join(F.broadcast(stage_table(novel.select("holder.row")).frame), "row")
+    return examples.join(stage_table(novel.select("holder.row")).lookup, "row")
 
 
 def _sketch(batches: Batches) -> Batches:
@@ -172,7 +179,7 @@ def _sketch(batches: Batches) -> Batches:
         yield batch.select(["doc_id", "row", "toxic"]).append_column("sketch", smallest)
 
 
-def _learn_lexicons(examples: DataFrame, prior_count: float, max_terms: int) -> list[Lexicon]:
+def _learn_lexicons(examples: DataFrame, prior_count: float) -> list[Lexicon]:
     """For each fold a lexicon learnt from the other folds, and last one learnt from all."""
     is_word = ~F.col("term").endswith(STEM_MARK)
     cells = [f"{label}_{fold}" for label in _CLASSES for fold in range(_FOLDS)]
@@ -192,13 +199,15 @@ def _learn_lexicons(examples: DataFrame, prior_count: float, max_terms: int) ->
         _contrast(*counted("toxic", skipped), *counted("clean", skipped), prior_count)
         for skipped in [*range(_FOLDS), None]
     ]
-    log_odds = [F.when((odds >= _MIN_LOG_ODDS) & (gain >= bar), odds) for odds, gain in contrasts]
-    (toxic, n_toxic), (_, significance) = counted("toxic", None), contrasts[-1]
-    terms = (
+    log_odds = [
+        F.when((F.abs(odds) >= _MIN_LOG_ODDS) & (gain >= bar), odds) for odds, gain in contrasts
+    ]
+    toxic, n_toxic = counted("toxic", None)
+    # These are some of the terms of a bounded number of examples.
+    terms = sorted(
         counts.frame.where(F.isnotnull(F.coalesce(*log_odds)))
-        .orderBy(significance.desc(), "term")
         .select("term", F.array(*log_odds).alias("log_odds"), (toxic / n_toxic).alias("share"))
-        .take(max_terms)
+        .collect()
     )
     background = _background(terms, 1 / n_toxic)
     return [
@@ -248,7 +257,7 @@ def _contrast(
 
 def _background(terms: Sequence[Row], least_share: float) -> float:
     """The log-odds of the tokens outside the lexicon, from the share of toxic text inside it."""
-    shares = {row.term: row.share for row in terms if row.log_odds[-1]}
+    shares = {row.term: row.share for row in terms if (row.log_odds[-1] or 0) > 0}
     covered = sum(
         share
         for term, share in shares.items()

@@ -3,6 +3,7 @@
 import math
 from random import Random
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
@@ -36,7 +37,8 @@ def test_maximal_segments_equal_brute_force():
     draw = Random(7)
     for _ in range(300):
         scores = [draw.uniform(0.1, 4) if draw.random() < 0.3 else -1.0 for _ in range(40)]
-        found = maximal_segments([(at, x) for at, x in enumerate(scores) if x > 0], -1.0)
+        scores = [score * draw.uniform(0.5, 1.5) for score in scores]
+        found = maximal_segments(np.array(scores))
         expected = [(a, b, pytest.approx(score)) for a, b, score in best_segments(scores, 0, 40)]
         assert [(segment.first, segment.last, segment.score) for segment in found] == expected
 
@@ -63,7 +65,33 @@ def model(spark):
 
 
 def test_a_much_copied_text_does_not_make_its_other_words_toxic(model):
-    assert {term for term in model.lexicon.log_odds if term.isalpha()} == set(INSULTS)
+    toxic_terms = (term for term, log_odds in model.lexicon.log_odds.items() if log_odds > 0)
+    assert {term for term in toxic_terms if term.isalpha()} == set(INSULTS)
+
+
+def test_log_odds_and_scores_equal_plain_arithmetic(spark):
+    texts = [f"{prose(n, 20)} {'ugh' if n % 4 == 0 else 'thx'}" for n in range(200)]
+    texts += ["ugh ugh"] * 4
+    labels = [(n, int("ugh" in text)) for n, text in enumerate(texts)]
+    docs = documents(spark, enumerate(texts))
+    model = train_toxicity_model(docs, frame(spark, labels, LABELS), min_novelty=0)
+    n_clean, n_toxic = (
+        1 + sum(len(set(texts[n].split())) for n, toxic in labels if toxic == label)
+        for label in (0, 1)
+    )
+    prior = 1 / (n_clean + n_toxic)
+    toxic, clean = math.log(54 / n_toxic / prior + 1), -math.log(150 / n_clean / prior + 1)
+    assert [*map(model.lexicon.log_odds.get, ("ugh", "thx"))] == pytest.approx([toxic, clean])
+
+    words = "ugh x ugh thx thx ugh x".split()
+    scores = [{"ugh": toxic, "thx": clean}.get(word, model.lexicon.background) for word in words]
+    segments = best_segments(scores, 0, len(words))
+    chance = model.chance
+    surprises = [chance.decay * x - math.log(chance.rate * len(words)) for *_, x in segments]
+    log_odds = model.intercept + model.slope * math.asinh(sum(surprises))
+    (row,) = model.score(documents(spark, [(1, " ".join(words))])).collect()
+    assert len(row.passages) == len(segments) == 2
+    assert row.score == pytest.approx(1 / (1 + math.exp(-log_odds)), rel=1e-9)
 
 
 def test_unseen_texts_are_told_apart(spark, model):
