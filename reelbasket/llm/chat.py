@@ -29,6 +29,8 @@ _RENDERED = pa.schema(
     {
         "conv_id": pa.int64(),
         "part": pa.int64(),
+        "n_parts": pa.int64(),
+        "ends_mid_turn": pa.bool_(),
         "text": pa.string(),
         "spans": pa.list_(pa.struct({"role": pa.string(), "start": pa.int64(), "end": pa.int64()})),
         **dict.fromkeys(_COUNTS, pa.int64()),
@@ -66,14 +68,16 @@ def format_chats(
 ) -> DataFrame:
     """Repair and render the rows of ``conv_id``, ``turn``, ``role`` and ``text``.
 
-    Returns a row per conversation, or per ``part`` of ``block_turns`` turns; the parts' ``text``
-    joined in order is the whole. ``spans`` gives the ``role``, ``start`` and ``end`` of each given
-    text in it, for loss masks. The counts of turns and repairs and their ``cost`` follow.
+    Returns a row per ``part`` of up to ``block_turns`` turns. A conversation has ``n_parts``, whose
+    ``text`` joined in order is the whole. A part closes its last turn, unless the next part merges
+    into it and it ``ends_mid_turn``. ``spans`` gives the ``role``, ``start`` and ``end`` of each
+    given text, for loss masks. The counts of turns and repairs and their ``cost`` follow.
 
     Turns go by number with nulls last, then by role and by the hash of their text. Repeated rows
     are separate turns, a null text is empty, a null or unknown role takes the one that fits best,
     and rows without an id are one conversation. Equally cheap repairs go by the order of the
-    automaton's states. Bytes that are no UTF-8 become U+FFFD, and no rows give no rows.
+    automaton's states. A very long text stays whole, and bytes that are no UTF-8 become U+FFFD.
+    Other columns are ignored whatever their names, and no rows give no rows.
     """
     role = F.make_valid_utf8("role").alias("role")
     tiebreak = F.xxhash64("text").alias("text_hash")
@@ -87,9 +91,13 @@ def format_chats(
     long_ones = stage_table(lengths.where(F.col("count") > block_turns))
     short = rows.join(long_ones.lookup, "conversation", "left_anti")
     blocks = _as_whole(_blocks(short.withColumn("part", F.lit(0).cast("long"))))
+    blocks = blocks.withColumns({"n_parts": F.lit(1), "ends_mid_turn": F.lit(False)})
     if long_ones.rows:
         long_rows = rows.join(long_ones.lookup, "conversation", "left_semi")
-        blocks = blocks.unionByName(_chained_blocks(long_rows, rules, block_turns))
+        n_parts = F.ceil(F.col("count") / block_turns).alias("n_parts")
+        counted = long_ones.lookup.select("conversation", n_parts)
+        chained = _chained_blocks(long_rows, rules, block_turns)
+        blocks = blocks.unionByName(chained.join(counted, "conversation"))
     return map_batches(blocks, partial(_render_blocks, rules, template), _RENDERED)
 
 
@@ -115,7 +123,19 @@ def _chained_blocks(rows: DataFrame, rules: TurnRules, block_turns: int) -> Data
     blocks = stage_table(_blocks(numbered.withColumn("part", part))).frame
     summaries = map_batches(blocks.drop("texts"), partial(_summarise_blocks, rules), _SUMMARY)
     boundaries = _boundaries(summaries, rules, run_length=max(2, block_turns))
-    return blocks.join(boundaries.lookup, ["conversation", "part"])
+    bounded = blocks.join(boundaries.lookup, ["conversation", "part"])
+    continuing = map_batches(bounded.drop("texts"), partial(_continuing_blocks, rules), _BLOCK_KEY)
+    left_open = continuing.selectExpr("conversation", "part - 1 AS part", "true AS ends_mid_turn")
+    marked = bounded.join(stage_table(left_open).lookup, ["conversation", "part"], "left")
+    return marked.fillna({"ends_mid_turn": False})
+
+
+def _continuing_blocks(rules: TurnRules, batches: Batches) -> Batches:
+    """The blocks whose first turn merges into the last turn of the block before."""
+    for batch in batches:
+        blocks = zip(batch["roles"], batch["before"], batch["after"])
+        merges = [rules.repair(*(value.as_py() for value in block))[0].merged for block in blocks]
+        yield batch.select(["conversation", "part"]).filter(pa.array(merges, pa.bool_()))
 
 
 def _boundaries(summaries: DataFrame, rules: TurnRules, run_length: int) -> Staged:
@@ -188,15 +208,15 @@ def _render_block(rules: TurnRules, template: Template, block: dict) -> dict:
     closing = rules.closing_turns(steps[-1].role) if is_last else ()
 
     pieces, spans, length = [], [], 0
-    for piece, role in _pieces(template, steps, block["texts"], closing, block["before"] != START):
+    for piece, role in _pieces(template, steps, block["texts"], closing, steps[0].merged):
         if role:
             spans.append((role, length, length + len(piece)))
         pieces.append(piece)
         length += len(piece)
     return {
         "conv_id": block["conversation"]["conv_id"],
-        "part": block["part"],
-        "text": "".join(pieces) + (template.closing if is_last else ""),
+        **{name: block[name] for name in ("part", "n_parts", "ends_mid_turn")},
+        "text": "".join(pieces) + ("" if block["ends_mid_turn"] else template.closing),
         "spans": spans,
         "n_turns": len(steps),
         "n_merged": sum(step.merged for step in steps),

@@ -24,10 +24,15 @@ _SUCCESSORS = {
     START: ("user", "system"),
     "system": ("user",),
     "user": ("assistant",),
-    "assistant": ("user",),
+    "assistant": ("user", "tool"),
+    "tool": ("assistant",),
 }
 # What other data sets call the roles.
-_ALIASES = {"human": "user", "prompter": "user", "gpt": "assistant", "bot": "assistant"}
+_ALIASES = {
+    **dict.fromkeys(("human", "prompter"), "user"),
+    **dict.fromkeys(("gpt", "bot"), "assistant"),
+    **dict.fromkeys(("function", "ipython", "observation"), "tool"),
+}
 
 
 class Step(NamedTuple):
@@ -44,7 +49,8 @@ class Step(NamedTuple):
 class TurnRules:
     """An automaton of roles and the costs of repairs.
 
-    By default a system turn may come first, user and assistant alternate, and the assistant ends.
+    By default a system turn may come first, and then the user. The assistant answers every turn of
+    the user or of a tool, and has the last word.
     Changing who said something costs more than any repair that keeps it, while naming the speaker
     of a turn whose role is null or unknown costs little.
     """
@@ -107,7 +113,7 @@ class TurnRules:
         roles = [role for role in self.successors if role != START]
         return {
             given: {
-                (state, role): min(options)
+                (state, role): min(options, key=lambda step: (step.cost, len(step.inserted)))
                 for state in self.successors
                 for role in roles
                 if (options := self._options(given, state, role))

@@ -66,6 +66,20 @@ def test_every_repair_is_legal_complete_and_cheapest(shuffling_spark, block_turn
         assert sum(part.cost for part in parts) == least_cost(chat)
         assert text.count("</>") == sum(p.n_turns - p.n_merged + p.n_inserted for p in parts)
         assert max(part.n_turns for part in parts) <= block_turns
+        assert {part.n_parts for part in parts} == {len(parts)}
+        continued = [*(part.text.startswith("+") for part in parts[1:]), False]
+        assert [part.ends_mid_turn for part in parts] == continued
+        assert [not part.text.endswith("</>") for part in parts] == continued
+
+
+def test_what_a_tool_said_is_never_given_to_the_user(spark):
+    roles = ["user", "assistant", "function", "user", "assistant", "tool"]
+    turns = turns_of(spark, [(1, at, role, str(at)) for at, role in enumerate(roles)])
+    assert format_chats(turns, template=PLAIN).first().text == (
+        "<user>0</><assistant>1</><tool>2</><assistant></>"
+        "<user>3</><assistant>4</><tool>5</><assistant></>"
+    )
+    assert TurnRules(merge_cost=9).repair(roles[:2] + roles[1:2])[2].inserted == ("user",)
 
 
 def test_odd_turns_are_rendered(spark):
