@@ -8,12 +8,15 @@ A grid over all 32 axes would give each cell too many neighbours, so the axes ar
 grids. With three grids, points at most 4 apart are at most 1 apart in one of the first two, or
 share their cell in the third. Each point therefore lives in one cell per grid and visits the cells
 one step above it. Points that meet are tested by their Manhattan distance, then by their bits.
+
+A crowded cell is divided along the axes that its grid leaves free: before the shuffle if it is far
+too large for one task, and again inside the task.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
@@ -22,7 +25,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelbasket.llm.workers import Batches, map_batches
-from reelbasket.runtime.staging import stage_table
+from reelbasket.operators.frames import literal_frame, union_all
+from reelbasket.runtime.staging import Staged, stage_table
 
 _N_AXES = 32
 _LOW_BITS = 0x5555_5555_5555_5555
@@ -39,14 +43,18 @@ class _Grid:
     axes: tuple[int, ...]
     has_visitors: bool
 
+    @property
+    def free_axes(self) -> np.ndarray:
+        return np.setdiff1d(np.arange(_N_AXES), self.axes)
+
 
 def linked_fingerprints(fingerprints: DataFrame, max_distance: int, block_size: int) -> DataFrame:
     """Rows of ``group`` and ``member`` that connect exactly the linked values of ``fingerprint``.
 
     Each task reports a spanning forest of the links it finds, so the result stays linear in the
-    input even where thousands of fingerprints are all near each other. A cell with more than
-    ``block_size`` points is compared block against block, in different tasks. The fingerprints must
-    be distinct, and are read twice.
+    input even where thousands of fingerprints are all near each other. A cell that cannot be
+    divided down to ``block_size`` points is compared block against block, in different tasks. The
+    fingerprints must be distinct, and are read several times.
     """
     if not 0 <= max_distance < _N_AXES:
         raise ValueError(f"The distance must be from 0 to {_N_AXES - 1} bits, got {max_distance}.")
@@ -54,7 +62,7 @@ def linked_fingerprints(fingerprints: DataFrame, max_distance: int, block_size:
         _Grid(tuple(axes.tolist()), has_visitors=2 * number < max_distance)
         for number, axes in enumerate(np.array_split(np.arange(_N_AXES), max_distance // 2 + 1))
     ]
-    tiles = _tiles(_cells(fingerprints, grids), block_size)
+    tiles, grids = _tiles(_cells(fingerprints, grids), grids, max_distance + 1, block_size)
     return map_batches(
         tiles.repartition("tile").sortWithinPartitions("tile"),
         partial(_link_tiles, grids, max_distance),
@@ -68,16 +76,19 @@ def embed(fingerprints: np.ndarray) -> np.ndarray:
     return low | high | ((low & high) << 1)
 
 
-def _cells(fingerprints: DataFrame, grids: list[_Grid]) -> DataFrame:
-    """Every ``cell`` of every ``grid`` in which a fingerprint lives or is a ``visitor``."""
+def _point() -> Column:
+    """:func:`embed` for the column ``fingerprint``."""
     low = F.col("fingerprint").bitwiseAND(_LOW_BITS)
     high = F.shiftrightunsigned("fingerprint", 1).bitwiseAND(_LOW_BITS)
-    nonzero = low.bitwiseOR(high)
-    point = nonzero.bitwiseOR(F.shiftleft(low.bitwiseAND(high), 1))
-    one_higher = F.shiftleft(nonzero, 1).bitwiseOR(_LOW_BITS)
+    return low.bitwiseOR(high).bitwiseOR(F.shiftleft(low.bitwiseAND(high), 1))
+
 
+def _cells(fingerprints: DataFrame, grids: list[_Grid]) -> DataFrame:
+    """Every ``cell`` of every ``grid`` in which a fingerprint lives or is a ``visitor``."""
+    point = _point()
+    one_higher = F.shiftleft(point.bitwiseAND(_LOW_BITS), 1).bitwiseOR(_LOW_BITS)
     steps = ", ".join(
-        f"struct({number}Y, {_mask(grid.axes).view(np.int64)}L, {_mask(step).view(np.int64)}L)"
+        f"struct({number}, {_mask(grid.axes).view(np.int64)}L, {_mask(step).view(np.int64)}L)"
         for number, grid in enumerate(grids)
         for step in [(), *((axis,) for axis in grid.axes if grid.has_visitors)]
     )
@@ -91,13 +102,54 @@ def _cells(fingerprints: DataFrame, grids: list[_Grid]) -> DataFrame:
     )
 
 
-def _tiles(cells: DataFrame, block_size: int) -> DataFrame:
+def _tiles(
+    cells: DataFrame, grids: list[_Grid], n_parts: int, block_size: int
+) -> tuple[DataFrame, list[_Grid]]:
+    """The rows with the ``tile`` in which they are compared, and the grids, finer ones included.
+
+    Close points agree in one of ``n_parts`` parts of the free axes, so a cell can be replaced by
+    its finer cells in as many grids. That is done wherever fewer rows are then shuffled.
+    """
+    key, n_blocks = ["grid", "cell"], F.ceil(F.col("count") / block_size)
+    n_shuffled = F.col("count") * F.greatest(n_blocks - 1, F.lit(1))
+    grids, settled = list(grids), []
+    while True:
+        crowded = stage_table(
+            cells.groupBy(key).count().where(n_blocks > 1).withColumn("n_blocks", n_blocks),
+            too_coarse=F.collect_set(F.when(n_blocks - 1 > n_parts, F.col("grid"))),
+        )
+        parts = []
+        for number in sorted(crowded.metrics["too_coarse"]):
+            grid = grids[number]
+            if len(grid.free_axes) >= n_parts:
+                for axes in np.array_split(grid.free_axes, n_parts):
+                    mask = int(_mask(axes).view(np.int64))
+                    parts.append({"grid": number, "finer_grid": len(grids), "mask": mask})
+                    grids.append(replace(grid, axes=(*grid.axes, *axes.tolist())))
+        if not parts:
+            break
+        masks = literal_frame(cells.sparkSession, parts, "grid int, finer_grid int, mask long")
+        large = crowded.lookup.where(n_blocks - 1 > n_parts).select(*key, n_shuffled.alias("whole"))
+        finer = (
+            cells.join(large, key)
+            .join(F.broadcast(masks), "grid")
+            .withColumn("finer_cell", F.col("cell").bitwiseOR(_point().bitwiseAND(F.col("mask"))))
+        )
+        sizes = finer.groupBy(*key, "whole", "finer_grid", "finer_cell").count()
+        costs = sizes.groupBy(*key, "whole").agg(F.sum(n_shuffled).alias("divided"))
+        worthwhile = stage_table(costs.where("divided < whole").select(key))
+        if not worthwhile.rows:
+            break
+        settled.append(_in_blocks(cells.join(worthwhile.lookup, key, "left_anti"), crowded))
+        divided = finer.join(worthwhile.lookup, key, "left_semi").selectExpr(
+            "finer_grid AS grid", "finer_cell AS cell", "visitor", "fingerprint"
+        )
+        cells = stage_table(divided).frame
+    return union_all([*settled, _in_blocks(cells, crowded)]), grids
+
+
+def _in_blocks(cells: DataFrame, crowded: Staged) -> DataFrame:
     """Name the ``tile`` in which rows are compared: a cell, or two blocks of a crowded one."""
-    crowded = stage_table(
-        cells.groupBy("grid", "cell")
-        .agg(F.ceil(F.count("*") / block_size).alias("n_blocks"))
-        .where(F.col("n_blocks") > 1)
-    )
     n_blocks = F.coalesce("n_blocks", F.lit(1))
     block = F.pmod(F.xxhash64("fingerprint"), n_blocks)
     other = (block + F.col("ahead")) % n_blocks
@@ -114,10 +166,10 @@ def _link_tiles(grids: list[_Grid], max_distance: int, batches: Batches) -> Batc
         tile, grid_number, visitor, fingerprint = (column.to_numpy() for column in rows.columns)
         bits, vertex = np.unique(fingerprint.view(np.uint64), return_inverse=True)
         points, forest = embed(bits), _Forest(len(bits))
-        for number, grid in enumerate(grids):
+        for number in np.unique(grid_number):
             chosen = grid_number == number
             sweep = _Sweep(tile[chosen].view(np.uint64), visitor[chosen], vertex[chosen])
-            free_axes = np.setdiff1d(np.arange(_N_AXES), grid.axes)
+            free_axes = grids[number].free_axes
             for left, right in _candidates(sweep, points, free_axes, max_distance, forest):
                 close = np.bitwise_count(points[left] ^ points[right]) <= max_distance
                 left, right = left[close], right[close]

@@ -34,9 +34,9 @@ def near_duplicate_groups(
     component is named after the smallest id that links lead to. No link is missed; ``block_size``
     only bounds the work of a task.
 
-    Null texts and texts without words have fingerprint 0 and link like any other. Rows are linked
-    by their texts alone, so repeated rows are each reported. A null id never names a component
-    that holds another id. No rows give no rows.
+    Null texts and texts without words have fingerprint 0 and link like any other, and every shingle
+    of a very long text counts. Rows are linked by their texts alone, so repeated rows are each
+    reported. A null id never names a component that holds another id. No rows give no rows.
     """
     grouped = _grouped(docs, shingle_words, max_distance, block_size)
     return grouped.select("key.doc_id", "fingerprint", F.col("first.doc_id").alias("component_id"))

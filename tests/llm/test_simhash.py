@@ -12,6 +12,7 @@ from reelbasket.llm.hamming_join import embed, linked_fingerprints
 from reelbasket.llm.simhash import drop_near_duplicates, near_duplicate_groups
 from tests.comparison import assert_same_rows
 from tests.llm.corpus import ODD_ROWS, documents, prose, words_of
+from tests.plans import measured_work
 from tests.tables import frame
 
 
@@ -76,13 +77,24 @@ def test_no_pair_within_the_distance_is_missed(shuffling_spark, max_distance, bl
     assert_join_is_exact(shuffling_spark, {*bases, *partners}, max_distance, block_size)
 
 
-def test_a_crowded_cell_is_refined_without_losing_links(spark):
+def test_a_crowded_cell_is_divided_before_the_shuffle(spark):
+    def rows_shuffled(n):
+        prints = spark.range(n).selectExpr("shiftleft(xxhash64(id), 22) AS fingerprint")
+        with measured_work(spark) as work:
+            hamming_join.linked_fingerprints(prints, 4, block_size=100).collect()
+        return work.rows_shuffled
+
+    assert rows_shuffled(8_000) < 10 * rows_shuffled(2_000)
+
+
+@pytest.mark.parametrize("block_size", [100_000, 20])
+def test_a_crowded_cell_is_refined_without_losing_links(spark, block_size):
     draw = Random(5)
     bases = [draw.getrandbits(42) << 22 for _ in range(3_000)]
     # Two flips in each of the other grids leave only the crowded cell to meet in.
     flips = [draw.sample(range(22, 44), 2) + draw.sample(range(44, 64), 2) for _ in bases]
     partners = [base ^ sum(1 << bit for bit in bits) for base, bits in zip(bases, flips)]
-    assert_join_is_exact(spark, {*bases, *partners}, 4, 100_000)
+    assert_join_is_exact(spark, {*bases, *partners}, 4, block_size)
 
 
 def test_a_dense_cluster_is_not_expanded_into_pairs(spark):
