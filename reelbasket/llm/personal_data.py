@@ -30,6 +30,13 @@ Expansion = Callable[[str, int, int, int], tuple[int, int] | None]
 _SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()}))
 _LONGEST_STREET_NAME = 60
 _NUMBER_AND_NAME = re.compile(r"\b[0-9]{1,5}[A-Za-z]?(?: [A-Z0-9][\w.'-]*){1,3}\Z")
+_GERMAN_NAME = re.compile(r"\b[A-ZÄÖÜ](?:[\w-]{2,}|\w{3,}er )\Z")
+_GERMAN_NUMBER = re.compile(r" ?[0-9]{1,3}[a-z]?\b")
+_FRENCH_NUMBER = re.compile(r"\b[0-9]{1,4}(?: ?(?:bis|ter))?,?\Z")
+_FRENCH_NAME = re.compile(
+    r"(?:de la |de l['’]|des? |du |d['’])?[A-ZÀ-Ý][\w'’-]*(?: [A-ZÀ-Ý][\w'’-]*){0,3}"
+)
+_IBAN = re.compile(r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b")
 
 
 class Span(NamedTuple):
@@ -55,6 +62,8 @@ def find_personal_data(docs: DataFrame, redact: bool = False) -> DataFrame:
 
     With ``redact``, the ``text`` follows, as :func:`redacted` leaves it. Null and empty texts have
     no spans, null ids and repeated rows are scanned like any other row, and no rows give no rows.
+    A very long text is scanned to its end. A street address reaches back at most 60 characters from
+    its kind of street.
     """
     schema = "doc_id long, spans array<struct<kind: string, start: long, end: long>>"
     if redact:
@@ -123,6 +132,29 @@ def _street(text: str, anchor: int, end: int, floor: int) -> tuple[int, int] | N
     return found and (found.start(), end)
 
 
+def _german_street(text: str, anchor: int, end: int, floor: int) -> tuple[int, int] | None:
+    """A capitalised name that ends in a kind of street, and a house number."""
+    number = _GERMAN_NUMBER.match(text, end)
+    name = number and _GERMAN_NAME.search(text, max(floor, anchor - _LONGEST_STREET_NAME), anchor)
+    return name and (name.start(), number.end())
+
+
+def _french_street(text: str, anchor: int, end: int, floor: int) -> tuple[int, int] | None:
+    """A house number before a kind of street, and a capitalised name after it."""
+    name = _FRENCH_NAME.match(text, end)
+    number = name and _FRENCH_NUMBER.search(text, max(floor, anchor - _LONGEST_STREET_NAME), anchor)
+    return number and (number.start(), name.end())
+
+
+def _iban(text: str, anchor: int, _end: int, floor: int) -> tuple[int, int] | None:
+    """A country code before the anchor, and as many groups as give a right checksum."""
+    found = _IBAN.match(text, anchor - 2) if anchor - 2 >= floor else None
+    value = found[0] if found else ""
+    while value and not _is_iban(value):
+        value = value.rpartition(" ")[0]
+    return (anchor - 2, anchor - 2 + len(value)) if value else None
+
+
 def _has_digits(fewest: int, most: int) -> Callable[[str], bool]:
     return lambda value: fewest <= sum(map(str.isdigit, value)) <= most
 
@@ -166,8 +198,10 @@ def _looks_random(value: str) -> bool:
 
 _MAILBOX = "[A-Za-z0-9._%+-]"
 _LABEL = "[A-Za-z0-9-]++"
-# Cues that announce a value, and the English kinds of street.
+# Cues that announce a value, and the kinds of street in English, German and French.
 _STREET_KINDS = ("street", "avenue", "road", "boulevard", "lane", "drive", "court", "square")
+_GERMAN_STREET_KINDS = ("straße", "strasse", "str.", "weg", "gasse", "allee", "platz")
+_FRENCH_STREET_KINDS = ("rue", "avenue", "boulevard", "place", "allée", "chemin", "impasse", "quai")
 _PHONE_CUES = ("tel:", "sms:", "callto:", "phone", "mobile", "fax")
 _ACCOUNT_CUES = ("account number", "account no", "account #", "acct", "routing number")
 _SECRET_CUES = ("password", "passwd", "secret", "token", "api_key", "api-key", "apikey")
@@ -195,16 +229,13 @@ DETECTORS = (
         _is_ipv6,
     ),
     Detector("street", [f" {kind}" for kind in _STREET_KINDS], _street),
+    Detector("german_street", _GERMAN_STREET_KINDS, _german_street),
+    Detector("french_street", [f" {kind} " for kind in _FRENCH_STREET_KINDS], _french_street),
     Detector(
         "local_phone", _PHONE_CUES, _after_cue(r"\(?[0-9][ ().0-9-]+[0-9]"), _has_digits(7, 15)
     ),
     Detector("login", ["://"], _after_cue(r"[^\s/:@]++:[^\s/@]++(?=@)", separator="")),
-    Detector(
-        "iban",
-        ["iban"],
-        _after_cue(r"[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b"),
-        _is_iban,
-    ),
+    Detector("iban", digits, _iban),
     Detector("account", _ACCOUNT_CUES, _after_cue("[0-9](?:[ -]?[0-9])++"), _has_digits(6, 20)),
     Detector(
         "ssn",
@@ -218,6 +249,7 @@ DETECTORS = (
         _after_cue(r"""[^\s"',;]{8,}""", separator=r"""["']? ?[=:] ?["']?"""),
         _looks_random,
     ),
+    Detector("bearer", ["bearer"], _after_cue(r"[\w.~+/-]{16,}=*", separator=" +"), _looks_random),
 )
 
 

@@ -57,6 +57,10 @@ def test_the_common_kinds_equal_a_pattern_scan():
         ("Phone: (555) 010-0199.", "Phone: [LOCAL_PHONE]."),
         ("ftp://ann:hunter2@host/x", "ftp://[LOGIN]@host/x"),
         ("IBAN: GB82 WEST 1234 5698 7654 32 now", "IBAN: [IBAN] now"),
+        ("pay GB82WEST12345698765432 or BE68 5390 0754 7034 EUR", "pay [IBAN] or [IBAN] EUR"),
+        ("Authorization: Bearer made.up-0123456789", "Authorization: Bearer [BEARER]"),
+        ("in der Musterstraße 12a, Kölner Str. 5", "in der [GERMAN_STREET], [GERMAN_STREET]"),
+        ("au 12 bis, rue de l'Exemple, puis", "au [FRENCH_STREET], puis"),
         ("Account No. 00-123456 now", "Account No. [ACCOUNT] now"),
         ("SSN 078-05-1120.", "SSN [SSN]."),
         ('api_key = "0a1b2c3d4e5f"', 'api_key = "[SECRET]"'),
@@ -73,6 +77,7 @@ def test_cues_and_schemes_add_spans(text, masked):
         "version 1.2.3.400 of std::vector::add at https://example.org:8080/a@b",
         "IBAN GB00 WEST 1234 5698 7654 32, SSN 000-12-3456, card 4111 1111 1111 1112",
         "the secret: patience",
+        "auf Platz 3 in the 2 place table, the bearer uncharacteristically",
     ],
 )
 def test_lookalikes_are_left_alone(text):
