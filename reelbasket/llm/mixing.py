@@ -59,8 +59,8 @@ def plan_mix(docs: DataFrame, recipe: Recipe, quality: Column | None = None) ->
     """How often the mix takes each row.
 
     Returns ``doc_id``, its ``size`` in words, the ``source_size`` and ``target``, the words
-    ``taken``, and ``source``, ``quality`` and ``copies``. Documents are never cut, so a source can
-    miss its target by half a document.
+    ``taken``, and ``source``, ``quality`` and ``copies``. Even very long documents are never cut,
+    so a source can miss its target by half a document.
 
     ``quality`` is an expression over ``docs`` and defaults to :func:`prose_quality`; null and
     non-positive values count as very low. Null is a source of its own. Empty texts have size 0 and

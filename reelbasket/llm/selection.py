@@ -30,12 +30,16 @@ def in_copies(docs: DataFrame, key: Column, wanted: DataFrame) -> DataFrame:
 
 
 def with_document(docs: DataFrame, key: Column, verdicts: DataFrame) -> DataFrame:
-    """Each row of ``verdicts`` with the struct ``row``: one row of ``docs`` that has its key."""
+    """Each row of ``verdicts`` with the struct ``row``: one row of ``docs`` that has its key.
+
+    Of several such rows, it is the first by the JSON of its columns other than the text.
+    """
     staged = stage_table(verdicts)
     # Ranking thins out a repeated row before the shuffle. It shares that shuffle with the join
     # only if both keys have exactly one type, down to which of their fields may be null.
     key = key.cast(staged.frame.schema["key"].dataType).alias("key")
-    return top_places_per_key(_keyed(docs, key), ["key"], ["key"], 1).join(staged.lookup, "key")
+    others = F.to_json(F.col("row").dropFields("text"))
+    return top_places_per_key(_keyed(docs, key), ["key"], [others], 1).join(staged.lookup, "key")
 
 
 def _keyed(docs: DataFrame, key: Column) -> DataFrame:

@@ -1,11 +1,13 @@
 """Mixing against exact water-filling and a plain sorted scan. Texts are made up."""
 
+import math
 from collections import Counter, defaultdict
 from fractions import Fraction
 from itertools import accumulate, cycle
 
 import pytest
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from reelbasket.llm.mixing import Recipe, mix, plan_mix
 from reelbasket.llm.prefix_sums import with_total_before
@@ -66,6 +68,29 @@ def test_documents_are_drawn_in_proportion_to_their_quality(spark):
     assert rows_of(plan.where("doc_id = -1").select("target", "taken")) == [(0.0, 0)]
 
 
+def test_the_sample_is_the_run_of_smallest_exponential_keys(spark):
+    def exponential_key(doc_id, text):
+        state, text_hash = 42, xxh64_intdigest(text.encode(), 42).to_bytes(8, "little")
+        for part in (bytes(4), doc_id.to_bytes(8, "little"), b"web", text_hash):
+            state = xxh64_intdigest(part, state)
+        return -math.log(((state >> 12) + 0.5) / 2**52) / (1 + doc_id % 5)
+
+    rows = [row[:2] for row in ROWS[:300]]
+    left, expected = 0.3 * sum(len(words_of(text)) for _, text in rows), []
+    for doc_id, text in sorted(rows, key=lambda row: exponential_key(*row)):
+        expected.append((doc_id, 1 + (len(words_of(text)) / 2 < left)))
+        left -= len(words_of(text))
+    plan = plan_mix(documents(spark, rows), Recipe({"web": 1}, 1.3), 1 + F.col("doc_id") % 5)
+    assert_same_rows(plan.select("doc_id", "copies").collect(), expected)
+
+
+def test_of_rows_equal_in_id_and_text_the_same_one_is_always_taken(spark):
+    rows = [(1, "One text", lang, "web") for lang in ("fr", "de", "en")]
+    for ordered in (rows, rows[::-1]):
+        mixed = mix(documents(spark, ordered, partitions=1), Recipe({"web": 1}))
+        assert rows_of(mixed.select("lang")) == [("de",)] * 3
+
+
 def test_no_documents_and_no_words_give_nothing(spark):
     assert plan_mix(documents(spark, []), RECIPE).collect() == []
     assert mix(documents(spark, [(1, ""), (2, None)]), RECIPE).collect() == []
