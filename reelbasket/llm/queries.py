@@ -126,9 +126,15 @@ def packed_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     return pack_and_list(read_table(spark, data_dir, "documents"), scratch_folder(spark, "tokens"))
 
 
-def pack_and_list(docs: DataFrame, folder: str) -> DataFrame:
+def pack_and_list(
+    docs: DataFrame,
+    folder: str,
+    tokenizer: str = TOKENIZER,
+    end_id: int = END_ID,
+    n_epochs: int = 1,
+) -> DataFrame:
     """Write token files to ``folder``, and read back each document's place, length and checksum."""
-    write_token_files(docs, folder, TOKENIZER, END_ID)
+    write_token_files(docs, folder, tokenizer, end_id, n_epochs=n_epochs)
     stored = read_token_files(docs.sparkSession, folder)
     return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 

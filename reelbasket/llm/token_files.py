@@ -30,6 +30,9 @@ _MOST_FILES_TO_BROADCAST = 4_000_000
 _TOKENS_PER_BATCH = 1 << 21
 # Rows that share an id, as all without one do, are divided among tasks by this much of their text.
 _RANGE_KEY_CHARS = 32
+# A file's sequence number is made of its epoch, its task, and its number within both.
+_EPOCH_SHIFT, _TASK_SHIFT = 48, 24
+_MOST_EPOCHS = 1 << (63 - _EPOCH_SHIFT)
 
 
 def write_token_files(
@@ -39,16 +42,22 @@ def write_token_files(
     end_id: int,
     file_tokens: int = 1 << 25,
     block_tokens: int = 1 << 14,
+    n_epochs: int = 1,
 ) -> None:
     """Encode every text, append ``end_id``, and write the ids to a new folder in ``doc_id`` order.
 
     A file ends with the document that takes it to ``file_tokens``, so no document is split. Null
     and empty texts are just the end id. Null ids come first, repeated rows are each written, and
     rows with the same id go by text. No rows give an empty manifest.
+
+    With ``n_epochs``, the copies of a repeated row are dealt out to so many epochs. Each epoch is
+    in ``doc_id`` order and follows the one before it, so a repeat does not follow its original.
     """
+    if not 1 <= n_epochs <= _MOST_EPOCHS:
+        raise ValueError(f"There must be 1 to {_MOST_EPOCHS} epochs, got {n_epochs}.")
     tokenizer = TokenizerFile.read(tokenizer_path)
     bits = token_format.bits_needed(max(tokenizer.encoder().n_ids, end_id + 1))
-    packer = _Packer(tokenizer, end_id, bits, file_tokens, block_tokens)
+    packer = _Packer(tokenizer, end_id, bits, file_tokens, block_tokens, n_epochs)
     ordered = (
         docs.select(id_and_text())
         .repartitionByRange("doc_id", F.substring("text", 1, _RANGE_KEY_CHARS))
@@ -95,17 +104,24 @@ class _Packer:
     bits: int
     file_tokens: int
     block_tokens: int
+    n_epochs: int
 
     def files(self, batches: Batches) -> Batches:
+        """Keep one file open per epoch, and finish them all once they are full together."""
         new_file = partial(token_format.FileBuilder, self.bits, self.block_tokens)
-        file = new_file(TaskContext.get().partitionId() << 32)
+        sequence = TaskContext.get().partitionId() << _TASK_SHIFT
+        open_files, n_tokens, epoch, previous_id, previous_ids = {}, 0, 0, None, ()
         for doc_id, ids in self._encoded(batches):
-            if file.n_tokens >= self.file_tokens:
-                yield _as_row(file.finish())
-                file = new_file(file.sequence + 1)
-            file.add(doc_id, ids)
-        if file.n_tokens:
-            yield _as_row(file.finish())
+            if n_tokens >= self.file_tokens:
+                yield from (_as_row(file.finish()) for file in open_files.values())
+                open_files, n_tokens, sequence = {}, 0, sequence + 1
+            is_repeat = doc_id == previous_id and np.array_equal(ids, previous_ids)
+            epoch = (epoch + 1) % self.n_epochs if is_repeat else 0
+            if epoch not in open_files:
+                open_files[epoch] = new_file(epoch << _EPOCH_SHIFT | sequence)
+            open_files[epoch].add(doc_id, ids)
+            n_tokens, previous_id, previous_ids = n_tokens + len(ids), doc_id, ids
+        yield from (_as_row(file.finish()) for file in open_files.values())
 
     def _encoded(self, batches: Batches) -> Iterator[tuple[int | None, np.ndarray]]:
         encoder, ending = self.tokenizer.encoder(), np.array([self.end_id], np.uint32)
