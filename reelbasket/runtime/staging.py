@@ -6,8 +6,10 @@ pass. Every broadcast in the library is decided by such a measurement.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass
 from functools import partial
 from typing import Any
@@ -30,6 +32,8 @@ from reelbasket.sources import files
 
 _WORD_BYTES = 8
 
+_scope: ContextVar[str | None] = ContextVar("staging_scope", default=None)
+
 
 @dataclass(frozen=True)
 class Staged:
@@ -68,8 +72,21 @@ def stage_table(frame: DataFrame, **metrics: Column) -> Staged:
     Spark also sees a table's true size, whereas a checkpoint inherits an estimate, and in a loop of
     joins those estimates multiply until planning stalls.
     """
-    spark = frame.sparkSession
-    return _stage(frame, partial(_write_and_read, scratch_folder(spark, "staged"), spark), metrics)
+    spark, scope = frame.sparkSession, _scope.get()
+    path = f"{scope}/{uuid.uuid4().hex[:12]}" if scope else scratch_folder(spark, "staged")
+    return _stage(frame, partial(_write_and_read, path, spark), metrics)
+
+
+@contextmanager
+def reclaiming_staged_tables(spark: SparkSession) -> Iterator[None]:
+    """Afterwards, remove the tables that this thread stages in the block."""
+    folder = scratch_folder(spark, "staged")
+    entered = _scope.set(folder)
+    try:
+        yield
+    finally:
+        _scope.reset(entered)
+        files.remove(spark, folder)
 
 
 @contextmanager
