@@ -4,8 +4,8 @@
         corpus_pipeline.py hdfs:///corpus hdfs:///prepared
 
 Every stage takes the session, the documents that the stage before it kept, and the folder of the
-input tables. All but the last return documents, with the columns they were given. What happens to
-nulls, empty texts and repeated rows is stated by the operator that each stage calls.
+input tables. All but the last return documents with the columns they were given, whatever those
+are called. Every stage reads very long texts whole, and gives no rows for no rows.
 
 Results are published as releases under ``spark.reelbasket.corpus.dir``, or else in scratch space:
 one folder for each stage, and ``tokens`` for the token files.
@@ -14,17 +14,24 @@ one folder for each stage, and ``tokens`` for the token files.
 from __future__ import annotations
 
 import argparse
+import hashlib
 import logging
+import math
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from reelbasket.llm.decontamination import decontaminate
+from reelbasket.llm.encoders import TokenizerFile
 from reelbasket.llm.mixing import mix
 from reelbasket.llm.quality import drop_low_quality
-from reelbasket.llm.queries import RECIPE, pack_and_list, read_table
+from reelbasket.llm.queries import END_ID, RECIPE, TOKENIZER, pack_and_list, read_table
 from reelbasket.llm.simhash import drop_near_duplicates
+from reelbasket.llm.spaced_seeds import Seeds
 from reelbasket.runtime.reporting import logger, report
 from reelbasket.runtime.session import build_session
+from reelbasket.runtime.staging import reclaiming_staged_tables
 from reelbasket.runtime.workspace import scratch_folder
 from reelbasket.sources import files
 from reelbasket.sources.releases import Published, new_release
@@ -32,31 +39,57 @@ from reelbasket.sources.tables import write_parquet
 
 OUTPUT_SETTING = "spark.reelbasket.corpus.dir"
 
+QUALITY = {"fence": 14.0, "prior_peers": 100}
+NEAR_COPIES = {"shingle_words": 4, "max_distance": 4}
+SEEDS = Seeds(window=13, substitutions=3)
+
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that are null, short, repetitive, or abnormal for their language and source."""
-    return drop_low_quality(docs)
+    """Drop texts that are null, short, repetitive, or abnormal for their language and source.
+
+    A null language or source is one more value. A text right on a fence stays, and so do repeats.
+    """
+    return drop_low_quality(docs, **QUALITY)
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each group of near copies, once even if its row is repeated."""
-    return drop_near_duplicates(docs, shingle_words=4, max_distance=4)
+    """Keep the smallest id of each group of near copies, once even if its row is repeated.
+
+    Null and empty texts are copies of each other. A null id comes last, and equal ids go by the
+    hash of their text, then by their other columns.
+    """
+    return drop_near_duplicates(docs, **NEAR_COPIES)
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a passage of the benchmark."""
-    return decontaminate(docs, read_table(spark, sf_dir, "benchmark"))
+    """Drop the documents that hold a passage of the benchmark, or the whole of a short item.
+
+    Only the text decides, so null and empty texts stay and repeated rows share their fate.
+    """
+    return decontaminate(docs, read_table(spark, sf_dir, "benchmark"), SEEDS)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or leave out documents so that each source reaches its target."""
+    """Repeat or leave out documents so that each source reaches its target.
+
+    Null is a source of its own, and texts without words are left out. Repeated rows count
+    separately, and equal draws go by id.
+    """
     return mix(docs, RECIPE)
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Publish the token files, and return the place, length and checksum of every row in them."""
-    with new_release(spark, f"{_output_folder(spark)}/tokens", "corpus_pipeline") as release:
-        return pack_and_list(docs, release.folder)
+    """Publish the token files, and return the place, length and checksum of every row in them.
+
+    Every document comes once before any repeat. An epoch goes by id with nulls first, then by text.
+    A null or empty text is just the end id.
+    """
+    n_epochs = max(math.ceil(RECIPE.max_epochs), 1)
+    with (
+        _output_folder(spark) as output,
+        new_release(spark, f"{output}/tokens", "corpus_pipeline") as release,
+    ):
+        return pack_and_list(docs, release.folder, TOKENIZER, END_ID, n_epochs)
 
 
 STAGES = [
@@ -71,27 +104,53 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's documents, storing each result for the next to read.
 
-    A restart in the same output folder skips the stages that are complete, unless an input file has
-    changed since. Other parameters need a folder of their own.
+    A restart in the same output folder skips the stages that are complete, up to the first whose
+    parameters or input files have changed since.
     """
-    output = _output_folder(spark)
     docs = read_table(spark, sf_dir, "documents")
-    source = files.version(spark, [f"{sf_dir}/documents.parquet", f"{sf_dir}/benchmark.parquet"])
-    for name, apply in STAGES:
-        release = Published(spark, f"{output}/{name}").current()
-        if release is not None and release.report["source"] == source:
-            report("corpus_pipeline", {"skipped": name, "release": release.folder})
-        else:
-            with new_release(spark, f"{output}/{name}", "corpus_pipeline") as release:
-                path = release.path("rows")
-                n_rows = write_parquet(apply(spark, docs, sf_dir), path)
-                release.report.update(stage=name, source=source, n_rows=n_rows, path=path)
-        docs, source = spark.read.parquet(release.path("rows")), release.folder
+    source = files.version(spark, [f"{sf_dir}/documents.parquet"])
+    parameters = _parameters(spark, sf_dir)
+    with _output_folder(spark) as output:
+        for name, apply in STAGES:
+            made_from = {"source": source, "parameters": repr(parameters.get(apply))}
+            release = Published(spark, f"{output}/{name}").current()
+            if release is not None and made_from.items() <= release.report.items():
+                report("corpus_pipeline", {"skipped": name, "release": release.folder})
+            else:
+                with (
+                    new_release(spark, f"{output}/{name}", "corpus_pipeline") as release,
+                    reclaiming_staged_tables(spark),
+                ):
+                    path = release.path("rows")
+                    n_rows = write_parquet(apply(spark, docs, sf_dir), path)
+                    release.report.update(made_from, stage=name, n_rows=n_rows, path=path)
+            docs, source = spark.read.parquet(release.path("rows")), release.folder
     return docs
 
 
-def _output_folder(spark: SparkSession) -> str:
-    return spark.conf.get(OUTPUT_SETTING, None) or scratch_folder(spark, "corpus")
+def _parameters(spark: SparkSession, sf_dir: str) -> dict[Callable, object]:
+    """What each stage's result depends on, besides its documents."""
+    vocabulary = hashlib.sha256(TokenizerFile.read(TOKENIZER).contents).hexdigest()
+    return {
+        keep_good_quality: QUALITY,
+        keep_one_of_each: NEAR_COPIES,
+        keep_uncontaminated: (SEEDS, files.version(spark, [f"{sf_dir}/benchmark.parquet"])),
+        mix_sources: RECIPE,
+        write_tokens: (vocabulary, END_ID, RECIPE.max_epochs),
+    }
+
+
+@contextmanager
+def _output_folder(spark: SparkSession) -> Iterator[str]:
+    """The folder that the session names, or else a new one that it names during the block."""
+    if configured := spark.conf.get(OUTPUT_SETTING, None):
+        yield configured
+        return
+    spark.conf.set(OUTPUT_SETTING, folder := scratch_folder(spark, "corpus"))
+    try:
+        yield folder
+    finally:
+        spark.conf.unset(OUTPUT_SETTING)
 
 
 def main() -> None:
