@@ -3,15 +3,18 @@
 import hashlib
 import re
 import zlib
+from dataclasses import replace
+from pathlib import Path
 
 import pytest
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from reelbasket.llm import queries
 from reelbasket.llm.token_files import read_token_files
 from reelbasket.sources.releases import Published
 from tests.comparison import assert_same_rows, connect, data_dir
-from tests.llm.corpus import ODD_ROWS, documents, library_ids, prose
+from tests.llm.corpus import ODD_ROWS, documents, library_ids, library_tokenizer, prose
 from tests.llm.test_personal_data import PATTERNS, scanned_spans
 from tests.llm.test_simhash import plain_fingerprint
 from tests.plans import executed_plans
@@ -43,6 +46,8 @@ def test_each_stage_removes_what_it_is_for(spark, tmp_path, reports):
         (103, f"{prose(103, 400)} {item}"),
     ]
     folder = write_corpus(spark, tmp_path, clean + faulty + ODD_ROWS, [(1, item)])
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    staged_before = set(shared.glob("staged-*"))
     listed = corpus_pipeline.run(spark, folder).collect()
 
     stored = [spark.read.parquet(x["path"]) for x in reports("corpus_pipeline") if "stage" in x]
@@ -57,6 +62,11 @@ def test_each_stage_removes_what_it_is_for(spark, tmp_path, reports):
         [(row.doc_id, row.n_tokens) for row in listed],
         [(row.doc_id, len(library_ids(row.text)) + 1) for row in mixed],
     )
+    in_files = [row.doc_id for row in sorted(listed, key=lambda row: row.start)]
+    plain_ids = [doc_id for doc_id in in_files if doc_id in range(40)]
+    assert plain_ids[:40] == list(range(40)) and plain_ids[40:] == sorted(set(plain_ids[40:])) != []
+    assert len({Path(entry["release"]).parents[1] for entry in reports("corpus_pipeline")}) == 1
+    assert set(shared.glob("staged-*")) == staged_before
 
 
 def test_an_empty_corpus_passes_through_every_stage(spark, tmp_path):
@@ -70,8 +80,8 @@ def test_a_restart_repeats_only_what_failed_or_changed(spark, tmp_path, monkeypa
         runs.append(docs.count())
         return docs
 
-    def crash_after_writing(docs, folder):
-        queries.pack_and_list(docs, folder)
+    def crash_after_writing(*arguments):
+        queries.pack_and_list(*arguments)
         raise ConnectionError
 
     session, output = spark.newSession(), str(tmp_path / "prepared")
@@ -90,6 +100,26 @@ def test_a_restart_repeats_only_what_failed_or_changed(spark, tmp_path, monkeypa
     assert (read_token_files(session, tokens).count(), runs) == (3, [2, 3])
 
 
+def test_a_changed_parameter_repeats_its_stage_and_those_after_it(
+    spark, tmp_path, monkeypatch, reports
+):
+    session = spark.newSession()
+    session.conf.set(corpus_pipeline.OUTPUT_SETTING, str(tmp_path / "prepared"))
+    monkeypatch.setattr(corpus_pipeline, "STAGES", corpus_pipeline.STAGES[-2:])
+    folder = write_corpus(session, tmp_path, [(1, "One"), (2, "Two")], [])
+    corpus_pipeline.run(session, folder)
+    monkeypatch.setattr(corpus_pipeline, "RECIPE", replace(queries.RECIPE, budget=2))
+    assert corpus_pipeline.run(session, folder).count() == 4
+
+    extended = Tokenizer.from_str(library_tokenizer().to_str())
+    extended.add_tokens(["ne"])
+    extended.save(str(tmp_path / "extended.json"))
+    monkeypatch.setattr(corpus_pipeline, "TOKENIZER", str(tmp_path / "extended.json"))
+    assert sorted(row.n_tokens for row in corpus_pipeline.run(session, folder).collect())[-1] == 3
+    ran = [entry["stage"] for entry in reports("corpus_pipeline") if "stage" in entry]
+    assert ran == ["source_mixing", "token_output"] * 2 + ["token_output"]
+
+
 @pytest.mark.parametrize(
     "query", [queries.quality_verdicts, queries.source_mix, queries.benchmark_contamination]
 )
@@ -100,14 +130,15 @@ def test_native_operators_use_no_python_and_no_cross_join(spark, texts, query):
 
 
 def test_held_out_toxic_documents_are_found(spark):
-    # Some junk is labelled toxic although all that is left of its text is one harmless word.
-    labels = dict(fetch("sf0.1", "SELECT doc_id, toxic FROM labels WHERE quality = 1 OR toxic = 0"))
     scored = queries.toxicity_scores(spark, data_dir("sf0.1")).collect()
     assert all(row.held_out == (zlib.crc32(b"%d" % row.doc_id) % 3 == 1) for row in scored)
-    held_out = [row for row in scored if row.held_out and row.doc_id in labels]
-    n_found = sum(row.predicted * labels[row.doc_id] for row in held_out)
-    assert n_found >= 0.95 * sum(labels[row.doc_id] for row in held_out)
-    assert n_found >= 0.95 * sum(row.predicted for row in held_out)
+    # Some junk is labelled toxic although all that is left of its text is one harmless word.
+    for among, recall in (("true", 0.9), ("quality = 1 OR toxic = 0", 0.95)):
+        labels = dict(fetch("sf0.1", f"SELECT doc_id, toxic FROM labels WHERE {among}"))
+        held_out = [row for row in scored if row.held_out and row.doc_id in labels]
+        n_found = sum(row.predicted * labels[row.doc_id] for row in held_out)
+        assert n_found >= recall * sum(labels[row.doc_id] for row in held_out)
+        assert n_found >= 0.95 * sum(row.predicted for row in held_out)
 
 
 def test_quality_verdicts_agree_with_the_labels(spark):
