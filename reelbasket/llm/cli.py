@@ -134,7 +134,7 @@ def build_parser() -> ArgumentParser:
         return options
 
     options = add(filter_quality)
-    options.add_argument("--fence", type=float, default=14.0, help="in widths of the tail")
+    options.add_argument("--fence", type=float, default=18.0, help="in widths of the tail")
     add(dedup).add_argument("--max-distance", type=int, default=4, help="in differing bits")
     add(decontaminate, "benchmark")
     options = add(mix)

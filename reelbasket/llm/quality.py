@@ -34,8 +34,10 @@ MAX_REPEAT_PERCENT = 20
 REPEAT_WINDOW = 5
 
 _START_BITS = 31
-# Tails any further out would be set by the junk itself.
-_RANKS = {"low": 0.2, "median": 0.5, "high": 0.8}
+# A tail is measured at its quartile, so that junk cannot set it while it is under a quarter.
+_RANKS = {"low": 0.25, "median": 0.5, "high": 0.75}
+# A median is known from far fewer texts than a tail.
+_MEDIAN_PRIOR_SHARE = 0.1
 
 
 @dataclass(frozen=True)
@@ -73,7 +75,7 @@ SIGNALS = (
 )
 
 
-def judge_quality(docs: DataFrame, fence: float = 14.0, prior_peers: float = 100) -> DataFrame:
+def judge_quality(docs: DataFrame, fence: float = 18.0, prior_peers: float = 100) -> DataFrame:
     """Each row's ``doc_id`` and measurements, with ``base_failed``, ``outliers`` and ``kept``.
 
     ``base_failed`` marks texts of under ten words, or with over a fifth of their words repeated.
@@ -83,7 +85,8 @@ def judge_quality(docs: DataFrame, fence: float = 14.0, prior_peers: float = 100
 
     Peers are the different texts of the same language and source that pass the base rules. Their
     norm is blended with that of the language, and that with the norm of the corpus. Each time the
-    wider one weighs as much as ``prior_peers`` texts, so a growing source gains its say gradually.
+    wider tails weigh as much as ``prior_peers`` texts, and the wider median a tenth of that, so a
+    growing source gains its say gradually.
 
     A null language or source is one more value, an empty text fails the base rules, and a very long
     one is measured whole. A value on a fence is kept. Repeated rows are each judged, but count once
@@ -92,7 +95,7 @@ def judge_quality(docs: DataFrame, fence: float = 14.0, prior_peers: float = 100
     return _verdicts(docs, fence, prior_peers).drop("key")
 
 
-def drop_low_quality(docs: DataFrame, fence: float = 14.0, prior_peers: float = 100) -> DataFrame:
+def drop_low_quality(docs: DataFrame, fence: float = 18.0, prior_peers: float = 100) -> DataFrame:
     """The rows of ``docs`` that :func:`judge_quality` keeps."""
     rejected = _verdicts(docs, fence, prior_peers).where(~F.col("kept"))
     return without(docs, document_key("lang", "source"), rejected)
@@ -170,6 +173,8 @@ def _covered_words(starts: Column) -> Column:
 
 
 def _verdicts(docs: DataFrame, fence: float, prior_peers: float) -> DataFrame:
+    if prior_peers <= 0:
+        raise ValueError(f"The wider norms need some weight, got {prior_peers}.")
     counted = docs.select(
         document_key("lang", "source"), F.inline(F.array(measurements(text_or_empty())))
     )
@@ -221,16 +226,20 @@ def _peer_norms(measured: DataFrame, prior_peers: float) -> DataFrame:
         tails = tail("low").alias("below"), tail("high").alias("above")
         return found.select(*key, F.struct("n", "median", *tails).alias(name))
 
-    def blended(narrow: Column, wide: Column) -> Column:
+    def blended(narrow: Column, n: Column, wide: Column) -> Column:
         """Widths blend geometrically, so a small source's junk cannot stretch its fences far."""
-        say = narrow["n"] / (narrow["n"] + prior_peers)
+        say = n / (n + prior_peers)
         tails = ((wide[t] * F.pow(narrow[t] / wide[t], say)).alias(t) for t in ("below", "above"))
-        median = wide["median"] + say * (narrow["median"] - wide["median"])
+        pull = n / (n + _MEDIAN_PRIOR_SHARE * prior_peers)
+        median = wide["median"] + pull * (narrow["median"] - wide["median"])
         return F.struct(median.alias("median"), *tails)
 
     by_language = sketches.derived_lookup(norm("of_language", "language", "signal"))
     overall = sketches.derived_lookup(norm("of_corpus", "signal"))
-    blend = blended(F.col("of_peers"), blended(F.col("of_language"), F.col("of_corpus")))
+    # A language has the say of its other sources only, or a lone source would be heard twice.
+    n_own = F.col("of_peers.n")
+    wider = blended(F.col("of_language"), F.col("of_language.n") - n_own, F.col("of_corpus"))
+    blend = blended(F.col("of_peers"), n_own, wider)
     return (
         norm("of_peers", "peers", "language", "signal")
         .join(by_language, ["language", "signal"])

@@ -65,7 +65,7 @@ def test_a_text_is_judged_by_the_habits_of_its_peers(spark):
         (206, prose(0, 100), None, None),
         (207, f"{prose(0, 11)} & co", "en", "web"),
     ]
-    rejected = judge_quality(documents(spark, rows), prior_peers=5).where("NOT kept").collect()
+    rejected = judge_quality(documents(spark, rows), prior_peers=10).where("NOT kept").collect()
     reasons = {row.doc_id: row.outliers for row in rejected}
     assert reasons.keys() == {201, 202, 203, 204, 205}
     assert (reasons[202], reasons[203]) == (["capitals"], ["echoes"])
@@ -77,15 +77,15 @@ def with_some_symbols(seed, count, n_words=300):
     return " ".join(f"{word}#" if at < count else word for at, word in enumerate(words))
 
 
-def plain_norm(values, flat_spread, wider=None):
+def plain_norm(values, n, flat_spread, wider):
     """Quantiles of the sorted values, each rounded to the middle of its sketch bucket."""
     growth, ordered = 1.01 / 0.99, sorted(values)
-    exact = (ordered[math.ceil(len(values) * rank / 100) - 1] for rank in (20, 50, 80))
+    exact = (ordered[math.ceil(len(values) * rank / 100) - 1] for rank in (25, 50, 75))
     low, median, high = (x and 0.99 * growth ** math.ceil(math.log(x, growth)) for x in exact)
     own = (median, median - low or flat_spread, high - median or flat_spread)
-    say, wider = len(values) / (len(values) + 100), wider or own
+    say, wider = n / (n + 100), wider or own
     tails = (a**say * b ** (1 - say) for a, b in zip(own[1:], wider[1:]))
-    return say * median + (1 - say) * wider[0], *tails
+    return (n * median + 10 * wider[0]) / (n + 10), *tails
 
 
 def test_verdicts_equal_plain_quantiles_of_the_peers(spark):
@@ -99,11 +99,11 @@ def test_verdicts_equal_plain_quantiles_of_the_peers(spark):
 
     @cache
     def norm(origin, part, whole, flat_spread):
-        found = None
+        found, n_own = None, sum(row[2:] == origin for row in rows)
         for depth in range(3):
             peers = [judged[row[0]] for row in rows if row[2 : 2 + depth] == origin[:depth]]
             values = [peer[part] / (peer[whole] if whole else 1) for peer in peers]
-            found = plain_norm(values, flat_spread, found)
+            found = plain_norm(values, len(values) - n_own * (depth == 1), flat_spread, found)
         return found
 
     def is_outlier(row, origin, signal):
