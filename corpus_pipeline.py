@@ -39,7 +39,7 @@ from reelbasket.sources.tables import write_parquet
 
 OUTPUT_SETTING = "spark.reelbasket.corpus.dir"
 
-QUALITY = {"fence": 14.0, "prior_peers": 100}
+QUALITY = {"fence": 18.0, "prior_peers": 100}
 NEAR_COPIES = {"shingle_words": 4, "max_distance": 4}
 SEEDS = Seeds(window=13, substitutions=3)
 
