@@ -6,8 +6,7 @@ gets log-odds of toxic against clean use, smoothed by a Dirichlet prior (Monroe,
 chance alone, following an extreme-value law (Karlin and Altschul, 1990). That law, fitted on clean
 texts, says how surprising each passage is, and the surprises of a text add up to its evidence.
 
-Scoring is one pass without a shuffle. Training shuffles word counts, and of the texts hardly more
-than the labelled ones.
+Scoring is one pass without a shuffle. Training shuffles word counts, never texts.
 """
 
 from __future__ import annotations
@@ -28,7 +27,6 @@ from reelbasket.llm.expressions import id_and_text, uniform_draw
 from reelbasket.llm.passages import STEM_LENGTHS, STEM_MARK, Lexicon, Tokens
 from reelbasket.llm.shingles import shingle_hashes
 from reelbasket.llm.workers import Batches, map_batches, text_slices
-from reelbasket.operators.key_filters import KeyFilter
 from reelbasket.runtime.staging import stage_table
 from reelbasket.sources import files
 
@@ -144,9 +142,8 @@ def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFram
         .agg(F.max("toxic").alias("toxic"))
     )
     sample = known.frame.where(uniform_draw("doc_id") * known.rows < max_examples)
-    sampled = KeyFilter(sample, "doc_id")
-    texts = sampled.likely(docs.select(id_and_text()), "doc_id")
-    labelled = texts.join(sampled.wanted.lookup, "doc_id")
+    # The number of examples bounds this broadcast and the next; a join would shuffle the texts.
+    labelled = docs.select(id_and_text()).join(F.broadcast(sample), "doc_id")
     fold = F.pmod(F.xxhash64("doc_id"), _FOLDS).cast("int")
     numbered = labelled.withColumns({"fold": fold, "row": F.monotonically_increasing_id()})
     return stage_table(numbered).frame
@@ -168,7 +165,7 @@ def _distinct_examples(examples: DataFrame, min_novelty: float) -> DataFrame:
         .count()
         .where(F.col("count") >= min_novelty * F.col("holder.n_shingles"))
     )
-    return examples.join(stage_table(novel.select("holder.row")).lookup, "row")
+    return examples.join(F.broadcast(stage_table(novel.select("holder.row")).frame), "row")
 
 
 def _sketch(batches: Batches) -> Batches:
