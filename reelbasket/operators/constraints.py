@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from reelbasket.functions.conditions import any_holds
 from reelbasket.model.specs import Field, Table
 from reelbasket.operators.foreign_keys import is_orphan, mark_orphans, ready_for_lookups
-from reelbasket.operators.screening import Screened
+from reelbasket.operators.screening import Screened, Sides
 from reelbasket.runtime.staging import Staged, stage
 
 
@@ -87,7 +87,7 @@ def check_table(offered: DataFrame, table: Table, parent_keys: Mapping[str, Stag
         return check_rows(rows, table, parent_keys)
     staged = stage(rows)
     checked = check_rows(staged.frame, table, parent_keys)
-    contested = staged.derived_lookup(repeated_keys(staged.frame, table.key))
+    contested = stage(repeated_keys(staged.frame, table.key)).lookup
     return replace(
         checked,
         rows=checked.rows.join(contested, list(table.key), "left"),
@@ -95,6 +95,20 @@ def check_table(offered: DataFrame, table: Table, parent_keys: Mapping[str, Stag
     )
 
 
+def split_table(offered: DataFrame, table: Table, parent_keys: Mapping[str, Staged]) -> Sides:
+    """The two sides of :func:`check_table`, ready to be written straight to where they belong.
+
+    Where the whole row is the key, equal rows get equal verdicts. They are then judged first and
+    made distinct afterwards, so that the two sides together shuffle each row once.
+    """
+    if len(table.key) < len(table.fields):
+        checked = check_table(offered, table, parent_keys)
+        return Sides(checked.accepted, checked.rejected)
+    rows = ready_for_lookups(offered.select(*table.columns), _parents_by_column(table, parent_keys))
+    checked = check_rows(rows, table, parent_keys)
+    return Sides(checked.accepted.distinct(), checked.rejected.distinct())
+
+
 def audit_table(stored: DataFrame, table: Table, parent_keys: Mapping[str, Staged]) -> DataFrame:
     """Per ``check_name``, the stored rows and those that fail it, repeats counted each time."""
     n_rows = F.col("n_rows")

@@ -25,11 +25,17 @@ class Tally:
 
 
 @dataclass(frozen=True)
-class Settled:
-    """The stored outcome of a screening. It is read like the screening itself."""
+class Sides:
+    """The rows that passed a screening, and those that failed it with their ``reasons``."""
 
     accepted: DataFrame
     rejected: DataFrame
+
+
+@dataclass(frozen=True)
+class Settled(Sides):
+    """The stored outcome of a screening. It is read like the screening itself."""
+
     tally: Tally
 
     def quarantine(self, path: str) -> Tally:

@@ -14,6 +14,7 @@ from pyspark.sql import SparkSession
 class Work:
     n_jobs: int = 0
     rows_read: int = 0
+    rows_written: int = 0
     rows_shuffled: int = 0
     bytes_shuffled: int = 0
 
@@ -44,6 +45,12 @@ def measured_work(spark: SparkSession) -> Iterator[Work]:
         yield work
     finally:
         context.setLocalProperty("spark.jobGroup.id", None)
+    vars(work).update(vars(work_of_group(spark, group)))
+
+
+def work_of_group(spark: SparkSession, group: str) -> Work:
+    """Totals over a job group. That of a stream is named by its run id."""
+    context, work = spark.sparkContext, Work()
     _wait_for_listeners(spark)
     tracker = context.statusTracker()
     jobs = [tracker.getJobInfo(job) for job in tracker.getJobIdsForGroup(group)]
@@ -53,8 +60,10 @@ def measured_work(spark: SparkSession) -> Iterator[Work]:
     for stage_id in filter(tracker.getStageInfo, stage_ids):
         stage = context._jsc.sc().statusStore().lastStageAttempt(stage_id)
         work.rows_read += stage.inputRecords()
+        work.rows_written += stage.outputRecords()
         work.rows_shuffled += stage.shuffleWriteRecords()
         work.bytes_shuffled += stage.shuffleWriteBytes()
+    return work
 
 
 def _wait_for_listeners(spark: SparkSession) -> None:

@@ -18,6 +18,7 @@ from reelbasket.sources.catalog import open_catalog
 from reelbasket.sources.dump import open_dump
 from reelbasket.sources.releases import Published
 from tests.comparison import rows_of
+from tests.plans import measured_work
 from tests.tables import file_stamps, frame, title_row, write_tables
 
 OFFERED = {
@@ -65,6 +66,23 @@ def test_each_rejected_row_names_the_constraints_it_breaks(spark, offered, tmp_p
     assert rows_of(open_catalog(spark, str(tmp_path))["directs"]) == [(1, 2), (2, 2)]
 
 
+def test_a_load_shuffles_and_writes_each_credit_once(spark, tmp_path):
+    titles = [title_row(number, is_adult=number == 0) for number in range(199)]
+    people = [(number, None, None, None) for number in range(200)]
+    offered = cleaned_tables(spark, {"title": titles, "person": people})
+    offered["acts_in"] = spark.range(40_000).selectExpr("id DIV 200 tconst", "id % 200 nconst")
+    with measured_work(spark) as work:
+        release = load_catalog(spark, offered, str(tmp_path))
+    assert release.report["tables"]["acts_in"] == {
+        "n_offered": 40_000,
+        "n_rejected": 200,
+        "n_purged": 200,
+        "n_stored": 39_600,
+    }
+    assert 39_800 <= work.rows_written < 42_000
+    assert work.rows_shuffled < 44_000
+
+
 def test_the_constraint_report_lists_kept_and_broken_constraints(spark, tmp_path):
     tables = {f"cat_{name}": rows for name, rows in OFFERED.items()}
     tables["cat_credit"] = [(*credit, "directs") for credit in OFFERED["directs"]]
