@@ -7,26 +7,39 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from reelbasket.model.catalog import CREDIT
-from reelbasket.operators.frames import stack
+from reelbasket.operators.frames import union_all
 from reelbasket.operators.overlap import CROWD_SIZE, ordinary_pairs, pairs_with_crowds
 from reelbasket.plans.collaboration import as_memberships
-from reelbasket.runtime.parallel import run_together
 from reelbasket.runtime.staging import Staged, stage
-from reelbasket.sources.batch_log import SortedLog
+from reelbasket.sources.batch_log import BatchLog
 from reelbasket.sources.journal import Journal
 from reelbasket.streaming.job import StreamJob
+from reelbasket.streaming.rosters import (
+    CROWD,
+    KNOWN,
+    NEW,
+    UNLISTED,
+    classify,
+    new_pairs,
+    with_rosters,
+)
+
+_PAIR = "pair"
+_LOG_SCHEMA = "kind string, group long, member long, first long, second long, shared long"
 
 
 class Partnerships(StreamJob):
     """Keep count of the titles that two people share in one credit table.
 
-    A batch recounts only the titles it touches and logs the difference per pair. A title that
-    grows into a crowd takes its pairs back out; crowds are added when the result is read, without
-    being paired up (see :mod:`reelbasket.operators.crowds`). What is stored thus depends on
-    ``crowd_size``, so the value of the first run stays in force for as long as ``folder`` is used.
+    Spark's state holds the people of each title. A batch logs its credits and the pairs they add,
+    in one commit and without reading the log. When the result is read, a title that has grown into
+    a crowd takes its pairs back out, and is added without being paired up (see
+    :mod:`reelbasket.operators.crowds`). What is stored thus depends on ``crowd_size``, so the value
+    of the first run stays in force for as long as ``folder`` is used.
     """
 
     input_schema = CREDIT.schema
+    output_mode = "update"
 
     def __init__(
         self,
@@ -39,51 +52,41 @@ class Partnerships(StreamJob):
         super().__init__(spark, folder)
         settings = Journal(spark, f"{folder}/_settings")
         if (stored := settings.latest()) is None:
-            settings.append(stored := {"bridge": bridge, "crowd_size": crowd_size})
+            settings.append(stored := {"bridge": bridge, "crowd_size": crowd_size, "rosters": True})
+        if "rosters" not in stored:
+            raise ValueError(f"{folder} holds no state per title. Replay into a new folder.")
         if stored["bridge"] != bridge:
             raise ValueError(f"{folder} counts partnerships in {stored['bridge']}, not {bridge}.")
         self._bridge = bridge
         self._min_titles = min_titles
         self._crowd_size = stored["crowd_size"]
-        self._credits = SortedLog(
-            spark, f"{folder}/credits", StructType.fromDDL("group long, member long")
-        )
-        self._changes = SortedLog(
-            spark, f"{folder}/changes", StructType.fromDDL("first long, second long, shared long")
-        )
+        self._log = BatchLog(spark, f"{folder}/log", StructType.fromDDL(_LOG_SCHEMA), ("kind",))
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return as_memberships(stream.where(F.col("bridge") == self._bridge))
+        credits = as_memberships(stream.where(F.col("bridge") == self._bridge))
+        return with_rosters(credits, self._crowd_size)
 
     def store(self, batch: Staged, batch_id: int) -> None:
-        touched = batch.derived_lookup(batch.frame.select("group").distinct())
-        earlier = self._credits.near(batch.frame).join(touched, "group", "left_semi")
-        credits = stage(
-            stack({False: earlier, True: batch.frame}, "is_new")
-            .groupBy("group", "member")
-            .agg(F.bool_and("is_new").alias("is_new"))
-        ).frame
-        now, before = run_together(
-            self.spark,
-            lambda: ordinary_pairs(credits, self._crowd_size),
-            lambda: ordinary_pairs(credits.where(~F.col("is_new")), self._crowd_size),
-        )
-        changes = (
-            now.unionByName(before.withColumn("shared", -F.col("shared")))
-            .groupBy("first", "second")
-            .agg(F.sum("shared").alias("shared"))
-            .where(F.col("shared") != 0)
-        )
-        # The credits commit last: until then a repeat of this batch derives the same changes.
-        self._changes.append(batch_id, stage(changes).frame)
-        self._credits.append(batch_id, credits.where("is_new"))
+        credits = stage(classify(batch)).frame
+        pairs = new_pairs(credits).withColumn("kind", F.lit(_PAIR))
+        entries = union_all([credits.where(F.col("kind") != KNOWN), pairs], fill_missing=True)
+        self._log.append(batch_id, entries)
 
     def current(self) -> DataFrame:
         """The pairs who share at least ``min_titles``."""
-        complete = self._credits.last_batch
+        log, kind = self._log.read(), F.col("kind")
+        crowds = stage(log.where(kind == CROWD).select("group").distinct())
+        in_crowds = stage(
+            log.where(kind.isin(NEW, UNLISTED))
+            .join(crowds.lookup, "group", "left_semi")
+            .groupBy("group", "member")
+            .agg(F.bool_or(kind == NEW).alias("was_paired"))
+        ).frame
+        counted = log.where(kind == _PAIR).select("first", "second", "shared")
+        taken_back = ordinary_pairs(in_crowds.where("was_paired"), self._crowd_size)
         pairs = pairs_with_crowds(
-            self._changes.read(complete),
-            self._credits.read(complete),
+            counted.unionByName(taken_back.withColumn("shared", -F.col("shared"))),
+            in_crowds.drop("was_paired"),
             self._min_titles,
             self._crowd_size,
         )
