@@ -15,8 +15,6 @@ from reelbasket.sources.batch_log import BatchLog
 from reelbasket.sources.tables import Tables
 from reelbasket.streaming.job import StreamJob
 
-_SALTS = 32
-
 
 class CreditCleaning(StreamJob):
     """Append each new credit from a stream of raw main credits to the folder of its credit table.
@@ -28,6 +26,7 @@ class CreditCleaning(StreamJob):
     input_schema = StructType(
         [TITLE_PRINCIPALS.schema[name] for name in ("tconst", "nconst", "category")]
     )
+    output_mode = "update"
 
     def __init__(self, spark: SparkSession, folder: str, dump: Tables) -> None:
         super().__init__(spark, folder)
@@ -37,11 +36,13 @@ class CreditCleaning(StreamJob):
     def transform(self, stream: DataFrame) -> DataFrame:
         """The credits that no earlier batch held.
 
-        One step would send all copies of a credit to one task, so a salted step thins them first.
+        An aggregate keeps one row of state per credit and, unlike ``dropDuplicates``, merges copies
+        before the shuffle. Each batch has a time of its own, which it keeps when it is repeated, so
+        a credit is new if all its rows have the same time.
         """
-        credits = principal_credits(stream).dropna()
-        salted = credits.withColumn("salt", F.spark_partition_id() % _SALTS)
-        return salted.dropDuplicates().dropDuplicates(CREDIT.columns).drop("salt")
+        credits = principal_credits(stream).dropna().withColumn("batch_time", F.current_timestamp())
+        is_new = (F.min("batch_time") == F.max("batch_time")).alias("is_new")
+        return credits.groupBy(*CREDIT.columns).agg(is_new).where("is_new").drop("is_new")
 
     def store(self, batch: Staged, batch_id: int) -> None:
         self._credits.append(batch_id, drop_orphans(batch.frame, self._parents))

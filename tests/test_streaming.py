@@ -92,6 +92,16 @@ def test_a_credit_is_added_once_however_often_it_comes_again(spark, small_dump_d
     assert (tmp_path / "credits" / "bridge=writes").is_dir()
 
 
+def test_a_credit_takes_one_row_of_state_however_many_tasks_see_it(spark, small_dump_dir, tmp_path):
+    job = CreditCleaning(spark, str(tmp_path), open_dump(spark, small_dump_dir))
+    copies = spark.range(8_000, numPartitions=8).selectExpr("'tt1'", "'nm5'", "'actor'")
+    copies.toDF(*job.input_schema.names).write.parquet(inbox := str(tmp_path / "inbox"))
+    query = job.start(read_inbox(spark, inbox, job.input_schema))
+    query.awaitTermination()
+    assert [state.numRowsTotal for state in query.lastProgress.stateOperators] == [1]
+    assert rows_of(job.current()) == [("acts_in", 1, 5)]
+
+
 def test_a_running_stream_works_off_a_backlog_in_bounded_batches(spark, small_dump_dir, tmp_path):
     job = CreditCleaning(spark, str(tmp_path), open_dump(spark, small_dump_dir))
     inbox = str(tmp_path / "inbox")
