@@ -25,7 +25,7 @@ def stack(frames: Mapping[Any, DataFrame], label: str) -> DataFrame:
     return union_all(frame.select(F.lit(key).alias(label), "*") for key, frame in frames.items())
 
 
-def spread(rows: DataFrame, n_generated: float | None, *key: str) -> DataFrame:
+def spread(rows: DataFrame, n_generated: float | None, *key: Column | str) -> DataFrame:
     """Partition ``rows`` by ``key`` for a step that will turn them into ``n_generated`` rows.
 
     Spark sizes tasks by their input, so it would leave a small input with a large output to one.

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelbasket.functions.arrays import subset_at, subset_masks
-from reelbasket.functions.binding import let
 from reelbasket.functions.ratios import Share, reaches_share, share_sort_key
 from reelbasket.operators.frames import spread, union_all
 from reelbasket.operators.itemset_views import match_itemsets
@@ -20,6 +21,11 @@ RULE_COLUMNS = ("antecedents", "consequents", "support", "confidence", "lift")
 # Beyond that, each level is stored. The same consequents are tried either way.
 _FEW_SPLITS = 50_000
 
+# Every level repeats these. As SQL each takes one call to the JVM, where a Column takes dozens.
+_SINGLE_BITS = "transform(itemset, (item, place) -> shiftleft(1L, place))"
+_ANTECEDENTS = "filter(itemset, (item, place) -> getbit(mask, place) = 0) AS antecedents"
+_CONSEQUENTS = "filter(itemset, (item, place) -> getbit(mask, place) = 1) AS consequents"
+
 
 def association_rules(itemsets: FrequentItemsets, min_confidence: Share) -> DataFrame:
     """Every split of a frequent set into two non-empty sides that reaches ``min_confidence``.
@@ -28,17 +34,15 @@ def association_rules(itemsets: FrequentItemsets, min_confidence: Share) -> Data
     :data:`RULE_COLUMNS`, a rule keeps the counts behind its measures: ``freq``,
     ``antecedent_freq``, ``consequent_freq`` and ``n_baskets``.
     """
-    consequents = subset_at(F.col("itemset"), F.col("mask")).alias("consequents")
     confident = _confident_splits(itemsets, min_confidence).select(
-        *itemsets.by, "antecedents", consequents, "freq", "n_baskets", "antecedent_freq"
+        *itemsets.by, "antecedents", F.expr(_CONSEQUENTS), "freq", "n_baskets", "antecedent_freq"
     )
-    confidence = F.col("freq") / F.col("antecedent_freq")
-    return _with_frequency(confident, itemsets, "consequents", "consequent_freq").withColumns(
-        {
-            "support": F.col("freq") / F.col("n_baskets"),
-            "confidence": confidence,
-            "lift": confidence * F.col("n_baskets") / F.col("consequent_freq"),
-        }
+    with_consequent_freq = _frequency_lookup(itemsets, "consequents", "consequent_freq")
+    return with_consequent_freq(confident).selectExpr(
+        "*",
+        "freq / n_baskets AS support",
+        "freq / antecedent_freq AS confidence",
+        "freq / antecedent_freq * n_baskets / consequent_freq AS lift",
     )
 
 
@@ -48,22 +52,24 @@ def _confident_splits(itemsets: FrequentItemsets, min_confidence: Share) -> Data
     Moving an item to the consequent never raises the confidence. So consequents grow by one item a
     level, and only those are tried whose every part has passed (Agrawal and Srikant, VLDB 1994).
     """
-    sets, of_set = itemsets.sets, [*itemsets.by, "itemset", "freq", "n_baskets"]
-    n_items, masks = F.size("itemset"), F.col("masks")
+    sets, n_items = itemsets.sets, F.size("itemset")
+    of_set = [F.col(name) for name in (*itemsets.by, "itemset", "freq", "n_baskets")]
     n_splits, longest = (sets.metrics[name] or 0 for name in ("n_subsets", "longest"))
+    with_antecedent_freq = _frequency_lookup(itemsets, "antecedents", "antecedent_freq")
+    is_confident = reaches_share(F.col("freq"), F.col("antecedent_freq"), min_confidence)
 
-    def passing(rows: DataFrame, tried: Column) -> DataFrame:
-        splits = rows.select(*of_set, F.explode(tried).alias("mask"))
-        return _passing_splits(splits, itemsets, min_confidence)
+    def passing(rows: DataFrame, tried: str) -> DataFrame:
+        splits = rows.select(*of_set, F.expr(f"explode({tried}) AS mask"))
+        return _passing_splits(splits, with_antecedent_freq, is_confident)
 
     def by_set(splits: DataFrame) -> DataFrame:
-        return splits.groupBy(of_set).agg(F.collect_list("mask").alias("masks"))
+        return splits.groupBy(of_set).agg(F.expr("collect_list(mask) AS passed"))
 
-    finished, passed = [], passing(sets.frame.where(n_items > 1), _single_bits(n_items))
+    finished, passed = [], passing(sets.frame.where(n_items > 1), _SINGLE_BITS)
     for size in range(2, longest):
-        grown = _consequents_of_size(size, masks, n_items)
+        grown = _consequents_of_size(size)
         if n_splits <= _FEW_SPLITS:
-            passed = passing(by_set(passed), F.concat(masks, grown))
+            passed = passing(by_set(passed), f"concat(passed, {grown})")
             continue
         level = stage_table(passed, n_proposed=F.sum(F.when(n_items > size, n_items)))
         if not level.metrics["n_proposed"]:
@@ -75,40 +81,32 @@ def _confident_splits(itemsets: FrequentItemsets, min_confidence: Share) -> Data
 
 
 def _passing_splits(
-    splits: DataFrame, itemsets: FrequentItemsets, min_confidence: Share
+    splits: DataFrame, with_antecedent_freq: Callable[[DataFrame], DataFrame], is_confident: Column
 ) -> DataFrame:
-    sided = splits.withColumn("antecedents", subset_at(F.col("itemset"), F.bitwise_not("mask")))
-    counted = _with_frequency(sided, itemsets, "antecedents", "antecedent_freq")
-    return counted.where(reaches_share(F.col("freq"), F.col("antecedent_freq"), min_confidence))
+    return with_antecedent_freq(splits.selectExpr("*", _ANTECEDENTS)).where(is_confident)
 
 
-def _with_frequency(
-    rules: DataFrame, itemsets: FrequentItemsets, side: str, name: str
-) -> DataFrame:
-    # Every subset of a frequent set is frequent, so the join loses nothing.
-    counts = itemsets.sets.lookup.select(*itemsets.by, "itemset", "freq")
-    return rules.join(counts.toDF(*itemsets.by, side, name), [*itemsets.by, side])
-
+def _frequency_lookup(
+    itemsets: FrequentItemsets, side: str, name: str
+) -> Callable[[DataFrame], DataFrame]:
+    """A join that gives rules the frequency of one ``side``, as the column ``name``.
 
-def _single_bits(count: Column) -> Column:
-    one = F.lit(1).cast("long")
-    positions = F.sequence(F.lit(0), count - 1)
-    return F.transform(positions, lambda position: F.call_function("shiftleft", one, position))
+    Every subset of a frequent set is frequent, so it loses no rule.
+    """
+    key = [*itemsets.by, side]
+    counts = itemsets.sets.lookup.select(*itemsets.by, "itemset", "freq").toDF(*key, name)
+    return lambda rules: rules.join(counts, key)
 
 
-def _consequents_of_size(size: int, passed: Column, n_items: Column) -> Column:
-    """The masks of ``size`` bits that leave an antecedent and whose parts have all ``passed``.
+def _consequents_of_size(size: int) -> str:
+    """SQL for the masks of ``size`` bits that leave an antecedent and whose parts all ``passed``.
 
     Each part proposes itself with one more bit, so these are the masks proposed ``size`` times.
     """
-    parts = F.filter(passed, lambda mask: (F.bit_count(mask) == size - 1) & (n_items > size))
-    proposals = F.transform(
-        _single_bits(n_items), lambda bit: F.transform(parts, lambda part: part.bitwiseOR(bit))
-    )
-    return let(
-        F.sort_array(F.flatten(proposals)),
-        lambda ordered: F.filter(ordered, lambda mask, at: F.get(ordered, at + size - 1) == mask),
-    )
+    parts = f"filter(passed, part -> bit_count(part) = {size - 1} AND size(itemset) > {size})"
+    proposals = f"flatten(transform({_SINGLE_BITS}, bit -> transform({parts}, part -> part | bit)))"
+    repeated = f"filter(ordered, (proposal, place) -> get(ordered, place + {size - 1}) = proposal)"
+    return f"transform(array(sort_array({proposals})), ordered -> {repeated})[0]"
 
 
 def strongest_rules(rules: DataFrame, k: int) -> DataFrame:
