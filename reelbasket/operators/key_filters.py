@@ -17,8 +17,10 @@ from reelbasket.runtime.staging import stage
 
 Span = tuple[int, int]
 
+# A scan is told at most so many ranges, since a longer condition costs more than it saves.
+PUSHED_RANGES = 64
+
 _CELL_BITS = 12
-_PUSHED_RANGES = 64
 _FILTER_WORDS = 1 << 21
 _KEYS_PER_WORD = 4
 # With more keys in a word, most rows would pass the filter.
@@ -41,7 +43,7 @@ class KeyFilter:
         """All matching rows and some others, without a shuffle."""
         if not self.spans:
             return rows.limit(0)
-        in_range = rows.where(_within(f"`{column}`", _fewer_spans(self.spans, _PUSHED_RANGES)))
+        in_range = within_spans(rows, column, self.spans)
         if self.wanted.is_small or self.wanted.rows > _MOST_KEYS_PER_WORD * _FILTER_WORDS:
             return in_range
         slot, bits = self._place(column)
@@ -81,6 +83,11 @@ class KeyFilter:
         return F.expr(f"({hashed} >>> 18) % {n_words}"), F.expr(" | ".join(bits))
 
 
+def within_spans(rows: DataFrame, column: str, spans: list[Span]) -> DataFrame:
+    """The rows in one or more ascending ``spans``; of many spans, also in the narrowest gaps."""
+    return rows.where(_within(f"`{column}`", _fewer_spans(spans, PUSHED_RANGES)))
+
+
 def _fewer_spans(spans: list[Span], limit: int) -> list[Span]:
     """Close the narrowest gaps until at most ``limit`` spans are left."""
     widest_first = sorted(range(1, len(spans)), key=lambda at: spans[at - 1][1] - spans[at][0])

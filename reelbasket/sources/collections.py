@@ -16,13 +16,13 @@ from pyspark.sql.types import BooleanType, StructField, StructType
 from reelbasket.model.catalog import RATING
 from reelbasket.model.documents import BATCH_SIZE, COLLECTIONS, FEED, PERSONS, RATINGS, TITLES
 from reelbasket.model.specs import Collection
-from reelbasket.operators.frames import empty_frame, stack
+from reelbasket.operators.frames import stack
 from reelbasket.operators.key_filters import KeyFilter
 from reelbasket.operators.merge import first_per_key, replace_rows
 from reelbasket.runtime.staging import stage
 from reelbasket.sources import files
 from reelbasket.sources.batch_log import BatchLog
-from reelbasket.sources.id_order import paths_holding
+from reelbasket.sources.id_order import read_spans
 from reelbasket.sources.releases import Published, Release
 from reelbasket.sources.tables import LazyTables, Tables, read_parquet
 
@@ -162,9 +162,9 @@ class StoredCollection:
         schema = StructType([*collection.stored_schema, *extra_fields])
         if self.layout == "batches":
             return from_documents(BatchLog(spark, self.base, schema).read(), collection)
-        paths = paths_holding(spark, self.base, ids.spans) if ids else [self.base]
-        stored = spark.read.schema(schema).parquet(*paths) if paths else empty_frame(spark, schema)
-        return from_documents(stored, collection)
+        if ids is None:
+            return from_documents(read_parquet(spark, self.base, schema), collection)
+        return from_documents(read_spans(spark, self.base, schema, "_id", ids.spans), collection)
 
 
 def open_collections(spark: SparkSession, folder: str) -> Tables:

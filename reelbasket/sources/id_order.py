@@ -7,12 +7,16 @@ reader neither lists nor opens the other files. Within a file, Parquet's own sta
 from __future__ import annotations
 
 import math
-from bisect import bisect_left
+from bisect import bisect_left, bisect_right
+from dataclasses import dataclass
+from operator import itemgetter
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from reelbasket.operators.key_filters import Span
+from reelbasket.operators.frames import empty_frame, union_all
+from reelbasket.operators.key_filters import PUSHED_RANGES, Span, within_spans
 from reelbasket.sources import files
 from reelbasket.sources.tables import read_parquet
 
@@ -20,6 +24,8 @@ ROWS_PER_FILE = 1_000_000
 
 # Files grow instead of multiplying beyond this number, which bounds the list that readers collect.
 _MOST_FILES = 50_000
+# The wanted ranges fill at most so many scans, and a plan has at most about twice as many.
+_FULL_SCANS = 16
 _SMALL_READS = {"parquet.page.row.count.limit": 1_000, "parquet.block.size": 32 << 20}
 _RANGE_SCHEMA = "file_name string, first_id long, last_id long"
 
@@ -39,17 +45,47 @@ def write_in_id_order(
     return n_rows
 
 
-def paths_holding(spark: SparkSession, path: str, spans: list[Span]) -> list[str]:
-    """The files of a table that may hold ids in ascending ``spans``; without a list, all of it."""
+def read_spans(
+    spark: SparkSession, path: str, schema: StructType, id_column: str, spans: list[Span]
+) -> DataFrame:
+    """A table's rows with ids in ascending ``spans``, and some others; without a list, all rows.
+
+    One scan can be told only a few ranges. For more, the files are divided among several scans,
+    each with the ranges of its own files.
+    """
     if not files.exists(spark, _ranges_path(path)):
-        return [path]
+        return read_parquet(spark, path, schema)
+    ranges = read_parquet(spark, _ranges_path(path), _RANGE_SCHEMA).dropna().collect()
+    scans = _plan_scans(ranges, spans)
 
-    def is_wanted(first_id: int, last_id: int) -> bool:
-        at = bisect_left(spans, first_id, key=lambda span: span[1])
-        return at < len(spans) and spans[at][0] <= last_id
+    def read(scan: _Scan) -> DataFrame:
+        rows = spark.read.schema(schema).parquet(*(f"{path}/{name}" for name in scan.file_names))
+        own = spans[scan.first_span : scan.end_span]
+        return within_spans(rows, id_column, own) if len(scans) > 1 else rows
 
-    ranges = read_parquet(spark, _ranges_path(path), _RANGE_SCHEMA).dropna().collect()
-    return [f"{path}/{name}" for name, first_id, last_id in ranges if is_wanted(first_id, last_id)]
+    return union_all(map(read, scans)) if scans else empty_frame(spark, schema)
+
+
+@dataclass
+class _Scan:
+    file_names: list[str]
+    first_span: int
+    end_span: int
+
+
+def _plan_scans(ranges: list[Row], spans: list[Span]) -> list[_Scan]:
+    """Group the files that meet a span, in id order, so that no group meets needlessly many."""
+    per_scan, scans = max(PUSHED_RANGES, math.ceil(len(spans) / _FULL_SCANS)), []
+    for name, first_id, last_id in sorted(ranges, key=itemgetter("first_id", "last_id")):
+        first = bisect_left(spans, first_id, key=itemgetter(1))
+        end = bisect_right(spans, last_id, key=itemgetter(0))
+        if first == end:
+            continue
+        if not scans or end > max(scans[-1].first_span + per_scan, scans[-1].end_span):
+            scans.append(_Scan([], first, end))
+        scans[-1].file_names.append(name)
+        scans[-1].end_span = end
+    return scans
 
 
 def _ranges_path(path: str) -> str:

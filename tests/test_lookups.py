@@ -1,8 +1,10 @@
 """Fetching by id gives the right documents and reads few others."""
 
+from itertools import pairwise
 from random import Random
 
 import pytest
+from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from reelbasket.model.documents import PERSONS, TITLES
@@ -10,6 +12,7 @@ from reelbasket.operators.key_filters import KeyFilter
 from reelbasket.plans.documents import referenced_people
 from reelbasket.plans.lookups import REQUEST_SCHEMA, fetch_documents, store_by_id
 from reelbasket.queries.documents import fetch_documents_by_id
+from reelbasket.sources import id_order
 from reelbasket.sources.collections import REMOVED, StoredCollection, open_collections
 from reelbasket.sources.releases import new_release
 from tests.comparison import rows_of
@@ -70,6 +73,35 @@ def test_many_ids_in_a_few_clusters_still_read_little(shuffling_spark, store):
     assert work.rows_read < 0.1 * N_PEOPLE
 
 
+def test_hundreds_of_scattered_ids_read_only_their_own_pages(spark, tmp_path, monkeypatch):
+    page_rows, n_people = 100, 200_000
+    monkeypatch.setitem(id_order._SMALL_READS, "parquet.page.row.count.limit", page_rows)
+    people = spark.range(n_people).toDF("nconst").to(PERSONS.schema)
+    store_by_id(spark, {"persons": people}, str(tmp_path), per_file=20_000)
+    ids = sorted(Random(3).sample(range(n_people), 300))
+    persons = StoredCollection.find(spark, str(tmp_path), "persons")
+    documents = persons.fetch(spark, keys(spark, ids))
+    with measured_work(spark) as work:
+        assert rows_of(documents.select("nconst")) == [(n,) for n in ids]
+    assert work.rows_read <= len(ids) * (page_rows + 1)
+
+
+@pytest.mark.parametrize("n_spans", [0, 1, 65, 900, 4_000])
+def test_scans_are_few_and_each_file_has_one_with_all_its_spans(n_spans):
+    draw = Random(n_spans)
+    ends = sorted(draw.sample(range(10**6), 2 * n_spans))
+    spans = list(zip(ends[::2], ends[1::2]))
+    cuts = sorted([*draw.sample(range(10**6), 20), *range(500_000, 500_300)])
+    ranges = [Row(file_name=a, first_id=a, last_id=b - 1) for a, b in pairwise(cuts)]
+    scans = id_order._plan_scans(draw.sample(ranges, len(ranges)), spans)
+    assert len(scans) <= 2 * id_order._FULL_SCANS + 1
+    for name, first_id, last_id in ranges:
+        met = [at for at, (low, high) in enumerate(spans) if low <= last_id and high >= first_id]
+        readers = [scan for scan in scans if name in scan.file_names]
+        assert len(readers) == bool(met)
+        assert all(readers[0].first_span <= at < readers[0].end_span for at in met)
+
+
 def test_a_fetch_sees_later_changes(spark, store, tmp_path):
     rows = [(3, "Renamed", None, None), (4, "New", None, None), (6, None, None, None)]
     changes = frame(spark, rows, PERSONS.schema).withColumn(REMOVED, F.col("nconst") == 6)
