@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from reelbasket.functions.conditions import all_holding, any_holds
-from reelbasket.runtime.workspace import scratch_folder
+from reelbasket.runtime.staging import staging_path
 
 
 @dataclass(frozen=True)
@@ -104,7 +104,7 @@ class Screened:
             F.concat(part, F.when(faulty, "-rejected").otherwise("-accepted")).alias("_side"),
         )
         spark = self.rows.sparkSession
-        path = scratch_folder(spark, "screened")
+        path = staging_path(spark)
         verdicts.write.partitionBy("_side").parquet(path)
         stored = spark.read.schema(verdicts.schema).parquet(path)
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Hashable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from functools import partial
 from typing import Any, TypeVar
 
@@ -15,9 +16,13 @@ Result = TypeVar("Result")
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
-    """Run the actions in threads under the caller's job group; return their results in order."""
+    """Run the actions in threads and return their results in order.
+
+    The threads work under the caller's job group, and what they stage is the caller's to reclaim.
+    """
     with ThreadPoolExecutor(max_workers=max(1, len(actions))) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        targets = (inheritable_thread_target(spark)(action) for action in actions)
+        running = [pool.submit(copy_context().run, target) for target in targets]
         return [future.result() for future in running]
 
 

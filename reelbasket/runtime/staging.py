@@ -32,7 +32,7 @@ from reelbasket.sources import files
 
 _WORD_BYTES = 8
 
-_scope: ContextVar[str | None] = ContextVar("staging_scope", default=None)
+_to_reclaim: ContextVar[list[str] | None] = ContextVar("staged_tables", default=None)
 
 
 @dataclass(frozen=True)
@@ -72,21 +72,28 @@ def stage_table(frame: DataFrame, **metrics: Column) -> Staged:
     Spark also sees a table's true size, whereas a checkpoint inherits an estimate, and in a loop of
     joins those estimates multiply until planning stalls.
     """
-    spark, scope = frame.sparkSession, _scope.get()
-    path = f"{scope}/{uuid.uuid4().hex[:12]}" if scope else scratch_folder(spark, "staged")
-    return _stage(frame, partial(_write_and_read, path, spark), metrics)
+    spark = frame.sparkSession
+    return _stage(frame, partial(_write_and_read, staging_path(spark), spark), metrics)
+
+
+def staging_path(spark: SparkSession) -> str:
+    """Name a new folder for an intermediate table, which :func:`reclaiming_staged_tables` frees."""
+    path = scratch_folder(spark, "staged")
+    if (made := _to_reclaim.get()) is not None:
+        made.append(path)
+    return path
 
 
 @contextmanager
 def reclaiming_staged_tables(spark: SparkSession) -> Iterator[None]:
-    """Afterwards, remove the tables that this thread stages in the block."""
-    folder = scratch_folder(spark, "staged")
-    entered = _scope.set(folder)
+    """Afterwards, remove the tables that the block has staged, even if it fails."""
+    entered = _to_reclaim.set(made := [])
     try:
         yield
     finally:
-        _scope.reset(entered)
-        files.remove(spark, folder)
+        _to_reclaim.reset(entered)
+        for path in made:
+            files.remove(spark, path)
 
 
 @contextmanager

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelbasket.runtime.parallel import run_together
-from reelbasket.runtime.staging import stage, stage_table
+from reelbasket.runtime.staging import reclaiming_staged_tables, stage, stage_table
 from reelbasket.runtime.workspace import CHECKPOINT_SETTING, scratch_folder, shared_folder
 from reelbasket.sources import files
 from reelbasket.sources.releases import Published, new_release
@@ -53,6 +53,17 @@ def test_threads_keep_the_callers_job_group(spark):
     assert seen == ["nightly"]
 
 
+def test_a_failing_block_reclaims_its_own_tables_and_those_of_its_threads(spark):
+    earlier = stage_table(spark.range(3))
+    with pytest.raises(OSError), reclaiming_staged_tables(spark):
+        own = stage_table(spark.range(4))
+        (threaded,) = run_together(spark, lambda: stage_table(spark.range(5)))
+        written = [staged.frame.inputFiles()[0] for staged in (own, threaded)]
+        raise OSError("the storage went away")
+    assert not any(files.exists(spark, path) for path in written)
+    assert earlier.frame.count() == 3
+
+
 def test_readers_see_the_newest_complete_release_of_each_output(spark, tmp_path):
     def publish(*outputs, fail=False):
         with new_release(spark, str(tmp_path), "job") as release:
