@@ -2,8 +2,8 @@
 
 The tests are the classical ones (Knuth, The Art of Computer Programming, section 3.3.2): the
 frequencies of single symbols and of groups of symbols, the number of runs of one kind of symbol,
-and the correlation between neighbours. Fisher's method combines them. All tokens of a batch are
-tested together.
+and the correlation between neighbours. Fisher's method combines them. Every test rests on sums, so
+many tokens are tallied together and a long one, such as an embedded image, a block at a time.
 """
 
 from __future__ import annotations
@@ -11,6 +11,8 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Hashable
 from dataclasses import dataclass
+from functools import reduce
+from itertools import pairwise
 from string import ascii_letters, ascii_lowercase, ascii_uppercase, digits
 
 import numpy as np
@@ -57,6 +59,10 @@ _DRIFTS = np.array([encoding.drift for encoding in ENCODINGS])
 _BLIND_LENGTH = 10
 _WRITTEN_SPREAD = 1.1
 _SMALLEST_P = 1e-300
+_BLOCK_SYMBOLS = 1 << 16
+
+# Per token: the counts of its symbols, groups and kinds, its changes of kind, and its covariance.
+_Tally = tuple[np.ndarray, ...]
 
 
 def infer_encodings(symbols: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -70,31 +76,62 @@ def p_values(symbols: np.ndarray, lengths: np.ndarray, encodings: np.ndarray) ->
 
     The rows are the frequencies of symbols, those of groups, runs, and serial correlation.
     """
-    token, place = places_in_runs(lengths)
-    follows = np.flatnonzero(place > 0)
-    n, size = lengths.astype(float), ALPHABET_SIZES[encodings]
-    values, groups, kinds = (table[encodings[token], symbols] for table in (_VALUE, _GROUP, _KIND))
-
-    def counts(labels: np.ndarray, width: int) -> np.ndarray:
-        tallies = np.bincount(token * width + labels, minlength=len(lengths) * width)
-        return tallies.reshape(-1, width).astype(float)
+    bounds = bounds_of(lengths)
+    cuts = np.flatnonzero(np.diff(bounds[1:] // _BLOCK_SYMBOLS)) + 1
+    return np.hstack(
+        [
+            _test_tokens(symbols, bounds[first : last + 1], encodings[first:last])
+            for first, last in pairwise([0, *cuts, len(lengths)])
+        ]
+    )
 
-    def over_neighbours(terms: np.ndarray) -> np.ndarray:
-        return np.bincount(token[follows], terms, len(lengths))
 
-    n_changes = over_neighbours(kinds[follows] != kinds[follows - 1])
-    centred = values - (size[token] - 1) / 2
-    covariance = over_neighbours(centred[follows] * centred[follows - 1])
+def _test_tokens(symbols: np.ndarray, bounds: np.ndarray, encodings: np.ndarray) -> np.ndarray:
+    blocks = pairwise([bounds[0], *range(bounds[0], bounds[-1], _BLOCK_SYMBOLS)[1:], bounds[-1]])
+    tallies = (_tally(symbols, bounds, encodings, *block) for block in blocks)
+    values, groups, kinds, n_changes, covariance = reduce(_added, tallies)
+    n, size = np.diff(bounds).astype(float), ALPHABET_SIZES[encodings]
     return np.stack(
         (
-            _symbol_uniformity(counts(values, ALPHABET_SIZES.max()), n, size),
-            _group_uniformity(counts(groups, _GROUP_SHARES.shape[1]), _GROUP_SHARES[encodings], n),
-            _runs(counts(kinds, _KIND.max() + 1), n_changes, n),
+            _symbol_uniformity(values, n, size),
+            _group_uniformity(groups, _GROUP_SHARES[encodings], n),
+            _runs(kinds, n_changes, n),
             2 * upper_tail(np.abs(covariance) / ((size**2 - 1) / 12 * np.sqrt(n - 1))),
         )
     )
 
 
+def _tally(
+    symbols: np.ndarray, bounds: np.ndarray, encodings: np.ndarray, start: int, end: int
+) -> _Tally:
+    """What the symbols from ``start`` to ``end`` add. Two neighbours count with the later one."""
+    token = np.repeat(np.arange(len(encodings)), np.diff(np.clip(bounds, start, end)))
+    follows = np.flatnonzero(np.arange(start, end) > bounds[token])
+    encoding = encodings[token]
+    own = encoding, symbols[start:end]
+    previous = encoding[follows], symbols[start + follows - 1]
+
+    def counts(labels: np.ndarray, width: int) -> np.ndarray:
+        tallies = np.bincount(token * width + labels, minlength=len(encodings) * width)
+        return tallies.reshape(-1, width).astype(float)
+
+    def over_neighbours(terms: np.ndarray) -> np.ndarray:
+        return np.bincount(token[follows], terms, len(encodings))
+
+    values, kinds, centre = _VALUE[own], _KIND[own], (ALPHABET_SIZES[encoding[follows]] - 1) / 2
+    return (
+        counts(values, ALPHABET_SIZES.max()),
+        counts(_GROUP[own], _GROUP_SHARES.shape[1]),
+        counts(kinds, _KIND.max() + 1),
+        over_neighbours(kinds[follows] != _KIND[previous]),
+        over_neighbours((values[follows] - centre) * (_VALUE[previous] - centre)),
+    )
+
+
+def _added(first: _Tally, second: _Tally) -> _Tally:
+    return tuple(map(np.add, first, second))
+
+
 def combined_scores(p: np.ndarray) -> np.ndarray:
     """Per column of p-values, a score that is about standard normal for a random token."""
     return _normal_score(-2 * np.log(np.maximum(p, _SMALLEST_P)).sum(axis=0), 2 * len(p))
@@ -165,7 +202,7 @@ def _numbered(label: Callable[[str, str], Hashable]) -> np.ndarray:
 
 
 _VALUE, _GROUP, _KIND = map(_numbered, (lambda symbol, _: symbol, _group, _kind))
-_ENCODINGS_OF_BYTE = (1 << np.arange(len(ENCODINGS))) @ (_VALUE >= 0)
+_ENCODINGS_OF_BYTE = ((1 << np.arange(len(ENCODINGS))) @ (_VALUE >= 0)).astype(np.int32)
 _GROUP_SHARES = np.array(
     [np.bincount(row[row >= 0], minlength=_GROUP.max() + 1) / (row >= 0).sum() for row in _GROUP]
 )

@@ -32,7 +32,6 @@ from reelbasket.llm.workers import (
     bounds_of,
     byte_runs,
     map_batches,
-    places_in_runs,
     text_slices,
     utf8_bytes,
     utf8_strings,
@@ -80,10 +79,12 @@ def find_secrets(
     A random token is added as ``random_<encoding>``, unless another span holds it. Positions count
     code points. With ``redact``, the masked ``text`` follows. Without ``cutoffs``, they are fitted
     to ``docs``. Where given ones lack an encoding and length, a token is judged as the only one.
+    A token of under :data:`MIN_SYMBOLS` symbols or :data:`MIN_BITS` bits is too short for any test
+    to tell it from a word, and is found only in a known form.
 
-    Null and empty texts have no spans, and very long texts and tokens are tested whole. Null ids
-    and repeated rows are scanned like any other row, equal tokens get equal verdicts, other columns
-    are ignored, and no rows give no rows.
+    Null and empty texts have no spans. Very long texts and tokens are tested whole, with some
+    twenty bytes of memory per character. Null ids and repeated rows are scanned like any other row,
+    equal tokens get equal verdicts, other columns are ignored, and no rows give no rows.
     """
     schema = "doc_id long, spans array<struct<kind: string, start: long, end: long>>"
     if redact:
@@ -140,8 +141,8 @@ def _test_candidates(data: np.ndarray, bounds: np.ndarray) -> _Candidates:
     runs = [np.column_stack(_long_runs(in_token[data], bounds)) for in_token in _IN_TOKEN]
     starts, ends = np.unique(np.concatenate(runs), axis=0).T
     lengths = ends - starts
-    token, place = places_in_runs(lengths)
-    symbols = data[starts[token] + place]
+    text, extents = data.tobytes(), zip(starts.tolist(), ends.tolist())
+    symbols = np.frombuffer(b"".join(text[start:end] for start, end in extents), np.uint8)
 
     encodings = randomness.infer_encodings(symbols, lengths)
     scores = randomness.combined_scores(randomness.p_values(symbols, lengths, encodings))

@@ -2,19 +2,22 @@
 
 import math
 import re
+from base64 import b64encode
 from collections import Counter
 from itertools import pairwise, permutations, product
 from random import Random
 from statistics import NormalDist, fmean, pstdev
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from reelbasket.llm import randomness, secret_scan
 from reelbasket.llm.randomness import ENCODINGS
-from reelbasket.llm.secret_scan import find_secrets, fit_cutoffs
+from reelbasket.llm.secret_scan import Cutoffs, find_secrets, fit_cutoffs
 from tests.comparison import assert_same_rows, rows_of
 from tests.llm.corpus import ODD_ROWS, documents, prose
+from tests.llm.memory import with_peak_memory
 
 ALPHABETS = {encoding.name: encoding.alphabet for encoding in ENCODINGS}
 NAME_PARTS = """
@@ -192,3 +195,22 @@ def test_odd_rows_hold_no_secret_but_the_end_of_a_very_long_text_is_read(spark):
     assert_same_rows(find_secrets(docs).collect(), [*((row[0], []) for row in ODD_ROWS), (1, last)])
     assert find_secrets(docs.limit(0)).collect() == []
     assert rows_of(find_secrets(docs.where("text IS NULL"), redact=True)) == [(-1, [], "")]
+
+
+@pytest.mark.parametrize("block_symbols", [1, 7, 64, 1_000])
+def test_the_size_of_a_block_changes_no_p_value(monkeypatch, block_symbols):
+    tokens = [key(0, encoding, length) for encoding in ALPHABETS for length in (3, 16, 64, 300)]
+    _, whole = battery(tokens)
+    monkeypatch.setattr(randomness, "_BLOCK_SYMBOLS", block_symbols)
+    assert battery(tokens)[1].tolist() == whole.tolist()
+
+
+def test_an_embedded_image_is_tested_whole_in_little_memory():
+    image = b64encode(Random(8).randbytes(1_500_000)).decode()
+    batch = pa.record_batch({"doc_id": [1], "text": [f"é {image}"]})
+    scan = secret_scan._scan(Cutoffs({}, elsewhere=40), False, [batch])
+    (found,), peak = with_peak_memory(lambda: list(scan))
+    assert found["spans"].to_pylist() == [
+        [{"kind": "random_base64", "start": 2, "end": 2 + len(image)}]
+    ]
+    assert peak < 25 * len(image)
