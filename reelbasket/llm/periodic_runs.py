@@ -72,9 +72,10 @@ def collapse_periodic_runs(
     after its first period; ``n_dropped`` counts those. The other words keep the white space before
     them, unless a ``separator`` is given to join them.
 
-    Null and empty texts have no runs and come back empty. A very long text is read whole, with a
-    few hundred bytes of memory for each word of its longest repeated stretch. Null ids and repeated
-    rows are treated like any other row, other columns are ignored, and no rows give no rows.
+    Null and empty texts have no runs and come back empty. A very long text is read whole, with
+    about 100 bytes of memory for each word of its longest repeated stretch, or a few hundred if
+    that keeps recombining a few words. Null ids and repeated rows are treated like any other row,
+    other columns are ignored, and no rows give no rows.
     """
     found = map_batches(docs.select(id_and_text()), partial(_collapse, rule, separator), _SCHEMA)
     return found.withColumn("strongest", F.aggregate("runs", F.get("runs", 0), _stronger))

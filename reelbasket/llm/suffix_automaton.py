@@ -11,7 +11,9 @@ the new one. If that suffix is at least as long as the distance between them, it
 
 from __future__ import annotations
 
+from array import array
 from collections.abc import Hashable, Iterator, Sequence
+from itertools import count
 
 _NONE, _ROOT = 0, 1
 
@@ -23,23 +25,23 @@ def periodic_suffixes(symbols: Sequence[Hashable]) -> Iterator[tuple[int, int, i
     the smallest period of the stretch.
     """
     n_states = 2 * len(symbols) + 2
-    longest, link, paths = [0] * n_states, [_NONE] * n_states, _ColouredPaths(n_states)
-    edges: list[dict[Hashable, int]] = [{}, {}]
-    newest = _ROOT
+    longest, link = _zeros(n_states), _zeros(n_states)
+    edges, paths = _Edges(n_states), _ColouredPaths(n_states)
+    newest, unused = _ROOT, count(_ROOT + 1)
     for end, symbol in enumerate(symbols, 1):
-        state, newest = newest, len(edges)
-        edges.append({})
-        while state and symbol not in edges[state]:
-            edges[state][symbol] = newest
+        state, newest = newest, next(unused)
+        while state and not (parent := edges.target(state, symbol)):
+            edges.point(state, symbol, newest)
             state = link[state]
-        parent = edges[state][symbol] if state else _ROOT
-        if state and longest[parent] > longest[state] + 1:
-            split, parent = parent, len(edges)
-            edges.append(edges[split].copy())
+        if not state:
+            parent = _ROOT
+        elif longest[parent] > longest[state] + 1:
+            split, parent = parent, next(unused)
+            edges.copy(split, parent)
             longest[parent], link[parent], link[split] = longest[state] + 1, link[split], parent
             paths.insert_above(split, parent)
-            while edges[state].get(symbol) == split:
-                edges[state][symbol] = parent
+            while edges.target(state, symbol) == split:
+                edges.point(state, symbol, parent)
                 state = link[state]
         longest[newest], link[newest] = end, parent
         for lowest, previous_end in paths.attach(newest, parent, end):
@@ -47,6 +49,36 @@ def periodic_suffixes(symbols: Sequence[Hashable]) -> Iterator[tuple[int, int, i
                 yield previous_end - longest[lowest], end, end - previous_end
 
 
+def _zeros(size: int) -> array[int]:
+    return array("I", [_NONE]) * size
+
+
+class _Edges:
+    """The transitions. Most states have only one, so each state's first lies in flat arrays."""
+
+    def __init__(self, n_states: int) -> None:
+        self._first_symbol: list[Hashable] = [None] * n_states
+        self._first_target = _zeros(n_states)
+        self._others: dict[int, dict[Hashable, int]] = {}
+
+    def target(self, state: int, symbol: Hashable) -> int:
+        if self._first_symbol[state] == symbol:
+            return self._first_target[state]
+        return self._others[state].get(symbol, _NONE) if state in self._others else _NONE
+
+    def point(self, state: int, symbol: Hashable, target: int) -> None:
+        """Add a transition, or redirect it."""
+        if not self._first_target[state] or self._first_symbol[state] == symbol:
+            self._first_symbol[state], self._first_target[state] = symbol, target
+        else:
+            self._others.setdefault(state, {})[symbol] = target
+
+    def copy(self, state: int, new: int) -> None:
+        self.point(new, self._first_symbol[state], self._first_target[state])
+        if state in self._others:
+            self._others[new] = self._others[state].copy()
+
+
 class _ColouredPaths:
     """A rooted tree, divided into downward paths of one colour each.
 
@@ -55,7 +87,7 @@ class _ColouredPaths:
     """
 
     def __init__(self, n_nodes: int) -> None:
-        self._up, self._left, self._right, self._colour = ([_NONE] * n_nodes for _ in range(4))
+        self._up, self._left, self._right, self._colour = (_zeros(n_nodes) for _ in range(4))
 
     def insert_above(self, node: int, new: int) -> None:
         """Put ``new`` between ``node`` and its parent, on the path of ``node``."""

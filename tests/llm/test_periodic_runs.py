@@ -13,6 +13,7 @@ from reelbasket.llm.periodic_runs import RunRule, collapse_periodic_runs
 from reelbasket.llm.suffix_automaton import periodic_suffixes
 from tests.comparison import assert_same_rows, rows_of
 from tests.llm.corpus import ODD_ROWS, documents, prose, words_of
+from tests.llm.memory import with_peak_memory
 from tests.plans import measured_work
 
 
@@ -146,3 +147,11 @@ def test_a_very_long_period_in_a_very_long_text(spark):
 def test_a_run_must_hold_a_square():
     with pytest.raises(ValueError, match="twice"):
         RunRule(min_repeats=1)
+
+
+def test_the_automaton_of_a_long_loop_takes_little_memory():
+    symbols = list(range(4_000)) * 10
+    squares = periodic_suffixes(symbols)
+    longest, peak = with_peak_memory(lambda: max(squares))
+    assert longest == (0, len(symbols), 4_000)
+    assert peak < 100 * len(symbols)
