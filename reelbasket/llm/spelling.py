@@ -24,6 +24,8 @@ from reelbasket.operators.frames import union_all
 from reelbasket.runtime.staging import stage_table
 
 LATIN_LETTERS = r"[A-Za-zÀ-ÿ]"
+# Shorter words are too often one edit away from an unrelated one.
+MIN_LENGTH = 7
 
 # A list holds words ``head + middle + tail`` whose middle has ``span`` code points or one more.
 _LIST = ["head", "tail", "span"]
@@ -31,13 +33,17 @@ _PAIR_SCHEMA = "word string, n long, other string, other_n long"
 _ROWS_PER_SCAN = 30_000
 
 
-def word_occurrences(docs: DataFrame, letters: str = LATIN_LETTERS) -> DataFrame:
+def word_occurrences(
+    docs: DataFrame, letters: str = LATIN_LETTERS, min_length: int = 1
+) -> DataFrame:
     """``doc_id`` and ``word`` for every maximal run of ``letters``, with A to Z in lower case.
 
+    Most runs are too short to be grouped, and those under ``min_length`` never become rows.
+
     Texts of any length are read whole, and null or empty ones have no words. Null ids and repeated
     rows count like any other row, and other columns are ignored.
     """
-    runs = F.regexp_extract_all(text_or_empty(), F.lit(f"{letters}+"), 0)
+    runs = F.regexp_extract_all(text_or_empty(), F.lit(f"{letters}{{{max(min_length, 1)},}}"), 0)
     is_ascii = F.octet_length("word") == F.length("word")
     folded = F.when(is_ascii, F.lower("word")).otherwise(
         F.translate("word", ascii_uppercase, ascii_lowercase)
@@ -50,7 +56,7 @@ def word_occurrences(docs: DataFrame, letters: str = LATIN_LETTERS) -> DataFrame
 
 def group_spelling_variants(
     occurrences: DataFrame,
-    min_length: int = 7,
+    min_length: int = MIN_LENGTH,
     min_count: int = 2,
     dominance: int = 10,
     list_size: int = 20_000,

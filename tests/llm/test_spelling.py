@@ -124,3 +124,12 @@ def test_odd_rows_and_very_long_words(spark):
     assert_same_rows(found, plain_variants(counts))
     assert [row.form_n for row in found if row.word == "x" * 40_000] == [20]
     assert group_spelling_variants(word_occurrences(docs.limit(0))).collect() == []
+
+
+@pytest.mark.parametrize("min_length", [0, 3, 7])
+def test_leaving_out_short_runs_changes_no_other_word(spark, min_length):
+    draw = Random(9)
+    rows = [(n, "".join(draw.choices("aaabBÉéß 2Œ", k=200))) for n in range(50)]
+    expected = [(n, word) for n, text in rows for word in plain_words(text)]
+    found = word_occurrences(documents(spark, rows), min_length=min_length).collect()
+    assert_same_rows(found, [row for row in expected if len(row[1]) >= min_length])
