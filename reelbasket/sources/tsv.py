@@ -8,6 +8,7 @@ from concurrent.futures import ThreadPoolExecutor
 from functools import lru_cache, partial
 from pathlib import PurePosixPath
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StringType, StructField, StructType
@@ -187,7 +188,12 @@ def _one_split_per_task(spark: SparkSession, split_bytes: str) -> SparkSession:
     """A like session in which opening a file fills a task, so that no task reads two files."""
     reader = spark.newSession()
     for name, value in spark.conf.getAll.items() - reader.conf.getAll.items():
-        reader.conf.set(name, value)
+        try:
+            reader.conf.set(name, value)
+        except AnalysisException as refusal:
+            # Joining a running session lists even the settings that it is too late to change.
+            if not (refusal.getCondition() or "").startswith("CANNOT_MODIFY"):
+                raise
     reader.conf.set("spark.sql.files.openCostInBytes", split_bytes)
     reader.conf.set("spark.sql.files.maxPartitionNum", 2**31 - 1)
     return reader

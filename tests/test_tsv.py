@@ -36,6 +36,14 @@ def test_any_writable_text_survives_a_round_trip(spark, tmp_path):
     )
 
 
+def test_a_session_joined_with_a_fixed_setting_still_reads(spark, tmp_path):
+    session = spark.newSession()
+    # This is what a builder does with its settings when a session is already running.
+    session._jsparkSession.sessionState().conf().setConfString("spark.executor.memory", "3g")
+    (tmp_path / "names.tsv").write_text("name\nAda\n")
+    assert rows_of(read_text_tsv(session, str(tmp_path / "names.tsv"), ["name"])) == [("Ada",)]
+
+
 def test_text_with_a_separator_is_refused_rather_than_mangled(spark, tmp_path):
     rows = frame(spark, [("two\tcells",)], "name string").repartition(1)
     with pytest.raises(PySparkException, match="Cannot write name"):
