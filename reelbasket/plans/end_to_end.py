@@ -12,6 +12,7 @@ from reelbasket.plans.loading import load_catalog
 from reelbasket.plans.migration import migrate_collections
 from reelbasket.plans.mining import publish_rules
 from reelbasket.runtime.reporting import report
+from reelbasket.runtime.staging import reclaiming_staged_tables
 from reelbasket.sources.catalog import open_catalog
 from reelbasket.sources.collections import open_collections
 from reelbasket.sources.dump import dump_version
@@ -27,7 +28,8 @@ def run_phases(
 
     Every phase publishes to its own folder under ``output_dir`` and records the input it was built
     from. A restart skips the phases whose release was built from their current input. A dump is
-    known by its folder and by the names, sizes and times of its files.
+    known by its folder and by the names, sizes and times of its files. A phase's intermediate
+    tables are removed before the next one starts.
     """
     releases: dict[str, Release] = {}
     source = dump_dir
@@ -37,7 +39,8 @@ def run_phases(
         if release is not None and _is_built_from(spark, release, phase, source):
             report("run_phases", {"skipped": phase, "release": release.folder})
         else:
-            release = _run_phase(spark, phase, source, folder, releases)
+            with reclaiming_staged_tables(spark):
+                release = _run_phase(spark, phase, source, folder, releases)
         releases[phase] = release
         source = release.folder
     return releases
