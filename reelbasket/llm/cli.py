@@ -25,6 +25,7 @@ from reelbasket.llm import (
 )
 from reelbasket.runtime.reporting import logger, report
 from reelbasket.runtime.session import build_session
+from reelbasket.runtime.staging import reclaiming_staged_tables
 from reelbasket.sources.tables import write_parquet
 
 # Returns the rows to store, unless it writes its own output.
@@ -79,7 +80,7 @@ def collapse_runs(docs: DataFrame, args: Namespace) -> DataFrame:
 
 def group_spellings(docs: DataFrame, args: Namespace) -> DataFrame:
     """List every word with the far more frequent spelling that it is a variant of."""
-    words = spelling.word_occurrences(docs, args.letters)
+    words = spelling.word_occurrences(docs, args.letters, args.min_length)
     return spelling.group_spelling_variants(words, args.min_length, args.min_count, args.dominance)
 
 
@@ -168,7 +169,9 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logger.setLevel(logging.INFO)
-    result = args.command(build_session(master=args.master).read.parquet(args.input), args)
-    if result is not None:
-        n_rows = write_parquet(result, args.output)
-        report(args.command.__name__, {"n_rows": n_rows, "path": args.output})
+    spark = build_session(master=args.master)
+    with reclaiming_staged_tables(spark):
+        result = args.command(spark.read.parquet(args.input), args)
+        if result is not None:
+            n_rows = write_parquet(result, args.output)
+            report(args.command.__name__, {"n_rows": n_rows, "path": args.output})
