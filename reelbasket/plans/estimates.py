@@ -36,8 +36,9 @@ def name_count_quantiles(
     quantiles = F.percentile_approx("n_titles", shares, _QUANTILE_ACCURACY)
     return (
         credited_names(catalog)
+        .distinct()
         .groupBy("bridge", "item")
-        .agg(F.count_distinct("basket").alias("n_titles"))
+        .agg(F.count("*").alias("n_titles"))
         .groupBy("bridge")
         .agg(F.count("*").alias("n_names"), quantiles.alias("approx_titles"))
         .withColumn("per_mille", F.lit(list(per_mille)))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from reelbasket.functions.arrays import as_set
 from reelbasket.operators.baskets import collect_baskets
+from reelbasket.operators.partitioning import KeyLayout
 from reelbasket.sources.tables import Tables
 
 
@@ -44,18 +45,23 @@ def list_baskets(titles: DataFrame, list_name: str, min_size: int = 1) -> DataFr
 def credited_names(catalog: Tables, table: str = "credit") -> DataFrame:
     """``basket`` and ``item`` for each credit of a named person on a stored title.
 
-    ``table`` is one credit table, or ``credit`` for all of them with their ``bridge``.
+    ``table`` is one credit table, or ``credit`` for all of them with their ``bridge``. Large
+    tables come title by title, so that grouping by ``basket`` takes no further shuffle.
     """
-    credits = catalog[table].join(catalog["title"], "tconst", "left_semi")
-    return _named(credits, catalog["person"])
+    credits = catalog[table].withColumnRenamed("tconst", "basket")
+    by_person = KeyLayout.of(credits, "nconst")
+    named = _named(credits, by_person, catalog["person"])
+    titles = catalog["title"].select(F.col("tconst").alias("basket"))
+    return by_person.on("basket").join(named, titles, "left_semi")
 
 
 def listed_names(collections: Tables, list_name: str) -> DataFrame:
     """``basket`` and ``item`` for each entry of a document's list that is a known, named person."""
-    entries = collections["titles"].select("tconst", F.explode(list_name).alias("nconst"))
-    return _named(entries, collections["persons"])
+    entries = collections["titles"].select("tconst", F.explode(list_name)).toDF("basket", "nconst")
+    by_person = KeyLayout.of(entries, "nconst")
+    return _named(entries, by_person, collections["persons"])
 
 
-def _named(credits: DataFrame, people: DataFrame) -> DataFrame:
+def _named(credits: DataFrame, by_person: KeyLayout, people: DataFrame) -> DataFrame:
     names = people.select("nconst", F.col("primary_name").alias("item")).dropna()
-    return credits.join(names, "nconst").withColumnRenamed("tconst", "basket").drop("nconst")
+    return by_person.join(credits, names).drop("nconst")

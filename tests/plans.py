@@ -66,5 +66,19 @@ def work_of_group(spark: SparkSession, group: str) -> Work:
     return work
 
 
+def most_rows_of_a_task(spark: SparkSession, group: str) -> int:
+    """The most shuffled rows that any one task of a job group has read."""
+    context = spark.sparkContext
+    _wait_for_listeners(spark)
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    maximum = context._gateway.new_array(context._jvm.double, 1)
+    maximum[0] = 1.0
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    stage_ids = filter(tracker.getStageInfo, {stage for job in jobs for stage in job.stageIds})
+    summaries = (store.taskSummary(stage_id, 0, maximum) for stage_id in stage_ids)
+    read = (each.get().shuffleReadMetrics().readRecords() for each in summaries if each.isDefined())
+    return int(max(quantiles.head() for quantiles in read))
+
+
 def _wait_for_listeners(spark: SparkSession) -> None:
     spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty(60_000)
