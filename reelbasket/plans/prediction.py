@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from reelbasket.model.catalog import BRIDGES
 from reelbasket.operators.frames import union_all
 from reelbasket.operators.merge import first_per_key
+from reelbasket.operators.partitioning import KeyLayout, by_key
 from reelbasket.runtime.parallel import run_together
 from reelbasket.runtime.reporting import report
 from reelbasket.runtime.staging import stage
@@ -139,7 +140,8 @@ def predict_genres(catalog: Tables) -> DataFrame:
     proportion to how often those have them. Without any vote the commonest train genre is taken.
     """
     genres = catalog["has_genre"].select("tconst", "genre_name")
-    labelled = genres.groupBy("tconst").agg(F.collect_set("genre_name").alias("genres"))
+    per_title = by_key(genres, genres.count(), "tconst").groupBy("tconst")
+    labelled = per_title.agg(F.collect_set("genre_name").alias("genres"))
     titles = stage(
         catalog["title"]
         .join(labelled, "tconst", "left")
@@ -153,17 +155,15 @@ def predict_genres(catalog: Tables) -> DataFrame:
         .orderBy(F.desc("count"), "genre")
     )
     voters = _voters(catalog)
+    by_title = KeyLayout.of(voters, "tconst")
     ballots, commonest = run_together(
         train.sparkSession,
-        lambda: stage(_ballots(voters.join(titles.derived_lookup(train), "tconst"))),
+        lambda: stage(_ballots(by_title.look_up(voters, stage(train)))),
         by_popularity.first,
     )
     fallback = F.lit(commonest and commonest.genre).cast("string")
-    scores = (
-        voters.join(ballots.lookup, ["voter", "full_vote"])
-        .groupBy("tconst", "genre")
-        .agg(F.sum("vote").alias("score"))
-    )
+    votes = by_title.on("voter", "full_vote").look_up(voters, ballots)
+    scores = by_title.deal(votes).groupBy("tconst", "genre").agg(F.sum("vote").alias("score"))
     elected = first_per_key(scores, ["tconst"], [F.desc("score"), F.asc("genre")])
 
     def share_of_hits(guess: Column) -> Column:

@@ -60,3 +60,10 @@ def test_quantiles_of_titles_per_name(cluster, folder):
     with small_tasks(cluster):
         found = rows_of(teams.approx_name_count_quantiles(cluster, folder).where("per_mille = 500"))
     assert found == [(bridge, 500, 902, 6) for bridge in BRIDGES]
+
+
+def test_genre_votes(cluster, folder):
+    with small_tasks(cluster):
+        found = rows_of(prediction.predict_genres_from_credits(cluster, folder))
+    assert len(found) == N_TITLES
+    assert all(genre == ("Drama", "Comedy")[n % 2] for n, split, genre in found if split == "train")
