@@ -14,6 +14,7 @@ from reelbasket.operators.baskets import (
     prune_until_stable,
 )
 from reelbasket.operators.frames import literal_frame, stack
+from reelbasket.operators.partitioning import KeyLayout
 from reelbasket.operators.rules import association_rules
 from reelbasket.plans.features import publish_vocabulary
 from reelbasket.plans.mining import PROLIFIC_TEAM_THRESHOLDS, Thresholds, mine_pruned, team_itemsets
@@ -30,9 +31,10 @@ def name_memberships(catalog: Tables, bridge: str) -> Staged:
 
 def name_counts(catalog: Tables, min_count: int = PROLIFIC_TEAM_THRESHOLDS.min_count) -> DataFrame:
     """Per credit table and name: its titles, those shared with others, and if it would be mined."""
-    memberships = distinct_memberships(credited_names(catalog), by=["bridge"]).frame
+    memberships = distinct_memberships(credited_names(catalog), by=["bridge"])
+    by_title = KeyLayout.of(memberships.frame, "basket", n_rows=memberships.rows)
     return (
-        item_counts(memberships, by=["bridge"])
+        item_counts(by_title.deal(memberships.frame), by=["bridge"])
         .withColumnRenamed("item", "primary_name")
         .withColumn("is_frequent", F.col("n_baskets") >= min_count)
     )

@@ -67,3 +67,9 @@ def test_genre_votes(cluster, folder):
         found = rows_of(prediction.predict_genres_from_credits(cluster, folder))
     assert len(found) == N_TITLES
     assert all(genre == ("Drama", "Comedy")[n % 2] for n, split, genre in found if split == "train")
+
+
+def test_titles_per_name(cluster, folder):
+    with small_tasks(cluster):
+        found = rows_of(teams.name_basket_counts(cluster, folder))
+    assert len(found) == 2 * 902 and ("directs", "P0", N_TITLES, N_TITLES, True) in found
