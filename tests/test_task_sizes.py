@@ -73,3 +73,8 @@ def test_titles_per_name(cluster, folder):
     with small_tasks(cluster):
         found = rows_of(teams.name_basket_counts(cluster, folder))
     assert len(found) == 2 * 902 and ("directs", "P0", N_TITLES, N_TITLES, True) in found
+
+
+def test_steady_partners(cluster, folder):
+    with small_tasks(cluster):
+        assert rows_of(collaboration.approx_steady_partners(cluster, folder)) == []
