@@ -18,7 +18,7 @@ from reelbasket.operators.merge import first_per_key
 from reelbasket.operators.partitioning import KeyLayout, by_key
 from reelbasket.runtime.parallel import run_together
 from reelbasket.runtime.reporting import report
-from reelbasket.runtime.staging import stage
+from reelbasket.runtime.staging import Staged, stage
 from reelbasket.sources.tables import Tables
 
 _HELD_OUT_EVERY = 5
@@ -55,7 +55,7 @@ def predict_ratings(catalog: Tables) -> DataFrame:
         return titles.frame.withColumn("predicted_rating", midpoint)
 
     train = titles.frame.where(is_train).select("tconst", (rating - train_mean).alias("deviation"))
-    effects = _trait_effects(_traits(catalog), titles.derived_lookup(train))
+    effects = _trait_effects(_traits(catalog), stage(train))
     features = effects.columns[1:]
     described = stage(titles.frame.join(effects, "tconst", "left").fillna(0.0, features)).frame
     score = _fit_linear(described.where(is_train), features, "average_rating")
@@ -96,21 +96,23 @@ def _traits(catalog: Tables) -> DataFrame:
     return union_all(part.toDF("tconst", "kind", "trait") for part in parts)
 
 
-def _trait_effects(traits: DataFrame, train: DataFrame) -> DataFrame:
+def _trait_effects(traits: DataFrame, train: Staged) -> DataFrame:
     """Per title and kind of trait, the summed effect of its traits and their weighted mean.
 
     A train title is left out of its own traits' effects. Otherwise the regression would learn to
     trust people who are known from that one title only.
     """
     own = F.col("deviation")
-    marked = traits.join(train, "tconst", "left")
+    by_title = KeyLayout.of(traits, "tconst")
+    by_trait = by_title.on("kind", "trait")
+    marked = by_title.look_up(traits, train, "left")
     seen = stage(
         marked.where(own.isNotNull())
         .groupBy("kind", "trait")
         .agg(F.count("*").alias("n_seen"), F.sum(own).alias("total"))
     )
     n_others = F.col("n_seen") - own.isNotNull().cast("int")
-    effects = marked.join(seen.lookup, ["kind", "trait"]).select(
+    effects = by_trait.look_up(marked, seen).select(
         "tconst",
         "kind",
         ((F.col("total") - F.zeroifnull(own)) / (n_others + _PRIOR_TITLES)).alias("effect"),
@@ -122,7 +124,7 @@ def _trait_effects(traits: DataFrame, train: DataFrame) -> DataFrame:
             F.sum(F.when(F.col("kind") == kind, F.col(name))) for name in ("effect", "certainty")
         )
         features += [effect.alias(f"{kind}_sum"), (effect / (certainty + 1)).alias(f"{kind}_mean")]
-    return effects.groupBy("tconst").agg(*features)
+    return by_title.deal(effects).groupBy("tconst").agg(*features)
 
 
 def _fit_linear(train: DataFrame, features: list[str], label: str) -> Column:

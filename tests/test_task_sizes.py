@@ -78,3 +78,10 @@ def test_titles_per_name(cluster, folder):
 def test_steady_partners(cluster, folder):
     with small_tasks(cluster):
         assert rows_of(collaboration.approx_steady_partners(cluster, folder)) == []
+
+
+def test_rating_effects(cluster, folder):
+    with small_tasks(cluster):
+        found = rows_of(prediction.predict_ratings(cluster, folder))
+    assert len(found) == N_TITLES
+    assert all(abs(rating - guess) < 0.5 for _, split, rating, guess in found if split == "train")
