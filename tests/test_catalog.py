@@ -66,6 +66,27 @@ def test_each_rejected_row_names_the_constraints_it_breaks(spark, offered, tmp_p
     assert rows_of(open_catalog(spark, str(tmp_path))["directs"]) == [(1, 2), (2, 2)]
 
 
+def test_a_refresh_shuffles_each_stored_credit_once(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "1k")
+    stored = {
+        "cat_title": [title_row(number) for number in range(200)],
+        "cat_person": [(number, None, None, None) for number in range(200)],
+        "cat_credit": [(*divmod(number, 200), "acts_in") for number in range(40_000)],
+    }
+    delivered = {
+        "title": [title_row(number) for number in range(199, 500)],
+        "acts_in": [(0, 0), *((number, number % 200) for number in range(199, 500))],
+    }
+    folder = write_tables(tmp_path, stored)
+    catalog, cleaned = open_catalog(session, folder), cleaned_tables(session, delivered)
+    with measured_work(session) as work:
+        release = refresh_catalog(session, catalog, cleaned, folder)
+    counts = {"n_kept": 39_799, "n_delivered": 302, "n_purged": 0}
+    assert release.report["tables"]["acts_in"] == counts
+    assert work.rows_shuffled < 60_000
+
+
 def test_a_load_shuffles_and_writes_each_credit_once(spark, tmp_path):
     titles = [title_row(number, is_adult=number == 0) for number in range(199)]
     people = [(number, None, None, None) for number in range(200)]
