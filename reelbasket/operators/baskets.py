@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from reelbasket.functions.arrays import collect_sorted
 from reelbasket.functions.ratios import Share, smallest_part
-from reelbasket.runtime.staging import Staged, stage, stage_table
+from reelbasket.runtime.staging import Staged, stage, stage_packed
 
 # A rule needs an item on either side.
 MIN_RULE_SIZE = 2
@@ -40,7 +40,7 @@ def weigh_baskets(baskets: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 def distinct_memberships(entries: DataFrame, by: Sequence[str] = ()) -> Staged:
     """Stage the distinct memberships. The metric ``n_entries`` counts them with their repeats."""
     counted = entries.groupBy(*by, "basket", "item").count()
-    return stage_table(counted, n_entries=F.zeroifnull(F.sum("count")))
+    return stage_packed(counted, n_entries=F.zeroifnull(F.sum("count")))
 
 
 def item_counts(memberships: DataFrame, by: Sequence[str] = ()) -> DataFrame:

@@ -85,3 +85,9 @@ def test_rating_effects(cluster, folder):
         found = rows_of(prediction.predict_ratings(cluster, folder))
     assert len(found) == N_TITLES
     assert all(abs(rating - guess) < 0.5 for _, split, rating, guess in found if split == "train")
+
+
+def test_closed_teams(cluster, folder):
+    with small_tasks(cluster):
+        found = rows_of(teams.closed_producer_itemsets(cluster, folder))
+    assert [row[0] for row in found] == [["P0", "P1"]]
