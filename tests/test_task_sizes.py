@@ -91,3 +91,9 @@ def test_closed_teams(cluster, folder):
     with small_tasks(cluster):
         found = rows_of(teams.closed_producer_itemsets(cluster, folder))
     assert [row[0] for row in found] == [["P0", "P1"]]
+
+
+def test_stage_counts(cluster, folder):
+    with small_tasks(cluster):
+        found = teams.mining_stage_counts(cluster, folder).collect()
+    assert [(row.n_baskets, row.n_pruned_baskets) for row in found] == [(N_TITLES, 600)] * 2
