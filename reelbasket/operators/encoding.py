@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 
 from reelbasket.functions.arrays import collect_sorted
 from reelbasket.operators.numbering import number_rows
+from reelbasket.operators.partitioning import KeyLayout, by_key
 from reelbasket.runtime.staging import Staged, stage
 
 _LARGEST_VECTOR = 2**31 - 1
@@ -81,8 +82,9 @@ class Vocabulary:
             raise UnseenItemsError(f"{missing.rows} items are unknown, such as {example!r}.")
         is_unseen = F.isnull("index") & F.isnotnull("item")
         fallback = F.when(is_unseen & F.lit(unseen == Unseen.KEEP), self.size)
+        by_item = KeyLayout.of(memberships, "item")
         return (
-            memberships.join(self.table.lookup, "item", "left")
+            by_key(by_item.look_up(memberships, self.table, "left"), by_item.n_rows, "basket")
             .groupBy("basket")
             .agg(
                 collect_sorted(F.coalesce("index", fallback)).alias("indices"),

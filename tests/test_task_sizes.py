@@ -97,3 +97,9 @@ def test_stage_counts(cluster, folder):
     with small_tasks(cluster):
         found = teams.mining_stage_counts(cluster, folder).collect()
     assert [(row.n_baskets, row.n_pruned_baskets) for row in found] == [(N_TITLES, 600)] * 2
+
+
+def test_sparse_encoding(cluster, folder):
+    with small_tasks(cluster):
+        found = rows_of(teams.one_hot_producers_sparse(cluster, folder))
+    assert len(found) == N_TITLES and (0, [0, 1], 902) in found
