@@ -103,3 +103,9 @@ def test_sparse_encoding(cluster, folder):
     with small_tasks(cluster):
         found = rows_of(teams.one_hot_producers_sparse(cluster, folder))
     assert len(found) == N_TITLES and (0, [0, 1], 902) in found
+
+
+def test_pruned_rules(cluster, folder):
+    with small_tasks(cluster):
+        found = rows_of(teams.producer_rules_tables(cluster, folder))
+    assert found == [(["P0"], ["P1"], 1.0, 1.0, 1.0), (["P1"], ["P0"], 1.0, 1.0, 1.0)]
