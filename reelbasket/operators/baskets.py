@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from reelbasket.functions.arrays import collect_sorted
 from reelbasket.functions.ratios import Share, smallest_part
+from reelbasket.operators.partitioning import KeyLayout
 from reelbasket.runtime.staging import Staged, stage, stage_packed
 
 # A rule needs an item on either side.
@@ -75,8 +76,7 @@ class Pruning:
             counts = item_counts(memberships).select("item", shared)
         is_frequent = F.col("item_count") >= min_count
         counted = stage(counts, n_frequent=F.count_if(is_frequent))
-        frequent = counted.derived_lookup(counted.frame.where(is_frequent))
-        self._marked = memberships.join(frequent, "item", "left")
+        self._marked = _mark_items(distinct, counted, is_frequent)
         self._smallest_counted = 1 if count_solo else MIN_RULE_SIZE
         self.n_entries: int = distinct.metrics["n_entries"]
         self.n_items: int = counted.rows
@@ -139,6 +139,17 @@ class Pruning:
         ).first()
 
 
+def _mark_items(memberships: Staged, counted: Staged, wanted: Column) -> DataFrame:
+    """The memberships, with the columns of ``counted`` where their item is ``wanted``."""
+    rows, items = memberships.frame, counted.frame.where(wanted)
+    if counted.is_small:
+        return rows.join(F.broadcast(items), "item", "left")
+    staged = stage(items)
+    by_item = KeyLayout.of(rows, "item", n_rows=memberships.rows)
+    marked = by_item.look_up(rows, staged, "left")
+    return marked if staged.is_small else by_item.on("basket").deal(marked)
+
+
 def prune_until_stable(memberships: Staged, min_count: int) -> DataFrame:
     """Repeat :class:`Pruning` until it removes nothing, and return the surviving baskets.
 

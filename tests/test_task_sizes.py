@@ -109,3 +109,10 @@ def test_pruned_rules(cluster, folder):
     with small_tasks(cluster):
         found = rows_of(teams.producer_rules_tables(cluster, folder))
     assert found == [(["P0"], ["P1"], 1.0, 1.0, 1.0), (["P1"], ["P0"], 1.0, 1.0, 1.0)]
+
+
+def test_unpruned_rules(cluster, folder):
+    with small_tasks(cluster):
+        found = rows_of(teams.director_rules_unpruned(cluster, folder))
+    partners = Counter(f"P{crew(title)[1]}" for title in range(N_TITLES))
+    assert found == sorted(([who], ["P0"], n / N_TITLES, 1.0, 1.0) for who, n in partners.items())
