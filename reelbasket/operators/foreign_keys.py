@@ -32,7 +32,10 @@ def by_parent(children: DataFrame, parents: Mapping[str, Staged], column: str) -
 
 def missing_keys(children: DataFrame, parent_keys: DataFrame, column: str) -> DataFrame:
     """The non-null values of ``column`` that the parent lacks."""
-    return children.select(column).dropna().distinct().join(parent_keys, column, "left_anti")
+    # Spark would run an anti join ahead of the aggregate, and so shuffle every child row.
+    values = children.select(column).dropna().distinct()
+    marked = values.join(parent_keys.withColumn("_listed", F.lit(True)), column, "left")
+    return marked.where(F.isnull("_listed")).select(column)
 
 
 def is_orphan(column: str) -> Column:

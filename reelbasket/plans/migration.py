@@ -16,6 +16,7 @@ from reelbasket.operators.frames import stack, union_all
 from reelbasket.operators.key_filters import KeyFilter
 from reelbasket.operators.merge import differences, merge_rows
 from reelbasket.operators.nesting import embed_lists, list_entries
+from reelbasket.operators.partitioning import by_key
 from reelbasket.operators.screening import Screened
 from reelbasket.runtime.parallel import for_each, run_together
 from reelbasket.runtime.staging import stage_table
@@ -87,7 +88,7 @@ def _migrate(
     def store() -> int:
         documents = screened.accepted
         if collection is TITLES:
-            documents = embed_title_lists(documents, catalog)
+            documents = embed_title_lists(documents, _children_by_title(catalog))
         write_collection(documents, collection, path)
         stored = read_collection(spark, collection, path)
         if collection is TITLES:
@@ -107,6 +108,12 @@ def _migrate(
     }
 
 
+def _children_by_title(catalog: Tables) -> Tables:
+    """Shuffle the plain rows, which are several times smaller than lists of one entry each."""
+    children = {name: catalog[name] for name in ("has_genre", "credit")}
+    return {name: by_key(rows, rows.count(), "tconst") for name, rows in children.items()}
+
+
 def migrate_changed_titles(
     spark: SparkSession,
     catalog: Tables,

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from reelbasket.functions.arrays import as_set
 from reelbasket.operators.baskets import collect_baskets
-from reelbasket.operators.partitioning import KeyLayout
+from reelbasket.operators.partitioning import KeyLayout, task_count
 from reelbasket.sources.tables import Tables
 
 
@@ -59,7 +59,10 @@ def listed_names(collections: Tables, list_name: str) -> DataFrame:
     """``basket`` and ``item`` for each entry of a document's list that is a known, named person."""
     entries = collections["titles"].select("tconst", F.explode(list_name)).toDF("basket", "nconst")
     by_person = KeyLayout.of(entries, "nconst")
-    return _named(entries, by_person, collections["persons"])
+    named = _named(entries, by_person, collections["persons"])
+    # Title by title, so that each later grouping by title shuffles one row for each.
+    n_tasks = task_count(named, by_person.n_rows)
+    return named.repartition(n_tasks, "basket") if n_tasks else named.repartition("basket")
 
 
 def _named(credits: DataFrame, by_person: KeyLayout, people: DataFrame) -> DataFrame:
