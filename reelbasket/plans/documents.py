@@ -12,6 +12,7 @@ from reelbasket.operators.foreign_keys import drop_orphans, is_orphan, mark_orph
 from reelbasket.operators.key_filters import KeyFilter
 from reelbasket.operators.nesting import embed_lists, list_entries
 from reelbasket.operators.numbering import paginate
+from reelbasket.operators.partitioning import KeyLayout, by_key
 from reelbasket.runtime.parallel import for_each
 from reelbasket.runtime.staging import Staged, stage
 from reelbasket.sources.collections import StoredCollection
@@ -55,9 +56,10 @@ def referenced_people(titles: DataFrame, persons: StoredCollection, list_name: s
 def credit_names(collections: Tables) -> DataFrame:
     """Each title with the distinct non-empty names behind its lists, such as ``actor_names``."""
     titles = collections["titles"]
-    named = listed_people(titles).join(
-        collections["persons"].where(F.col("primary_name") != ""), "nconst"
-    )
+    entries = listed_people(titles)
+    names = collections["persons"].select("nconst", "primary_name").where("primary_name != ''")
+    by_person = KeyLayout.of(entries, "nconst")
+    named = by_key(by_person.join(entries, names), by_person.n_rows, "tconst")
     lists = {
         f"{name.removesuffix('s')}_names": F.when(F.col("list_name") == name, F.col("primary_name"))
         for name in _ALL_LISTS

@@ -116,3 +116,9 @@ def test_unpruned_rules(cluster, folder):
         found = rows_of(teams.director_rules_unpruned(cluster, folder))
     partners = Counter(f"P{crew(title)[1]}" for title in range(N_TITLES))
     assert found == sorted(([who], ["P0"], n / N_TITLES, 1.0, 1.0) for who, n in partners.items())
+
+
+def test_names_of_documents(cluster, folder):
+    with small_tasks(cluster):
+        found = rows_of(documents.resolve_credit_names(cluster, folder))
+    assert len(found) == N_TITLES and (0, [], ["P0", "P1"], ["P0", "P1"], []) in found
