@@ -44,13 +44,17 @@ def distinct_memberships(entries: DataFrame, by: Sequence[str] = ()) -> Staged:
     return stage_packed(counted, n_entries=F.zeroifnull(F.sum("count")))
 
 
-def item_counts(memberships: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Per item, ``n_baskets`` and ``n_shared_baskets``, those where it is not the only item."""
-    alone = (
-        memberships.groupBy(*by, "basket")
-        .agg(F.count("*").alias("size"), F.min("item").alias("item"))
-        .where(F.col("size") == 1)
-    )
+def item_counts(
+    memberships: DataFrame, by: Sequence[str] = (), by_basket: KeyLayout | None = None
+) -> DataFrame:
+    """Per item, ``n_baskets`` and ``n_shared_baskets``, those where it is not the only item.
+
+    Without the layout ``by_basket``, the memberships are measured to make one.
+    """
+    by_basket = by_basket or KeyLayout.of(memberships, "basket")
+    alone = by_basket.aggregate(
+        memberships, *by, size=(F.count("*"), F.sum), item=(F.min("item"), F.min)
+    ).where(F.col("size") == 1)
     tallies = memberships.select(*by, "item", F.lit(1).alias("change")).unionByName(
         alone.select(*by, "item", F.lit(-1).alias("change"))
     )
@@ -69,11 +73,12 @@ class Pruning:
 
     def __init__(self, distinct: Staged, min_count: int, count_solo: bool = True) -> None:
         memberships = distinct.frame
+        self._by_basket = KeyLayout.of(memberships, "basket", n_rows=distinct.rows)
         if count_solo:
             counts = memberships.groupBy("item").agg(F.count("*").alias("item_count"))
         else:
             shared = F.col("n_shared_baskets").alias("item_count")
-            counts = item_counts(memberships).select("item", shared)
+            counts = item_counts(memberships, by_basket=self._by_basket).select("item", shared)
         is_frequent = F.col("item_count") >= min_count
         counted = stage(counts, n_frequent=F.count_if(is_frequent))
         self._marked = _mark_items(distinct, counted, is_frequent)
@@ -118,7 +123,8 @@ class Pruning:
         """
         if self.n_frequent_items <= _FEW_ITEMS:
             return mined.select(F.explode("items")).distinct().count()
-        return item_counts(self.frequent_memberships).where(F.col("n_shared_baskets") > 0).count()
+        counts = item_counts(self.frequent_memberships, by_basket=self._by_basket)
+        return counts.where(F.col("n_shared_baskets") > 0).count()
 
     def _gather(self, listed: Column) -> DataFrame:
         return (
@@ -130,8 +136,10 @@ class Pruning:
 
     @cached_property
     def _basket_counts(self) -> Row:
-        sizes = self._marked.groupBy("basket").agg(
-            F.count("*").alias("before"), F.count("item_count").alias("after")
+        sizes = self._by_basket.aggregate(
+            self._marked.withColumn("is_frequent", F.isnotnull("item_count")),
+            before=(F.count("*"), F.sum),
+            after=(F.count_if("is_frequent"), F.sum),
         )
         return sizes.agg(
             F.count_if(F.col("before") >= self._smallest_counted).alias("counted"),

@@ -34,7 +34,7 @@ def name_counts(catalog: Tables, min_count: int = PROLIFIC_TEAM_THRESHOLDS.min_c
     memberships = distinct_memberships(credited_names(catalog), by=["bridge"])
     by_title = KeyLayout.of(memberships.frame, "basket", n_rows=memberships.rows)
     return (
-        item_counts(by_title.deal(memberships.frame), by=["bridge"])
+        item_counts(memberships.frame, by=["bridge"], by_basket=by_title)
         .withColumnRenamed("item", "primary_name")
         .withColumn("is_frequent", F.col("n_baskets") >= min_count)
     )

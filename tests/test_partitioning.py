@@ -30,3 +30,13 @@ def test_a_heavy_key_is_made_distinct_by_many_tasks(rows):
     found = distinct.withColumn("task", F.spark_partition_id()).collect()
     assert Counter(row[:2] for row in found) == Counter(set(map(tuple, rows.collect())))
     assert max(Counter(row.task for row in found).values()) < 2_000
+
+
+@pytest.mark.parametrize("key", ["key", "value"])
+def test_aggregates_keep_their_values_with_and_without_heavy_keys(rows, key):
+    rows = rows.withColumn("part", F.col("value") % 3)
+    found = KeyLayout.of(rows, key).aggregate(
+        rows, "part", n=(F.count("*"), F.sum), least=(F.min("value"), F.min)
+    )
+    expected = rows.groupBy("part", key).agg(F.count("*"), F.min("value"))
+    assert Counter(found.collect()) == Counter(expected.collect())

@@ -7,7 +7,8 @@ from uuid import uuid4
 
 import pytest
 
-from reelbasket.operators import partitioning
+from reelbasket.operators import baskets, partitioning
+from reelbasket.operators.baskets import Pruning, distinct_memberships
 from reelbasket.queries import collaboration, documents, prediction, teams
 from tests.comparison import rows_of
 from tests.plans import most_rows_of_a_task
@@ -45,6 +46,24 @@ def cluster(spark, monkeypatch):
     return session
 
 
+@pytest.fixture
+def narrow_cluster(cluster):
+    """A session whose shuffle partitions the tables have outgrown."""
+    cluster.conf.set("spark.sql.shuffle.partitions", "1")
+    return cluster
+
+
+def memberships(session, n_extras):
+    """A in every basket, B in every tenth, and so many other items in the first."""
+    ids = session.range(N_TITLES)
+    entries = (
+        ids.selectExpr("id AS basket", "'A' AS item")
+        .union(ids.where("id % 10 = 0").selectExpr("id", "'B'"))
+        .union(ids.where(f"id < {n_extras}").selectExpr("0", "concat('extra ', id)"))
+    )
+    return distinct_memberships(entries)
+
+
 @contextmanager
 def small_tasks(session):
     context, group = session.sparkContext, uuid4().hex
@@ -99,6 +118,19 @@ def test_stage_counts(cluster, folder):
     assert [(row.n_baskets, row.n_pruned_baskets) for row in found] == [(N_TITLES, 600)] * 2
 
 
+@pytest.mark.parametrize("n_extras", [0, 900])
+@pytest.mark.parametrize(("count_solo", "n_counted"), [(True, N_TITLES), (False, 600)])
+def test_baskets_are_counted_in_more_tasks_than_the_session_names(
+    narrow_cluster, monkeypatch, count_solo, n_counted, n_extras
+):
+    monkeypatch.setattr(baskets, "_FEW_ITEMS", 1)
+    distinct = memberships(narrow_cluster, n_extras)
+    with small_tasks(narrow_cluster):
+        pruning = Pruning(distinct, 500, count_solo)
+        width = pruning.n_remaining_items(pruning.baskets_to_mine(0.001))
+        assert (pruning.n_baskets, pruning.n_pruned_baskets, width) == (n_counted, 600, 2)
+
+
 def test_sparse_encoding(cluster, folder):
     with small_tasks(cluster):
         found = rows_of(teams.one_hot_producers_sparse(cluster, folder))
