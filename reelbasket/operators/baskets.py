@@ -13,7 +13,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from reelbasket.functions.arrays import collect_sorted
+from reelbasket.functions.arrays import collect_sorted, collect_union
 from reelbasket.functions.ratios import Share, smallest_part
 from reelbasket.operators.partitioning import KeyLayout
 from reelbasket.runtime.staging import Staged, stage, stage_packed
@@ -127,12 +127,12 @@ class Pruning:
         return counts.where(F.col("n_shared_baskets") > 0).count()
 
     def _gather(self, listed: Column) -> DataFrame:
-        return (
-            self.frequent_memberships.groupBy("basket")
-            .agg(F.count("*").alias("size"), collect_sorted(listed).alias("items"))
-            .where(F.col("size") >= MIN_RULE_SIZE)
-            .drop("size")
+        gathered = self._by_basket.aggregate(
+            self.frequent_memberships.withColumn("listed", listed),
+            size=(F.count("*"), F.sum),
+            items=(collect_sorted("listed"), collect_union),
         )
+        return gathered.where(F.col("size") >= MIN_RULE_SIZE).drop("size")
 
     @cached_property
     def _basket_counts(self) -> Row:
@@ -152,10 +152,8 @@ def _mark_items(memberships: Staged, counted: Staged, wanted: Column) -> DataFra
     rows, items = memberships.frame, counted.frame.where(wanted)
     if counted.is_small:
         return rows.join(F.broadcast(items), "item", "left")
-    staged = stage(items)
     by_item = KeyLayout.of(rows, "item", n_rows=memberships.rows)
-    marked = by_item.look_up(rows, staged, "left")
-    return marked if staged.is_small else by_item.on("basket").deal(marked)
+    return by_item.look_up(rows, stage(items), "left")
 
 
 def prune_until_stable(memberships: Staged, min_count: int) -> DataFrame:

@@ -143,6 +143,20 @@ def test_pruned_rules(cluster, folder):
     assert found == [(["P0"], ["P1"], 1.0, 1.0, 1.0), (["P1"], ["P0"], 1.0, 1.0, 1.0)]
 
 
+def test_pruned_rules_take_more_tasks_than_the_session_names(narrow_cluster, folder):
+    with small_tasks(narrow_cluster):
+        found = rows_of(teams.producer_rules_tables(narrow_cluster, folder))
+    assert found == [(["P0"], ["P1"], 1.0, 1.0, 1.0), (["P1"], ["P0"], 1.0, 1.0, 1.0)]
+
+
+def test_a_crowded_basket_is_put_together_from_its_pieces(narrow_cluster):
+    distinct = memberships(narrow_cluster, n_extras=900)
+    with small_tasks(narrow_cluster):
+        found = rows_of(Pruning(distinct, min_count=1).baskets())
+    crowd = sorted(["A", "B", *(f"extra {n}" for n in range(900))])
+    assert found == [(0, crowd), *((n, ["A", "B"]) for n in range(10, N_TITLES, 10))]
+
+
 def test_unpruned_rules(cluster, folder):
     with small_tasks(cluster):
         found = rows_of(teams.director_rules_unpruned(cluster, folder))
